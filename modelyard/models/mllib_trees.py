@@ -1,0 +1,68 @@
+"""Boosting over rows with MLlib, exported to the portable model format."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from modelyard.models.format import LEAF, Tree
+from modelyard.models.trees import BoostSettings
+from modelyard.runtime import materialize, scratch_folder
+
+
+def boost_rows(examples: DataFrame, settings: BoostSettings, bins: int) -> list[Tree]:
+    """Boost on rows ``(features, label, held_out)``; held-out rows only decide where to stop.
+
+    MLlib starts from a full-weight first tree instead of the mean, and draws columns per node.
+    """
+    examples = materialize(examples)
+    booster = GBTRegressor(
+        maxIter=settings.n_estimators,
+        maxDepth=settings.max_depth,
+        # MLlib follows the gradient of the squared error, which is twice the residual.
+        stepSize=settings.learning_rate / 2,
+        minInstancesPerNode=settings.min_child_weight,
+        subsamplingRate=settings.subsample,
+        featureSubsetStrategy=str(float(settings.colsample)),
+        maxBins=bins,
+        seed=settings.seed,
+    )
+    fitted = booster.fit(examples.where("NOT held_out"))
+    trees = _export(examples.sparkSession, fitted)
+    held_out = examples.where("held_out")
+    if settings.patience is None or held_out.isEmpty():
+        return trees
+    errors, best = fitted.evaluateEachIteration(held_out, "squared"), 0
+    for position, error in enumerate(errors):
+        if position - best <= settings.patience and error < errors[best]:
+            best = position
+    return trees[: best + 1]
+
+
+def _export(spark: SparkSession, fitted: GBTRegressionModel) -> list[Tree]:
+    """Read the nodes back from MLlib's own Parquet form of the model."""
+    folder = scratch_folder(spark)
+    fitted.save(folder)
+    nodes = spark.read.parquet(f"{folder}/data").select(
+        "treeID",
+        "nodeData.*",
+        F.col("nodeData.split.featureIndex").alias("feature"),
+        F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("at_most"),
+    )
+    stored = nodes.drop("split", "impurityStats").toArrow().sort_by("id")
+
+    def tree(rows: pa.Table, weight: float) -> Tree:
+        return Tree(
+            np.where(np.asarray(rows["leftChild"]) < 0, LEAF, rows["feature"]),
+            np.nextafter(rows["at_most"].fill_null(0.0), np.inf),
+            np.asarray(rows["leftChild"]),
+            np.asarray(rows["rightChild"]),
+            weight * np.asarray(rows["prediction"]),
+        )
+
+    return [
+        tree(stored.filter(pc.field("treeID") == number), weight)
+        for number, weight in enumerate(fitted.treeWeights)
+    ]
