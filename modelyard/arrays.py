@@ -15,3 +15,9 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a list column."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def as_records(table: pa.Table) -> pa.ChunkedArray:
+    """The rows of a table, which may be empty, as struct values that share its memory."""
+    batches = [batch.to_struct_array() for batch in table.to_batches()]
+    return pa.chunked_array(batches, pa.struct(table.schema))

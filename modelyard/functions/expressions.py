@@ -1,8 +1,9 @@
 """Small building blocks for other expressions."""
 
 import functools
+import json
 import operator
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name as it is written in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Each column under its key."""
     return [column.alias(name) for name, column in columns.items()]
@@ -39,11 +45,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def with_fields(df: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, evaluating it once per row.
 
-    After a plain projection Catalyst would copy the expression into every later filter.
+    After a plain projection Catalyst would copy the expression into later filters, or postpone it
+    and carry its bulky inputs along in the meantime.
     """
     return df.select("*", F.inline(F.array(record)))
 
 
+def literal_array(values: Sequence, element_type: str) -> Column:
+    """A constant array of any length, sent to the JVM in one piece rather than value by value."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def local_time(moment: datetime | str) -> Column:
     """A wall-clock time as a literal that no time zone setting can shift."""
     return F.lit(str(moment)).cast("timestamp_ntz")

@@ -5,13 +5,18 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from modelyard.functions.expressions import ColumnOrName, as_column
+from modelyard.functions.expressions import ColumnOrName, quoted
+
+
+def _is_finite(name: str) -> str:
+    return f"abs(double({quoted(name)})) < double('Infinity')"
 
 
 def finite(value: ColumnOrName) -> Column:
-    """The value as a double, or null where it is null, NaN or infinite."""
-    number = as_column(value).cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    """A double, or the named number as one; null where it is null, NaN or infinite."""
+    if isinstance(value, Column):
+        return F.when(F.abs(value) < math.inf, value)
+    return F.expr(f"if({_is_finite(value)}, double({quoted(value)}), NULL)")
 
 
 def truncate(value: Column) -> Column:
@@ -33,14 +38,15 @@ def population_std(value: Column) -> Column:
     return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))
 
 
-def bucket(value: Column, lo: Column, hi: Column, buckets: int) -> Column:
-    """The equal-width bucket of ``value`` in ``[lo, hi]``: -1 below it, ``buckets`` above it.
+def bucket(value: str, lowest: str, highest: str, buckets: int) -> Column:
+    """A value's equal-width bucket in a range, all given by name: -1 below, ``buckets`` above.
 
-    A range that is a single point or unknown has only bucket 0. A null value has none.
+    A range that is a single point or unknown has only bucket 0. A missing value has none.
     """
-    inside = F.least(F.floor(buckets * (value - lo) / (hi - lo)), F.lit(buckets - 1))
-    return (
-        F.when(value < lo, -1)
-        .when(value > hi, buckets)
-        .when(value.isNotNull(), F.when(lo < hi, inside.cast("int")).otherwise(0))
-    )
+    x, lo, hi = map(quoted, (value, lowest, highest))
+    return F.expr(f"""
+        CASE WHEN ({_is_finite(value)}) IS NOT TRUE THEN NULL
+            WHEN {x} < {lo} THEN -1
+            WHEN {x} > {hi} THEN {buckets}
+            WHEN {lo} < {hi} THEN int(least({buckets - 1}, {buckets} * ({x} - {lo}) / ({hi} - {lo})))
+            ELSE 0 END""")

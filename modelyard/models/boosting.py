@@ -4,13 +4,15 @@ Trees over binned features cannot tell apart rows that share all their bins, and
 error all they need of such a *cell* is its row count and mean label. One aggregation therefore
 reduces a table of any length to cells, and every trial and fold is boosted from those, each in a
 task of its own. A search over thousands of trees reads the rows once instead of once per level.
+
+The number of cells depends on the features, not on the rows. It is checked, and a table with too
+many is boosted row by row with MLlib instead.
 """
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple, Self
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -20,25 +22,35 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.arrays import as_matrix
+from modelyard.functions.expressions import literal_array
 from modelyard.functions.numbers import population_std
 from modelyard.models.format import MODEL_ROW, Model, Tree, model_frame
 from modelyard.models.mllib_trees import boost_rows
+from modelyard.models.scoring import ModelSet, with_coded_input
 from modelyard.models.trees import BoostSettings, Totals, boost
 from modelyard.operators import profiling
-from modelyard.runtime import arrow_schema, materialize_measured
+from modelyard.operators.joins import lookup
+from modelyard.runtime import arrow_schema, local_frame, materialize_measured
+
+BINS = 16
+MAX_CELLS = 1 << 20
 
-BINS = 32
-MAX_CELLS = 1 << 21
+# A category gets a bin of its own from this share of the rows on.
+FREQUENT_SHARE = 0.01
 
 # A model names this many categories per column. Rarer ones share the code of unseen categories.
 MAX_VOCABULARY = 1024
 
+_FITTED = f"fit int, cell_ids array<bigint>, predictions array<double>, {MODEL_ROW}"
+
 
 class Fit(NamedTuple):
-    """One model to fit: on every fold but ``validation_fold``, or on all rows without one."""
+    """One model of a trial: fitted on every fold but ``fold``, or on all rows without one."""
 
+    trial: int
     settings: BoostSettings
-    validation_fold: int | None = None
+    fold: int | None = None
 
 
 @dataclass(frozen=True)
@@ -66,9 +78,21 @@ class Binning:
         """A feature as a number: a category's position in the vocabulary, or -1."""
         if name not in self.vocabulary:
             return F.col(name).cast("double")
-        words = F.from_json(F.lit(json.dumps(self.vocabulary[name])), "array<string>")
+        words = literal_array(self.vocabulary[name], "string")
         return (F.array_position(words, F.col(name)) - 1).cast("double")
 
+    def with_cells(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``bins``, one per feature, and the ``cell_id`` that stands for them."""
+        coded = {f"_coded_{name}": self.coded(name) for name in self.features}
+        bins = [f"_bin_{name}" for name in self.features]
+        splits = [[-math.inf, *self.cuts[name].tolist(), math.inf] for name in self.features]
+        bucketizer = Bucketizer(splitsArray=splits, inputCols=list(coded), outputCols=bins)
+        return bucketizer.transform(rows.withColumns(coded)).select(
+            *rows.columns,
+            F.array(*bins).cast("array<tinyint>").alias("bins"),
+            F.xxhash64(*bins).alias("cell_id"),
+        )
+
     def model(self, trees: Sequence[Tree]) -> Model:
         """A model of trees whose thresholds are given in unscaled units."""
         mean, std = np.array([self.moments.get(name, (0.0, 1.0)) for name in self.features]).T
@@ -80,7 +104,7 @@ class Binning:
 
 
 def learn_binning(rows: DataFrame, features: Sequence[str], categories: Sequence[str]) -> Binning:
-    """Cut numbers at their quantiles, and set each frequent category apart from the rest."""
+    """Cut numbers at their quantiles, and category codes below each frequent category."""
     shares = F.lit([step / BINS for step in range(1, BINS)])
 
     def statistics(value: Column) -> dict[str, Column]:
@@ -103,54 +127,95 @@ def learn_binning(rows: DataFrame, features: Sequence[str], categories: Sequence
         )
         vocabulary[name] = [row["category"] for row in own]
         folds[name] = [row["only_fold"] for row in own]
-        apart = [code for code, row in enumerate(own) if row["place"] < BINS // 2]
-        cuts[name] = np.unique([0, *apart, *(code + 1 for code in apart)]) - 0.5
+        enough = FREQUENT_SHARE * sum(row["n"] for row in own)
+        starts = [code for code, row in enumerate(own) if row["n"] >= enough]
+        cuts[name] = np.array(starts[1:] or [0]) - 0.5
     return Binning(features, vocabulary, folds, cuts, moments)
 
 
-def _cells(rows: DataFrame, binning: Binning, label: str) -> DataFrame:
-    """Per fold and combination of bins, the number of rows and their mean label."""
-    features = list(binning.features)
-    bins = [f"{name}_bin" for name in features]
-    splits = [[-math.inf, *binning.cuts[name].tolist(), math.inf] for name in features]
-    coded = rows.select("fold", label, *(binning.coded(name).alias(name) for name in features))
-    binned = Bucketizer(splitsArray=splits, inputCols=features, outputCols=bins).transform(coded)
-    # Single precision hides the order of summation, which would otherwise decide tied splits.
-    return binned.groupBy("fold", *(F.col(name).cast("tinyint").alias(name) for name in bins)).agg(
-        F.count("*").alias("count"), F.avg(label).cast("float").alias("mean")
+@dataclass(frozen=True)
+class Boosted:
+    """The models of some fits, in a set whose table also gives their ``trial`` and ``fold``."""
+
+    fits: Sequence[Fit]
+    binning: Binning
+    models: ModelSet
+
+    def predict_all(self, rows: DataFrame) -> DataFrame:
+        """Every row once per model, with ``trial``, ``fold`` and ``prediction``.
+
+        The rows must be among those given to :func:`fit_boosted`. Where boosting has left a
+        prediction per cell, it is looked up instead of walking the trees again for every row.
+        """
+        table = self.models.table
+        if "predictions" not in table.columns:
+            features, categories = self.binning.features, list(self.binning.vocabulary)
+            coded = with_coded_input(self.models, self.models.each(rows), features, categories)
+            scored = self.models.describe(self.models.score(coded), "trial", "fold")
+            return scored.withColumn("prediction", F.get("output", 0))
+
+        in_fit_order = F.sort_array(F.collect_list(F.struct("fit", "predictions")))["predictions"]
+        by_cell = (
+            table.select("fit", F.inline(F.arrays_zip("cell_ids", "predictions")))
+            .groupBy(F.col("cell_ids").alias("cell_id"))
+            .agg(in_fit_order.alias("predictions"))
+        )
+        found = lookup(self.binning.with_cells(rows), by_cell, ["cell_id"])
+        pairs = found.select(*rows.columns, F.posexplode("predictions").alias("fit", "prediction"))
+        return _identified(pairs, self.fits)
+
+
+def _identified(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    """Add the ``trial`` and ``fold`` of the fit whose position is in the column ``fit``."""
+    values = {name: [getattr(fit, name) for fit in fits] for name in ("trial", "fold")}
+    return rows.withColumns(
+        {name: F.get(literal_array(listed, "int"), "fit") for name, listed in values.items()}
     )
 
 
-def _boost_cells(cells: pa.Table, binning: Binning, fit: Fit) -> Model:
-    bins = np.array([cells[f"{name}_bin"] for name in binning.features], np.intp)
-    order = np.lexsort((cells["fold"], *bins))
-    starts = np.flatnonzero(np.diff(bins[:, order], prepend=-1).any(axis=0))
-    held_out = np.asarray(cells["fold"])[order] == fit.validation_fold
+def _boost_cells(cells: pa.Table, binning: Binning, fit: Fit, position: int) -> dict[str, Any]:
+    cell_ids, first, cell = np.unique(cells["cell_id"], return_index=True, return_inverse=True)
+    held_out = np.asarray(cells["fold"]) == fit.fold
 
     def totals(side: np.ndarray) -> Totals:
-        count = np.asarray(cells["count"], float)[order] * side
-        total = np.add.reduceat(count * np.asarray(cells["mean"])[order], starts)
-        count = np.add.reduceat(count, starts)
-        return Totals(count, total / np.maximum(count, 1))
+        rows = np.asarray(cells["count"], float) * side
+        count = np.bincount(cell, rows)
+        return Totals(count, np.bincount(cell, rows * cells["mean"]) / np.maximum(count, 1))
 
-    own = binning.without_fold(fit.validation_fold)
+    own = binning.without_fold(fit.fold)
+    bins = np.ascontiguousarray(as_matrix(cells["bins"])[first].T, np.intp)
     cuts = [own.cuts[name] for name in own.features]
-    distinct = np.ascontiguousarray(bins[:, order[starts]])
-    return own.model(boost(distinct, cuts, totals(~held_out), totals(held_out), fit.settings))
+    trees, predictions = boost(bins, cuts, totals(~held_out), totals(held_out), fit.settings)
+    results = {"fit": position, "cell_ids": cell_ids, "predictions": predictions}
+    return own.model(trees).to_row(str(position)) | results
 
 
-def _fit_on_cells(cells: DataFrame, binning: Binning, fits: Mapping[str, Fit]) -> DataFrame:
+def _fit_on_cells(cells: DataFrame, binning: Binning, fits: Sequence[Fit]) -> DataFrame:
     """Hand the cells, whose number has been checked, to one task per fit."""
-    schema, planned = arrow_schema(MODEL_ROW), list(fits.items())
+    schema = arrow_schema(_FITTED)
 
     def run(packs: pa.Table) -> pa.Table:
-        run_id, fit = planned[packs["fit"][0].as_py()]
-        unpacked = pa.Table.from_struct_array(pc.list_flatten(packs["cells"]))
-        return pa.Table.from_pylist([_boost_cells(unpacked, binning, fit).to_row(run_id)], schema)
+        position = packs["fit"][0].as_py()
+        unpacked = pa.Table.from_struct_array(pc.list_flatten(packs.sort_by("fold")["cells"]))
+        fitted = _boost_cells(unpacked, binning, fits[position], position)
+        return pa.Table.from_pylist([fitted], schema)
 
     packed = cells.groupBy("fold").agg(F.collect_list(F.struct("*")).alias("cells"))
     copies = packed.withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(len(fits) - 1))))
-    return copies.repartitionById(len(fits), "fit").groupBy("fit").applyInArrow(run, MODEL_ROW)
+    return copies.repartitionById(len(fits), "fit").groupBy("fit").applyInArrow(run, _FITTED)
+
+
+def _fit_on_rows(rows: DataFrame, binning: Binning, label: str, fits: Sequence[Fit]) -> DataFrame:
+    models = {}
+    for position, fit in enumerate(fits):
+        own = binning.without_fold(fit.fold)
+        examples = rows.select(
+            array_to_vector(F.array(*map(own.coded, own.features))).alias("features"),
+            F.col(label).alias("label"),
+            F.col("fold").eqNullSafe(fit.fold).alias("held_out"),
+        )
+        models[str(position)] = own.model(boost_rows(examples, fit.settings))
+    return model_frame(rows.sparkSession, models).withColumn("fit", F.col("run_id").cast("int"))
 
 
 def fit_boosted(
@@ -158,33 +223,24 @@ def fit_boosted(
     features: Sequence[str],
     categories: Sequence[str],
     label: str,
-    fits: Mapping[str, Fit],
-) -> DataFrame:
-    """A model table with one model per run id in ``fits``.
+    fits: Sequence[Fit],
+) -> Boosted:
+    """Fit a model for each of ``fits``.
 
-    ``rows`` have no missing values, and an integer ``fold`` if any fit validates.
+    ``rows`` have no missing values, and an integer ``fold`` if any fit leaves one out.
     """
     rows = rows if "fold" in rows.columns else rows.withColumn("fold", F.lit(0))
     binning = learn_binning(rows, features, categories)
-    cells, measured = materialize_measured(_cells(rows, binning, label), count=F.count("*"))
+    # Single precision hides the order of summation, which would otherwise decide tied splits.
+    totals = (F.count("*").alias("count"), F.avg(label).cast("float").alias("mean"))
+    cells, measured = materialize_measured(
+        binning.with_cells(rows).groupBy("fold", "cell_id", "bins").agg(*totals),
+        count=F.count("*"),
+    )
     if not measured["count"]:
-        return model_frame(rows.sparkSession, dict.fromkeys(fits, binning.model([])))
-    if measured["count"] > MAX_CELLS:
-        return fit_on_rows(rows, binning, label, fits)
-    return _fit_on_cells(cells, binning, fits)
-
-
-def fit_on_rows(
-    rows: DataFrame, binning: Binning, label: str, fits: Mapping[str, Fit]
-) -> DataFrame:
-    """Fit with MLlib, one distributed pass per tree level, where cells are too many to hand out."""
-    models = {}
-    for run_id, (settings, fold) in fits.items():
-        own = binning.without_fold(fold)
-        examples = rows.select(
-            array_to_vector(F.array(*map(own.coded, own.features))).alias("features"),
-            F.col(label).alias("label"),
-            F.col("fold").eqNullSafe(fold).alias("held_out"),
-        )
-        models[run_id] = own.model(boost_rows(examples, settings, BINS))
-    return model_frame(rows.sparkSession, models)
+        fitted = local_frame(rows.sparkSession, [], _FITTED)
+    elif measured["count"] <= MAX_CELLS:
+        fitted = _fit_on_cells(cells, binning, fits)
+    else:
+        fitted = _fit_on_rows(rows, binning, label, fits)
+    return Boosted(fits, binning, ModelSet(_identified(fitted, fits)))

@@ -1,5 +1,7 @@
 """The portable model format: plain numbers in a table row, readable without any ML framework."""
 
+import functools
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple, Self
@@ -17,6 +19,8 @@ MODEL_ROW = f"run_id string, {MODEL}"
 
 LEAF = -1
 
+_DESCENTS_AT_ONCE = 1 << 14
+
 
 class Layer(NamedTuple):
     """A dense layer with weights of shape ``(inputs, outputs)``."""
@@ -40,18 +44,10 @@ class Tree(NamedTuple):
     above: np.ndarray
     leaf: np.ndarray
 
-    def apply(self, values: np.ndarray) -> np.ndarray:
-        """The leaf value that each row of ``values`` reaches."""
-        is_leaf = self.feature == LEAF
-        children = np.where(is_leaf, np.arange(len(is_leaf)), [self.above, self.below]).T.ravel()
-        flat, row_start = values.ravel(), np.arange(len(values)) * values.shape[1]
-        node = np.zeros(len(values), np.intp)
-        for _ in is_leaf:
-            if is_leaf[node].all():
-                return self.leaf[node]
-            goes_below = flat[row_start + self.feature[node]] < self.threshold[node]
-            node = children[2 * node + goes_below]
-        raise ValueError("the tree has a cycle")
+    @classmethod
+    def constant(cls, value: float) -> Self:
+        """A tree that is a single leaf."""
+        return cls(*(np.array([entry]) for entry in (LEAF, 0.0, LEAF, LEAF, float(value))))
 
     def nodes(self) -> list[dict[str, Any]]:
         """The nodes as records, each with only the fields that apply to it."""
@@ -65,6 +61,34 @@ class Tree(NamedTuple):
         ]
 
 
+class _Forest:
+    """Trees in one node array, so that all rows descend all trees a level at a time."""
+
+    def __init__(self, trees: Sequence[Tree]):
+        sizes = [len(tree.feature) for tree in trees]
+        self._roots = np.cumsum([0, *sizes[:-1]])
+        self._nodes = Tree(*map(np.concatenate, zip(*trees, strict=True)))
+        self._is_leaf = self._nodes.feature == LEAF
+        children = np.array([self._nodes.above, self._nodes.below]) + np.repeat(self._roots, sizes)
+        self._children = np.where(self._is_leaf, np.arange(sum(sizes)), children).T.ravel()
+        self._longest_path = max(sizes)
+
+    def leaves(self, values: np.ndarray) -> np.ndarray:
+        """For each row of ``values`` and tree, the value of the leaf that it reaches."""
+        pieces = math.ceil(len(values) * len(self._roots) / _DESCENTS_AT_ONCE)
+        return np.concatenate([self._descend(rows) for rows in np.array_split(values, pieces)])
+
+    def _descend(self, values: np.ndarray) -> np.ndarray:
+        flat, row_start = values.ravel(), np.arange(0, values.size, values.shape[1])[:, None]
+        node = np.tile(self._roots, (len(values), 1))
+        for _ in range(self._longest_path):
+            if self._is_leaf[node].all():
+                return self._nodes.leaf[node]
+            goes_below = flat[row_start + self._nodes.feature[node]] < self._nodes.threshold[node]
+            node = self._children[2 * node + goes_below]
+        raise ValueError("a tree has a cycle")
+
+
 @dataclass(frozen=True)
 class Model:
     """Input scaling followed by dense layers or by a sum of trees."""
@@ -91,8 +115,12 @@ class Model:
             for layer in self.layers[:-1]:
                 values = layer.apply(values)
             return self.layers[-1].apply(values), values
-        totals = np.cumsum([np.zeros(len(values)), *(tree.apply(values) for tree in self.trees)], 0)
-        return totals[-1:].T, totals[1:].T
+        totals = self._forest.leaves(values).cumsum(axis=1)
+        return totals[:, -1:], totals
+
+    @functools.cached_property
+    def _forest(self) -> _Forest:
+        return _Forest(self.trees or [Tree.constant(0)])
 
     @classmethod
     def from_row(cls, row: pa.StructScalar) -> Self:

@@ -12,7 +12,7 @@ from modelyard.models.trees import BoostSettings
 from modelyard.runtime import materialize, scratch_folder
 
 
-def boost_rows(examples: DataFrame, settings: BoostSettings, bins: int) -> list[Tree]:
+def boost_rows(examples: DataFrame, settings: BoostSettings) -> list[Tree]:
     """Boost on rows ``(features, label, held_out)``; held-out rows only decide where to stop.
 
     MLlib starts from a full-weight first tree instead of the mean, and draws columns per node.
@@ -26,7 +26,6 @@ def boost_rows(examples: DataFrame, settings: BoostSettings, bins: int) -> list[
         minInstancesPerNode=settings.min_child_weight,
         subsamplingRate=settings.subsample,
         featureSubsetStrategy=str(float(settings.colsample)),
-        maxBins=bins,
         seed=settings.seed,
     )
     fitted = booster.fit(examples.where("NOT held_out"))

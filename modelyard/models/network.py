@@ -9,7 +9,7 @@ resumes where it stopped.
 import functools
 import itertools
 import math
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -150,7 +150,11 @@ def _adam_step(
     variance += (1 - _VARIANCE_MEMORY) * (gradient * gradient - variance)
     state[-1] = steps = float(state[-1]) + 1
     rate = settings.lr * math.sqrt(1 - _VARIANCE_MEMORY**steps) / (1 - _MOMENTUM**steps)
-    parameters -= rate * momentum / (np.sqrt(variance) + _EPSILON)
+    change = rate * momentum / (np.sqrt(variance) + _EPSILON)
+    # Adam moves all weights alike, so a layer with many inputs would otherwise lurch at high rates.
+    for weights, _, _ in settings.layers(change):
+        weights *= LAST_HIDDEN_WIDTH / len(weights)
+    parameters -= change
 
 
 def _train_shard(
@@ -263,7 +267,7 @@ class Training:
         rows = self._checkpoints.read().where(F.col("epoch") == epoch).toArrow().to_pylist()
         return {row["trial"]: np.frombuffer(row["state"], np.float32) for row in rows}
 
-    def _pass_over(self, split: str, kernel, dtype: type) -> dict[int, np.ndarray]:
+    def _pass_over(self, split: str, kernel: Callable, dtype: type) -> dict[int, np.ndarray]:
         shared = self._spark.sparkContext.broadcast(self._states)
         try:
             summarize = functools.partial(kernel, trials=self._trials, shared=shared)

@@ -1,12 +1,12 @@
 """Fitting and judging the insurance regressor: on a holdout, and by cross-validation."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.models.boosting import Fit, fit_boosted
+from modelyard.models.boosting import Boosted, Fit, fit_boosted
 from modelyard.models.scoring import ModelSet, with_coded_input
 from modelyard.models.trees import BoostSettings
 from modelyard.operators.features import first_missing
@@ -30,8 +30,8 @@ def incomplete(policies: DataFrame) -> DataFrame:
     return policies.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def fit(policies: DataFrame, fits: Mapping[str, Fit]) -> DataFrame:
-    """A model table of boosted trees from the features of complete policies to their charges."""
+def fit(policies: DataFrame, fits: Sequence[Fit]) -> Boosted:
+    """Boosted trees from the features of complete policies to their charges."""
     return fit_boosted(policies, POLICY_FEATURES, POLICY_CATEGORIES, POLICY_LABEL, fits)
 
 
@@ -55,21 +55,21 @@ def learning_curves(models: ModelSet, holdout: DataFrame) -> DataFrame:
 
 
 class CrossValidation(NamedTuple):
-    """Models by ``trial`` and ``fold``, and the policies with their ``home_fold``.
+    """A model per trial and fold, and the policies with their ``home_fold``.
 
     A policy is ``novel`` if one of its categories occurs in no other fold.
     """
 
-    models: ModelSet
+    boosted: Boosted
     policies: DataFrame
 
-    def fold_scores(self) -> DataFrame:
-        """Train and validation MAE and MSE per trial and fold, at the model's last ``step``.
+    @property
+    def models(self) -> ModelSet:
+        """The fitted models, with their ``trial`` and ``fold``."""
+        return self.boosted.models
 
-        Novel policies take no part in validation.
-        """
-        step = (F.size("trees") - 1).alias("step")
-        pairs = self.models.describe(self.models.each(self.policies), "trial", "fold", step)
+    def fold_scores(self) -> DataFrame:
+        """Train and validation MAE and MSE per trial and fold. Novel policies are not validated."""
         error = F.col("prediction") - F.col(POLICY_LABEL)
         held_out = F.col("fold") == F.col("home_fold")
         sides = {"train": ~held_out, "val": held_out & ~F.col("novel")}
@@ -77,7 +77,7 @@ class CrossValidation(NamedTuple):
         for name, side in sides.items():
             mae, mse, _ = error_metrics(F.when(side, error))
             scores += [mae.alias(f"{name}_mae"), mse.alias(f"{name}_mse")]
-        return predict(self.models, pairs).groupBy("trial", "fold", "step").agg(*scores)
+        return self.boosted.predict_all(self.policies).groupBy("trial", "fold").agg(*scores)
 
     def out_of_fold(self, trial: int) -> DataFrame:
         """Each policy's ``prediction`` by the trial's model that was not trained on it."""
@@ -91,7 +91,7 @@ class CrossValidation(NamedTuple):
 def _with_novelty(policies: DataFrame) -> DataFrame:
     counts = category_counts(policies, POLICY_CATEGORIES, lone=F.min("fold") == F.max("fold"))
     lone = Lookup(counts.where("lone").drop("n"), ["column_name", "category"])
-    marked = policies.withColumn("novel", F.lit(False))
+    marked = spread(policies).withColumn("novel", F.lit(False))
     for name in POLICY_CATEGORIES:
         keyed = marked.withColumns({"column_name": F.lit(name), "category": F.col(name)})
         novel = F.coalesce("lone", "novel").alias("novel")
@@ -103,12 +103,6 @@ def cross_validate(
     policies: DataFrame, trials: Mapping[int, BoostSettings], folds: int
 ) -> CrossValidation:
     """Fit every trial once per ``fold`` of complete policies, on the other folds."""
-    fits = {
-        f"{trial}-{fold}": Fit(settings, fold)
-        for trial, settings in trials.items()
-        for fold in range(folds)
-    }
-    numbers = F.split("run_id", "-").cast("array<int>")
-    models = fit(policies, fits).withColumns({"trial": numbers[0], "fold": numbers[1]})
-    marked = _with_novelty(spread(policies)).withColumnRenamed("fold", "home_fold")
-    return CrossValidation(ModelSet(models), marked)
+    fits = [Fit(*trial, fold) for trial in trials.items() for fold in range(folds)]
+    marked = _with_novelty(policies).withColumnRenamed("fold", "home_fold")
+    return CrossValidation(fit(policies, fits), marked)

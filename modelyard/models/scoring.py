@@ -2,15 +2,18 @@
 
 import functools
 from collections.abc import Callable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.arrays import as_lists, as_matrix
-from modelyard.functions.expressions import with_fields
+from modelyard.arrays import as_lists, as_matrix, as_records
+from modelyard.functions.expressions import literal_array, named, with_fields
+from modelyard.functions.vectors import has_null
 from modelyard.models.format import MODEL_COLUMNS, Model
 from modelyard.operators.features import assemble
 from modelyard.operators.joins import apply_to_tiles, lookup
@@ -20,6 +23,8 @@ BROADCAST_BYTES = 256 << 20
 MAX_COMPARED = 4096
 TILE_ROWS = 16_384
 
+Predict = Callable[[np.ndarray], np.ndarray]
+
 _NUMBERS = pa.list_(pa.float64())
 _SCORED = "struct<output: array<double>, trace: array<double>>"
 _MODEL_BYTES = """
@@ -31,7 +36,7 @@ _MODEL_BYTES = """
 def _loader(models: pa.Table) -> Callable[[str], Model]:
     """A function from run id to model that decodes each model once, on first use."""
     positions = {run_id: position for position, run_id in enumerate(models["run_id"].to_pylist())}
-    rows = models.to_struct_array() if positions else ()
+    rows = as_records(models)
     return functools.cache(lambda run_id: Model.from_row(rows[positions[run_id]]))
 
 
@@ -69,28 +74,30 @@ class ModelSet:
             models, count=F.count("*"), size=F.sum(F.expr(_MODEL_BYTES))
         )
         self._count = measured["count"]
+        self._small = (measured["size"] or 0) <= BROADCAST_BYTES
         self._weights = self.table.select("run_id", *MODEL_COLUMNS)
-        self._shared = None
-        if (measured["size"] or 0) <= BROADCAST_BYTES:
-            self._shared = models.sparkSession.sparkContext.broadcast(self._weights.toArrow())
+
+    @functools.cached_property
+    def _shared(self) -> Broadcast:
+        return self.table.sparkSession.sparkContext.broadcast(self._weights.toArrow())
 
     def run_ids(self) -> list[str]:
         """The run ids of a set that is small enough to try every model on the same rows."""
         if self._count > MAX_COMPARED:
             raise ValueError(f"at most {MAX_COMPARED} models can be compared, not {self._count}")
-        ids = self._shared.value if self._shared else self.table.select("run_id").toArrow()
+        ids = self._shared.value if self._small else self.table.select("run_id").toArrow()
         return ids["run_id"].to_pylist()
 
     def each(self, rows: DataFrame) -> DataFrame:
         """Every row once per model, with that model's ``run_id``."""
-        return rows.withColumn("run_id", F.explode(F.lit(self.run_ids()).cast("array<string>")))
+        return rows.withColumn("run_id", F.explode(literal_array(self.run_ids(), "string")))
 
     def route(
         self, rows: DataFrame, keys: Sequence[str], columns: Sequence[Column | str]
     ) -> DataFrame:
         """Add ``columns`` of the model that matches each row on ``keys``; null if none does."""
         details = self.table.select(*keys, *columns)
-        if self._shared:
+        if self._small:
             return rows.join(F.broadcast(details), list(keys), "left")
         return lookup(rows, details, keys)
 
@@ -104,7 +111,7 @@ class ModelSet:
         Both are null where the row has no ``run_id`` or no input. An input of another length than
         the model takes fails the job.
         """
-        scored = (self._in_place if self._shared else self._in_tiles)(rows, inputs, trace)
+        scored = (self._in_place if self._small else self._in_tiles)(rows, inputs, trace)
         return scored if trace else scored.drop("trace")
 
     def _in_place(self, rows: DataFrame, inputs: str, trace: bool) -> DataFrame:
@@ -148,4 +155,42 @@ def with_coded_input(
         "input": assemble([codes.get(name, name) for name in features]),
         "unseen": F.array_contains(assemble(list(codes.values())), -1.0),
     }
-    return models.describe(rows, "vocabulary").withColumns(columns).drop("vocabulary")
+    described = models.describe(rows, "vocabulary")
+    return with_fields(described, F.struct(*named(columns))).drop("vocabulary")
+
+
+def score_with(
+    rows: DataFrame, load: Callable[[], Predict], n_inputs: int, inputs: str = "input"
+) -> DataFrame:
+    """Add ``output`` or ``error`` from a model of another framework, such as an ONNX network.
+
+    ``load`` runs once per task and returns a function from a matrix of inputs to one of outputs.
+    A row on which the model fails gets the failure as its error, and spoils no other row.
+    """
+    values = F.col(inputs)
+    fitting = F.when((F.size(values) == n_inputs) & ~has_null(values), values)
+
+    @F.arrow_udf("struct<output: array<double>, error: string>")
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        predict, refusal = load(), {"error": "invalid_input"}
+        for batch in batches:
+            answers = _isolate_failures(predict, as_matrix(batch.drop_null()))
+            results = [next(answers) if valid else refusal for valid in batch.is_valid().to_pylist()]
+            yield pa.array(results, pa.struct({"output": _NUMBERS, "error": pa.string()}))
+
+    results = rows.withColumn("_scored", scored(fitting))
+    return with_fields(results, F.col("_scored")).drop("_scored")
+
+
+def _isolate_failures(predict: Predict, inputs: np.ndarray) -> Iterator[dict[str, Any]]:
+    """Predict many rows at once, and halve the batch for as long as that fails."""
+    try:
+        outputs = np.asarray(predict(inputs), float).reshape(len(inputs), -1)
+    except Exception as failure:
+        if len(inputs) == 1:
+            yield {"error": f"{type(failure).__name__}: {failure}"}
+        else:
+            for half in np.array_split(inputs, 2):
+                yield from _isolate_failures(predict, half)
+    else:
+        yield from ({"output": output} for output in outputs)

@@ -21,6 +21,23 @@ def with_features(classifier: ModelSet, images: DataFrame, pixels: str = "pixels
     return scored.withColumn("features", similarity_features("trace", "output")).drop("trace")
 
 
+def _index_run(classifier: ModelSet, experiment: str, data_version: int) -> str:
+    return stable_id(experiment, data_version, classifier.run_ids())
+
+
+def _index_rows(tables: Warehouse, index_run: str) -> DataFrame:
+    return tables.read("neighbor_index").where(F.col("index_run") == index_run).drop("index_run")
+
+
+def published_index(
+    tables: Warehouse, classifier: ModelSet, experiment: str, data_version: int
+) -> DataFrame | None:
+    """The index that was published for exactly this model and data version, if one was."""
+    index_run = _index_run(classifier, experiment, data_version)
+    published = tables.table("best_model_data").has(index_run)
+    return _index_rows(tables, index_run) if published else None
+
+
 def publish_index(
     tables: Warehouse, classifier: ModelSet, images: DataFrame, experiment: str, data_version: int
 ) -> DataFrame:
@@ -30,14 +47,13 @@ def publish_index(
     index never becomes current. The same model and data are indexed only once. Without a model
     nothing is published.
     """
-    index_run = stable_id(experiment, data_version, classifier.run_ids())
+    index_run = _index_run(classifier, experiment, data_version)
     origin = {"data_version": F.lit(data_version), "index_run": F.lit(index_run)}
-    table = tables.table("neighbor_index")
     if classifier.run_ids():
         rows = with_features(classifier, classifier.each(images)).withColumns(origin)
-        table.append(rows, index_run)
+        tables.table("neighbor_index").append(rows, index_run)
         _make_current(tables, experiment, data_version, index_run)
-    return table.read().where(F.col("index_run") == index_run).drop("index_run")
+    return _index_rows(tables, index_run)
 
 
 def _make_current(tables: Warehouse, experiment: str, data_version: int, index_run: str) -> None:
@@ -66,10 +82,3 @@ def _make_current(tables: Warehouse, experiment: str, data_version: int, index_r
     champions = tables.table("best_model_data")
     current = local_frame(tables.spark, [entry], champions.schema)
     champions.replace(upsert(champions.read(), current, ["model_name"]))
-
-
-def current_index(tables: Warehouse, experiment: str) -> DataFrame:
-    """The rows of the index that the champion registry names for an experiment."""
-    entry = tables.read("best_model_data").where(F.col("model_name") == experiment + INDEX_SUFFIX)
-    index = tables.read("neighbor_index")
-    return index.where(F.col("index_run") == entry.select("run_id").scalar()).drop("index_run")

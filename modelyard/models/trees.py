@@ -34,11 +34,6 @@ class Totals(NamedTuple):
     mean: np.ndarray
 
 
-def constant_tree(value: float) -> Tree:
-    """A tree that is a single leaf."""
-    return Tree(*(np.array([entry]) for entry in (LEAF, 0.0, LEAF, LEAF, float(value))))
-
-
 def _grow(
     bins: np.ndarray,
     cuts: np.ndarray,
@@ -49,11 +44,11 @@ def _grow(
 ) -> tuple[Tree, np.ndarray]:
     """Grow one tree level by level from histograms. Also returns each cell's leaf."""
     width, capacity = cuts.shape[1], min(2 ** (settings.max_depth + 1), 2 * len(count) + 1)
-    feature, last_bin, below = np.full(capacity, LEAF), np.full(capacity, width), np.arange(capacity)
-    node, cells = np.zeros(len(count), np.intp), np.arange(len(count))
-    start, stop = 0, 1
+    feature, last_bin = np.full(capacity, LEAF), np.full(capacity, width)
+    below, node, cells = np.arange(capacity), np.zeros(len(count), np.intp), np.arange(len(count))
+    candidates, start, stop = bins[columns], 0, 1
     for _ in range(settings.max_depth):
-        slots = [node * width + bins[column] for column in columns]
+        slots = node * width + candidates
         n_left, sum_left = (
             np.stack([np.bincount(slot, weights, stop * width)[start * width :] for slot in slots])
             .reshape(len(columns), -1, width)
@@ -90,8 +85,8 @@ def boost(
     train: Totals,
     valid: Totals,
     settings: BoostSettings,
-) -> list[Tree]:
-    """The training mean as a constant tree, followed by the boosted trees.
+) -> tuple[list[Tree], np.ndarray]:
+    """The training mean as a constant tree followed by the boosted trees, and their sum per cell.
 
     ``bins`` has a row per feature and a column per cell; bin ``b`` ends below ``cuts[feature][b]``.
     A cell's rows share their prediction, so the cell totals give every split gain exactly, and the
@@ -103,9 +98,9 @@ def boost(
     n_columns = max(1, round(settings.colsample * len(bins)))
     mean = train.count @ train.mean / max(1, train.count.sum())
 
-    trees, prediction = [constant_tree(mean)], np.full(len(train.count), mean, float)
+    trees, prediction = [Tree.constant(mean)], np.full(len(train.count), mean, float)
     watching = settings.patience is not None and valid.count.any()
-    best_error, best_size = math.inf, 1
+    best_error, best_size, best_prediction = math.inf, 1, prediction
     for _ in range(settings.n_estimators):
         count = train.count
         if settings.subsample < 1:
@@ -115,10 +110,10 @@ def boost(
             bins, padded, columns, count, count * (train.mean - prediction), settings
         )
         trees.append(tree)
-        prediction += tree.leaf[leaves]
+        prediction = prediction + tree.leaf[leaves]
         error = valid.count @ (prediction - valid.mean) ** 2
         if not watching or error < best_error:
-            best_error, best_size = error, len(trees)
+            best_error, best_size, best_prediction = error, len(trees), prediction
         elif len(trees) - best_size >= settings.patience:
             break
-    return trees[:best_size]
+    return trees[:best_size], best_prediction

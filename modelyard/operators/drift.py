@@ -26,10 +26,7 @@ def value_ranges(
 
 def _buckets(measures: Sequence[str], buckets: int) -> Column:
     """A generator of ``(position, bucket)`` for each measure of a row that carries its ranges."""
-    placed = (
-        bucket(finite(measure), F.col(f"{measure}_lo"), F.col(f"{measure}_hi"), buckets)
-        for measure in measures
-    )
+    placed = (bucket(name, f"{name}_lo", f"{name}_hi", buckets) for name in measures)
     return F.posexplode(F.array(*placed)).alias("position", "bucket")
 
 

@@ -29,6 +29,8 @@ ITEM_KEY = ("item_pos", "page_id")
 PUBLICATION_LAG = timedelta(hours=15)
 LAST_HOUR = time(23)
 
+_AFTER_MARK = "mark IS NULL OR obs_time > mark"
+
 
 def high_water_marks(history: DataFrame) -> DataFrame:
     """Each station's mark."""
@@ -64,7 +66,7 @@ def successful_prefix(parsed: DataFrame) -> DataFrame:
     Bodies and items stay behind, and a station has one row per calendar day, so the window over
     a station is small however many pages it has.
     """
-    outcomes = parsed.withColumn("readable", F.col("items").isNotNull()).drop("body", "items")
+    outcomes = parsed.drop("body", "items")
     so_far = Window.partitionBy(STATION).orderBy("req_day")
     return last_fetches(outcomes).withColumn("kept", F.min("readable").over(so_far))
 
@@ -90,13 +92,12 @@ class Baseline:
 
     def newer(self, items: DataFrame) -> DataFrame:
         """The items after their station's mark."""
-        mark = F.col("mark")
-        return self.with_marks(items).where(mark.isNull() | (F.col("obs_time") > mark)).drop("mark")
+        return self.with_marks(items).where(_AFTER_MARK).drop("mark")
 
     def outstanding(self, pages: DataFrame) -> DataFrame:
-        """The pages from ``first_day`` on, the day at which their station's history ends."""
+        """The pages, with their ``mark``, from the ``first_day`` that history has not finished."""
         dated = self.with_marks(pages).withColumn("first_day", F.to_date(_first_wanted_time()))
-        return dated.where("first_day IS NULL OR req_day >= first_day").drop("mark")
+        return dated.where("first_day IS NULL OR req_day >= first_day")
 
     def drift(self, batch: DataFrame, threshold: float) -> DataFrame:
         """How far each station's batch departs from its history, measure by measure."""
@@ -131,27 +132,34 @@ class Load(NamedTuple):
     report: DataFrame
 
 
-def _unbroken_days(parsed: DataFrame) -> DataFrame:
-    """The pages from each station's first wanted day up to its first absent or failed day."""
+def _unbroken_days(pages: DataFrame) -> DataFrame:
+    """The page ids from each station's first wanted day up to its first absent or failed day."""
     so_far = Window.partitionBy(STATION).orderBy("req_day")
     first_day = F.coalesce("first_day", F.min("req_day").over(so_far))
     no_gap = F.datediff("req_day", first_day) == F.row_number().over(so_far) - 1
-    walked = successful_prefix(parsed).withColumn("no_gap", no_gap).where("kept AND no_gap")
-    return parsed.join(walked.select("page_id"), "page_id", "left_semi")
+    walked = successful_prefix(pages).withColumn("no_gap", no_gap).where("kept AND no_gap")
+    return walked.select("page_id")
 
 
 def plan_load(baseline: Baseline, pages: DataFrame, threshold: float) -> Load:
     """Decide which rows of ``pages`` extend history. A mark never moves past a failed day."""
-    parsed = materialize(page_format.with_items(baseline.outstanding(pages)).drop("body"))
-    items = materialize(page_format.conform(page_format.flatten(_unbroken_days(parsed))))
-    candidates = baseline.newer(page_format.sound(items))
-    batch = materialize(first_per_key(candidates, MOMENT, ["req_day", "item_pos"]))
-    gated = baseline.gate(batch, threshold)
+    parsed = page_format.with_items(baseline.outstanding(pages))
+    rows = materialize(page_format.conform(page_format.flatten(parsed, keep_empty=True)))
+    fetched = rows.where("coalesce(item_pos, 0) = 0")
+    walked = rows.where("item_pos IS NOT NULL").join(_unbroken_days(fetched), "page_id", "left_semi")
+
+    # Each unsound item is a group of its own, so one pass keeps them all beside the batch.
+    columns = [*ITEM, *MOMENT, *MEASURES, "error"]
+    own_group = F.when(F.col("error").isNotNull(), F.struct(*ITEM)).alias("own_group")
+    relevant = walked.where(f"error IS NOT NULL OR {_AFTER_MARK}").select("*", own_group)
+    chosen = first_per_key(relevant, [*MOMENT, "own_group"], ["req_day", "item_pos"])
+    items = materialize(chosen.select(*columns))
+    gated = baseline.gate(page_format.sound(items), threshold)
 
     evidence = (
         gated.select(STATION, "obs_time", "drifted_measures")
         .unionByName(baseline.marks, allowMissingColumns=True)
-        .unionByName(parsed.select(STATION), allowMissingColumns=True)
+        .unionByName(fetched.select(STATION), allowMissingColumns=True)
     )
     batch_rows, drifted = F.count("obs_time"), F.count("drifted_measures") > 0
     outcome = F.when(batch_rows == 0, "no_data").when(drifted, "drifted").otherwise("loaded")

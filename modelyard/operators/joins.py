@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
-from modelyard.functions.expressions import any_of
+from modelyard.functions.expressions import any_of, quoted
 from modelyard.runtime import materialize, materialize_measured
 
 BROADCAST_BYTES = 64 << 20
@@ -16,13 +16,16 @@ HOT_KEYS = 4096
 
 def _row_bytes(df: DataFrame) -> Column:
     """A generous estimate of a row's size in memory."""
-    size = F.lit(16 * len(df.columns)).cast("bigint")
+    sizes = [f"{16 * len(df.columns)}L"]
     for field in df.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType | MapType | StructType):
-            size += 4 * F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return size
+        name, kind = quoted(field.name), field.dataType
+        if isinstance(kind, StringType | BinaryType):
+            sizes.append(f"octet_length({name})")
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            sizes.append(f"8L * array_size({name})")
+        elif isinstance(kind, ArrayType | MapType | StructType):
+            sizes.append(f"4L * octet_length(to_json({name}))")
+    return F.expr(" + ".join(f"coalesce({size}, 0)" for size in sizes))
 
 
 class Lookup:

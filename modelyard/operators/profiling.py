@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from modelyard.functions.expressions import named
+from modelyard.functions.expressions import literal_array, named
 from modelyard.functions.numbers import finite, population_std
 from modelyard.operators import ordering
 from modelyard.operators.ranking import top_k
@@ -157,3 +157,30 @@ def infer_expectations(df: DataFrame, columns: Sequence[str], max_domain: int) -
     return presence.join(domains, "column_name", "left").withColumn(
         "allowed", F.when(listed, values)
     )
+
+
+def expectation_anomalies(batch: DataFrame, expectations: DataFrame) -> DataFrame:
+    """``(column_name, kind, n_rows)`` for each way in which a batch breaks the expectations.
+
+    The kinds are ``new_column``, ``missing_column``, ``wrong_type``, ``unexpected_null`` and
+    ``out_of_domain``. The expectations, one row per column, turn into a single aggregation.
+    """
+    expected = {row["column_name"]: row for row in expectations.collect()}
+    types, every_row = dict(batch.dtypes), F.lit(True)
+    checks = {(name, "missing_column"): every_row for name in expected if name not in types}
+    for name, value in present_values(batch, batch.columns).items():
+        if name not in expected:
+            checks[name, "new_column"] = every_row
+        elif types[name] != expected[name]["data_type"]:
+            checks[name, "wrong_type"] = every_row
+        else:
+            checks[name, "unexpected_null"] = value.isNull() & F.lit(expected[name]["required"])
+            if expected[name]["allowed"] is not None:
+                domain = literal_array(expected[name]["allowed"], "string")
+                checks[name, "out_of_domain"] = ~F.array_contains(domain, value)
+    findings = [
+        F.struct(F.lit(name), F.lit(kind), F.count_if(hit)) for (name, kind), hit in checks.items()
+    ]
+    counted = batch.agg(F.array(*findings).alias("findings"))
+    listed = counted.select(F.inline("findings").alias("column_name", "kind", "n_rows"))
+    return listed.where("n_rows > 0")

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.expressions import named, with_fields
 from modelyard.functions.numbers import finite
 from modelyard.operators import ordering
 
@@ -158,5 +159,5 @@ def windows(packed: DataFrame, shape: WindowShape) -> DataFrame:
         columns["start_time"] = F.get("times", offset)
         columns["target_time"] = F.get("times", offset + shape.inputs)
     offsets = F.explode(F.sequence(F.lit(0), F.size("values") - shape.span))
-    cut = packed.withColumn("offset", offsets).withColumns(columns)
+    cut = with_fields(packed.withColumn("offset", offsets), F.struct(*named(columns)))
     return cut.drop("first_no", "values", "times", "offset")

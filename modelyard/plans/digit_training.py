@@ -28,7 +28,7 @@ CLASSIFIER_SPACE = {
     "lr": search_space.log_uniform(1e-4, 1e-1),
     "batch_size": search_space.choice(64, 128, 256),
 }
-DEFAULT_SETTINGS = NetworkSettings(l1=128, lr=2e-3, batch_size=64, seed=42)
+DEFAULT_SETTINGS = NetworkSettings(l1=128, lr=0.015, batch_size=64, seed=42)
 RUNGS = (1, 2, 4, 8)
 
 _RESUME_REPORT = """attempt int, epoch int, n_train bigint, n_valid bigint, loss double,

@@ -1,5 +1,7 @@
 """Explaining a classification by the training images that the classifier finds most similar."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from modelyard.operators import neighbors
 from modelyard.operators.joins import lookup
 from modelyard.plans.digits import DATA_VERSION, version_images
 from modelyard.runtime import materialize
-from modelyard.sources.images import SPLITS
+from modelyard.sources import images
 from modelyard.sources.requests import DIGITS, once_each, parse_requests
 from modelyard.sources.warehouse import Warehouse
 
@@ -18,32 +20,43 @@ NEIGHBORS = 3
 
 
 class _Gallery:
-    """The images of a data version, with their features under the production classifier."""
+    """The images of a data version as the production classifier sees them.
 
-    def __init__(self, tables: Warehouse, data_version: int, splits: tuple[str, ...] = SPLITS):
-        self.classifier = ModelSet(registry.production_model(tables, DIGITS))
-        images = self.classifier.each(version_images(tables, DIGITS, data_version, splits))
-        described = similarity.with_features(self.classifier, images)
-        self._images = materialize(described.drop("run_id", "output"))
-        self._train = self._images.where("split = 'train'")
+    Train features come from the published index if it matches, and are computed otherwise.
+    """
 
-    def valid_queries(self) -> DataFrame:
-        """The valid images as queries."""
-        valid = self._images.where("split = 'valid'")
-        return valid.select(F.col("line_id").alias("query_id"), "features")
+    def __init__(self, tables: Warehouse, data_version: int, query_splits: Sequence[str] = ("valid",)):
+        self._tables = tables
+        self.classifier = ModelSet(registry.production_model(tables, DIGITS))
+        index = similarity.published_index(tables, self.classifier, DIGITS, data_version)
+        splits = ["train", *query_splits] if index is None else query_splits
+        found = self.classifier.each(version_images(tables, DIGITS, data_version, splits))
+        described = similarity.with_features(self.classifier, found)
+        self._described = materialize(described.select("line_id", "split", "label", "features"))
+        index = self._described.where("split = 'train'") if index is None else index
+        self._index = index.withColumnsRenamed({"line_id": "neighbor_id", "label": "neighbor_label"})
+
+    def queries(self) -> DataFrame:
+        """The images of the query splits."""
+        return self._described.where("split != 'train'").withColumnRenamed("line_id", "query_id")
 
     def nearest(self, queries: DataFrame, k: int, reach: float = 1.0) -> DataFrame:
         """Each query's ``k`` nearest train images."""
-        index = self._train.select(F.col("line_id").alias("neighbor_id"), "features")
-        return neighbors.nearest_neighbors(queries, index, k, reach)
+        return neighbors.nearest_neighbors(queries, self._index, k, reach)
+
+    def with_labels(self, found: DataFrame) -> DataFrame:
+        """Add the label of each row's neighbour, which any number of rows may share."""
+        return lookup(found, self._index.select("neighbor_id", "neighbor_label"), ["neighbor_id"])
 
-    def with_images(self, rows: DataFrame, role: str, *columns: str) -> DataFrame:
-        """Add ``<role>_<column>`` of the train image in ``<role>_id``, which many rows may share."""
-        key = f"{role}_id"
-        rows = materialize(rows)
-        renamed = (F.col(name).alias(f"{role}_{name}") for name in columns)
-        images = self._train.select(F.col("line_id").alias(key), *renamed)
-        return lookup(rows, images.join(rows.select(key).distinct(), key, "left_semi"), [key])
+    def explain(self, queries: DataFrame, k: int) -> DataFrame:
+        """Each query's exemplar with its label and pixels. Only the chosen lines are parsed."""
+        chosen = materialize(neighbors.exemplars(self.nearest(queries, k)))
+        wanted = chosen.select(F.col("exemplar_id").alias("line_id")).distinct()
+        lines = self._tables.read("digit_lines").join(wanted, "line_id", "left_semi")
+        shown = images.parse_lines(lines).selectExpr(
+            "line_id AS exemplar_id", "label AS exemplar_label", "pixels AS exemplar_pixels"
+        )
+        return lookup(chosen, shown, ["exemplar_id"]).select(*chosen.columns, *shown.columns[1:])
 
 
 def rebuild_neighbor_index(
@@ -71,7 +84,7 @@ def knn_join(
 ) -> DataFrame:
     """Find exactly the most similar train images for every valid image."""
     gallery = _Gallery(Warehouse(spark, data_dir, output_dir), data_version)
-    found = gallery.with_images(gallery.nearest(gallery.valid_queries(), k), "neighbor", "label")
+    found = gallery.with_labels(materialize(gallery.nearest(gallery.queries(), k)))
     return found.select("query_id", "place", "neighbor_id", "neighbor_label", "distance")
 
 
@@ -86,7 +99,7 @@ def knn_join_approx(
 ) -> DataFrame:
     """Find similar train images for every valid image, visiting only the most promising cells."""
     gallery = _Gallery(Warehouse(spark, data_dir, output_dir), data_version)
-    found = gallery.nearest(gallery.valid_queries(), k, reach)
+    found = gallery.nearest(gallery.queries(), k, reach)
     return found.select("query_id", "place", "neighbor_id", "distance")
 
 
@@ -100,10 +113,7 @@ def nearest_exemplar(
 ) -> DataFrame:
     """Explain each valid image by a train image, chosen by nearness and by the neighbours' vote."""
     gallery = _Gallery(Warehouse(spark, data_dir, output_dir), data_version)
-    chosen = neighbors.exemplars(gallery.nearest(gallery.valid_queries(), k))
-    return gallery.with_images(chosen, "exemplar", "label", "pixels").select(
-        *chosen.columns, "exemplar_label", "exemplar_pixels"
-    )
+    return gallery.explain(gallery.queries(), k)
 
 
 def classify_and_explain(
@@ -119,7 +129,7 @@ def classify_and_explain(
     Requests and train images go through the same model, so their features are comparable.
     """
     tables = Warehouse(spark, data_dir, output_dir)
-    gallery = _Gallery(tables, data_version, ("train",))
+    gallery = _Gallery(tables, data_version, query_splits=())
     run_id = F.lit(next(iter(gallery.classifier.run_ids()), None)).cast("string")
     requests = parse_requests(tables.read("predict_requests"), DIGITS).withColumn("run_id", run_id)
     error = F.when(F.col("fault").isNotNull(), "invalid_request").when(
@@ -131,11 +141,8 @@ def classify_and_explain(
     classified = materialize(once_each(classified))
 
     queries = classified.where("error IS NULL").withColumnRenamed("request_id", "query_id")
-    chosen = neighbors.exemplars(gallery.nearest(queries, k))
-    explained = gallery.with_images(chosen, "exemplar", "pixels")
-    return classified.join(
-        explained.withColumnRenamed("query_id", "request_id"), "request_id", "left"
-    ).select(
+    explained = gallery.explain(queries, k).withColumnRenamed("query_id", "request_id")
+    return classified.join(explained, "request_id", "left").select(
         "request_id",
         "percentages",
         argmax("percentages").alias("answer"),

@@ -1,5 +1,6 @@
 """Bringing the weather service's pages into stored history."""
 
+import functools
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,11 +110,11 @@ def append_observations(
 
     stages = {"before": before, "offered": offered, "after": history.read()}
     tagged = [rows.select(*MOMENT, F.lit(name).alias("stage")) for name, rows in stages.items()]
+    fetched = tables.read("weather_pages").select(STATION)
     count = {name: F.count_if(F.col("stage") == name) for name in stages}
     return (
-        tagged[0]
-        .unionByName(tagged[1])
-        .unionByName(tagged[2])
+        functools.reduce(DataFrame.unionByName, tagged)
+        .unionByName(fetched, allowMissingColumns=True)
         .groupBy(STATION)
         .agg(
             count["before"].alias("rows_before"),

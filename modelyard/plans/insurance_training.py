@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.arrays import as_records
 from modelyard.functions.numbers import finite
 from modelyard.models import registry, regressor
 from modelyard.models.boosting import Fit
@@ -54,10 +55,8 @@ def _fit_with_holdout(
     search: Search, policies: DataFrame, trials: Mapping[int, BoostSettings]
 ) -> tuple[ModelSet, DataFrame]:
     """Fit the trials on the train split, and record their holdout errors after every tree."""
-    fits = {search.run_id(trial): Fit(settings) for trial, settings in trials.items()}
-    number = F.get(F.lit(list(trials)), F.array_position(F.lit(list(fits)), F.col("run_id")) - 1)
-    fitted = regressor.fit(policies.where("split = 'train'"), fits)
-    models = ModelSet(fitted.withColumn("trial", number))
+    fits = [Fit(trial, settings) for trial, settings in trials.items()]
+    models = regressor.fit(policies.where("split = 'train'"), fits).models
     errors = regressor.learning_curves(models, policies.where("split = 'holdout'"))
     steps = materialize(models.describe(errors, "trial"))
     boosted = steps.where("step > 0").withColumn("fold", F.lit(None).cast("int"))
@@ -86,7 +85,7 @@ def fit_boosted_regressor(
     complete = regressor.complete(tables.read("insurance_policies"))
     policies = splits.with_holdout(complete, "policy_id", seed=seed)
     fitted, _ = _fit_with_holdout(search, policies, {1: settings})
-    registry.save_models(tables, fitted.table)
+    registry.save_models(tables, fitted.table.withColumn("run_id", F.lit(search.run_id(1))))
     reloaded = registry.load_models(tables, search.run_id(1))
     predicted = regressor.predict(reloaded, reloaded.each(spread(policies)))
     return predicted.select("policy_id", "split", POLICY_LABEL, "prediction")
@@ -117,7 +116,8 @@ def cross_validate_regressor(
     validation = regressor.cross_validate(policies, {1: settings}, folds)
 
     scores = materialize(validation.fold_scores())
-    search.log_steps(scores, TRIAL_SCORES)
+    last_step = (F.size("trees") - 1).alias("step")
+    search.log_steps(validation.models.route(scores, ["trial", "fold"], [last_step]), TRIAL_SCORES)
     for summary in curves.summarize_folds(scores, ["trial"]).collect():
         best = validation.models.table.where(F.col("fold") == summary["best_fold"])
         registry.save_models(tables, best.withColumn("run_id", F.lit(search.run_id(1))))
@@ -168,6 +168,8 @@ def insurance_training_job(
     }
     models, steps = _fit_with_holdout(search, policies, settings)
     finished = _finished_on_holdout(draws, models, steps)
+    if not finished:
+        return local_frame(spark, [], _HOLDOUT_REPORT)
 
     shared = policies.agg(
         F.count_if(F.col("split") == "train").alias("n_train"),
@@ -196,7 +198,7 @@ def _finished_on_holdout(
             row["metrics"].as_py() or {"mae": None, "rmse": None},
             Model.from_row(row),
         )
-        for row in rows.to_struct_array()
+        for row in as_records(rows)
     ]
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.vectors import argmax, percentages
-from modelyard.models import registry
+from modelyard.models import registry, regressor
 from modelyard.models.scoring import ModelSet
-from modelyard.operators import drift, ingest, metrics, profiling
+from modelyard.operators import drift, ingest, metrics, profiling, splits
 from modelyard.operators.ingest import STATION
 from modelyard.plans.digits import DATA_VERSION, version_images
 from modelyard.plans.ingest import DRIFT_REPORT_THRESHOLD
@@ -62,6 +62,24 @@ def infer_expectations(
     return profiling.infer_expectations(policies, policies.columns, max_domain)
 
 
+def expectation_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    max_domain: int = 100,
+    seed: int = 42,
+) -> DataFrame:
+    """Check held-out policies against what the complete training policies lead a model to expect."""
+    policies = Warehouse(spark, data_dir, output_dir).read("insurance_policies")
+    columns = policies.drop("policy_id").columns
+    divided = splits.with_holdout(policies, "policy_id", seed=seed)
+    training = regressor.complete(divided.where("split = 'train'"))
+    expectations = profiling.infer_expectations(training, columns, max_domain)
+    held_out = divided.where("split = 'holdout'").select(*columns)
+    return profiling.expectation_anomalies(held_out, expectations)
+
+
 def schema_anomalies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -71,14 +89,14 @@ def schema_anomalies(
 
 
 def _coded_category_counts(policies: DataFrame, model: DataFrame) -> DataFrame:
-    """Each category's policies with its ``code`` in the model's vocabulary, null if outside."""
+    """Each category's policies and its ``code`` in the model, -1 if it has none; or no rows."""
     domains = model.select("vocabulary.*").unpivot([], None, "column_name", "words")
-    vocabulary = domains.select("column_name", F.posexplode("words").alias("code", "category"))
     counts = profiling.category_counts(
         policies, POLICY_CATEGORIES, first_policy_id=F.min("policy_id")
     )
+    code = F.coalesce(F.array_position("words", F.col("category")), F.lit(0)) - 1
     present = counts.where(F.col("category").isNotNull())
-    return present.join(vocabulary, ["column_name", "category"], "left")
+    return present.join(domains, "column_name").withColumn("code", code)
 
 
 def domain_anomalies(
@@ -88,8 +106,7 @@ def domain_anomalies(
     tables = Warehouse(spark, data_dir, output_dir)
     policies = tables.read("insurance_policies")
     model = registry.production_model(tables, model_name)
-    has_model = model.agg(F.count("*")).scalar() > 0
-    outside = _coded_category_counts(policies, model).where(F.col("code").isNull() & has_model)
+    outside = _coded_category_counts(policies, model).where("code < 0")
     return outside.select(
         "column_name",
         "category",
@@ -111,7 +128,7 @@ def serving_drift(
     model = registry.production_model(tables, INSURANCE)
     training = (
         _coded_category_counts(tables.read("insurance_policies"), model)
-        .where(F.col("code").isNotNull())
+        .where("code >= 0")
         .select(F.col("column_name").alias("feature"), F.col("code").cast("double"), "n")
     )
     requests = valid_requests(tables.read("predict_requests"), INSURANCE).select(

@@ -70,12 +70,17 @@ _NUMBER_EXPECTATIONS = for_each(
     " UNION ALL ",
 )
 
-INFER_EXPECTATIONS = f"""WITH {_CATEGORIES}
-SELECT column_name, 'string' AS data_type, count(category) = count(*) AS required,
-    count(category) / count(*) AS present_share,
-    if(count(DISTINCT category) <= 100, list_sort(list_distinct(list(category))), NULL) AS allowed
-FROM categories GROUP BY column_name
-UNION ALL {_NUMBER_EXPECTATIONS}"""
+_TEXT_EXPECTATIONS = for_each(
+    """SELECT '{0}' AS column_name, 'string' AS data_type, count({0}) = count(*) AS required,
+        count({0}) / nullif(count(*), 0) AS present_share,
+        if(count(DISTINCT {0}) <= 100, list_sort(list_distinct(coalesce(list({0}), []))), NULL)
+            AS allowed
+    FROM insurance_policies""",
+    POLICY_CATEGORIES,
+    " UNION ALL ",
+)
+
+INFER_EXPECTATIONS = f"{_TEXT_EXPECTATIONS} UNION ALL {_NUMBER_EXPECTATIONS}"
 
 SCHEMA_ANOMALIES = f"""WITH {PAGES}, {_VALUES},
 known (item_key, measure) AS (

@@ -4,6 +4,8 @@ A page is *readable* if its status is below 400 and its body holds an array of o
 ``response.body.items.item``. An item is *sound* if its time and all its measures parse.
 """
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +34,17 @@ OPEN_ITEM = "map<string, string>"
 _FIRST_ERROR_STATUS = 400
 
 
-def with_items(pages: DataFrame, item_type: str = ITEM) -> DataFrame:
-    """Add ``items``, the array in the page's body; null if the page is not readable."""
+@functools.cache
+def _items(item_type: str) -> Column:
     envelope = f"struct<response: struct<body: struct<items: struct<item: array<{item_type}>>>>>"
     found = parse_json(F.col("body"), envelope)["response"]["body"]["items"]["item"]
     objects = let(found, lambda items: F.when(~has_null(items), items))
-    readable = F.when(F.col("status") < _FIRST_ERROR_STATUS, objects)
-    return with_fields(pages, F.struct(readable.alias("items")))
+    return F.struct(F.when(F.col("status") < _FIRST_ERROR_STATUS, objects).alias("items"))
+
+
+def with_items(pages: DataFrame, item_type: str = ITEM) -> DataFrame:
+    """Add whether each page is ``readable`` and, if so, the array of its ``items``."""
+    return with_fields(pages, _items(item_type)).selectExpr("*", "items IS NOT NULL AS readable")
 
 
 def unreadable(parsed: DataFrame) -> DataFrame:
@@ -49,13 +55,16 @@ def unreadable(parsed: DataFrame) -> DataFrame:
         .when(status >= _FIRST_ERROR_STATUS, "error_status")
         .otherwise("bad_body")
     )
-    return parsed.where(F.col("items").isNull()).withColumn("reason", reason).drop("items")
+    return parsed.where("NOT readable").withColumn("reason", reason)
+
 
+def flatten(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per ``item`` of :func:`with_items` pages, with its 0-based ``item_pos``.
 
-def flatten(parsed: DataFrame) -> DataFrame:
-    """One row per ``item`` of :func:`with_items` pages, with its 0-based ``item_pos``."""
-    items = F.posexplode("items").alias("item_pos", "item")
-    return parsed.select("page_id", "station_id", "req_day", items)
+    With ``keep_empty`` a page without items leaves one row in which both are null.
+    """
+    unnest = F.posexplode_outer if keep_empty else F.posexplode
+    return parsed.select("*", unnest("items").alias("item_pos", "item")).drop("body", "items")
 
 
 def measure_value(text: Column) -> Column:
@@ -63,21 +72,25 @@ def measure_value(text: Column) -> Column:
     return parse_decimal(F.trim(text))
 
 
-def conform(items: DataFrame) -> DataFrame:
-    """Rename and type flattened items. ``error`` names the first column that does not parse."""
+@functools.cache
+def _conversions() -> tuple[Column, dict[str, Column]]:
+    """An item's parsed values, and the columns that follow from them: defaults and ``error``."""
     item = F.col("item")
-    values = {name: measure_value(item[key]) for key, name in MEASURE_KEYS.items()}
-    typed = with_fields(
-        items, F.struct(parse_minute(item[TIME_KEY]).alias("obs_time"), *named(values))
-    )
-    faults = [F.when(F.col("obs_time").isNull(), "obs_time")]
-    defaults = {}
+    values = {"obs_time": parse_minute(item[TIME_KEY])}
+    faults, defaults = [F.when(F.col("obs_time").isNull(), "obs_time")], {}
     for key, name in MEASURE_KEYS.items():
-        blank = is_blank(item[key])
+        text = item[key]
+        values[name], blank = measure_value(text), is_blank(text)
         faults.append(F.when(F.col(name).isNull() & ~blank, name))
         if key in BLANK_DEFAULTS:
             defaults[name] = F.when(blank, BLANK_DEFAULTS[key]).otherwise(F.col(name))
-    return typed.withColumns({"error": F.coalesce(*faults), **defaults}).drop("item")
+    return F.struct(*named(values)), {"error": F.coalesce(*faults), **defaults}
+
+
+def conform(items: DataFrame) -> DataFrame:
+    """Rename and type flattened items. ``error`` names the first column that does not parse."""
+    values, derived = _conversions()
+    return with_fields(items, values).withColumns(derived).drop("item")
 
 
 def observations(pages: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Scoring requests: from JSON bodies to model inputs, or to the reason why there is none."""
 
+import functools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,7 @@ def _accept(values: Column) -> Column:
     return F.struct(values.alias("input"), F.lit(None).cast("string").alias("fault"))
 
 
+@functools.cache
 def _refuse(fault: str) -> Column:
     return F.struct(F.lit(None).cast("array<double>").alias("input"), F.lit(fault).alias("fault"))
 
@@ -37,9 +39,10 @@ def _vector(numbers: Column, length: int, convert: Callable[[Column], Column]) -
     )
 
 
-def _object(body: Column, fields: Sequence[str], check: Callable[[Column], Column]) -> Column:
+def _object(fields: Sequence[str], check: Callable[[Column], Column]) -> Column:
     """Require a JSON object with all ``fields``, and ``check`` the array of their values."""
-    record = parse_json(body, "struct<" + ", ".join(f"{name}: variant" for name in fields) + ">")
+    declared = ", ".join(f"{name}: variant" for name in fields)
+    record = parse_json(F.col("body"), f"struct<{declared}>")
     listed = let(
         record, lambda found: F.when(found.isNotNull(), F.array(*(found[name] for name in fields)))
     )
@@ -55,7 +58,8 @@ def _object(body: Column, fields: Sequence[str], check: Callable[[Column], Colum
     return let(listed, verdict)
 
 
-def _policy(body: Column) -> Column:
+@functools.cache
+def _policy() -> Column:
     """An object with the six features as numbers; all but ``bmi`` are cut to whole numbers."""
 
     def typed(numbers: Column) -> Column:
@@ -68,14 +72,15 @@ def _policy(body: Column) -> Column:
         numbers = F.transform(values, json_number)
         return let(numbers, lambda found: _vector(found, len(POLICY_FEATURES), typed))
 
-    return _object(body, POLICY_FEATURES, check)
+    return _object(POLICY_FEATURES, check)
 
 
-def _temperatures(body: Column) -> Column:
+@functools.cache
+def _temperatures() -> Column:
     """An array of 72 numbers. Only an array with quoted or faulty elements is parsed twice."""
     numbers = F.coalesce(
-        parse_json(body, "array<double>"),
-        F.transform(parse_json(body, "array<variant>"), json_number),
+        parse_json(F.col("body"), "array<double>"),
+        F.transform(parse_json(F.col("body"), "array<variant>"), json_number),
     )
 
     def verdict(found: Column) -> Column:
@@ -85,7 +90,8 @@ def _temperatures(body: Column) -> Column:
     return let(numbers, verdict)
 
 
-def _image(body: Column) -> Column:
+@functools.cache
+def _image() -> Column:
     """An object whose ``pixels`` is the text of a flat or rectangular list of 784 numbers."""
 
     def rectangular(rows: Column) -> Column:
@@ -103,9 +109,10 @@ def _image(body: Column) -> Column:
         )
         return let(numbers, lambda found: _vector(found, IMAGE_PIXELS, as_bytes))
 
-    return _object(body, ["pixels"], check)
+    return _object(["pixels"], check)
 
 
+# The expressions are large, so each is built once rather than for every batch of a stream.
 _PARSERS = {INSURANCE: _policy, FORECAST: _temperatures, DIGITS: _image}
 
 
@@ -118,9 +125,7 @@ def parse_requests(requests: DataFrame, *endpoints: str) -> DataFrame:
     """
     endpoint = F.col("endpoint")
     chosen = requests.where(endpoint.isin(*endpoints)) if endpoints else requests
-    verdicts = (
-        F.when(endpoint == name, _PARSERS[name](F.col("body"))) for name in endpoints or _PARSERS
-    )
+    verdicts = (F.when(endpoint == name, _PARSERS[name]()) for name in endpoints or _PARSERS)
     return with_fields(spread(chosen), F.coalesce(*verdicts, _refuse("unknown_endpoint")))
 
 

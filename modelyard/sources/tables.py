@@ -30,9 +30,15 @@ def _digest(tag: str) -> str:
 
 
 class Table:
-    """A folder of commits on top of ``base``, the rows that the table starts with."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, base: DataFrame | None = None):
+    """A folder of commits on top of the rows that ``base`` reads, if the table starts with any."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        base: Callable[[], DataFrame] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
@@ -64,7 +70,7 @@ class Table:
             files.create_marker(self.spark, f"{self.path}/_commits/{name}.{_digest(tag or name)}")
 
     def _initial(self) -> DataFrame:
-        return local_frame(self.spark, [], self.schema) if self._base is None else self._base
+        return local_frame(self.spark, [], self.schema) if self._base is None else self._base()
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
@@ -80,7 +86,7 @@ class AppendTable(Table):
             return self._initial()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         appended = self._conform(reader.parquet(*folders))
-        return appended if self._base is None else self._base.unionByName(appended)
+        return appended if self._base is None else self._base().unionByName(appended)
 
     def append(
         self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()

@@ -1,5 +1,7 @@
 """All tables of one deployment, by name."""
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.runtime import scratch_folder
@@ -46,7 +48,7 @@ class Warehouse:
 
     def table(self, name: str) -> AppendTable | SnapshotTable:
         """A table to read from and write to."""
-        base = self.source(name) if name in SOURCE_TABLES else None
+        base = functools.partial(self.source, name) if name in SOURCE_TABLES else None
         return _REPLACED.get(name, AppendTable)(self.spark, self.path(name), TABLES[name], base)
 
     def read(self, name: str) -> DataFrame:

@@ -1 +1,8 @@
-"""Structured Streaming jobs over folders of landed Parquet files."""
+"""Structured Streaming jobs over folders of landed Parquet files.
+
+A job takes a warehouse and a stream, and returns a writer that is ready to start::
+
+    tables = Warehouse(spark, data_dir, output_dir)
+    requests = landing.read_landing(spark, "predict_requests", folder)
+    serving.answer_requests(tables, requests).trigger(processingTime="1 minute").start()
+"""

@@ -25,11 +25,12 @@ def ingest_pages(tables: Warehouse, pages: DataFrame) -> DataStreamWriter:
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"ingest_pages-{batch_id}"
         parsed = materialize(page_format.with_items(spread(batch)))
-        items = page_format.conform(page_format.flatten(parsed)).drop("req_day")
+        items = page_format.conform(page_format.flatten(parsed))
         tables.table("quarantined_pages").append(page_format.unreadable(parsed), tag)
         tables.table("quarantined_items").append(page_format.unsound(items), tag)
 
-        offered, stored = history.alongside(baseline.newer(page_format.sound(items)), "obs_time")
+        candidates = page_format.sound(items).select(*ingest.ITEM, *MOMENT, *MEASURES)
+        offered, stored = history.alongside(baseline.newer(candidates), "obs_time")
         contenders = offered.withColumn("is_new", F.lit(True)).unionByName(
             stored.withColumn("is_new", F.lit(False))
         )

@@ -1,7 +1,9 @@
 """Helpers for comparing tables and for building small ones."""
 
+import contextlib
+import io
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
@@ -9,9 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
 from modelyard.runtime import arrow_schema
 from modelyard.schemas import SOURCE_TABLES
+from modelyard.sources.warehouse import Warehouse
 
 
 def data_folder(scale: str) -> str:
@@ -74,3 +78,25 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
         _assert_same_column(name, actual[name], expected[name])
+
+
+def run(plan: Callable[..., DataFrame], tables: Warehouse, **options) -> DataFrame:
+    """Run a plan on a warehouse's data and output folders."""
+    return plan(tables.spark, tables.data_dir, tables.path(), **options)
+
+
+def values(df: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or the sorted tuples of several."""
+    return sorted(row[0] if len(columns) == 1 else tuple(row) for row in df.select(*columns).collect())
+
+
+def added(tables: Warehouse, name: str, *keys: str) -> DataFrame:
+    """The rows of a table whose keys its source does not have."""
+    return tables.read(name).join(tables.source(name), list(keys), "left_anti")
+
+
+def plan_text(df: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
