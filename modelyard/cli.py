@@ -47,7 +47,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="plan", required=True, metavar="PLAN")
     for name, plan in all_plans().items():
         description = inspect.getdoc(plan)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--data", required=True, help="folder of the source tables")
         command.add_argument("--output", help="folder of the tables that jobs write")
         command.add_argument("--result", help="write the result here as Parquet, not to the screen")

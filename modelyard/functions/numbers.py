@@ -1,6 +1,7 @@
 """Missing values, rounding and histogram buckets."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,5 +49,11 @@ def bucket(value: str, lowest: str, highest: str, buckets: int) -> Column:
         CASE WHEN ({_is_finite(value)}) IS NOT TRUE THEN NULL
             WHEN {x} < {lo} THEN -1
             WHEN {x} > {hi} THEN {buckets}
-            WHEN {lo} < {hi} THEN int(least({buckets - 1}, {buckets} * ({x} - {lo}) / ({hi} - {lo})))
+            WHEN {lo} < {hi}
+            THEN int(least({buckets - 1}, {buckets} * ({x} - {lo}) / ({hi} - {lo})))
             ELSE 0 END""")
+
+
+def cuts_passed(value: str, cuts: Iterable[float]) -> Column:
+    """How many of a few cuts are at or below the named value, which is the number of its bin."""
+    return F.expr(" + ".join(f"int({quoted(value)} >= double('{cut}'))" for cut in cuts))

@@ -9,7 +9,6 @@ The number of cells depends on the features, not on the rows. It is checked, and
 many is boosted row by row with MLlib instead.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, NamedTuple, Self
@@ -17,14 +16,13 @@ from typing import Any, NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.arrays import as_matrix
-from modelyard.functions.expressions import literal_array
-from modelyard.functions.numbers import population_std
+from modelyard.functions.expressions import literal_array, with_fields
+from modelyard.functions.numbers import cuts_passed, population_std
 from modelyard.models.format import MODEL_ROW, Model, Tree, model_frame
 from modelyard.models.mllib_trees import boost_rows
 from modelyard.models.scoring import ModelSet, with_coded_input
@@ -83,15 +81,10 @@ class Binning:
 
     def with_cells(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``bins``, one per feature, and the ``cell_id`` that stands for them."""
-        coded = {f"_coded_{name}": self.coded(name) for name in self.features}
-        bins = [f"_bin_{name}" for name in self.features]
-        splits = [[-math.inf, *self.cuts[name].tolist(), math.inf] for name in self.features]
-        bucketizer = Bucketizer(splitsArray=splits, inputCols=list(coded), outputCols=bins)
-        return bucketizer.transform(rows.withColumns(coded)).select(
-            *rows.columns,
-            F.array(*bins).cast("array<tinyint>").alias("bins"),
-            F.xxhash64(*bins).alias("cell_id"),
-        )
+        coded = F.struct(*(self.coded(name).alias(f"_{name}") for name in self.features))
+        bins = [cuts_passed(f"_{name}", self.cuts[name]) for name in self.features]
+        binned = with_fields(rows, coded).select(*rows.columns, F.array(*bins).alias("bins"))
+        return binned.withColumn("cell_id", F.xxhash64("bins"))
 
     def model(self, trees: Sequence[Tree]) -> Model:
         """A model of trees whose thresholds are given in unscaled units."""

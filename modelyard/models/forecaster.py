@@ -2,12 +2,13 @@
 
 A forecaster predicts each target's change from the last input, so with all weights at zero it
 repeats that input. Weights come from ridge regression, whose normal equations are sums over
-windows: tasks cut windows from segments in memory and return only those sums. Each epoch weighs
-windows down by their error in the epoch before, which keeps sensor spikes from bending the fit.
+windows, the *moments*: tasks cut windows from segments in memory and return only those sums, from
+which any number of trials can be solved. Each epoch weighs windows down by their error in the epoch
+before, which keeps sensor spikes from bending the fit.
 """
 
-import functools
-from collections.abc import Iterable, Iterator, Mapping
+import itertools
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,19 +18,27 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.arrays import as_lists, as_records
 from modelyard.models.format import MODEL_ROW, Layer, Model
+from modelyard.operators.joins import apply_to_tiles
 from modelyard.operators.partials import sum_over_partitions
-from modelyard.operators.series import SEGMENT_WINDOWS, WindowShape
+from modelyard.operators.series import SEGMENT_WINDOWS, SPLIT_RATIO, WindowShape
 from modelyard.runtime import arrow_schema
+from modelyard.schemas import STATION
 
-SPLITS = ("train", "valid", "test")
+SPLITS = tuple(SPLIT_RATIO)
+EPOCHS = 2
 
-# A station's windows are summed in runs of this length, dealt in turn to this many tasks.
-SHARD_WINDOWS = 32 * SEGMENT_WINDOWS
+# A task takes this many of a station's segments at a time. A long series is summed in at most
+# STATION_SHARDS parts, so that the task that adds them up has little to do.
+TILE_SEGMENTS = 32
 STATION_SHARDS = 1024
 
 _SMALLEST_ERROR = 0.5
-_STATION_PENALTIES = (1e1, 1e2, 1e3, 1e4, 1e5)
+_POOLED_PENALTY = 1e-2
+_STATION_PENALTIES = (1e5, 1e4, 1e3, 1e2, 1e1)
+_STATION_MODEL = f"{STATION} bigint, {MODEL_ROW}"
+_FORECASTS = f"{STATION} bigint, window_no bigint, actual array<double>, forecast array<double>"
 
 
 @dataclass(frozen=True)
@@ -39,6 +48,13 @@ class ForecasterSettings:
     lookback: int
     penalty: float
 
+    def solve(self, moments: np.ndarray) -> np.ndarray:
+        """The weights that these settings give, with a row per input and a column per target."""
+        inputs, span = moments.shape
+        total_weight = max(1.0, moments[-1, inputs - 1])
+        nothing = np.zeros((inputs, span - inputs))
+        return _ridge(moments, self.lookback, self.penalty * total_weight, nothing)
+
 
 class Errors(NamedTuple):
     """The number of windows in a split, and the mean errors over all their steps."""
@@ -49,18 +65,14 @@ class Errors(NamedTuple):
 
 
 class Fitted(NamedTuple):
-    """A forecaster's weights with its errors by split."""
+    """A forecaster with its errors by split."""
 
-    weights: np.ndarray
+    model: Model
     errors: Mapping[str, Errors]
 
-    @property
-    def model(self) -> Model:
-        """The forecaster as a single dense layer over raw inputs."""
-        return _as_model(self.weights)
-
 
 def _as_model(weights: np.ndarray) -> Model:
+    """The forecaster as a single dense layer over raw inputs."""
     on_inputs = np.vstack([weights[:-1], 1 - weights[:-1].sum(axis=0)])
     layer = Layer(on_inputs, weights[-1], relu=False)
     return Model(np.zeros(len(weights)), np.ones(len(weights)), layers=[layer])
@@ -69,7 +81,7 @@ def _as_model(weights: np.ndarray) -> Model:
 def _windows(
     batches: Iterable[pa.RecordBatch], shape: WindowShape
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each segment's split, and its windows relative to their last input.
+    """Each segment's position in ``SPLITS``, and its windows relative to their last input.
 
     That input's own column would be all zeros and holds the intercept instead.
     """
@@ -85,120 +97,142 @@ def _residuals(windows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return windows[:, : len(weights)] @ weights - windows[:, len(weights) :]
 
 
-def _moments(windows: np.ndarray, residuals: np.ndarray, inputs: int) -> np.ndarray:
-    """The weighted products of the inputs with the inputs and the targets, summed over windows."""
-    trust = 1 / np.maximum(np.abs(residuals).mean(axis=1), _SMALLEST_ERROR)
-    return (windows[:, :inputs] * trust[:, None]).T @ windows
+def _moments(
+    batches: Iterable[pa.RecordBatch], shape: WindowShape, previous: np.ndarray
+) -> np.ndarray:
+    """The train and the valid moments, with windows weighed by their error under ``previous``."""
+    moments = np.zeros((2, shape.inputs, shape.span))
+    for split, windows in _windows(batches, shape):
+        error = np.maximum(np.abs(_residuals(windows, previous)).mean(axis=1), _SMALLEST_ERROR)
+        moments[split] += (windows[:, : shape.inputs] / error[:, None]).T @ windows
+    return moments
 
 
-def _solve(moments: np.ndarray, lookback: int, penalty: float, prior: np.ndarray) -> np.ndarray:
-    """Ridge weights on the last ``lookback`` inputs, shrunk toward ``prior``."""
+def _ridge(moments: np.ndarray, lookback: int, penalty: float, prior: np.ndarray) -> np.ndarray:
+    """Weights on the last ``lookback`` inputs, shrunk toward ``prior``."""
     inputs = len(moments)
     used = slice(inputs - lookback, inputs)
     weights = np.zeros_like(prior)
-    weights[used] = np.linalg.lstsq(
+    weights[used] = np.linalg.solve(
         moments[used, used] + penalty * np.eye(lookback),
         moments[used, inputs:] + penalty * prior[used],
-    )[0]
+    )
     return weights
 
 
-def _summarize(
-    batches: Iterator[pa.RecordBatch],
-    shape: WindowShape,
-    states: Mapping[int, np.ndarray],
-    learning: bool,
-) -> dict[int, np.ndarray]:
-    """Per trial: the count, absolute and squared error of each split, then the train moments."""
-    errors = {trial: np.zeros((len(SPLITS), 3)) for trial in states}
-    moments = {trial: np.zeros((shape.inputs, shape.span)) for trial in states}
-    for split, windows in _windows(batches, shape):
-        for trial, weights in states.items():
-            residuals = _residuals(windows, weights)
-            errors[trial][split] += len(windows), np.abs(residuals).sum(), (residuals**2).sum()
-            if learning and SPLITS[split] == "train":
-                moments[trial] += _moments(windows, residuals, shape.inputs)
-    return {trial: np.append(errors[trial], moments[trial]) for trial in states}
+def _pooled_moments(train: DataFrame, shape: WindowShape, previous: np.ndarray) -> np.ndarray:
+    sums = sum_over_partitions(train, lambda batches: {0: _moments(batches, shape, previous)[0]})
+    return sums.get(0, np.zeros(shape.inputs * shape.span)).reshape(shape.inputs, shape.span)
+
+
+def _epochs(segments: DataFrame, shape: WindowShape) -> tuple[list[np.ndarray], np.ndarray]:
+    """The train moments of all series in each epoch, and the weights that the last epoch gives."""
+    train = segments.where(F.col("split") == "train")
+    history, weights = [], np.zeros((shape.inputs, shape.targets))
+    for _ in range(EPOCHS):
+        history.append(_pooled_moments(train, shape, weights))
+        weights = ForecasterSettings(shape.inputs, _POOLED_PENALTY).solve(history[-1])
+    return history, weights
+
+
+def _measure(
+    segments: DataFrame, shape: WindowShape, candidates: Sequence[np.ndarray]
+) -> list[Fitted]:
+    """Every candidate's errors on every split, from one pass."""
+
+    def add_errors(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
+        sums = np.zeros((len(candidates), len(SPLITS), 3))
+        for split, windows in _windows(batches, shape):
+            for own, weights in zip(sums, candidates, strict=True):
+                errors = np.abs(_residuals(windows, weights)).ravel()
+                own[split] += len(windows), errors.sum(), errors @ errors
+        return dict(enumerate(sums))
 
+    def means(count: float, *totals: float) -> Errors:
+        return Errors(int(count), *(t / (count * shape.targets) if count else None for t in totals))
 
-def _unpack(vector: np.ndarray, shape: WindowShape) -> tuple[dict[str, Errors], np.ndarray]:
-    sums, moments = np.split(vector, [3 * len(SPLITS)])
-    errors = {}
-    for split, (count, *totals) in zip(SPLITS, sums.reshape(-1, 3).tolist(), strict=True):
-        means = (total / (count * shape.targets) if count else None for total in totals)
-        errors[split] = Errors(int(count), *means)
-    return errors, moments.reshape(shape.inputs, shape.span)
+    sums = sum_over_partitions(segments, add_errors) or add_errors(iter(()))
+    fits = []
+    for position, weights in enumerate(candidates):
+        by_split = zip(SPLITS, sums[position].reshape(-1, 3).tolist(), strict=True)
+        fits.append(Fitted(_as_model(weights), {split: means(*own) for split, own in by_split}))
+    return fits
 
 
 def fit_pooled(
-    segments: DataFrame,
-    shape: WindowShape,
-    trials: Mapping[int, ForecasterSettings],
-    epochs: int = 2,
+    segments: DataFrame, shape: WindowShape, trials: Mapping[int, ForecasterSettings]
 ) -> tuple[Fitted, dict[int, Fitted]]:
-    """Fit one model for all series per trial, all trials sharing each pass over the segments.
+    """Fit one model for all series per trial. All trials share the passes over the segments.
 
     Returns the baseline that repeats the last input, and for each trial the epoch that did best
     on the valid windows. The segments should be materialized.
     """
-    start = np.zeros((shape.inputs, shape.targets))
-
-    def measure(states: Mapping[int, np.ndarray], learning: bool) -> dict[int, tuple]:
-        summarize = functools.partial(_summarize, shape=shape, states=states, learning=learning)
-        sums = sum_over_partitions(segments, summarize) or summarize(iter(()))
-        return {trial: _unpack(vector, shape) for trial, vector in sums.items()}
-
-    baseline_errors, first_moments = measure({0: start}, learning=True)[0]
-    moments = dict.fromkeys(trials, first_moments)
-    history = {trial: [] for trial in trials}
-    for epoch in range(1, epochs + 1):
-        states = {}
-        for trial, settings in trials.items():
-            total_weight = moments[trial][-1, shape.inputs - 1]
-            penalty = settings.penalty * total_weight
-            states[trial] = _solve(moments[trial], settings.lookback, penalty, start)
-        for trial, (errors, sums) in measure(states, learning=epoch < epochs).items():
-            history[trial].append(Fitted(states[trial], errors))
-            moments[trial] = sums
-    best = {
-        trial: min(reversed(fits), key=lambda fitted: fitted.errors["valid"].mae or 0)
-        for trial, fits in history.items()
-    }
-    return Fitted(start, baseline_errors), best
-
-
-def fit_per_series(segments: DataFrame, key: str, shape: WindowShape, pooled: Fitted) -> DataFrame:
-    """A model table with a forecaster for each series that has train windows, its key as run id.
-
-    Each is shrunk toward the pooled model as far as the series' valid windows advise, so a short
+    history, last = _epochs(segments, shape)
+    states = [settings.solve(moments) for settings in trials.values() for moments in history]
+    baseline, *fits = _measure(segments, shape, [np.zeros_like(last), *states])
+    best = (
+        min(reversed(epochs), key=lambda fitted: fitted.errors["valid"].mae or 0)
+        for epochs in itertools.batched(fits, EPOCHS)
+    )
+    return baseline, dict(zip(trials, best, strict=True))
+
+
+def fit_per_station(segments: DataFrame, shape: WindowShape) -> DataFrame:
+    """A model table with a forecaster for each station that has train windows.
+
+    Each is shrunk toward the pooled model as far as the station's valid windows advise, so a short
     series borrows from the others. Test windows are never looked at.
     """
-    prior, size = pooled.weights, (2, shape.inputs, shape.span)
-    schema = arrow_schema(MODEL_ROW)
+    _, pooled = _epochs(segments, shape)
+    schema = arrow_schema(_STATION_MODEL)
 
     def sum_shard(
         group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        moments = np.zeros(size)
-        for split, windows in _windows(batches, shape):
-            moments[split] += _moments(windows, _residuals(windows, prior), shape.inputs)
-        yield pa.record_batch({"run_id": [group[0].as_py()], "moments": [moments.tobytes()]})
+        moments = _moments(batches, shape, pooled).tobytes()
+        yield pa.record_batch({STATION: [group[0].as_py()], "moments": [moments]})
 
-    def solve_series(shards: pa.Table) -> pa.Table:
-        train, valid = sum(map(np.frombuffer, sorted(shards["moments"].to_pylist()))).reshape(size)
+    def solve_station(shards: pa.Table) -> pa.Table:
+        total = sum(map(np.frombuffer, sorted(shards["moments"].to_pylist())))
+        train, valid = total.reshape(2, shape.inputs, shape.span)
         if not train.any():
             return schema.empty_table()
         on_inputs, on_targets = np.hsplit(valid, [shape.inputs])
-        candidates = [_solve(train, shape.inputs, p, prior) for p in reversed(_STATION_PENALTIES)]
+        candidates = (_ridge(train, shape.inputs, pull, pooled) for pull in _STATION_PENALTIES)
         best = min(candidates, key=lambda w: np.sum(w * (on_inputs @ w - 2 * on_targets)))
-        return pa.Table.from_pylist([_as_model(best).to_row(shards["run_id"][0].as_py())], schema)
+        station = shards[STATION][0].as_py()
+        row = {STATION: station, **_as_model(best).to_row(f"station-{station}")}
+        return pa.Table.from_pylist([row], schema)
 
-    shard = F.floor(F.col("first_no") / SHARD_WINDOWS) % STATION_SHARDS
+    shard = F.floor(F.col("first_no") / (TILE_SEGMENTS * SEGMENT_WINDOWS)) % STATION_SHARDS
     return (
         segments.where(F.col("split") != "test")
-        .select(F.col(key).cast("string").alias("run_id"), shard.alias("shard"), "split", "values")
-        .groupBy("run_id", "shard")
-        .applyInArrow(sum_shard, "run_id string, moments binary")
-        .groupBy("run_id")
-        .applyInArrow(solve_series, MODEL_ROW)
+        .withColumn("shard", shard)
+        .groupBy(STATION, "shard")
+        .applyInArrow(sum_shard, f"{STATION} bigint, moments binary")
+        .groupBy(STATION)
+        .applyInArrow(solve_station, _STATION_MODEL)
     )
+
+
+def forecast_per_station(segments: DataFrame, models: DataFrame, shape: WindowShape) -> DataFrame:
+    """The ``actual`` targets and the ``forecast`` of every window whose station has a model.
+
+    Models are as many as stations, so they meet their segments in a shuffle, not a broadcast.
+    """
+    schema = arrow_schema(_FORECASTS)
+
+    def forecast_tile(tile: pa.Table, stored: pa.Table) -> pa.Table:
+        model, batches = Model.from_row(as_records(stored)[0]), []
+        for segment in as_records(tile):
+            windows = sliding_window_view(np.asarray(segment["values"].values), shape.span)
+            inputs, actual = np.hsplit(windows, [shape.inputs])
+            stations = pa.repeat(segment[STATION], len(windows))
+            numbers = segment["first_no"].as_py() + np.arange(len(windows))
+            forecast, _ = model.apply(inputs)
+            columns = [stations, numbers, as_lists(actual), as_lists(forecast)]
+            batches.append(pa.record_batch(columns, schema=schema))
+        return pa.Table.from_batches(batches, schema)
+
+    ids = ("first_no", "run_id")
+    return apply_to_tiles(segments, models, STATION, ids, TILE_SEGMENTS, forecast_tile, _FORECASTS)

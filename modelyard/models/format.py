@@ -19,6 +19,9 @@ MODEL_ROW = f"run_id string, {MODEL}"
 
 LEAF = -1
 
+# A matrix product rounds a row differently depending on the matrix's height. Multiplying in stacks
+# of one height gives equal inputs equal outputs, however the rows were partitioned.
+_STACK_ROWS = 96
 _DESCENTS_AT_ONCE = 1 << 14
 
 
@@ -112,12 +115,18 @@ class Model:
         """
         values = (inputs - self.input_mean) / self.input_std
         if self.layers:
-            for layer in self.layers[:-1]:
-                values = layer.apply(values)
-            return self.layers[-1].apply(values), values
+            return self._through_layers(values)
         totals = self._forest.leaves(values).cumsum(axis=1)
         return totals[:, -1:], totals
 
+    def _through_layers(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        n_rows, width = values.shape
+        padded = np.pad(values, [(0, -n_rows % _STACK_ROWS), (0, 0)])
+        hidden = padded.reshape(-1, _STACK_ROWS, width)
+        for layer in self.layers[:-1]:
+            hidden = layer.apply(hidden)
+        return np.vstack(self.layers[-1].apply(hidden))[:n_rows], np.vstack(hidden)[:n_rows]
+
     @functools.cached_property
     def _forest(self) -> _Forest:
         return _Forest(self.trees or [Tree.constant(0)])

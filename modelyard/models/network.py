@@ -26,6 +26,7 @@ from modelyard.models.tracking import rank_key
 from modelyard.operators.partials import sum_over_partitions
 from modelyard.runtime import local_frame, materialize, materialize_measured
 from modelyard.schemas import DIGIT_CLASSES, IMAGE_PIXELS
+from modelyard.sources.images import SPLITS, well_formed
 from modelyard.sources.tables import AppendTable
 
 LAST_HIDDEN_WIDTH = 64
@@ -193,15 +194,17 @@ def _validate_shard(
 
 
 class TrainingSet:
-    """Images ``(line_id, split, label, pixels)``, shuffled once into shards in shared storage."""
-
-    def __init__(self, images: DataFrame):
-        split = F.col("split")
-        self.images, sizes = materialize_measured(
-            images, train=F.count_if(split == "train"), valid=F.count_if(split == "valid")
-        )
+    """The parsed lines of a data version, whose images are shuffled once into stored shards."""
+
+    def __init__(self, parsed: DataFrame):
+        counts = {
+            split: F.count_if(F.col("error").isNull() & (F.col("split") == split))
+            for split in SPLITS
+        }
+        self.lines, sizes = materialize_measured(parsed, **counts)
+        self.images = well_formed(self.lines).select("line_id", "split", "label", "pixels")
         self.n_train, self.n_valid = sizes["train"], sizes["valid"]
-        cores = images.sparkSession.sparkContext.defaultParallelism
+        cores = parsed.sparkSession.sparkContext.defaultParallelism
         shards = max(
             2,
             min(cores, self.n_train // MIN_SHARD_IMAGES),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.arrays import as_lists, as_matrix, as_records
-from modelyard.functions.expressions import literal_array, named, with_fields
+from modelyard.functions.expressions import any_of, literal_array, with_fields
 from modelyard.functions.vectors import has_null
 from modelyard.models.format import MODEL_COLUMNS, Model
 from modelyard.operators.features import assemble
@@ -151,12 +151,10 @@ def with_coded_input(
     """
     vocabulary = F.col("vocabulary")
     codes = {name: F.array_position(vocabulary[name], F.col(name)) - 1 for name in categories}
-    columns = {
-        "input": assemble([codes.get(name, name) for name in features]),
-        "unseen": F.array_contains(assemble(list(codes.values())), -1.0),
-    }
-    described = models.describe(rows, "vocabulary")
-    return with_fields(described, F.struct(*named(columns))).drop("vocabulary")
+    inputs = assemble([codes.get(name, name) for name in features]).alias("input")
+    coded = with_fields(models.describe(rows, "vocabulary"), F.struct(inputs)).drop("vocabulary")
+    unseen = any_of(F.get("input", features.index(name)) < 0 for name in categories)
+    return coded.withColumn("unseen", unseen)
 
 
 def score_with(
@@ -175,7 +173,7 @@ def score_with(
         predict, refusal = load(), {"error": "invalid_input"}
         for batch in batches:
             answers = _isolate_failures(predict, as_matrix(batch.drop_null()))
-            results = [next(answers) if valid else refusal for valid in batch.is_valid().to_pylist()]
+            results = [next(answers) if row.is_valid else refusal for row in batch]
             yield pa.array(results, pa.struct({"output": _NUMBERS, "error": pa.string()}))
 
     results = rows.withColumn("_scored", scored(fitting))

@@ -21,8 +21,8 @@ def with_features(classifier: ModelSet, images: DataFrame, pixels: str = "pixels
     return scored.withColumn("features", similarity_features("trace", "output")).drop("trace")
 
 
-def _index_run(classifier: ModelSet, experiment: str, data_version: int) -> str:
-    return stable_id(experiment, data_version, classifier.run_ids())
+def _index_run(tables: Warehouse, classifier: ModelSet, experiment: str, data_version: int) -> str:
+    return stable_id(experiment, data_version, tables.edition("digit_lines"), classifier.run_ids())
 
 
 def _index_rows(tables: Warehouse, index_run: str) -> DataFrame:
@@ -33,8 +33,8 @@ def published_index(
     tables: Warehouse, classifier: ModelSet, experiment: str, data_version: int
 ) -> DataFrame | None:
     """The index that was published for exactly this model and data version, if one was."""
-    index_run = _index_run(classifier, experiment, data_version)
-    published = tables.table("best_model_data").has(index_run)
+    index_run = _index_run(tables, classifier, experiment, data_version)
+    published = tables.table("neighbor_index").has(index_run)
     return _index_rows(tables, index_run) if published else None
 
 
@@ -47,7 +47,7 @@ def publish_index(
     index never becomes current. The same model and data are indexed only once. Without a model
     nothing is published.
     """
-    index_run = _index_run(classifier, experiment, data_version)
+    index_run = _index_run(tables, classifier, experiment, data_version)
     origin = {"data_version": F.lit(data_version), "index_run": F.lit(index_run)}
     if classifier.run_ids():
         rows = with_features(classifier, classifier.each(images)).withColumns(origin)

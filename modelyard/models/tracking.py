@@ -54,13 +54,18 @@ def best_of(trials: Sequence[Trial], *metrics: str) -> Trial:
 
 
 class Search:
-    """One search of an experiment. ``identity`` tells it from the experiment's other searches."""
+    """One search of an experiment, on the rows that the table ``trained_on`` holds now.
 
-    def __init__(self, tables: Warehouse, experiment: str, metric: str, *identity: Any):
+    The same ``options`` on the same data make the same search, so running it again is a restart.
+    """
+
+    def __init__(
+        self, tables: Warehouse, experiment: str, metric: str, trained_on: str, **options: Any
+    ):
         self.tables = tables
         self.experiment = experiment
         self.metric = metric
-        self.id = stable_id(experiment, metric, *identity)
+        self.id = stable_id(experiment, metric, trained_on, tables.edition(trained_on), options)
 
     def run_id(self, trial: int | str) -> str:
         """The id under which a trial is logged."""

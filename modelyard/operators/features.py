@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.functions.expressions import ColumnOrName, as_column
 from modelyard.functions.numbers import finite, population_std
 from modelyard.operators.joins import Lookup
 from modelyard.operators.ordering import with_ordinal
@@ -21,9 +22,9 @@ def first_missing(df: DataFrame, columns: Sequence[str]) -> Column:
     return F.coalesce(*(F.when(value.isNull(), name) for name, value in values.items()))
 
 
-def assemble(columns: Sequence[Column | str]) -> Column:
+def assemble(columns: Sequence[ColumnOrName]) -> Column:
     """Numeric columns as one ordered array of doubles."""
-    return F.array(*columns).cast("array<double>")
+    return F.array(*(as_column(column).cast("double") for column in columns))
 
 
 class LabelEncoder:

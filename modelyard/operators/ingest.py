@@ -16,13 +16,13 @@ from modelyard.operators.joins import Lookup, lookup
 from modelyard.operators.profiling import per_column, present_values
 from modelyard.operators.ranking import first_per_key
 from modelyard.runtime import materialize
-from modelyard.schemas import MEASURES
+from modelyard.schemas import MEASURES, STATION
 from modelyard.sources import pages as page_format
 
-STATION = "station_id"
 DAY = (STATION, "req_day")
 MOMENT = (STATION, "obs_time")
 ITEM = ("page_id", "item_pos")
+# The same key with the rising id last, as tables want it for finding out what they hold.
 ITEM_KEY = ("item_pos", "page_id")
 
 # The service publishes whole days in a zone 9 hours ahead, so its yesterday is 15 hours behind UTC.
@@ -55,6 +55,11 @@ def pending_days(marks: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def new_items(items: DataFrame) -> DataFrame:
+    """Of typed items that carry their station's ``mark``, the sound ones after it."""
+    return page_format.sound(items).where(_AFTER_MARK).select(*ITEM, *MOMENT, *MEASURES)
+
+
 def last_fetches(pages: DataFrame) -> DataFrame:
     """The most recent page of each station and day, good or bad."""
     return first_per_key(pages, DAY, [F.desc("fetched_at"), F.desc("page_id")])
@@ -90,10 +95,6 @@ class Baseline:
         """Add each row's ``mark``; null for a station without history."""
         return self._stations.join(rows).select(*rows.columns, "mark")
 
-    def newer(self, items: DataFrame) -> DataFrame:
-        """The items after their station's mark."""
-        return self.with_marks(items).where(_AFTER_MARK).drop("mark")
-
     def outstanding(self, pages: DataFrame) -> DataFrame:
         """The pages, with their ``mark``, from the ``first_day`` that history has not finished."""
         dated = self.with_marks(pages).withColumn("first_day", F.to_date(_first_wanted_time()))
@@ -146,7 +147,8 @@ def plan_load(baseline: Baseline, pages: DataFrame, threshold: float) -> Load:
     parsed = page_format.with_items(baseline.outstanding(pages))
     rows = materialize(page_format.conform(page_format.flatten(parsed, keep_empty=True)))
     fetched = rows.where("coalesce(item_pos, 0) = 0")
-    walked = rows.where("item_pos IS NOT NULL").join(_unbroken_days(fetched), "page_id", "left_semi")
+    days = _unbroken_days(fetched)
+    walked = rows.where("item_pos IS NOT NULL").join(days, "page_id", "left_semi")
 
     # Each unsound item is a group of its own, so one pass keeps them all beside the batch.
     columns = [*ITEM, *MOMENT, *MEASURES, "error"]

@@ -146,8 +146,10 @@ def nearest_neighbors(
     and rounded to ``DECIMALS``; ties go to the lower id. The search is exact at the default
     ``reach``. A lower one visits fewer cells and may miss some neighbours, but still returns ``k``.
     """
-    # Of many identical vectors only the k lowest ids can be anyone's neighbours.
-    distinct = top_k(index, ["features"], ["neighbor_id"], k).select("neighbor_id", "features")
+    # Of many identical vectors, known by a 128-bit digest, only the k lowest ids can be neighbours.
+    digests = {name: F.xxhash64(F.lit(name), "features") for name in ("_high", "_low")}
+    lowest = top_k(index.withColumns(digests), list(digests), ["neighbor_id"], k)
+    distinct = lowest.select("neighbor_id", "features")
     index, measured = materialize_measured(distinct, size=F.count("*"))
     if not measured["size"]:
         return local_frame(index.sparkSession, [], f"{_NEIGHBORS}, place int")

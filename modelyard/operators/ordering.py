@@ -103,18 +103,16 @@ def scan(
         df.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()),
         last_block=F.max(_BLOCK),
     )
+    n_blocks = 1 + (extent["last_block"] or 0)
     summaries = blocks.groupBy(*keys, _BLOCK).agg(
         *named({_carried(name): step.summary for name, step in scans.items()})
     )
-    if extent["last_block"]:
-        blocks = _join_carries(blocks, summaries, keys, scans)
-    else:
-        fields = (summaries.schema[_carried(name)] for name in scans)
-        blocks = blocks.withColumns({f.name: F.lit(None).cast(f.dataType) for f in fields})
-
+    # A block per task: hashing could put several blocks of a large key back together.
+    placed = blocks.repartitionById(n_blocks, _BLOCK)
+    informed = _join_carries(placed, summaries.where(F.lit(n_blocks > 1)), keys, scans)
     rows = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
     results = {name: step.finish(F.col(_carried(name)), rows) for name, step in scans.items()}
-    return blocks.withColumns(results).drop(_BLOCK, *map(_carried, scans))
+    return informed.withColumns(results).drop(_BLOCK, *map(_carried, scans))
 
 
 def _carried(name: str) -> str:

@@ -116,7 +116,8 @@ request_fields AS (
 request_numbers AS (
     SELECT *, CASE WHEN endpoint <> 'digits' THEN [{_number("f")} FOR f IN fields]
         WHEN json_type(grid) IS DISTINCT FROM 'ARRAY' THEN NULL
-        WHEN list_distinct([coalesce(json_type(r), '') FOR r IN json_extract(grid, '$[*]')]) = ['ARRAY']
+        WHEN list_distinct([coalesce(json_type(r), '') FOR r IN json_extract(grid, '$[*]')])
+            = ['ARRAY']
             AND list_unique([json_array_length(r) FOR r IN json_extract(grid, '$[*]')]) = 1
         THEN [{_number("v", quoted=False)} FOR v IN json_extract(grid, '$[*][*]')]
         ELSE [{_number("v", quoted=False)} FOR v IN json_extract(grid, '$[*]')] END AS numbers
@@ -129,7 +130,8 @@ request_faults AS (
             AND len([f FOR f IN fields IF json_type(f) <> 'NULL']) < len(fields)
         THEN 'missing_field'
         WHEN numbers IS NULL OR list_count(numbers) < len(numbers) THEN 'bad_value'
-        WHEN len(numbers) <> CASE endpoint WHEN 'insurance' THEN 6 WHEN 'digits' THEN 784 ELSE 72 END
+        WHEN len(numbers)
+            <> CASE endpoint WHEN 'insurance' THEN 6 WHEN 'digits' THEN 784 ELSE 72 END
         THEN 'bad_length' END AS fault
     FROM request_numbers),
 requests AS MATERIALIZED (
@@ -164,7 +166,8 @@ forward AS (
     FROM scaled WHERE flavor = 'dense'
     UNION ALL
     SELECT id, f.run_id, u.depth,
-        list(greatest(bias + list_dot_product(f.output, incoming), if(relu, 0, NULL)) ORDER BY unit),
+        list(greatest(bias + list_dot_product(f.output, incoming), if(relu, 0, NULL))
+            ORDER BY unit),
         any_value(f.output)
     FROM forward f JOIN units u ON u.run_id = f.run_id AND u.depth = f.depth + 1
     GROUP BY id, f.run_id, u.depth),

@@ -12,12 +12,7 @@ from modelyard.models.format import model_frame
 from modelyard.models.network import NetworkSettings, Report, Training, TrainingSet
 from modelyard.models.tracking import Search, Trial, rank_key
 from modelyard.operators import metrics, search_space
-from modelyard.plans.digits import (
-    DATA_VERSION,
-    quarantine_malformed,
-    version_images,
-    version_lines,
-)
+from modelyard.plans.digits import DATA_VERSION, quarantine_malformed, version_lines
 from modelyard.runtime import local_frame
 from modelyard.schemas import DIGIT_CLASSES
 from modelyard.sources.requests import DIGITS
@@ -39,6 +34,10 @@ _JOB_REPORT = """label int, n_train bigint, n_valid bigint, acc_percentage doubl
     accuracy double, previous_loss double, improved boolean, index_rows bigint, promoted boolean"""
 
 
+def _search(tables: Warehouse, experiment: str, data_version: int, **options: Any) -> Search:
+    return Search(tables, experiment, "loss", "digit_lines", data_version=data_version, **options)
+
+
 def _training(search: Search, data: TrainingSet, trials: Mapping[int, NetworkSettings]) -> Training:
     return Training(data, trials, search.tables.path("training_checkpoints", search.id))
 
@@ -51,9 +50,8 @@ def _drawn_trials(search: Search, trials: int, seed: int) -> dict[int, NetworkSe
 
 
 def _params(settings: NetworkSettings, data_version: int) -> dict[str, Any]:
-    return {name: getattr(settings, name) for name in CLASSIFIER_SPACE} | {
-        "data_version": data_version
-    }
+    drawn = {name: getattr(settings, name) for name in CLASSIFIER_SPACE}
+    return drawn | {"data_version": data_version}
 
 
 def _log_epochs(search: Search, training: Training) -> None:
@@ -77,8 +75,8 @@ def fit_digit_classifier(
     Validation loss, accuracy and class accuracies after every epoch go to the trial history.
     """
     tables = Warehouse(spark, data_dir, output_dir)
-    search = Search(tables, experiment, "loss", DEFAULT_SETTINGS, data_version, epochs)
-    data = TrainingSet(version_images(tables, experiment, data_version))
+    search = _search(tables, experiment, data_version, epochs=epochs)
+    data = TrainingSet(version_lines(tables, experiment, data_version))
     training = _training(search, data, {1: DEFAULT_SETTINGS})
     training.run(epochs)
     _log_epochs(search, training)
@@ -108,8 +106,8 @@ def resume_digit_training(
     The second attempt reports the restored model before it trains on, to show nothing was lost.
     """
     tables = Warehouse(spark, data_dir, output_dir)
-    search = Search(tables, experiment, "loss", DEFAULT_SETTINGS, data_version, stop_after, epochs)
-    data = TrainingSet(version_images(tables, experiment, data_version))
+    search = _search(tables, experiment, data_version, stop_after=stop_after, epochs=epochs)
+    data = TrainingSet(version_lines(tables, experiment, data_version))
 
     first = _training(search, data, {1: DEFAULT_SETTINGS})
     first.run(stop_after)
@@ -142,8 +140,8 @@ def tune_classifier_halving(
     Every trial is logged as a run with its last metrics. Returns the standings at each rung.
     """
     tables = Warehouse(spark, data_dir, output_dir)
-    search = Search(tables, experiment, "loss", "halving", data_version, trials, seed)
-    data = TrainingSet(version_images(tables, experiment, data_version))
+    search = _search(tables, experiment, data_version, trials=trials, seed=seed)
+    data = TrainingSet(version_lines(tables, experiment, data_version))
     settings = _drawn_trials(search, trials, seed)
     training = _training(search, data, settings)
     training.run(RUNGS[-1], RUNGS)
@@ -184,23 +182,22 @@ def digit_training_job(
     A restart resumes from the last finished epoch. Returns one row per class.
     """
     tables = Warehouse(spark, data_dir, output_dir)
-    search = Search(tables, experiment, "loss", "job", data_version, trials, max_epochs, seed)
-    quarantine_malformed(tables, version_lines(tables, experiment, data_version))
-    data = TrainingSet(version_images(tables, experiment, data_version))
+    search = _search(tables, experiment, data_version, trials=trials, epochs=max_epochs, seed=seed)
+    data = TrainingSet(version_lines(tables, experiment, data_version))
+    quarantine_malformed(tables, data.lines)
     settings = _drawn_trials(search, trials, seed)
     training = _training(search, data, settings)
     training.run(max_epochs, RUNGS)
     best = min(training.last_reports().values(), key=lambda report: rank_key(report.loss))
 
     brightness = metrics.mean_intensity(metrics.with_brightness(data.images), ["split", "label"])
-    classes = {(row["split"], row["label"]): row for row in brightness.collect()}
+    classes = brightness.collect()
     previous_loss = search.previous_best()
     improved = rank_key(best.loss) < rank_key(previous_loss)
     action = None
     if improved:
-        params = _params(settings[best.trial], data_version) | {
-            f"{split}_color_avg_{label}": row["color_avg"] for (split, label), row in classes.items()
-        }
+        colors = {f"{row.split}_color_avg_{row.label}": row.color_avg for row in classes}
+        params = _params(settings[best.trial], data_version) | colors
         action = search.record([Trial(best.trial, params, best.metrics(), training.model(best))])
         classifier = registry.load_models(tables, search.run_id(best.trial))
         train = data.images.where(F.col("split") == "train")
@@ -212,7 +209,7 @@ def digit_training_job(
         "index_rows": data.n_train if improved else 0,
         "promoted": action in ("inserted", "updated"),
     }
-    n_train = {label: row["n_images"] for (split, label), row in classes.items() if split == "train"}
+    n_train = {row.label: row.n_images for row in classes if row.split == "train"}
     rows = [_class_row(best, label, n_train) | outcome for label in range(DIGIT_CLASSES)]
     return local_frame(spark, rows, _JOB_REPORT)
 

@@ -52,7 +52,7 @@ def read_digit_csv(
     """
     tables = Warehouse(spark, data_dir, output_dir)
     lines = images.read_csv_lines(spark, csv_dir) if csv_dir else spread(tables.read("digit_lines"))
-    parsed = images.parse_lines(lines)
+    parsed = materialize(images.parse_lines(lines))
     quarantine_malformed(tables, parsed)
     return parsed.drop("csv_line")
 
@@ -95,7 +95,7 @@ def register_dataset(
     paths = lines.select("file_path").distinct()
     uploads = materialize(paths.join(known, "file_path", "left_anti").withColumns(entry))
 
-    parsed = images.listed_lines(lines, uploads)
+    parsed = materialize(images.listed_lines(lines, uploads))
     published = tables.table("dataset_images")
     published.append(
         published.absent(images.well_formed(parsed), ["line_id"]),

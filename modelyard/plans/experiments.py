@@ -110,7 +110,8 @@ def log_trial_runs(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Record each trial once in the run log with its final metrics, and list those metrics."""
     log = Warehouse(spark, data_dir, output_dir).table("experiment_runs")
     reports = _unfolded_reports(spark, data_dir, output_dir)
-    finished, keys = materialize(curves.trials_as_runs(reports, LOSS_METRICS)), ["experiment", "run_id"]
+    finished = materialize(curves.trials_as_runs(reports, LOSS_METRICS))
+    keys = ["experiment", "run_id"]
     log.append_absent(finished, keys)
     return (
         log.read()
@@ -146,7 +147,11 @@ def early_stop(
 
 
 def halving_survivors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rungs: Sequence[int] = RUNGS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rungs: Sequence[int] = RUNGS,
 ) -> DataFrame:
     """Prune each experiment's classifier trials by successive halving of their reported losses."""
     return curves.halving_survivors(_unfolded_reports(spark, data_dir, output_dir), "loss", rungs)
@@ -179,7 +184,7 @@ def upsert_saved_models(
     *,
     update: Sequence[str] = ("model_file", "val_mae", "val_mse"),
 ) -> DataFrame:
-    """Upsert each experiment's newest staged model into the saved ones, without comparing scores."""
+    """Upsert each experiment's newest staged model into the saved ones, whatever its scores."""
     tables = Warehouse(spark, data_dir, output_dir)
     saved = tables.table("saved_models")
     merged = materialize(staging.save_newest(saved.read(), tables.read("staged_trials"), update))

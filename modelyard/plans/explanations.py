@@ -25,7 +25,9 @@ class _Gallery:
     Train features come from the published index if it matches, and are computed otherwise.
     """
 
-    def __init__(self, tables: Warehouse, data_version: int, query_splits: Sequence[str] = ("valid",)):
+    def __init__(
+        self, tables: Warehouse, data_version: int, query_splits: Sequence[str] = ("valid",)
+    ):
         self._tables = tables
         self.classifier = ModelSet(registry.production_model(tables, DIGITS))
         index = similarity.published_index(tables, self.classifier, DIGITS, data_version)
@@ -34,7 +36,9 @@ class _Gallery:
         described = similarity.with_features(self.classifier, found)
         self._described = materialize(described.select("line_id", "split", "label", "features"))
         index = self._described.where("split = 'train'") if index is None else index
-        self._index = index.withColumnsRenamed({"line_id": "neighbor_id", "label": "neighbor_label"})
+        self._index = index.withColumnsRenamed(
+            {"line_id": "neighbor_id", "label": "neighbor_label"}
+        )
 
     def queries(self) -> DataFrame:
         """The images of the query splits."""

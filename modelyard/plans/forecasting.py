@@ -15,12 +15,11 @@ from modelyard.models.format import model_frame, signature, to_model_file
 from modelyard.models.scoring import ModelSet
 from modelyard.models.tracking import Search, Trial, best_of
 from modelyard.operators import search_space, series
-from modelyard.operators.ingest import STATION
 from modelyard.operators.metrics import forecast_metrics
 from modelyard.operators.series import WindowShape
 from modelyard.plans.ingest import DRIFT_GATE_THRESHOLD, TRAINING_START, weather_ingest_job
 from modelyard.runtime import local_frame, materialize
-from modelyard.schemas import FORECAST_INPUTS, FORECAST_STEPS, MEASURES, TABLES
+from modelyard.schemas import FORECAST_INPUTS, FORECAST_STEPS, MEASURES, STATION, TABLES
 from modelyard.sources.requests import FORECAST
 from modelyard.sources.warehouse import Warehouse
 
@@ -30,7 +29,6 @@ FORECASTER_SPACE = {
     "lookback": search_space.integers(FORECAST_INPUTS // 2, FORECAST_INPUTS),
     "penalty": search_space.log_uniform(1e-4, 1.0),
 }
-POOLED_SETTINGS = ForecasterSettings(lookback=FORECAST_INPUTS, penalty=1e-2)
 
 _SEARCH_REPORT = """trial int, params string, n_train bigint, n_valid bigint, n_test bigint,
     mae double, mse double, baseline_mae double, is_best boolean, action string"""
@@ -90,7 +88,11 @@ def one_step_windows(
 
 
 def chronological_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, after: str = TRAINING_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    after: str = TRAINING_START,
 ) -> DataFrame:
     """Divide each station's day-ahead windows in time order into train, valid and test, 6:3:1."""
     points = _temperatures(Warehouse(spark, data_dir, output_dir), after)
@@ -98,7 +100,11 @@ def chronological_split(
 
 
 def repeat_day_backtest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, after: str = TRAINING_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    after: str = TRAINING_START,
 ) -> DataFrame:
     """Each station's test errors of repeating the last day, the bar for learned forecasters."""
     windows = _test_windows(Warehouse(spark, data_dir, output_dir), after)
@@ -125,7 +131,11 @@ def forecast_model_backtest(
 
 
 def fit_station_forecasters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, after: str = TRAINING_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    after: str = TRAINING_START,
 ) -> DataFrame:
     """Learn and save a forecaster per station, and forecast its test windows with the saved copy.
 
@@ -133,23 +143,13 @@ def fit_station_forecasters(
     """
     tables = Warehouse(spark, data_dir, output_dir)
     segments = materialize(_segments(tables, after))
-    is_test = F.col("split") == "test"
-    _, pooled = forecaster.fit_pooled(segments.where(~is_test), DAY_AHEAD, {0: POOLED_SETTINGS})
-    fitted = forecaster.fit_per_series(segments, STATION, DAY_AHEAD, pooled[0])
-
     store = tables.table("station_forecasters")
-    store.replace(
-        fitted.withColumns({STATION: F.col("run_id").cast("bigint"), "signature": signature()})
-    )
-    models = ModelSet(store.read())
-    covered = models.route(segments.where(is_test), [STATION], ["run_id"]).dropna(subset="run_id")
-    scored = models.score(series.windows(covered, DAY_AHEAD), "x")
-    forecasts = materialize(
-        scored.drop("x").withColumnsRenamed({"y": "actual", "output": "forecast"})
-    )
-    scores = forecast_metrics(forecasts, [STATION, "run_id"], actual="actual")
-    tables.table("station_scores").replace(scores)
-    return forecasts.select(STATION, "window_no", "actual", "forecast")
+    fitted = forecaster.fit_per_station(segments, DAY_AHEAD)
+    store.replace(fitted.withColumn("signature", signature()))
+    test = segments.where(F.col("split") == "test")
+    forecasts = materialize(forecaster.forecast_per_station(test, store.read(), DAY_AHEAD))
+    tables.table("station_scores").replace(forecast_metrics(forecasts, [STATION], actual="actual"))
+    return forecasts
 
 
 class _ForecasterSearch:
@@ -238,9 +238,8 @@ def weather_forecast_job(
         raise ValueError(f"forecasters are judged by mae or mse, not {metric}")
     tables = Warehouse(spark, data_dir, output_dir)
     weather_ingest_job(spark, data_dir, tables.path(), threshold=threshold, pages_table=pages_table)
-    loads = tables.table("weather_obs").version()
-    search = Search(tables, experiment, metric, "scheduled", loads)
-    if not loads or search.is_promoted():
+    search = Search(tables, experiment, metric, "weather_obs")
+    if not tables.table("weather_obs").version() or search.is_promoted():
         return local_frame(spark, [], _SEARCH_REPORT)
     tuned = _ForecasterSearch(search, TRAINING_START, trials, seed)
     return tuned.report(best_of(tuned.trials, metric), search.record(tuned.trials))
@@ -259,8 +258,9 @@ def forecast_search_job(
 ) -> DataFrame:
     """Search forecasters on all stored history, stage them, and save a strictly better winner."""
     tables = Warehouse(spark, data_dir, output_dir)
-    loads = tables.table("weather_obs").version()
-    search = Search(tables, experiment, "val_mae", "on demand", loads, version, trials, seed)
+    search = Search(
+        tables, experiment, "val_mae", "weather_obs", version=version, trials=trials, seed=seed
+    )
     tuned = _ForecasterSearch(search, None, trials, seed, decimals=3)
     best = best_of(tuned.trials, "mae", "mse")
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from modelyard.functions.expressions import local_time
 from modelyard.functions.numbers import finite
 from modelyard.operators import ingest
-from modelyard.operators.ingest import DAY, ITEM, MOMENT, STATION, Baseline
+from modelyard.operators.ingest import DAY, ITEM, MOMENT, Baseline
 from modelyard.operators.joins import lookup
 from modelyard.runtime import materialize, spread
-from modelyard.schemas import MEASURES
+from modelyard.schemas import MEASURES, STATION
 from modelyard.sources import pages, weather_service
 from modelyard.sources.warehouse import Warehouse
 
@@ -32,7 +32,7 @@ def _pages(tables: Warehouse) -> DataFrame:
 
 
 def _new_items(tables: Warehouse, baseline: Baseline) -> DataFrame:
-    return materialize(baseline.newer(pages.sound(pages.observations(_pages(tables)))))
+    return materialize(ingest.new_items(pages.observations(baseline.with_marks(_pages(tables)))))
 
 
 def high_water_marks(
@@ -134,7 +134,7 @@ def time_slice(
     after: str = TRAINING_START,
     before: str | None = None,
 ) -> DataFrame:
-    """The temperatures strictly between two times; the upper one defaults to each station's mark."""
+    """The temperatures strictly between two times, the upper by default each station's mark."""
     history = Warehouse(spark, data_dir, output_dir).read("weather_obs")
     time = F.col("obs_time")
     recent = history.where(time > local_time(after)).select(*MOMENT, finite("tmp").alias("tmp"))

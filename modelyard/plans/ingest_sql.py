@@ -14,7 +14,8 @@ pending AS (
 _DRIFT = f"""
 stored_values AS ({measure_values("weather_obs")}),
 batch_values AS ({measure_values("batch")}),
-extremes AS (SELECT station_id, measure, min(x) AS lo, max(x) AS hi FROM stored_values GROUP BY ALL),
+extremes AS (
+    SELECT station_id, measure, min(x) AS lo, max(x) AS hi FROM stored_values GROUP BY ALL),
 bucket_counts AS (
     SELECT station_id, measure,
         CASE WHEN x < lo THEN -1 WHEN x > hi THEN 10 WHEN lo = hi THEN 0

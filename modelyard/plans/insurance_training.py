@@ -23,6 +23,8 @@ from modelyard.schemas import POLICY_LABEL, TRIAL_SCORES
 from modelyard.sources.requests import INSURANCE
 from modelyard.sources.warehouse import Warehouse
 
+POLICIES = "insurance_policies"
+
 HOLDOUT_SPACE = {
     "max_depth": search_space.integers(1, 8),
     "min_child_weight": search_space.choice(1, 2, 3),
@@ -81,8 +83,8 @@ def fit_boosted_regressor(
     """
     tables = Warehouse(spark, data_dir, output_dir)
     settings = BoostSettings(n_estimators, max_depth, learning_rate, seed=seed)
-    search = Search(tables, experiment, "mae", settings)
-    complete = regressor.complete(tables.read("insurance_policies"))
+    search = Search(tables, experiment, "mae", POLICIES, settings=settings)
+    complete = regressor.complete(tables.read(POLICIES))
     policies = splits.with_holdout(complete, "policy_id", seed=seed)
     fitted, _ = _fit_with_holdout(search, policies, {1: settings})
     registry.save_models(tables, fitted.table.withColumn("run_id", F.lit(search.run_id(1))))
@@ -110,8 +112,8 @@ def cross_validate_regressor(
     """
     tables = Warehouse(spark, data_dir, output_dir)
     settings = BoostSettings(n_estimators, max_depth, learning_rate, patience=PATIENCE, seed=seed)
-    search = Search(tables, experiment, "val_mae", settings, folds)
-    complete = regressor.complete(tables.read("insurance_policies"))
+    search = Search(tables, experiment, "val_mae", POLICIES, settings=settings, folds=folds)
+    complete = regressor.complete(tables.read(POLICIES))
     policies = splits.with_folds(complete, "policy_id", folds, seed)
     validation = regressor.cross_validate(policies, {1: settings}, folds)
 
@@ -138,17 +140,16 @@ def insurance_training_job(
     metric: str = "mae",
     trials: int = 10,
     seed: int = 42,
-    occasion: str = "",
 ) -> DataFrame:
     """The insurance job: extract, tune boosted trees on a holdout, log the trials and promote.
 
-    A trial scores the lowest holdout error that it reaches with any number of trees. Running again
-    with the same arguments is a restart; a new ``occasion``, such as the date, makes a new search.
+    A trial scores the lowest holdout error that it reaches with any number of trees. Incomplete
+    policies are quarantined.
     """
     if metric not in ("mae", "rmse"):
         raise ValueError(f"regressors are judged by mae or rmse, not {metric}")
     tables = Warehouse(spark, data_dir, output_dir)
-    search = Search(tables, experiment, metric, query, trials, seed, occasion)
+    search = Search(tables, experiment, metric, POLICIES, query=query, trials=trials, seed=seed)
     extracted = extract_policies(spark, data_dir, output_dir, statement=query)
     set_aside = regressor.incomplete(extracted)
     tables.table("quarantined_policies").append_absent(set_aside, ["policy_id"])
@@ -239,8 +240,10 @@ def insurance_cv_search_job(
     if it is strictly better, and only then are the experiment's staged trials purged.
     """
     tables = Warehouse(spark, data_dir, output_dir)
-    search = Search(tables, experiment, "val_mae", model_name, version, trials, seed)
-    complete = regressor.complete(tables.read("insurance_policies"))
+    search = Search(
+        tables, experiment, "val_mae", POLICIES, version=version, trials=trials, seed=seed
+    )
+    complete = regressor.complete(tables.read(POLICIES))
     policies = splits.with_folds(complete, "policy_id", FOLDS, seed)
     draws = search_space.draw_settings(spark, experiment, CROSS_VALIDATED_SPACE, trials, seed)
     settings = {

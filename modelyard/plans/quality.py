@@ -7,11 +7,10 @@ from modelyard.functions.vectors import argmax, percentages
 from modelyard.models import registry, regressor
 from modelyard.models.scoring import ModelSet
 from modelyard.operators import drift, ingest, metrics, profiling, splits
-from modelyard.operators.ingest import STATION
 from modelyard.plans.digits import DATA_VERSION, version_images
 from modelyard.plans.ingest import DRIFT_REPORT_THRESHOLD
 from modelyard.runtime import spread
-from modelyard.schemas import MEASURES, POLICY_CATEGORIES, POLICY_FEATURES
+from modelyard.schemas import MEASURES, POLICY_CATEGORIES, POLICY_FEATURES, STATION
 from modelyard.sources.requests import DIGITS, INSURANCE, once_each, valid_requests
 from modelyard.sources.warehouse import Warehouse
 
@@ -70,7 +69,7 @@ def expectation_anomalies(
     max_domain: int = 100,
     seed: int = 42,
 ) -> DataFrame:
-    """Check held-out policies against what the complete training policies lead a model to expect."""
+    """Check held-out policies against expectations inferred from the complete training ones."""
     policies = Warehouse(spark, data_dir, output_dir).read("insurance_policies")
     columns = policies.drop("policy_id").columns
     divided = splits.with_holdout(policies, "policy_id", seed=seed)
@@ -100,7 +99,11 @@ def _coded_category_counts(policies: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def domain_anomalies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_name: str = INSURANCE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_name: str = INSURANCE,
 ) -> DataFrame:
     """The policy categories that the production model's vocabulary lacks, with their shares."""
     tables = Warehouse(spark, data_dir, output_dir)

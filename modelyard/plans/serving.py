@@ -106,7 +106,8 @@ def reload_and_replay_models(
     registry.save_models(tables, versions)
     models = registry.load_models(tables)
 
-    inputs = once_each(valid_requests(tables.read("predict_requests")).select("request_id", "input"))
+    valid = valid_requests(tables.read("predict_requests"))
+    inputs = once_each(valid.select("request_id", "input"))
     fitting = models.describe(models.each(inputs), "signature").where(
         F.size("input") == F.col("signature.n_inputs")
     )

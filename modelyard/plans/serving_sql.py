@@ -34,7 +34,8 @@ FROM requests LEFT JOIN production p USING (model_name) LEFT JOIN champions c US
 
 PARSE_REQUEST_PIXELS = f"""WITH {REQUESTS}
 SELECT request_id,
-    if(fault IS NULL, [input[28 * r + 1:28 * r + 28]::smallint[] FOR r IN range(28)], NULL) AS image,
+    if(fault IS NULL, [input[28 * r + 1:28 * r + 28]::smallint[] FOR r IN range(28)], NULL)
+        AS image,
     if(fault IS NULL, NULL, 'invalid_request') AS error
 FROM requests WHERE endpoint = 'digits'"""
 

@@ -22,7 +22,12 @@ BATCHES = 3
 
 
 def _backfill(
-    tables: Warehouse, table: str, arrival: str, job: landing.StreamJob, batches: int, **options: Any
+    tables: Warehouse,
+    table: str,
+    arrival: str,
+    job: landing.StreamJob,
+    batches: int,
+    **options: Any,
 ) -> None:
     wave = landing.arrival_waves(tables.source(table), arrival, batches)
     landing.replay(tables, table, job, wave, batches, **options)

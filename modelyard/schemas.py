@@ -1,5 +1,6 @@
 """Declared schemas of every table that is read or written, and the shapes of the three models."""
 
+STATION = "station_id"
 MEASURES = ("tmp", "precip", "wd", "ws", "p", "mslp", "rh")
 FORECAST_INPUTS = 72
 FORECAST_STEPS = 24
@@ -64,7 +65,7 @@ DERIVED_TABLES = {
     "held_pages": _PAGE,
     "quarantined_pages": f"{_PAGE}, reason string",
     "accepted_items": _ITEM,
-    "streamed_items": _ITEM,
+    "streamed_history": _ITEM,
     "quarantined_items": f"{_ITEM}, reason string",
     "ingest_log": """batch_id bigint, station_id bigint, batch_rows bigint, outcome string,
         new_mark timestamp_ntz""",
@@ -73,8 +74,7 @@ DERIVED_TABLES = {
     "model_store": f"{_SIGNED_MODEL}, run string",
     "station_forecasters": f"station_id bigint, {_SIGNED_MODEL}",
     "finished_trials": f"search_id string, trial int, model_file binary, {_SCORES}",
-    "station_scores": """station_id bigint, run_id string, n_windows bigint, mae double,
-        mse double""",
+    "station_scores": "station_id bigint, n_windows bigint, mae double, mse double",
     "quarantined_policies": f"{SOURCE_TABLES['insurance_policies']}, reason string",
     "quarantined_lines": f"{SOURCE_TABLES['digit_lines']}, reason string",
     "dataset_images": f"""line_id bigint, file_path string, {IMAGE}, exp_name string,

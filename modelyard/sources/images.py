@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.expressions import with_fields
 from modelyard.functions.vectors import PIXEL_MAX
+from modelyard.operators.joins import lookup
 from modelyard.operators.ordering import with_ordinal
 from modelyard.runtime import materialize, spread
 from modelyard.schemas import IMAGE, IMAGE_PIXELS
 
 SPLITS = ("train", "valid")
+MAX_FILTERED_FILES = 256
 
 _HEADER_START = "label,"
 _LABEL = r"\A0{0,2}[0-9],"
@@ -33,7 +35,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line but the headers, with either ``label`` and ``pixels`` or an ``error``."""
+    """Each line but the headers, with either ``label`` and ``pixels`` or its text and ``error``."""
     line, cells = F.col("csv_line"), F.col("cells")
     data = lines.where(line.isNull() | ~line.startswith(_HEADER_START))
     split = F.split(line, ",").try_cast("array<smallint>")
@@ -47,9 +49,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         with_fields(data, F.struct(split.alias("cells"))), F.struct(error.alias("error"))
     )
     image = F.struct(F.get(cells, 0), F.slice(cells, 2, IMAGE_PIXELS)).cast(f"struct<{IMAGE}>")
-    return checked.withColumn("image", F.when(F.col("error").isNull(), image)).select(
-        *lines.columns, "image.*", "error"
-    )
+    sound = F.col("error").isNull()
+    either = {"image": F.when(sound, image), "csv_line": F.when(~sound, line)}
+    return checked.withColumns(either).select(*lines.columns, "image.*", "error")
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
@@ -69,8 +71,16 @@ def all_images(lines: DataFrame) -> DataFrame:
 
 
 def listed_lines(lines: DataFrame, entries: DataFrame) -> DataFrame:
-    """The parsed lines of the files in the catalog ``entries``, with the entries' columns."""
-    return parse_lines(spread(lines).join(entries, "file_path"))
+    """The parsed lines of the files in the catalog ``entries``, with the entries' columns.
+
+    A short list of files becomes a filter on the scan, which then skips the other files' lines.
+    """
+    listed = entries.limit(MAX_FILTERED_FILES + 1).toArrow()
+    if len(listed) > MAX_FILTERED_FILES:
+        return parse_lines(lookup(spread(lines), entries, ["file_path"], "inner"))
+    wanted = lines.where(F.col("file_path").isin(listed["file_path"].to_pylist()))
+    details = lines.sparkSession.createDataFrame(listed, entries.schema)
+    return parse_lines(spread(wanted).join(F.broadcast(details), "file_path"))
 
 
 def version_entries(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.runtime import scratch_folder
 from modelyard.schemas import SOURCE_TABLES, TABLES
+from modelyard.sources import files
 from modelyard.sources.tables import AppendTable, SavedModelTable, SnapshotTable
 
 # Tables whose rows change or go away. All others only grow.
@@ -42,9 +43,17 @@ class Warehouse:
 
     def source(self, name: str) -> DataFrame:
         """A source table as delivered, without any changes."""
-        return self.spark.read.schema(SOURCE_TABLES[name]).parquet(
-            f"{self.data_dir}/{name}.parquet"
-        )
+        return self.spark.read.schema(SOURCE_TABLES[name]).parquet(self._source_path(name))
+
+    def _source_path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"
+
+    def edition(self, name: str) -> tuple[int, ...]:
+        """Numbers that change when a source table is delivered anew or written to.
+
+        Jobs use them to tell a restart on the same data from a run on new data.
+        """
+        return *files.stamp(self.spark, self._source_path(name)), self.table(name).version()
 
     def table(self, name: str) -> AppendTable | SnapshotTable:
         """A table to read from and write to."""

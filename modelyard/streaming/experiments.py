@@ -37,7 +37,9 @@ def keep_top_trials(tables: Warehouse, staged: DataFrame, k: int) -> DataStreamW
     return for_each_batch(tables, "keep_top_trials", staged, handle)
 
 
-def follow_trials(tables: Warehouse, reports: DataFrame, metrics: Sequence[str]) -> DataStreamWriter:
+def follow_trials(
+    tables: Warehouse, reports: DataFrame, metrics: Sequence[str]
+) -> DataStreamWriter:
     """Keep every curve's latest and best value current; see :func:`current_progress`.
 
     A corrected report can withdraw a curve's best value, so the reports are kept too, and the

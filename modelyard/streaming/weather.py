@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from modelyard.operators import ingest, profiling
-from modelyard.operators.ingest import MOMENT, STATION, Baseline
+from modelyard.operators.ingest import MOMENT, Baseline
 from modelyard.operators.merge import upsert
 from modelyard.runtime import materialize, spread
-from modelyard.schemas import MEASURES
+from modelyard.schemas import MEASURES, STATION
 from modelyard.sources import pages as page_format
 from modelyard.sources.warehouse import Warehouse
 from modelyard.streaming.landing import for_each_batch
@@ -20,17 +20,16 @@ def ingest_pages(tables: Warehouse, pages: DataFrame) -> DataStreamWriter:
     Unreadable pages and unsound items are quarantined. No page is too late.
     """
     baseline = Baseline(tables.source("weather_obs"))
-    history = tables.table("streamed_items")
+    history = tables.table("streamed_history")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"ingest_pages-{batch_id}"
-        parsed = materialize(page_format.with_items(spread(batch)))
+        parsed = materialize(page_format.with_items(baseline.with_marks(spread(batch))))
         items = page_format.conform(page_format.flatten(parsed))
         tables.table("quarantined_pages").append(page_format.unreadable(parsed), tag)
         tables.table("quarantined_items").append(page_format.unsound(items), tag)
 
-        candidates = page_format.sound(items).select(*ingest.ITEM, *MOMENT, *MEASURES)
-        offered, stored = history.alongside(baseline.newer(candidates), "obs_time")
+        offered, stored = history.alongside(ingest.new_items(items), "obs_time")
         contenders = offered.withColumn("is_new", F.lit(True)).unionByName(
             stored.withColumn("is_new", F.lit(False))
         )
@@ -44,7 +43,7 @@ def ingested_rows(tables: Warehouse) -> DataFrame:
 
     The table holds a second row for a time only where an earlier page arrived after a later one.
     """
-    return ingest.first_per_time(tables.read("streamed_items")).select(*MOMENT, *MEASURES)
+    return ingest.first_per_time(tables.read("streamed_history")).select(*MOMENT, *MEASURES)
 
 
 def gate_pages(tables: Warehouse, pages: DataFrame, threshold: float) -> DataStreamWriter:
@@ -60,8 +59,7 @@ def gate_pages(tables: Warehouse, pages: DataFrame, threshold: float) -> DataStr
         if history.has(tag):
             return
         baseline = Baseline(history.read())
-        offered = held.read().unionByName(batch).dropDuplicates(["page_id"])
-        held.replace(baseline.outstanding(offered), tag)
+        held.replace(baseline.outstanding(held.read().unionByName(batch)), tag)
         load = ingest.plan_load(baseline, spread(held.read()), threshold)
         tables.table("quarantined_items").append_absent(load.quarantined, ingest.ITEM_KEY)
         tables.table("ingest_log").append(load.report.withColumn("batch_id", F.lit(batch_id)), tag)

@@ -55,7 +55,7 @@ def warehouse(spark: SparkSession, tmp_path) -> Callable[..., Warehouse]:
 
 @pytest.fixture
 def stopping_at(monkeypatch: pytest.MonkeyPatch) -> Callable:
-    """Expect the enclosed job to die after it has written to a table but before the write counts."""
+    """Expect the enclosed job to die after writing to a table but before the write counts."""
 
     @contextlib.contextmanager
     def stop(table: str, after_writes: int = 0) -> Iterator[None]:

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. Everything here, the corrupt text too, is made up for tests."""
+"""Small tables full of awkward rows. All of it, the corrupt text too, is made up for tests."""
 
 import json
 import math
@@ -70,7 +70,9 @@ def _weather_obs(rng: random.Random) -> list[dict]:
         for length in (72, 73, 96, 97, 111)
         for step in range(length)
     ]
-    late_starter = [observation(2, hours(step - 300), None if step < 190 else 1.0 * step) for step in range(300)]
+    late_starter = [
+        observation(2, hours(step - 300), None if step < 190 else 1.0 * step) for step in range(300)
+    ]
     new_year = datetime(2020, 12, 31, 23)
     across_cutoff = [
         observation(3, new_year + timedelta(hours=step), 5.0 if step in (0, 9) else NAN)
@@ -211,7 +213,8 @@ def _data_info() -> list[dict]:
 
 def _experiment_runs(rng: random.Random) -> list[dict]:
     scores = [{"mae": value} for value in (0.0, 2.0, 2.0, 3.0, 5.0, NAN, -INF, None)]
-    times = [{"time": text} for text in ("9", "10", "1e1", "-1.5", "", "1e999", "0x1F", "10 ", None)]
+    texts = ("9", "10", "1e1", "-1.5", "", "1e999", "0x1F", "10 ", None)
+    times = [{"time": text} for text in texts]
     return [
         {
             "run_id": f"{rng.getrandbits(128):032x}",
@@ -235,7 +238,8 @@ def champion(name: str, run_id: str, score: float) -> dict:
 def _best_model_data() -> list[dict]:
     scores = {"busy": 0.0, "coast": NAN, "Coast": -1.0, "": INF, "gone": 1.0}
     stale = [champion(name, "stale", score) for name, score in scores.items()]
-    return [*stale, champion("atmos_tmp", "atmos_tmp-1", 9.0), champion("digits", "insurance-1", 9.0)]
+    stored = [champion("atmos_tmp", "atmos_tmp-1", 9.0), champion("digits", "insurance-1", 9.0)]
+    return stale + stored
 
 
 def _trial_history(rng: random.Random) -> list[dict]:
@@ -278,9 +282,8 @@ def staged_trial(staged_id: int, experiment: str, val_mae: float) -> dict:
 
 def _staged_trials(rng: random.Random) -> list[dict]:
     names = ["busy"] * 5 + LOOK_ALIKES[:4]
-    rows = [
-        staged_trial(n, rng.choice(names), rng.choice([2.0, 9.0, 10.0, NAN, -INF])) for n in range(60)
-    ]
+    scores = [2.0, 9.0, 10.0, NAN, -INF]
+    rows = [staged_trial(n, rng.choice(names), rng.choice(scores)) for n in range(60)]
     return [*rows, staged_trial(60, "hopeless", NAN)]
 
 

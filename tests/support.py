@@ -87,7 +87,8 @@ def run(plan: Callable[..., DataFrame], tables: Warehouse, **options) -> DataFra
 
 def values(df: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or the sorted tuples of several."""
-    return sorted(row[0] if len(columns) == 1 else tuple(row) for row in df.select(*columns).collect())
+    rows = df.select(*columns).collect()
+    return sorted(row[0] if len(columns) == 1 else tuple(row) for row in rows)
 
 
 def added(tables: Warehouse, name: str, *keys: str) -> DataFrame:

@@ -52,7 +52,8 @@ def test_only_stations_with_a_train_window_get_a_forecaster(warehouse, odd_dir):
 
 
 def test_the_weather_job_trains_once_per_load(warehouse, stopping_at):
-    items = [odd.item(odd.hours(h), f"{10 - 5 * math.sin(h * math.pi / 12):.1f}") for h in range(24)]
+    next_day = (10 - 5 * math.sin(hour * math.pi / 12) for hour in range(24))
+    items = [odd.item(odd.hours(hour), f"{tmp:.1f}") for hour, tmp in enumerate(next_day)]
     request = {"request_id": 1, "endpoint": "atmos_tmp", "body": str([10.0] * 72)}
     tables = warehouse(
         weather_obs=_daily_cycle(1, 1072),
@@ -85,7 +86,8 @@ def test_the_saved_winner_forecasts_as_it_was_scored(warehouse):
     model = ModelSet(from_model_file(tables.read("saved_models")).withColumn("run_id", F.lit("a")))
     test = run(forecasting.chronological_split, tables).where("split = 'test'")
     windows = run(forecasting.multi_step_windows, tables).join(test, ["station_id", "window_no"])
-    scored = model.score(model.each(windows), "x").selectExpr("*", "array_repeat(x[71], 24) AS last")
+    scored = model.score(model.each(windows), "x")
+    scored = scored.selectExpr("*", "array_repeat(x[71], 24) AS last")
     replayed, baseline = (forecast_metrics(scored, [], "y", f).first() for f in ("output", "last"))
     assert (replayed.n_windows, round(replayed.mae, 3)) == (best.n_test, best.mae)
     assert baseline.mae == pytest.approx(best.baseline_mae)

@@ -30,8 +30,8 @@ def test_truncation_goes_toward_zero_at_any_size(evaluate):
 
 
 def test_exact_halves_round_to_even(evaluate):
-    thousandths = evaluate(lambda x: numbers.rounded_ratio(x, F.lit(1000)), "int", [125, 1015, 1025])
-    assert thousandths == [0.12, 1.02, 1.02]
+    rounded = evaluate(lambda x: numbers.rounded_ratio(x, F.lit(1000)), "int", [125, 1015, 1025])
+    assert rounded == [0.12, 1.02, 1.02]
 
 
 def test_buckets_have_an_underflow_and_an_overflow(spark):

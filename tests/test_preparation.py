@@ -106,7 +106,8 @@ def test_policy_anomalies_match_a_loop(spark):
     def missing(value):
         return value is None or isinstance(value, float) and not math.isfinite(value)
 
-    train = [r for r in rows if split[r["policy_id"]] == "train" and not any(map(missing, r.values()))]
+    complete = [row for row in rows if not any(map(missing, row.values()))]
+    train = [row for row in complete if split[row["policy_id"]] == "train"]
     domains = {name: {row[name] for row in train} for name in POLICY_CATEGORIES}
     expected = Counter(
         (name, "unexpected_null" if missing(value) else "out_of_domain")
@@ -120,7 +121,9 @@ def test_policy_anomalies_match_a_loop(spark):
 
 
 def test_category_drift_covers_codes_on_either_side(spark):
-    baseline = spark.createDataFrame([("f", "a", 2), ("f", "b", 2)], "feature string, code string, n long")
+    baseline = spark.createDataFrame(
+        [("f", "a", 2), ("f", "b", 2)], "feature string, code string, n long"
+    )
     batches = spark.createDataFrame(
         [(1, "f", "a", 3), (1, "f", "c", 1), (2, "f", "a", 5), (2, "f", "b", 5), (2, "g", "a", 1)],
         "day int, feature string, code string, n long",

@@ -128,7 +128,7 @@ def test_a_restarted_training_job_logs_no_trial_twice(warehouse, stopping_at):
 
 
 def test_the_cross_validated_search_saves_its_winner_before_it_purges(warehouse, stopping_at):
-    waiting = [("insurance", 1e9), ("insurance", 2e9), ("insurance", -odd.INF), *[("other", 1.0)] * 4]
+    waiting = [("insurance", score) for score in (1e9, 2e9, -odd.INF)] + [("other", 1.0)] * 4
     tables = warehouse(
         insurance_policies=odd.policies(random.Random(0), 300),
         staged_trials=[odd.staged_trial(n, *trial) for n, trial in enumerate(waiting)],

@@ -58,6 +58,14 @@ def test_input_that_does_not_fit_the_signature_is_refused(spark, warehouse):
         registry.load_models(tables, "dense").score(rows).collect()
 
 
+def test_equal_inputs_get_equal_outputs_in_batches_of_any_size():
+    rng = np.random.default_rng(0)
+    layer = Layer(rng.normal(size=(72, 24)), np.zeros(24), relu=False)
+    model, row = Model(np.zeros(72), np.ones(72), layers=[layer]), rng.normal(size=72)
+    outputs = np.vstack([model.apply(np.tile(row, (n, 1)))[0] for n in (1, 7, 200)])
+    assert len(np.unique(outputs, axis=0)) == 1
+
+
 def test_a_tree_with_a_cycle_is_refused():
     looping = Model(np.zeros(2), np.ones(2), trees=[STUMP._replace(below=np.zeros(3, int))])
     with pytest.raises(ValueError, match="cycle"):

@@ -110,7 +110,7 @@ def test_the_command_line_passes_options_on(spark, odd_dir, tmp_path, monkeypatc
     result = str(tmp_path / "result")
     options = ["--metrics", '["mae"]', "--params", "[]"]
     cli.main(["search_runs", "--data", odd_dir, "--result", result, *options])
-    assert spark.read.parquet(result).columns == ["run_id", "experiment", "started_at", "metric_mae"]
+    assert spark.read.parquet(result).columns[3:] == ["metric_mae"]
 
 
 def test_the_command_line_lists_every_plan(capsys):

@@ -8,6 +8,7 @@ import pytest
 from modelyard.cli import all_plans
 from modelyard.models import scoring
 from modelyard.operators import joins
+from modelyard.sources import images
 from tests.support import assert_same_table, data_folder, plan_text, sql_over
 
 PLANS = all_plans()
@@ -41,9 +42,10 @@ def test_on_sample_tables(spark, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["time_slice", "label_encode", "score_insurance_requests", "score_policies"]
+    "name", ["time_slice", "label_encode", "score_insurance_requests", "per_class_accuracy"]
 )
 def test_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(images, "MAX_FILTERED_FILES", 0)
     monkeypatch.setattr(scoring, "BROADCAST_BYTES", 0)
     _check(spark, odd_dir, name)

@@ -9,7 +9,7 @@ from tests import odd_tables as odd
 from tests.support import assert_same_table, run, sql_over, values
 
 LAST_WRITES = {
-    "weather_ingest_stream": "streamed_items",
+    "weather_ingest_stream": "streamed_history",
     "weather_profile_stream": "weather_profile",
     "score_request_stream": "answers",
     "model_swap_stream": "answers",
@@ -35,7 +35,9 @@ def test_scrambled_arrival_and_a_stop_change_nothing(
     assert_same_table(run(plan, tables).toArrow(), expected)
 
 
-@pytest.mark.parametrize("name", ["weather_ingest_stream", "score_request_stream", "staged_top_k_stream"])
+@pytest.mark.parametrize(
+    "name", ["weather_ingest_stream", "score_request_stream", "staged_top_k_stream"]
+)
 def test_a_batch_that_is_handed_over_twice_counts_once(warehouse, odd_dir, monkeypatch, name):
     register = landing.DataStreamWriter.foreachBatch
 
@@ -50,7 +52,8 @@ def test_a_batch_that_is_handed_over_twice_counts_once(warehouse, odd_dir, monke
 def test_unreadable_pages_and_unsound_items_are_quarantined(warehouse):
     day, garbled = odd.START.date(), odd.page_body([odd.item(odd.START, hm="wet")])
     replies = [(None, None), (garbled, 500), ("<html>", 200), (garbled, 200)]
-    tables = warehouse(weather_pages=[odd.page(n, 1, day, *reply) for n, reply in enumerate(replies)])
+    pages = [odd.page(n, 1, day, *reply) for n, reply in enumerate(replies)]
+    tables = warehouse(weather_pages=pages)
     assert run(streams.weather_ingest_stream, tables, batches=1).isEmpty()
     reasons = values(tables.read("quarantined_pages"), "page_id", "reason")
     assert reasons == [(0, "no_reply"), (1, "error_status"), (2, "bad_body")]
@@ -58,7 +61,7 @@ def test_unreadable_pages_and_unsound_items_are_quarantined(warehouse):
 
 
 def test_the_gated_stream_retries_held_back_days(warehouse, stopping_at):
-    first = [odd.day_page(0, 1, 0, status=503), odd.day_page(1, 1, 1), odd.day_page(2, 2, 0, "50.0")]
+    first = [odd.day_page(0, 1, 0, status=503), odd.day_page(1, 1, 1), odd.day_page(2, 2, 0, "50")]
     second = [odd.day_page(100, 1, 0)]
     third = [odd.day_page(200, 2, 0), odd.day_page(201, 1, 2, "-40.0")]
     tables = warehouse(
