@@ -19,7 +19,7 @@ from modelyard.operators.features import assemble
 from modelyard.operators.joins import apply_to_tiles, lookup
 from modelyard.runtime import materialize, materialize_measured
 
-BROADCAST_BYTES = 256 << 20
+BROADCAST_BYTES = 128 << 20
 MAX_COMPARED = 4096
 TILE_ROWS = 16_384
 

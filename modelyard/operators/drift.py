@@ -24,6 +24,24 @@ def value_ranges(
     return df.groupBy(*keys).agg(*named(extremes), *named(shared))
 
 
+def weighted(df: DataFrame) -> DataFrame:
+    """``df`` with a ``weight``, the number of rows that each stands for: 1 unless it has one."""
+    return df if "weight" in df.columns else df.withColumn("weight", F.lit(1).cast("bigint"))
+
+
+def condense(
+    df: DataFrame, keys: Sequence[str], measures: Sequence[str], **shared: Column
+) -> DataFrame:
+    """One weighted row per group and distinct value of a measure, with its other measures null.
+
+    As a history for :func:`numeric_drift` it gives the same results as ``df``, but it stops growing
+    once a sensor has shown all its values. It can be condensed again together with new rows.
+    """
+    each_alone = [[*keys, measure] for measure in measures]
+    grouped = weighted(df).groupingSets(each_alone, *keys, *measures)
+    return grouped.agg(F.sum("weight").alias("weight"), *named(shared))
+
+
 def _buckets(measures: Sequence[str], buckets: int) -> Column:
     """A generator of ``(position, bucket)`` for each measure of a row that carries its ranges."""
     placed = (bucket(name, f"{name}_lo", f"{name}_hi", buckets) for name in measures)
@@ -83,17 +101,16 @@ def numeric_drift(
     ranges = value_ranges(history, keys, measures) if ranges is None else ranges
     compared = batch.select(*keys).distinct().join(ranges, list(keys), "left")
     history, batch = (
-        side.select(*keys, *measures, F.lit(is_new).alias("is_new"))
+        weighted(side).select(*keys, *measures, "weight", F.lit(is_new).alias("is_new"))
         for side, is_new in ((history, False), (batch, True))
     )
-    counted = F.col("bucket").isNotNull()
     counts = (
         lookup(history.unionByName(batch), compared, keys, "inner")
-        .select(*keys, "is_new", _buckets(measures, BUCKETS))
+        .select(*keys, "is_new", "weight", _buckets(measures, BUCKETS))
         .groupBy(*keys, "position", "bucket")
         .agg(
-            F.count_if(counted & ~F.col("is_new")).alias("stored"),
-            F.count_if(counted & F.col("is_new")).alias("new"),
+            F.expr("sum(if(bucket IS NULL OR is_new, 0, weight))").alias("stored"),
+            F.expr("sum(if(bucket IS NULL OR NOT is_new, 0, weight))").alias("new"),
         )
     )
     histogram = Window.partitionBy(*keys, "position")

@@ -1,11 +1,12 @@
 """Repeatable random draws of trial settings.
 
-A distribution is a function from a uniform number in ``[0, 1)`` to a value. The number is a hash
-of the seed, the experiment, the trial and the parameter, so no draw depends on any other.
+A search space is plain data that can be kept in a JSON file: for each parameter the name of a
+distribution and its arguments, such as ``{"eta": ["log_uniform", 0.0001, 0.1]}``. A draw is a hash
+of the seed, the experiment, the trial and the parameter, so it depends on no other draw.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,55 +14,70 @@ from pyspark.sql import functions as F
 
 from modelyard.runtime import local_frame
 
-Distribution = Callable[[Column], Column]
-SearchSpace = Mapping[str, Distribution]
+SearchSpace = Mapping[str, Sequence]
 
 _HEX_DIGITS = 12
 
 
-def constant(value: Any) -> Distribution:
+def constant(_unit: Column, value: Any) -> Column:
     """Always ``value``."""
-    return lambda _: F.lit(value)
+    return F.lit(value)
 
 
-def integers(first: int, last: int) -> Distribution:
+def integers(unit: Column, first: int, last: int) -> Column:
     """Evenly from ``first`` to ``last``, both included."""
-    return lambda unit: (F.floor(unit * (last - first + 1)) + first).cast("int")
+    return (F.floor(unit * (last - first + 1)) + first).cast("int")
 
 
-def choice(*values: Any) -> Distribution:
+def choice(unit: Column, *values: Any) -> Column:
     """Evenly from the given values."""
-    return lambda unit: F.get(F.lit(list(values)), integers(0, len(values) - 1)(unit))
+    return F.get(F.lit(list(values)), integers(unit, 0, len(values) - 1))
 
 
-def powers_of_two(first: int, last: int) -> Distribution:
+def powers_of_two(unit: Column, first: int, last: int) -> Column:
     """Evenly from ``2 ** first`` to ``2 ** last``."""
-    return choice(*(2**exponent for exponent in range(first, last + 1)))
+    return choice(unit, *(2**exponent for exponent in range(first, last + 1)))
 
 
-def uniform(low: float, high: float) -> Distribution:
+def uniform(unit: Column, low: float, high: float) -> Column:
     """Uniformly between ``low`` and ``high``."""
-    return lambda unit: low + unit * (high - low)
+    return low + unit * (high - low)
 
 
-def log_uniform(low: float, high: float) -> Distribution:
+def log_uniform(unit: Column, low: float, high: float) -> Column:
     """Between ``low`` and ``high``, with every order of magnitude equally likely."""
-    return lambda unit: low * F.exp(unit * math.log(high / low))
+    return low * F.exp(unit * math.log(high / low))
+
+
+DISTRIBUTIONS = {
+    distribution.__name__: distribution
+    for distribution in (constant, integers, choice, powers_of_two, uniform, log_uniform)
+}
+
+
+def adjusted(space: SearchSpace, changes: SearchSpace | None) -> SearchSpace:
+    """A model's search space with other distributions for some of its parameters."""
+    unknown = set(changes or ()) - set(space)
+    if unknown:
+        raise ValueError(f"unknown parameters {sorted(unknown)}; known are {list(space)}")
+    return {**space, **(changes or {})}
+
+
+def _draw(seed: int, parameter: str, distribution: str, *arguments: Any) -> Column:
+    if distribution not in DISTRIBUTIONS:
+        raise ValueError(f"unknown distribution {distribution}; known are {list(DISTRIBUTIONS)}")
+    digest = F.md5(F.concat_ws(":", F.lit(f"{seed}:{parameter}"), "trial", "experiment"))
+    number = F.conv(F.substring(digest, 1, _HEX_DIGITS), 16, 10).cast("double")
+    return DISTRIBUTIONS[distribution](number / 16.0**_HEX_DIGITS, *arguments)
 
 
 def sample_trials(experiments: DataFrame, space: SearchSpace, trials: int, seed: int) -> DataFrame:
     """For each row's ``experiment``, trials 1 to ``trials`` with one column per parameter."""
     if trials < 1:
         raise ValueError(f"a search needs at least one trial, not {trials}")
-
-    def unit(parameter: str) -> Column:
-        digest = F.md5(F.concat_ws(":", F.lit(f"{seed}:{parameter}"), "trial", "experiment"))
-        number = F.conv(F.substring(digest, 1, _HEX_DIGITS), 16, 10).cast("double")
-        return number / 16.0**_HEX_DIGITS
-
     numbers = F.explode(F.sequence(F.lit(1), F.lit(trials)))
     return experiments.select("experiment", numbers.alias("trial")).withColumns(
-        {name: distribution(unit(name)) for name, distribution in space.items()}
+        {parameter: _draw(seed, parameter, *entry) for parameter, entry in space.items()}
     )
 
 

@@ -11,7 +11,8 @@ from modelyard.models import network, registry, similarity
 from modelyard.models.format import model_frame
 from modelyard.models.network import NetworkSettings, Report, Training, TrainingSet
 from modelyard.models.tracking import Search, Trial, rank_key
-from modelyard.operators import metrics, search_space
+from modelyard.operators import metrics
+from modelyard.operators.search_space import SearchSpace, adjusted, draw_settings
 from modelyard.plans.digits import DATA_VERSION, quarantine_malformed, version_lines
 from modelyard.runtime import local_frame
 from modelyard.schemas import DIGIT_CLASSES
@@ -19,9 +20,9 @@ from modelyard.sources.requests import DIGITS
 from modelyard.sources.warehouse import Warehouse
 
 CLASSIFIER_SPACE = {
-    "l1": search_space.powers_of_two(7, 8),
-    "lr": search_space.log_uniform(1e-4, 1e-1),
-    "batch_size": search_space.choice(64, 128, 256),
+    "l1": ("powers_of_two", 7, 8),
+    "lr": ("log_uniform", 1e-4, 1e-1),
+    "batch_size": ("choice", 64, 128, 256),
 }
 DEFAULT_SETTINGS = NetworkSettings(l1=128, lr=0.015, batch_size=64, seed=42)
 RUNGS = (1, 2, 4, 8)
@@ -42,10 +43,10 @@ def _training(search: Search, data: TrainingSet, trials: Mapping[int, NetworkSet
     return Training(data, trials, search.tables.path("training_checkpoints", search.id))
 
 
-def _drawn_trials(search: Search, trials: int, seed: int) -> dict[int, NetworkSettings]:
-    draws = search_space.draw_settings(
-        search.tables.spark, search.experiment, CLASSIFIER_SPACE, trials, seed
-    )
+def _drawn_trials(
+    spark: SparkSession, experiment: str, space: SearchSpace | None, trials: int, seed: int
+) -> dict[int, NetworkSettings]:
+    draws = draw_settings(spark, experiment, adjusted(CLASSIFIER_SPACE, space), trials, seed)
     return {trial: NetworkSettings(**draw, seed=seed + trial) for trial, draw in draws.items()}
 
 
@@ -133,6 +134,7 @@ def tune_classifier_halving(
     experiment: str = DIGITS,
     data_version: int = DATA_VERSION,
     trials: int = 8,
+    space: SearchSpace | None = None,
     seed: int = 42,
 ) -> DataFrame:
     """Search the classifier's settings, training only the better half on after each rung.
@@ -140,9 +142,9 @@ def tune_classifier_halving(
     Every trial is logged as a run with its last metrics. Returns the standings at each rung.
     """
     tables = Warehouse(spark, data_dir, output_dir)
-    search = _search(tables, experiment, data_version, trials=trials, seed=seed)
+    settings = _drawn_trials(spark, experiment, space, trials, seed)
+    search = _search(tables, experiment, data_version, trials=settings)
     data = TrainingSet(version_lines(tables, experiment, data_version))
-    settings = _drawn_trials(search, trials, seed)
     training = _training(search, data, settings)
     training.run(RUNGS[-1], RUNGS)
     finished = [
@@ -173,6 +175,7 @@ def digit_training_job(
     data_version: int = DATA_VERSION,
     trials: int = 1,
     max_epochs: int = 1,
+    space: SearchSpace | None = None,
     seed: int = 42,
 ) -> DataFrame:
     """The digit job: tune on a data version, and publish the result only if it is an improvement.
@@ -182,10 +185,10 @@ def digit_training_job(
     A restart resumes from the last finished epoch. Returns one row per class.
     """
     tables = Warehouse(spark, data_dir, output_dir)
-    search = _search(tables, experiment, data_version, trials=trials, epochs=max_epochs, seed=seed)
+    settings = _drawn_trials(spark, experiment, space, trials, seed)
+    search = _search(tables, experiment, data_version, trials=settings, epochs=max_epochs)
     data = TrainingSet(version_lines(tables, experiment, data_version))
     quarantine_malformed(tables, data.lines)
-    settings = _drawn_trials(search, trials, seed)
     training = _training(search, data, settings)
     training.run(max_epochs, RUNGS)
     best = min(training.last_reports().values(), key=lambda report: rank_key(report.loss))

@@ -1,7 +1,6 @@
 """The run log, trial curves, staged trials and the champion registry."""
 
 from collections.abc import Mapping, Sequence
-from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +13,12 @@ from modelyard.schemas import TRIAL_SCORES
 from modelyard.sources.warehouse import Warehouse
 
 LOSS_METRICS = ("mae", "rmse", "loss", "val_loss", "val_rmse")
-PATIENCE = MappingProxyType({"val_loss": 5, "val_rmse": 10})
-SAMPLED_SPACE = MappingProxyType(
-    {
-        "objective": search_space.constant("squared_error"),
-        **HOLDOUT_SPACE,
-        "l1": CLASSIFIER_SPACE["l1"],
-    }
-)
+PATIENCE = {"val_loss": 5, "val_rmse": 10}
+SAMPLED_SPACE = {
+    "objective": ("constant", "squared_error"),
+    **HOLDOUT_SPACE,
+    "l1": CLASSIFIER_SPACE["l1"],
+}
 
 _SAVED_STATE = (
     staging.EXPERIMENT,

@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,9 @@ from modelyard.models.forecaster import Fitted, ForecasterSettings
 from modelyard.models.format import model_frame, signature, to_model_file
 from modelyard.models.scoring import ModelSet
 from modelyard.models.tracking import Search, Trial, best_of
-from modelyard.operators import search_space, series
+from modelyard.operators import series
 from modelyard.operators.metrics import forecast_metrics
+from modelyard.operators.search_space import SearchSpace, adjusted, draw_settings
 from modelyard.operators.series import WindowShape
 from modelyard.plans.ingest import DRIFT_GATE_THRESHOLD, TRAINING_START, weather_ingest_job
 from modelyard.runtime import local_frame, materialize
@@ -26,8 +27,8 @@ from modelyard.sources.warehouse import Warehouse
 DAY_AHEAD = WindowShape(FORECAST_INPUTS, FORECAST_STEPS)
 
 FORECASTER_SPACE = {
-    "lookback": search_space.integers(FORECAST_INPUTS // 2, FORECAST_INPUTS),
-    "penalty": search_space.log_uniform(1e-4, 1.0),
+    "lookback": ("integers", FORECAST_INPUTS // 2, FORECAST_INPUTS),
+    "penalty": ("log_uniform", 1e-4, 1.0),
 }
 
 _SEARCH_REPORT = """trial int, params string, n_train bigint, n_valid bigint, n_test bigint,
@@ -158,15 +159,11 @@ class _ForecasterSearch:
     def __init__(
         self,
         search: Search,
-        after: str | None,
-        n_trials: int,
-        seed: int,
+        draws: Mapping[int, Mapping[str, Any]],
+        after: str | None = None,
         decimals: int | None = None,
     ):
         self._spark = search.tables.spark
-        draws = search_space.draw_settings(
-            self._spark, search.experiment, FORECASTER_SPACE, n_trials, seed
-        )
         settings = {number: ForecasterSettings(**draw) for number, draw in draws.items()}
         segments = materialize(_segments(search.tables, after))
         self._baseline, self._fits = forecaster.fit_pooled(segments, DAY_AHEAD, settings)
@@ -227,6 +224,8 @@ def weather_forecast_job(
     trials: int = 10,
     threshold: float = DRIFT_GATE_THRESHOLD,
     pages_table: str = "weather_pages",
+    incremental: bool = False,
+    space: SearchSpace | None = None,
     seed: int = 42,
 ) -> DataFrame:
     """The scheduled weather job: ingest, retrain the forecaster, log the trials and promote.
@@ -237,11 +236,13 @@ def weather_forecast_job(
     if metric not in ("mae", "mse"):
         raise ValueError(f"forecasters are judged by mae or mse, not {metric}")
     tables = Warehouse(spark, data_dir, output_dir)
-    weather_ingest_job(spark, data_dir, tables.path(), threshold=threshold, pages_table=pages_table)
+    draws = draw_settings(spark, experiment, adjusted(FORECASTER_SPACE, space), trials, seed)
+    loading = {"threshold": threshold, "pages_table": pages_table, "incremental": incremental}
+    weather_ingest_job(spark, data_dir, tables.path(), **loading)
     search = Search(tables, experiment, metric, "weather_obs")
     if not tables.table("weather_obs").version() or search.is_promoted():
         return local_frame(spark, [], _SEARCH_REPORT)
-    tuned = _ForecasterSearch(search, TRAINING_START, trials, seed)
+    tuned = _ForecasterSearch(search, draws, after=TRAINING_START)
     return tuned.report(best_of(tuned.trials, metric), search.record(tuned.trials))
 
 
@@ -254,14 +255,14 @@ def forecast_search_job(
     experimenter: str = "modelyard",
     version: float = 1.0,
     trials: int = 2,
+    space: SearchSpace | None = None,
     seed: int = 42,
 ) -> DataFrame:
     """Search forecasters on all stored history, stage them, and save a strictly better winner."""
     tables = Warehouse(spark, data_dir, output_dir)
-    search = Search(
-        tables, experiment, "val_mae", "weather_obs", version=version, trials=trials, seed=seed
-    )
-    tuned = _ForecasterSearch(search, None, trials, seed, decimals=3)
+    draws = draw_settings(spark, experiment, adjusted(FORECASTER_SPACE, space), trials, seed)
+    search = Search(tables, experiment, "val_mae", "weather_obs", version=version, draws=draws)
+    tuned = _ForecasterSearch(search, draws, decimals=3)
     best = best_of(tuned.trials, "mae", "mse")
 
     staging = tables.table("staged_trials")

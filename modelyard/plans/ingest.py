@@ -14,6 +14,7 @@ from modelyard.operators.joins import lookup
 from modelyard.runtime import materialize, spread
 from modelyard.schemas import MEASURES, STATION
 from modelyard.sources import pages, weather_service
+from modelyard.sources.history import condensed_history
 from modelyard.sources.warehouse import Warehouse
 
 # The UTC time for which fetches are planned unless the caller gives another.
@@ -181,16 +182,19 @@ def weather_ingest_job(
     *,
     threshold: float = DRIFT_GATE_THRESHOLD,
     pages_table: str = "weather_pages",
+    incremental: bool = False,
 ) -> DataFrame:
     """Load new pages into history, and report each station's outcome and new mark.
 
     A station's days are taken in order up to the first absent or failed one. Their sound items
     form its batch, which is appended whole unless it drifts. Unsound items and drifted batches are
     quarantined. Name ``landed_pages`` as ``pages_table`` to load what the last fetch landed.
+    Scheduled runs should be ``incremental``: the first then condenses history for all later ones.
     """
     tables = Warehouse(spark, data_dir, output_dir)
     history = tables.table("weather_obs")
-    load = ingest.plan_load(Baseline(history.read()), spread(tables.read(pages_table)), threshold)
+    baseline = Baseline(condensed_history(tables) if incremental else history.read())
+    load = ingest.plan_load(baseline, spread(tables.read(pages_table)), threshold)
     # History goes last: until it moves the marks, a restart arrives at the same decisions.
     tables.table("quarantined_items").append_absent(load.quarantined, ingest.ITEM_KEY)
     history.append(load.accepted)

@@ -16,7 +16,8 @@ from modelyard.models.format import Model, to_model_file
 from modelyard.models.scoring import ModelSet
 from modelyard.models.tracking import Search, Trial, best_of
 from modelyard.models.trees import BoostSettings
-from modelyard.operators import curves, search_space, splits, staging
+from modelyard.operators import curves, splits, staging
+from modelyard.operators.search_space import SearchSpace, adjusted, draw_settings
 from modelyard.plans.policies import ALL_POLICIES, extract_policies
 from modelyard.runtime import local_frame, materialize, spread
 from modelyard.schemas import POLICY_LABEL, TRIAL_SCORES
@@ -26,16 +27,16 @@ from modelyard.sources.warehouse import Warehouse
 POLICIES = "insurance_policies"
 
 HOLDOUT_SPACE = {
-    "max_depth": search_space.integers(1, 8),
-    "min_child_weight": search_space.choice(1, 2, 3),
-    "subsample": search_space.uniform(0.5, 1.0),
-    "eta": search_space.log_uniform(1e-4, 1e-1),
+    "max_depth": ("integers", 1, 8),
+    "min_child_weight": ("choice", 1, 2, 3),
+    "subsample": ("uniform", 0.5, 1.0),
+    "eta": ("log_uniform", 1e-4, 1e-1),
 }
 CROSS_VALIDATED_SPACE = {
-    "max_depth": search_space.integers(2, 9),
-    "colsample": search_space.uniform(0.3, 1.0),
-    "learning_rate": search_space.uniform(0.001, 0.1),
-    "n_estimators": search_space.integers(100, 199),
+    "max_depth": ("integers", 2, 9),
+    "colsample": ("uniform", 0.3, 1.0),
+    "learning_rate": ("uniform", 0.001, 0.1),
+    "n_estimators": ("integers", 100, 199),
 }
 
 HOLDOUT_TREES = 10
@@ -139,6 +140,7 @@ def insurance_training_job(
     experiment: str = INSURANCE,
     metric: str = "mae",
     trials: int = 10,
+    space: SearchSpace | None = None,
     seed: int = 42,
 ) -> DataFrame:
     """The insurance job: extract, tune boosted trees on a holdout, log the trials and promote.
@@ -149,13 +151,13 @@ def insurance_training_job(
     if metric not in ("mae", "rmse"):
         raise ValueError(f"regressors are judged by mae or rmse, not {metric}")
     tables = Warehouse(spark, data_dir, output_dir)
-    search = Search(tables, experiment, metric, POLICIES, query=query, trials=trials, seed=seed)
+    draws = draw_settings(spark, experiment, adjusted(HOLDOUT_SPACE, space), trials, seed)
+    search = Search(tables, experiment, metric, POLICIES, query=query, draws=draws, seed=seed)
     extracted = extract_policies(spark, data_dir, output_dir, statement=query)
     set_aside = regressor.incomplete(extracted)
     tables.table("quarantined_policies").append_absent(set_aside, ["policy_id"])
     policies = splits.with_holdout(regressor.complete(extracted), "policy_id", seed=seed)
 
-    draws = search_space.draw_settings(spark, experiment, HOLDOUT_SPACE, trials, seed)
     settings = {
         trial: BoostSettings(
             HOLDOUT_TREES,
@@ -232,6 +234,7 @@ def insurance_cv_search_job(
     model_name: str = "insurance_model",
     version: float = 1.0,
     trials: int = 10,
+    space: SearchSpace | None = None,
     seed: int = 42,
 ) -> DataFrame:
     """The cross-validated search: score trials on five folds, stage them and save the winner.
@@ -240,12 +243,12 @@ def insurance_cv_search_job(
     if it is strictly better, and only then are the experiment's staged trials purged.
     """
     tables = Warehouse(spark, data_dir, output_dir)
+    draws = draw_settings(spark, experiment, adjusted(CROSS_VALIDATED_SPACE, space), trials, seed)
     search = Search(
-        tables, experiment, "val_mae", POLICIES, version=version, trials=trials, seed=seed
+        tables, experiment, "val_mae", POLICIES, version=version, draws=draws, seed=seed
     )
     complete = regressor.complete(tables.read(POLICIES))
     policies = splits.with_folds(complete, "policy_id", FOLDS, seed)
-    draws = search_space.draw_settings(spark, experiment, CROSS_VALIDATED_SPACE, trials, seed)
     settings = {
         trial: BoostSettings(**draw, patience=PATIENCE, seed=seed + trial)
         for trial, draw in draws.items()

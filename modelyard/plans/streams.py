@@ -3,7 +3,7 @@
 To run a job on live files instead, see :mod:`modelyard.streaming`.
 """
 
-from typing import Any
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,20 +17,24 @@ from modelyard.plans.insurance_training import RETAINED_TRIALS
 from modelyard.sources.requests import INSURANCE
 from modelyard.sources.warehouse import Warehouse
 from modelyard.streaming import experiments, landing, serving, weather
+from modelyard.streaming.landing import StreamJob, Waves
 
 BATCHES = 3
 
+# The column that tells in which order each table's rows arrived.
+_ARRIVAL = {
+    "experiment_runs": "started_at",
+    "predict_requests": "received_at",
+    "staged_trials": "staged_id",
+    "trial_history": "logged_at",
+    "weather_obs": "obs_time",
+    "weather_pages": "page_id",
+}
 
-def _backfill(
-    tables: Warehouse,
-    table: str,
-    arrival: str,
-    job: landing.StreamJob,
-    batches: int,
-    **options: Any,
-) -> None:
-    wave = landing.arrival_waves(tables.source(table), arrival, batches)
-    landing.replay(tables, table, job, wave, batches, **options)
+
+def _backfill(tables: Warehouse, name: str, table: str, batches: int, job: StreamJob) -> None:
+    waves = landing.arrival_waves(tables.source(table), _ARRIVAL[table], batches)
+    landing.replay(tables, name, table, waves, job)
 
 
 def weather_ingest_stream(
@@ -38,7 +42,7 @@ def weather_ingest_stream(
 ) -> DataFrame:
     """Turn landed weather pages into new, typed history rows, exactly once."""
     tables = Warehouse(spark, data_dir, output_dir)
-    _backfill(tables, "weather_pages", "page_id", weather.ingest_pages, batches)
+    _backfill(tables, "ingest", "weather_pages", batches, weather.ingest_pages)
     return weather.ingested_rows(tables)
 
 
@@ -52,7 +56,8 @@ def weather_gated_stream(
 ) -> DataFrame:
     """Run the drift-gated ingest as a stream, and return each batch's outcome per station."""
     tables = Warehouse(spark, data_dir, output_dir)
-    _backfill(tables, "weather_pages", "page_id", weather.gate_pages, batches, threshold=threshold)
+    job = partial(weather.gate_pages, threshold=threshold)
+    _backfill(tables, "gate", "weather_pages", batches, job)
     return tables.read("ingest_log")
 
 
@@ -61,7 +66,7 @@ def weather_profile_stream(
 ) -> DataFrame:
     """Keep each station's statistics current as rows arrive, without reading history again."""
     tables = Warehouse(spark, data_dir, output_dir)
-    _backfill(tables, "weather_obs", "obs_time", weather.profile_history, batches)
+    _backfill(tables, "profile", "weather_obs", batches, weather.profile_history)
     return tables.read("weather_profile")
 
 
@@ -70,7 +75,7 @@ def score_request_stream(
 ) -> DataFrame:
     """Score requests for all three models as they arrive, and write each answer exactly once."""
     tables = Warehouse(spark, data_dir, output_dir)
-    _backfill(tables, "predict_requests", "received_at", serving.answer_requests, batches)
+    _backfill(tables, "score", "predict_requests", batches, serving.answer_requests)
     return tables.read("answers").select("request_id", "endpoint", "run_id", "result", "error")
 
 
@@ -92,10 +97,9 @@ def model_swap_stream(
         if wave == 0:
             versions.replace(registry.promote_staging(versions.read()), f"promoted {promoted_at}")
 
-    wave = (F.col("received_at") >= local_time(promoted_at)).cast("int")
-    landing.replay(
-        tables, "predict_requests", serving.answer_requests, wave, 2, promote, endpoints=[INSURANCE]
-    )
+    waves = Waves(2, (F.col("received_at") >= local_time(promoted_at)).cast("int"))
+    job = partial(serving.answer_requests, endpoints=[INSURANCE])
+    landing.replay(tables, "swap", "predict_requests", waves, job, after_wave=promote)
     answers = tables.read("answers").where(F.col("endpoint") == INSURANCE)
     return answers.where(~F.col("error").eqNullSafe("invalid_request")).select(
         "request_id", "model_name", "model_version", F.get("result", 0).alias("result")
@@ -107,7 +111,7 @@ def champion_stream(
 ) -> DataFrame:
     """Keep the champion registry current as finished runs stream in."""
     tables = Warehouse(spark, data_dir, output_dir)
-    _backfill(tables, "experiment_runs", "started_at", experiments.track_champions, batches)
+    _backfill(tables, "champions", "experiment_runs", batches, experiments.track_champions)
     return tables.read("best_model_data")
 
 
@@ -121,7 +125,8 @@ def staged_top_k_stream(
 ) -> DataFrame:
     """Keep only each experiment's best staged trials as new ones arrive."""
     tables = Warehouse(spark, data_dir, output_dir)
-    _backfill(tables, "staged_trials", "staged_id", experiments.keep_top_trials, batches, k=k)
+    job = partial(experiments.keep_top_trials, k=k)
+    _backfill(tables, "top_trials", "staged_trials", batches, job)
     return staging.best_staged(tables.read("top_trials"), k).select(
         staging.EXPERIMENT, "place", "staged_id", "model_name", "val_mae"
     )
@@ -132,6 +137,6 @@ def trial_progress_stream(
 ) -> DataFrame:
     """Follow tuning trials live: the latest and the best value of every loss curve."""
     tables = Warehouse(spark, data_dir, output_dir)
-    job = experiments.follow_trials
-    _backfill(tables, "trial_history", "logged_at", job, batches, metrics=LOSS_METRICS)
+    job = partial(experiments.follow_trials, metrics=LOSS_METRICS)
+    _backfill(tables, "progress", "trial_history", batches, job)
     return experiments.current_progress(tables)

@@ -63,6 +63,7 @@ SOURCE_TABLES = {
 DERIVED_TABLES = {
     "landed_pages": _PAGE,
     "held_pages": _PAGE,
+    "condensed_history": f"{_OBSERVATION}, weight bigint",
     "quarantined_pages": f"{_PAGE}, reason string",
     "accepted_items": _ITEM,
     "streamed_history": _ITEM,

@@ -81,13 +81,20 @@ class AppendTable(Table):
 
     def read(self, before: str | None = None) -> DataFrame:
         """All rows, or those that were there before the write tagged ``before``."""
-        folders = [commit.folder for commit in self._commits(before)]
-        if not folders:
+        commits = self._commits(before)
+        if not commits:
             return self._initial()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        appended = self._conform(reader.parquet(*folders))
+        appended = self._load(commits)
         return appended if self._base is None else self._base().unionByName(appended)
 
+    def last_appended(self) -> DataFrame:
+        """The rows of the latest write, of which there has to be one."""
+        return self._load(self._commits()[-1:])
+
+    def _load(self, commits: Sequence[_Commit]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return self._conform(reader.parquet(*(commit.folder for commit in commits)))
+
     def append(
         self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()
     ) -> None:

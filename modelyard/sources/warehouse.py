@@ -12,6 +12,7 @@ from modelyard.sources.tables import AppendTable, SavedModelTable, SnapshotTable
 # Tables whose rows change or go away. All others only grow.
 _REPLACED = {
     "best_model_data": SnapshotTable,
+    "condensed_history": SnapshotTable,
     "held_pages": SnapshotTable,
     "landed_pages": SnapshotTable,
     "model_versions": SnapshotTable,

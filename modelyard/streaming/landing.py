@@ -2,18 +2,19 @@
 
 import uuid
 from collections.abc import Callable
-from typing import Any
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import TimestampNTZType
 
+from modelyard.functions.expressions import local_time
 from modelyard.schemas import SOURCE_TABLES
 from modelyard.sources import files
 from modelyard.sources.warehouse import Warehouse
 
-StreamJob = Callable[..., DataStreamWriter]
+StreamJob = Callable[[Warehouse, DataFrame], DataStreamWriter]
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -41,49 +42,54 @@ def for_each_batch(
     )
 
 
-def arrival_waves(rows: DataFrame, arrival: str, waves: int) -> Column:
-    """Each row's wave, from 0: one of equally long spans of an arrival time or a rising id."""
+class Waves(NamedTuple):
+    """A division of a table into ``count`` deliveries; ``number`` gives each row's, from 0."""
+
+    count: int
+    number: Column
+
+
+def arrival_waves(rows: DataFrame, arrival: str, count: int) -> Waves:
+    """Waves that cover equally long spans of an arrival time or a rising id."""
     position = F.col(arrival)
     if isinstance(rows.schema[arrival].dataType, TimestampNTZType):
-        position = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), position)
+        position = F.timestamp_diff("SECOND", local_time("1970-01-01"), position)
     first, last = rows.agg(F.min(position), F.max(position)).first()
     if first == last:
-        return F.lit(0)
+        return Waves(count, F.lit(0))
     share = (position.cast("double") - float(first)) / float(last - first)
-    return F.least(F.floor(share * waves), F.lit(waves - 1))
+    return Waves(count, F.least(F.floor(share * count), F.lit(count - 1)))
 
 
 def replay(
     tables: Warehouse,
+    name: str,
     table: str,
+    waves: Waves,
     job: StreamJob,
-    wave: Column,
-    waves: int,
-    after_wave: Callable[[int], None] | None = None,
-    **options: Any,
+    after_wave: Callable[[int], None] = lambda _: None,
 ) -> None:
-    """Backfill a stream job from a stored table, landing the rows one ``wave`` at a time.
+    """Backfill a stream job from a source table, landing its rows one wave at a time.
 
-    ``after_wave`` is told the number of each wave once it is fully processed, and ``options`` go
-    to the job. Waves that an earlier call landed stay as they are, so calling again resumes.
+    ``after_wave`` is told the number of each wave once that is fully processed. Waves that an
+    earlier call landed under the same ``name`` stay as they are, so calling again resumes.
     """
-    spark, name = tables.spark, job.__name__
-    landing = tables.path("landing", name)
-    folders = [f"wave={number}" for number in range(waves)]
+    spark, landing = tables.spark, tables.path("landing", name)
+    folders = [f"wave={number}" for number in range(waves.count)]
     files.make_folder(spark, landing)
     waiting = set(folders) - set(files.list_names(spark, landing))
-    staging = tables.path("landing", f"{name}-staging-{uuid.uuid4().hex}")
+    staging = f"{landing}-staging-{uuid.uuid4().hex}"
     if waiting:
-        tables.source(table).withColumn("wave", wave).write.parquet(staging, partitionBy="wave")
+        numbered = tables.source(table).withColumn("wave", waves.number)
+        numbered.write.parquet(staging, partitionBy="wave")
 
-    query = job(tables, read_landing(spark, table, landing), **options).start()
+    query = job(tables, read_landing(spark, table, landing)).start()
     try:
         for number, folder in enumerate(folders):
             if folder in waiting:
                 files.make_folder(spark, f"{staging}/{folder}")
                 files.move(spark, f"{staging}/{folder}", f"{landing}/{folder}")
             query.processAllAvailable()
-            if after_wave:
-                after_wave(number)
+            after_wave(number)
     finally:
         query.stop()

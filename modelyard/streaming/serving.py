@@ -33,4 +33,4 @@ def answer_requests(
         answered = serving.answer(parse_requests(batch, *endpoints), models)
         answers.append_absent(once_each(answered.select(*answers.read().columns)), ["request_id"])
 
-    return for_each_batch(tables, "answer_requests", requests, handle)
+    return for_each_batch(tables, "-".join(["answer_requests", *endpoints]), requests, handle)

@@ -10,6 +10,7 @@ from modelyard.operators.merge import upsert
 from modelyard.runtime import materialize, spread
 from modelyard.schemas import MEASURES, STATION
 from modelyard.sources import pages as page_format
+from modelyard.sources.history import condensed_history
 from modelyard.sources.warehouse import Warehouse
 from modelyard.streaming.landing import for_each_batch
 
@@ -50,7 +51,7 @@ def gate_pages(tables: Warehouse, pages: DataFrame, threshold: float) -> DataStr
     """Run the gated ingest on every batch, against the history that earlier batches enlarged.
 
     Pages beyond a failed day, and those of a drifted batch, are held and offered again with the
-    next batch. Every decision is written to ``ingest_log``.
+    next batch. Every decision is written to ``ingest_log``. Only the first batch reads all history.
     """
     history, held = tables.table("weather_obs"), tables.table("held_pages")
 
@@ -58,7 +59,7 @@ def gate_pages(tables: Warehouse, pages: DataFrame, threshold: float) -> DataStr
         tag = f"gate_pages-{batch_id}"
         if history.has(tag):
             return
-        baseline = Baseline(history.read())
+        baseline = Baseline(condensed_history(tables))
         held.replace(baseline.outstanding(held.read().unionByName(batch)), tag)
         load = ingest.plan_load(baseline, spread(held.read()), threshold)
         tables.table("quarantined_items").append_absent(load.quarantined, ingest.ITEM_KEY)

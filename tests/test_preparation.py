@@ -136,6 +136,13 @@ def test_category_drift_covers_codes_on_either_side(spark):
     ]
 
 
+def test_unknown_parameters_and_distributions_are_refused(spark):
+    with pytest.raises(ValueError, match="gamma"):
+        search_space.adjusted(SAMPLED_SPACE, {"gamma": ["constant", 1]})
+    with pytest.raises(ValueError, match="normal"):
+        search_space.draw_settings(spark, "any", {"eta": ["normal", 0, 1]}, 1, seed=0)
+
+
 def test_draws_follow_their_distributions(spark):
     experiments = spark.range(300).selectExpr("string(id) AS experiment")
     drawn = search_space.sample_trials(experiments, SAMPLED_SPACE, 10, seed=42).toPandas()

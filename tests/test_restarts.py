@@ -2,9 +2,11 @@
 
 import pytest
 
-from modelyard.plans import digits, experiments, ingest
+from modelyard.operators.ingest import Baseline
+from modelyard.plans import digits, experiments, ingest, ingest_sql
+from modelyard.sources.history import condensed_history
 from tests import odd_tables as odd
-from tests.support import added, assert_same_table, run, values
+from tests.support import added, assert_same_table, run, sql_over, values
 
 
 def test_an_ingest_loads_quarantines_and_holds_back_exactly_once(warehouse, stopping_at):
@@ -31,6 +33,18 @@ def test_an_ingest_loads_quarantines_and_holds_back_exactly_once(warehouse, stop
     assert reasons == ["drifted:tmp"] * 24 + ["unparsable:tmp"] * 2
 
 
+def test_the_condensed_history_follows_each_load_and_gives_the_same_drift(warehouse, odd_dir):
+    tables = warehouse(odd_dir)
+    report = run(ingest.weather_ingest_job, tables, incremental=True)
+    assert_same_table(report.toArrow(), sql_over(odd_dir, ingest_sql.WEATHER_INGEST_JOB))
+
+    batch = tables.read("weather_obs").where("hour(obs_time) < 6")
+    whole, condensed = Baseline(tables.read("weather_obs")), Baseline(condensed_history(tables))
+    assert condensed.history.count() < whole.history.count() / 5
+    assert_same_table(condensed.marks.toArrow(), whole.marks.toArrow())
+    assert_same_table(condensed.drift(batch, 0.1).toArrow(), whole.drift(batch, 0.1).toArrow())
+
+
 def test_offering_the_same_observations_again_appends_nothing(warehouse, odd_dir):
     tables = warehouse(odd_dir)
     first, second = (run(ingest.append_observations, tables) for _ in range(2))

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -31,14 +32,24 @@ def _check(spark, folder: str, name: str) -> None:
     assert_same_table(result.toArrow(), sql_over(folder, DEFINITIONS[name]))
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_rows(spark, odd_dir, name):
-    _check(spark, odd_dir, name)
+@pytest.fixture(scope="module")
+def comparisons(spark, odd_dir, request):
+    """Start the selected comparisons a few at a time: small plans leave most cores idle."""
+    folders = {"awkward": odd_dir, "sample": data_folder("sf0.001")}
+    selected = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(_check, spark, folders[case[0]], case[1]) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_sample_tables(spark, name):
-    _check(spark, data_folder("sf0.001"), name)
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
+def test_the_plan_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 @pytest.mark.parametrize(

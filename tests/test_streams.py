@@ -19,8 +19,9 @@ LAST_WRITES = {
 }
 
 
-def _scrambled(rows, _arrival, waves):
-    return F.pmod(F.xxhash64(F.to_json(F.struct(*rows.columns))), F.lit(waves))
+def _scrambled(rows, _arrival, count):
+    digest = F.xxhash64(F.to_json(F.struct(*rows.columns)))
+    return landing.Waves(count, F.pmod(digest, F.lit(count)))
 
 
 @pytest.mark.parametrize("name", LAST_WRITES)
