@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from typing import Any, get_args
@@ -66,6 +67,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the plan that the arguments name."""
     arguments = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("modelyard").setLevel(logging.INFO)
     plan = all_plans()[arguments["plan"]]
     options = {option.name: arguments[option.name] for option in _options(plan)}
     result = plan(get_session(), arguments["data"], arguments["output"], **options)

@@ -9,6 +9,7 @@ The number of cells depends on the features, not on the rows. It is checked, and
 many is boosted row by row with MLlib instead.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, NamedTuple, Self
@@ -31,6 +32,8 @@ from modelyard.operators import profiling
 from modelyard.operators.joins import lookup
 from modelyard.runtime import arrow_schema, local_frame, materialize_measured
 
+logger = logging.getLogger(__name__)
+
 BINS = 16
 MAX_CELLS = 1 << 20
 
@@ -133,6 +136,7 @@ class Boosted:
     fits: Sequence[Fit]
     binning: Binning
     models: ModelSet
+    n_rows: int
 
     def predict_all(self, rows: DataFrame) -> DataFrame:
         """Every row once per model, with ``trial``, ``fold`` and ``prediction``.
@@ -229,11 +233,13 @@ def fit_boosted(
     cells, measured = materialize_measured(
         binning.with_cells(rows).groupBy("fold", "cell_id", "bins").agg(*totals),
         count=F.count("*"),
+        rows=F.sum("count"),
     )
+    logger.info("fitting %d models; the rows fall into %d cells", len(fits), measured["count"])
     if not measured["count"]:
         fitted = local_frame(rows.sparkSession, [], _FITTED)
     elif measured["count"] <= MAX_CELLS:
         fitted = _fit_on_cells(cells, binning, fits)
     else:
         fitted = _fit_on_rows(rows, binning, label, fits)
-    return Boosted(fits, binning, ModelSet(_identified(fitted, fits)))
+    return Boosted(fits, binning, ModelSet(_identified(fitted, fits)), measured["rows"] or 0)

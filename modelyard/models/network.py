@@ -8,6 +8,7 @@ resumes where it stopped.
 
 import functools
 import itertools
+import logging
 import math
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -26,9 +27,12 @@ from modelyard.models.tracking import rank_key
 from modelyard.operators.partials import sum_over_partitions
 from modelyard.runtime import local_frame, materialize, materialize_measured
 from modelyard.schemas import DIGIT_CLASSES, IMAGE_PIXELS
-from modelyard.sources.images import SPLITS, well_formed
+from modelyard.sources.datasets import SPLITS
+from modelyard.sources.images import well_formed
 from modelyard.sources.tables import AppendTable
 
+logger = logging.getLogger(__name__)
+
 LAST_HIDDEN_WIDTH = 64
 
 # A shard needs enough images for some steps per epoch, and few enough for a task of minutes.
@@ -246,6 +250,7 @@ class Training:
             rows = [r._asdict() | {"state": self._states[r.trial].tobytes()} for r in reports]
             self._checkpoints.append(local_frame(self._spark, rows, _CHECKPOINT), str(self.epoch))
             self.reports += reports
+            logger.info("epoch %d: losses %s", self.epoch, {r.trial: r.loss for r in reports})
 
     def validate(self) -> list[Report]:
         """Measure the running trials as they are now."""

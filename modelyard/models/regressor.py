@@ -50,7 +50,7 @@ def learning_curves(models: ModelSet, holdout: DataFrame) -> DataFrame:
     traced = predict(models, models.each(spread(holdout)), trace=True)
     steps = traced.select("run_id", POLICY_LABEL, F.posexplode("trace").alias("step", "so_far"))
     return steps.groupBy("run_id", "step").agg(
-        *error_metrics(F.col("so_far") - F.col(POLICY_LABEL))
+        F.count("*").alias("n_holdout"), *error_metrics(F.col("so_far") - F.col(POLICY_LABEL))
     )
 
 

@@ -5,6 +5,7 @@ Every write is tagged with the search's id, so a job that is restarted repeats n
 
 import hashlib
 import json
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from modelyard.runtime import local_frame, materialize_measured
 from modelyard.schemas import TABLES
 from modelyard.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def stable_id(*parts: Any) -> str:
     """Thirty-two hex digits that depend on ``parts`` alone."""
@@ -162,4 +165,5 @@ class Search:
         own_action = F.max(F.when(F.col(key) == self.experiment, F.col("action")))
         merged, measured = materialize_measured(merged, action=own_action)
         self.tables.table(table).replace(merged, self.id)
+        logger.info("%s of %s: %s", table, self.experiment, measured["action"])
         return measured["action"]

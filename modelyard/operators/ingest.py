@@ -22,8 +22,6 @@ from modelyard.sources import pages as page_format
 DAY = (STATION, "req_day")
 MOMENT = (STATION, "obs_time")
 ITEM = ("page_id", "item_pos")
-# The same key with the rising id last, as tables want it for finding out what they hold.
-ITEM_KEY = ("item_pos", "page_id")
 
 # The service publishes whole days in a zone 9 hours ahead, so its yesterday is 15 hours behind UTC.
 PUBLICATION_LAG = timedelta(hours=15)

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.arrays import as_matrix
-from modelyard.operators.joins import apply_to_tiles
-from modelyard.operators.ranking import top_k
+from modelyard.operators.joins import apply_to_tiles, lookup
+from modelyard.operators.ranking import first_per_key, top_k
 from modelyard.runtime import local_frame, materialize, materialize_measured
 
 DECIMALS = 6
@@ -32,6 +32,7 @@ APPROXIMATE_REACH = 0.3
 _PIVOT_EXAMPLES = 16
 _PIVOT_REFINEMENTS = 4
 _CHUNK_ROWS = 512
+_DIGEST = ("_high", "_low")
 _NEIGHBORS = "query_id bigint, neighbor_id bigint, distance double"
 
 
@@ -137,40 +138,61 @@ def _further_visits(
     return materialize(routed).select("query_id", "features", F.explode("cells").alias("cell"))
 
 
-def nearest_neighbors(
-    queries: DataFrame, index: DataFrame, k: int, reach: float = 1.0
+def _search(
+    queries: DataFrame, index: DataFrame, pivots: Broadcast, k: int, reach: float
 ) -> DataFrame:
-    """``(query_id, neighbor_id, distance, place)`` for each query's ``k`` nearest index rows.
-
-    The inputs are ``(query_id, features)`` and ``(neighbor_id, features)``. Distances are Euclidean
-    and rounded to ``DECIMALS``; ties go to the lower id. The search is exact at the default
-    ``reach``. A lower one visits fewer cells and may miss some neighbours, but still returns ``k``.
-    """
-    # Of many identical vectors, known by a 128-bit digest, only the k lowest ids can be neighbours.
-    digests = {name: F.xxhash64(F.lit(name), "features") for name in ("_high", "_low")}
-    lowest = top_k(index.withColumns(digests), list(digests), ["neighbor_id"], k)
-    distinct = lowest.select("neighbor_id", "features")
-    index, measured = materialize_measured(distinct, size=F.count("*"))
-    if not measured["size"]:
-        return local_frame(index.sparkSession, [], f"{_NEIGHBORS}, place int")
-
-    pivots = index.sparkSession.sparkContext.broadcast(_choose_pivots(index, measured["size"]))
-    index = _in_cells(index, pivots)
-    queries = _in_cells(queries.select("query_id", "features"), pivots)
+    """Search each query's own cell, and then the others within reach of what it found there."""
     search_tile = functools.partial(_search_tile, k=k)
 
-    def search(visits: DataFrame) -> DataFrame:
+    def visit(visits: DataFrame) -> DataFrame:
         ids = ("query_id", "neighbor_id")
         return apply_to_tiles(visits, index, "cell", ids, TILE_ROWS, search_tile, _NEIGHBORS)
 
     def nearest(candidates: DataFrame) -> DataFrame:
         return top_k(candidates, ["query_id"], ["distance", "neighbor_id"], k)
 
-    at_home = materialize(nearest(search(queries)))
-    further = search(_further_visits(queries, at_home, pivots, k, reach))
+    at_home = materialize(nearest(visit(queries)))
+    further = visit(_further_visits(queries, at_home, pivots, k, reach))
     return nearest(at_home.drop("place").unionByName(further))
 
 
+def _with_digest(vectors: DataFrame, row_id: str) -> DataFrame:
+    """The ids and vectors, with 128 bits by which identical vectors are recognised."""
+    halves = (F.xxhash64(F.lit(half), "features").alias(half) for half in _DIGEST)
+    return vectors.select(row_id, "features", *halves)
+
+
+def nearest_neighbors(
+    queries: DataFrame, index: DataFrame, k: int, reach: float = 1.0
+) -> DataFrame:
+    """``(query_id, neighbor_id, distance, place)`` for each query's ``k`` nearest index rows.
+
+    The inputs are ``(query_id, features)``, which is read twice, and ``(neighbor_id, features)``.
+    Distances are Euclidean and rounded to ``DECIMALS``; ties go to the lower id. The search is
+    exact at the default ``reach``. A lower one visits fewer cells and may miss some neighbours,
+    but still returns ``k``.
+    """
+    # Of many identical index rows only the k lowest ids can be anyone's neighbours.
+    lowest = top_k(_with_digest(index, "neighbor_id"), _DIGEST, ["neighbor_id"], k)
+    index, kept = materialize_measured(lowest.select("neighbor_id", "features"), size=F.count("*"))
+    if not kept["size"]:
+        return local_frame(index.sparkSession, [], f"{_NEIGHBORS}, place int")
+    pivots = index.sparkSession.sparkContext.broadcast(_choose_pivots(index, kept["size"]))
+
+    # Of many identical queries one searches for all.
+    queries = _with_digest(queries, "query_id")
+    searching = _in_cells(first_per_key(queries, _DIGEST, ["query_id"]), pivots)
+    found = _search(searching.drop(*_DIGEST), _in_cells(index, pivots), pivots, k, reach)
+    answers = (
+        found.groupBy("query_id")
+        .agg(F.collect_list(F.struct("neighbor_id", "distance", "place")).alias("nearest"))
+        .join(searching, "query_id")
+        .select(*_DIGEST, "nearest")
+    )
+    shared = lookup(queries.drop("features"), answers, _DIGEST, "inner")
+    return shared.select("query_id", F.inline("nearest"))
+
+
 def exemplars(neighbors: DataFrame) -> DataFrame:
     """Per query, its ``nearest_id`` and the ``exemplar_id`` that its neighbours vote for.
 

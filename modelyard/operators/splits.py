@@ -1,7 +1,7 @@
 """Repeatable random splits of exact sizes, without moving a row.
 
 Rows are ordered by a seeded hash of their unique id. The hashes at which the parts meet are found
-from a few histograms of the id column, after which a row's part is a plain comparison. A split
+from a few ever finer histograms, after which a row's part is a plain comparison. A split
 depends only on the seed and the set of ids.
 """
 
@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.runtime import materialize
+
 _HASH_BITS = 63
 _BITS_PER_PASS = 12
 
@@ -25,10 +27,9 @@ class _Cut(NamedTuple):
     offset: int
 
 
-def _histogram(df: DataFrame, hashed: Column, prefixes: set[int], shift: int, finer: int):
-    """Row counts by the leading hash bits down to ``finer``, within the given coarser prefixes."""
-    inside = df.where(F.shiftright(hashed, shift).isin(*prefixes))
-    return sorted(map(tuple, inside.groupBy(F.shiftright(hashed, finer)).count().collect()))
+def _histogram(hashes: DataFrame, shift: int) -> list[tuple[int, int]]:
+    """The number of hashes for each value of their bits above ``shift``, in order."""
+    return sorted(map(tuple, hashes.groupBy(F.shiftright("hash", shift)).count().collect()))
 
 
 def _narrow(cut: _Cut, counts: Sequence[tuple[int, int]], bits: int) -> _Cut:
@@ -50,13 +51,18 @@ def random_parts(
     """An expression for each row's part, 0 and up, where ``sizes(n)`` gives the parts' sizes."""
     hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 1)
     shift = _HASH_BITS - _BITS_PER_PASS
-    counts = _histogram(df, hashed, {0}, _HASH_BITS, shift)
+    hashes = df.select(hashed.alias("hash"))
+    counts = _histogram(hashes, shift)
     boundaries = itertools.accumulate(sizes(sum(count for _, count in counts))[:-1])
     cuts = [_narrow(_Cut(0, offset), counts, _BITS_PER_PASS) for offset in boundaries]
     while shift and any(cut.offset for cut in cuts):
         bits = min(_BITS_PER_PASS, shift)
-        open_prefixes = {cut.prefix for cut in cuts if cut.offset}
-        counts = _histogram(df, hashed, open_prefixes, shift, shift - bits)
+        undecided = [cut.prefix for cut in cuts if cut.offset]
+        hashes = hashes.where(F.shiftright("hash", shift).isin(undecided))
+        if max(count for _, count in counts) > 1 << bits:
+            # More passes will follow, which then read these few hashes instead of the table.
+            hashes = materialize(hashes)
+        counts = _histogram(hashes, shift - bits)
         cuts = [_narrow(cut, counts, bits) for cut in cuts]
         shift -= bits
     passed = ((hashed > (cut.prefix << shift) - 1).cast("int") for cut in cuts)

@@ -13,9 +13,9 @@ from modelyard.models.network import NetworkSettings, Report, Training, Training
 from modelyard.models.tracking import Search, Trial, rank_key
 from modelyard.operators import metrics
 from modelyard.operators.search_space import SearchSpace, adjusted, draw_settings
-from modelyard.plans.digits import DATA_VERSION, quarantine_malformed, version_lines
 from modelyard.runtime import local_frame
 from modelyard.schemas import DIGIT_CLASSES
+from modelyard.sources.datasets import DATA_VERSION, quarantine_malformed, version_lines
 from modelyard.sources.requests import DIGITS
 from modelyard.sources.warehouse import Warehouse
 

@@ -1,7 +1,5 @@
 """Digit data sets: reading, publishing and summarising them, and judging stored classifiers."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,35 +10,16 @@ from modelyard.operators import metrics
 from modelyard.operators.ordering import with_batches
 from modelyard.runtime import materialize, spread
 from modelyard.schemas import DIGIT_CLASSES
-from modelyard.sources import images
+from modelyard.sources import datasets, images
+from modelyard.sources.datasets import DATA_VERSION, version_images
 from modelyard.sources.requests import DIGITS
 from modelyard.sources.warehouse import Warehouse
 
-DATA_VERSION = 3
 BATCH_SIZE = 64
 
 
-def version_lines(
-    tables: Warehouse, experiment: str, data_version: int, splits: Sequence[str] = images.SPLITS
-) -> DataFrame:
-    """The parsed lines, with their ``split``, of the files that make up a data version."""
-    entries = images.version_entries(tables.read("data_info"), experiment, data_version, splits)
-    return images.listed_lines(tables.read("digit_lines"), entries)
-
-
-def version_images(
-    tables: Warehouse, experiment: str, data_version: int, splits: Sequence[str] = images.SPLITS
-) -> DataFrame:
-    """The images ``(line_id, split, label, pixels)`` of a data version."""
-    found = images.well_formed(version_lines(tables, experiment, data_version, splits))
-    return found.select("line_id", "split", "label", "pixels")
-
-
-def quarantine_malformed(tables: Warehouse, parsed: DataFrame) -> None:
-    """Set the malformed among parsed lines aside, each once, with its text and reason."""
-    tables.table("quarantined_lines").append_absent(
-        images.malformed(parsed), ["file_path", "line_id"]
-    )
+def _all_images(tables: Warehouse) -> DataFrame:
+    return images.all_images(tables.read("digit_lines"))
 
 
 def read_digit_csv(
@@ -53,7 +32,7 @@ def read_digit_csv(
     tables = Warehouse(spark, data_dir, output_dir)
     lines = images.read_csv_lines(spark, csv_dir) if csv_dir else spread(tables.read("digit_lines"))
     parsed = materialize(images.parse_lines(lines))
-    quarantine_malformed(tables, parsed)
+    datasets.quarantine_malformed(tables, parsed)
     return parsed.drop("csv_line")
 
 
@@ -83,40 +62,16 @@ def register_dataset(
     Returns the whole catalog, with each file's number of images.
     """
     tables = Warehouse(spark, data_dir, output_dir)
-    catalog, lines = tables.table("data_info"), tables.read("digit_lines")
-    known = catalog.read()
-    highest = known.where(F.col("exp_name") == experiment).agg(F.max("data_version")).scalar()
-    entry = {
-        "exp_name": F.lit(experiment),
-        "data_version": F.coalesce(highest, F.lit(0)) + 1,
-        "data_from": F.lit(origin),
-        "split": F.when(F.col("file_path").endswith("valid.csv"), "valid").otherwise("train"),
-    }
-    paths = lines.select("file_path").distinct()
-    uploads = materialize(paths.join(known, "file_path", "left_anti").withColumns(entry))
-
-    parsed = materialize(images.listed_lines(lines, uploads))
-    published = tables.table("dataset_images")
-    published.append(
-        published.absent(images.well_formed(parsed), ["line_id"]),
-        partition_by=["exp_name", "data_version", "split"],
-    )
-    quarantine_malformed(tables, parsed)
-    catalog.append(uploads)
-
-    counts = images.all_images(lines).groupBy("file_path").agg(F.count("*").alias("n_images"))
+    uploads = datasets.publish_uploads(tables, experiment, origin)
+    counts = _all_images(tables).groupBy("file_path").agg(F.count("*").alias("n_images"))
     return (
-        catalog.read()
+        tables.read("data_info")
         .join(uploads.select("file_path", F.lit(True).alias("is_new")), "file_path", "left")
         .join(counts, "file_path", "left")
         .fillna({"is_new": False, "n_images": 0})
     )
 
 
-def _all_images(tables: Warehouse) -> DataFrame:
-    return images.all_images(tables.read("digit_lines"))
-
-
 def image_batches(
     spark: SparkSession,
     data_dir: str,

@@ -10,9 +10,9 @@ from modelyard.models import registry, similarity
 from modelyard.models.scoring import ModelSet
 from modelyard.operators import neighbors
 from modelyard.operators.joins import lookup
-from modelyard.plans.digits import DATA_VERSION, version_images
 from modelyard.runtime import materialize
 from modelyard.sources import images
+from modelyard.sources.datasets import DATA_VERSION, version_images
 from modelyard.sources.requests import DIGITS, once_each, parse_requests
 from modelyard.sources.warehouse import Warehouse
 
@@ -88,7 +88,7 @@ def knn_join(
 ) -> DataFrame:
     """Find exactly the most similar train images for every valid image."""
     gallery = _Gallery(Warehouse(spark, data_dir, output_dir), data_version)
-    found = gallery.with_labels(materialize(gallery.nearest(gallery.queries(), k)))
+    found = gallery.with_labels(gallery.nearest(gallery.queries(), k))
     return found.select("query_id", "place", "neighbor_id", "neighbor_label", "distance")
 
 

@@ -230,8 +230,8 @@ def weather_forecast_job(
 ) -> DataFrame:
     """The scheduled weather job: ingest, retrain the forecaster, log the trials and promote.
 
-    It trains once per enlargement of history: not at all, returning no rows, if nothing has been
-    loaded since the last search, but also when a restart finds the rows already appended.
+    It returns no rows, and trains nothing, if nothing has been loaded since its last search. If it
+    was stopped between loading and promoting, the next run finishes that search.
     """
     if metric not in ("mae", "mse"):
         raise ValueError(f"forecasters are judged by mae or mse, not {metric}")

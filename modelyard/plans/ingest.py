@@ -107,7 +107,7 @@ def append_observations(
     history = tables.table("weather_obs")
     before = history.read()
     offered = materialize(pages.sound(pages.observations(_pages(tables))))
-    history.append_absent(ingest.first_per_time(offered), MOMENT)
+    history.append_absent(ingest.first_per_time(offered), MOMENT, rising="obs_time")
 
     stages = {"before": before, "offered": offered, "after": history.read()}
     tagged = [rows.select(*MOMENT, F.lit(name).alias("stage")) for name, rows in stages.items()]
@@ -169,8 +169,8 @@ def gate_batch(
     tables = Warehouse(spark, data_dir, output_dir)
     baseline = Baseline(tables.read("weather_obs"))
     gated = baseline.gate(_new_items(tables, baseline), threshold)
-    tables.table("quarantined_items").append_absent(ingest.rejected(gated), ingest.ITEM_KEY)
-    tables.table("accepted_items").append_absent(ingest.accepted(gated), ingest.ITEM_KEY)
+    tables.table("quarantined_items").append_absent(ingest.rejected(gated), ITEM)
+    tables.table("accepted_items").append_absent(ingest.accepted(gated), ITEM)
     verdict = F.when(F.col("drifted_measures").isNull(), "accepted").otherwise("quarantined")
     return gated.select(*ITEM, *MOMENT, verdict.alias("verdict"), "drifted_measures")
 
@@ -196,6 +196,6 @@ def weather_ingest_job(
     baseline = Baseline(condensed_history(tables) if incremental else history.read())
     load = ingest.plan_load(baseline, spread(tables.read(pages_table)), threshold)
     # History goes last: until it moves the marks, a restart arrives at the same decisions.
-    tables.table("quarantined_items").append_absent(load.quarantined, ingest.ITEM_KEY)
+    tables.table("quarantined_items").append_absent(load.quarantined, ITEM)
     history.append(load.accepted)
     return load.report

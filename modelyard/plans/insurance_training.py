@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from modelyard.arrays import as_records
 from modelyard.functions.numbers import finite
 from modelyard.models import registry, regressor
-from modelyard.models.boosting import Fit
-from modelyard.models.format import Model, to_model_file
-from modelyard.models.scoring import ModelSet
+from modelyard.models.boosting import Boosted, Fit
+from modelyard.models.format import MODEL_COLUMNS, Model, to_model_file
 from modelyard.models.tracking import Search, Trial, best_of
 from modelyard.models.trees import BoostSettings
 from modelyard.operators import curves, splits, staging
@@ -56,15 +55,14 @@ _CROSS_VALIDATED_DRAWS = """trial int, max_depth int, colsample double, learning
 
 def _fit_with_holdout(
     search: Search, policies: DataFrame, trials: Mapping[int, BoostSettings]
-) -> tuple[ModelSet, DataFrame]:
+) -> tuple[Boosted, DataFrame]:
     """Fit the trials on the train split, and record their holdout errors after every tree."""
     fits = [Fit(trial, settings) for trial, settings in trials.items()]
-    models = regressor.fit(policies.where("split = 'train'"), fits).models
-    errors = regressor.learning_curves(models, policies.where("split = 'holdout'"))
-    steps = materialize(models.describe(errors, "trial"))
-    boosted = steps.where("step > 0").withColumn("fold", F.lit(None).cast("int"))
-    search.log_steps(boosted, ["mae", "rmse"])
-    return models, steps
+    boosted = regressor.fit(policies.where("split = 'train'"), fits)
+    errors = regressor.learning_curves(boosted.models, policies.where("split = 'holdout'"))
+    steps = materialize(boosted.models.describe(errors, "trial", "fold"))
+    search.log_steps(steps.where("step > 0"), ["mae", "rmse"])
+    return boosted, steps
 
 
 def fit_boosted_regressor(
@@ -87,9 +85,10 @@ def fit_boosted_regressor(
     search = Search(tables, experiment, "mae", POLICIES, settings=settings)
     complete = regressor.complete(tables.read(POLICIES))
     policies = splits.with_holdout(complete, "policy_id", seed=seed)
-    fitted, _ = _fit_with_holdout(search, policies, {1: settings})
-    registry.save_models(tables, fitted.table.withColumn("run_id", F.lit(search.run_id(1))))
-    reloaded = registry.load_models(tables, search.run_id(1))
+    boosted, _ = _fit_with_holdout(search, policies, {1: settings})
+    run_id = search.run_id(1)
+    registry.save_models(tables, boosted.models.table.withColumn("run_id", F.lit(run_id)))
+    reloaded = registry.load_models(tables, run_id)
     predicted = regressor.predict(reloaded, reloaded.each(spread(policies)))
     return predicted.select("policy_id", "split", POLICY_LABEL, "prediction")
 
@@ -154,55 +153,45 @@ def insurance_training_job(
     draws = draw_settings(spark, experiment, adjusted(HOLDOUT_SPACE, space), trials, seed)
     search = Search(tables, experiment, metric, POLICIES, query=query, draws=draws, seed=seed)
     extracted = extract_policies(spark, data_dir, output_dir, statement=query)
+    if query != ALL_POLICIES:
+        # Training reads its rows several times, and a caller's query may be costly or random.
+        extracted = materialize(extracted)
     set_aside = regressor.incomplete(extracted)
     tables.table("quarantined_policies").append_absent(set_aside, ["policy_id"])
     policies = splits.with_holdout(regressor.complete(extracted), "policy_id", seed=seed)
 
-    settings = {
-        trial: BoostSettings(
-            HOLDOUT_TREES,
-            draw["max_depth"],
-            draw["eta"],
-            min_child_weight=draw["min_child_weight"],
-            subsample=draw["subsample"],
-            seed=seed + trial,
-        )
-        for trial, draw in draws.items()
-    }
-    models, steps = _fit_with_holdout(search, policies, settings)
-    finished = _finished_on_holdout(draws, models, steps)
+    settings = {trial: _holdout_settings(seed + trial, **draw) for trial, draw in draws.items()}
+    boosted, steps = _fit_with_holdout(search, policies, settings)
+    finished = _finished_on_holdout(draws, boosted, steps)
     if not finished:
         return local_frame(spark, [], _HOLDOUT_REPORT)
 
-    shared = policies.agg(
-        F.count_if(F.col("split") == "train").alias("n_train"),
-        F.count_if(F.col("split") == "holdout").alias("n_holdout"),
-        steps.where("step = 0").agg(F.min("mae")).scalar().alias("baseline_mae"),
-    ).first()
-    best, action = best_of(finished, metric), search.record(finished)
-    rows = [
-        {"trial": t.number, "is_best": t is best, "action": action, **t.params, **t.metrics}
-        | shared.asDict()
-        for t in finished
-    ]
-    return local_frame(spark, rows, _HOLDOUT_REPORT)
+    best, unboosted = best_of(finished, metric), steps.where("step = 0").first()
+    shared = {
+        "n_train": boosted.n_rows,
+        "n_holdout": unboosted["n_holdout"],
+        "baseline_mae": unboosted["mae"],
+        "action": search.record(finished),
+    }
+    rows = [{"trial": t.number, "is_best": t is best, **t.params, **t.metrics} for t in finished]
+    return local_frame(spark, (row | shared for row in rows), _HOLDOUT_REPORT)
+
+
+def _holdout_settings(seed: int, eta: float, **draw: Any) -> BoostSettings:
+    return BoostSettings(HOLDOUT_TREES, learning_rate=eta, seed=seed, **draw)
 
 
 def _finished_on_holdout(
-    draws: Mapping[int, Mapping[str, Any]], models: ModelSet, steps: DataFrame
+    draws: Mapping[int, Mapping[str, Any]], boosted: Boosted, steps: DataFrame
 ) -> list[Trial]:
     lowest = F.struct(F.min("mae").alias("mae"), F.min("rmse").alias("rmse"))
     scores = steps.where("step > 0").groupBy("trial").agg(lowest.alias("metrics"))
-    rows = models.table.join(scores, "trial", "left").toArrow().sort_by("trial")
-    return [
-        Trial(
-            row["trial"].as_py(),
-            draws[row["trial"].as_py()],
-            row["metrics"].as_py() or {"mae": None, "rmse": None},
-            Model.from_row(row),
-        )
-        for row in as_records(rows)
-    ]
+    scored = boosted.models.table.select("trial", *MODEL_COLUMNS).join(scores, "trial")
+    trials = []
+    for row in as_records(scored.toArrow().sort_by("trial")):
+        number = row["trial"].as_py()
+        trials.append(Trial(number, draws[number], row["metrics"].as_py(), Model.from_row(row)))
+    return trials
 
 
 def _finished_by_folds(

@@ -7,10 +7,10 @@ from modelyard.functions.vectors import argmax, percentages
 from modelyard.models import registry, regressor
 from modelyard.models.scoring import ModelSet
 from modelyard.operators import drift, ingest, metrics, profiling, splits
-from modelyard.plans.digits import DATA_VERSION, version_images
 from modelyard.plans.ingest import DRIFT_REPORT_THRESHOLD
 from modelyard.runtime import spread
 from modelyard.schemas import MEASURES, POLICY_CATEGORIES, POLICY_FEATURES, STATION
+from modelyard.sources.datasets import DATA_VERSION, version_images
 from modelyard.sources.requests import DIGITS, INSURANCE, once_each, valid_requests
 from modelyard.sources.warehouse import Warehouse
 

@@ -1,9 +1,10 @@
 """The few file operations that written tables need, on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -13,7 +14,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Joined in the JVM, because fetching thousands of names one by one takes seconds.
+    statuses = file_system.listStatus(location)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def stamp(spark: SparkSession, path: str) -> tuple[int, int]:

@@ -3,22 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.operators import drift
+from modelyard.operators.drift import condense, weighted
 from modelyard.schemas import MEASURES, STATION
 from modelyard.sources.warehouse import Warehouse
 
+LOADS_PER_REFRESH = 16
+
 
 def condensed_history(tables: Warehouse) -> DataFrame:
     """A stand-in for history with the same marks and the same distribution of every measure.
 
-    It is kept in the output folder. If history has had one load since, only that load is read.
+    It consists of a condensed table in the output folder and the few loads since that was written,
+    which are folded into it every ``LOADS_PER_REFRESH`` loads.
     """
     history, condensed = tables.table("weather_obs"), tables.table("condensed_history")
     *delivery, loads = tables.edition("weather_obs")
-    if condensed.has(f"{delivery} {loads - 1}"):
-        rows = condensed.read().unionByName(drift.weighted(history.last_appended()))
+    covered = loads - loads % LOADS_PER_REFRESH
+    previous = covered - LOADS_PER_REFRESH
+    if condensed.has(f"{delivery} {previous}"):
+        rows = condensed.read().unionByName(weighted(history.appended(previous, covered)))
     else:
-        rows = history.read()
-    current = drift.condense(rows, [STATION], MEASURES, obs_time=F.max("obs_time"))
-    condensed.replace(current, f"{delivery} {loads}")
-    return condensed.read()
+        rows = tables.source("weather_obs").unionByName(history.appended(0, covered))
+    refreshed = condense(rows, [STATION], MEASURES, obs_time=F.max("obs_time"))
+    condensed.replace(refreshed, f"{delivery} {covered}")
+    return condensed.read().unionByName(weighted(history.appended(covered, loads)))

@@ -1,8 +1,6 @@
 """Labelled digit images in CSV lines: a label from 0 to 9, then 784 pixels from 0 to 255."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.expressions import with_fields
@@ -12,12 +10,12 @@ from modelyard.operators.ordering import with_ordinal
 from modelyard.runtime import materialize, spread
 from modelyard.schemas import IMAGE, IMAGE_PIXELS
 
-SPLITS = ("train", "valid")
 MAX_FILTERED_FILES = 256
 
 _HEADER_START = "label,"
 _LABEL = r"\A0{0,2}[0-9],"
 _CELLS = r"\A[0-9]{1,3}+(?:,[0-9]{1,3}+)*+\z"
+_DIGITS_AND_COMMAS = r"\A[0-9,]++\z"
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -34,19 +32,31 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("line_id", "file_path", "csv_line")
 
 
+def _cells(line: Column) -> Column:
+    """The numbers in a line of short runs of digits; null for any other line.
+
+    The JSON reader does this twice as fast as splitting, which is left for leading zeros.
+    """
+    bracketed = F.concat(F.lit("["), line, F.lit("]"))
+    return F.coalesce(
+        F.when(line.rlike(_DIGITS_AND_COMMAS), F.from_json(bracketed, "array<smallint>")),
+        F.when(line.rlike(_CELLS), F.split(line, ",").try_cast("array<smallint>")),
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Each line but the headers, with either ``label`` and ``pixels`` or its text and ``error``."""
     line, cells = F.col("csv_line"), F.col("cells")
     data = lines.where(line.isNull() | ~line.startswith(_HEADER_START))
-    split = F.split(line, ",").try_cast("array<smallint>")
+    width = F.coalesce(F.array_size(cells), F.regexp_count(line, F.lit(",")) + 1)
     error = (
         F.when(line.isNull() | (line == ""), "empty")
-        .when(F.size(cells) != IMAGE_PIXELS + 1, "bad_width")
+        .when(width != IMAGE_PIXELS + 1, "bad_width")
         .when(~line.rlike(_LABEL), "bad_label")
-        .when(~line.rlike(_CELLS) | (F.array_max(cells) > PIXEL_MAX), "bad_pixel")
+        .when(cells.isNull() | (F.array_max(cells) > PIXEL_MAX), "bad_pixel")
     )
     checked = with_fields(
-        with_fields(data, F.struct(split.alias("cells"))), F.struct(error.alias("error"))
+        with_fields(data, F.struct(_cells(line).alias("cells"))), F.struct(error.alias("error"))
     )
     image = F.struct(F.get(cells, 0), F.slice(cells, 2, IMAGE_PIXELS)).cast(f"struct<{IMAGE}>")
     sound = F.col("error").isNull()
@@ -81,14 +91,3 @@ def listed_lines(lines: DataFrame, entries: DataFrame) -> DataFrame:
     wanted = lines.where(F.col("file_path").isin(listed["file_path"].to_pylist()))
     details = lines.sparkSession.createDataFrame(listed, entries.schema)
     return parse_lines(spread(wanted).join(F.broadcast(details), "file_path"))
-
-
-def version_entries(
-    catalog: DataFrame, experiment: str, data_version: int, splits: Sequence[str] = SPLITS
-) -> DataFrame:
-    """The files ``(file_path, split)`` that make up one version of an experiment's data."""
-    return catalog.where(
-        (F.col("exp_name") == experiment)
-        & (F.col("data_version") == data_version)
-        & F.col("split").isin(*splits)
-    ).select("file_path", "split")

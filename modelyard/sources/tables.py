@@ -8,6 +8,7 @@ makes restarts safe. A table has one writer at a time.
 
 import hashlib
 import itertools
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from modelyard.runtime import local_frame, materialize_measured
 from modelyard.sources import files
 
+logger = logging.getLogger(__name__)
+
 
 class _Commit(NamedTuple):
     folder: str
@@ -64,10 +67,12 @@ class Table:
     def _commit(self, write: Callable[[str], bool], tag: str | None) -> None:
         """Let ``write`` fill a new folder, and publish the folder if it returns true."""
         if tag is not None and self.has(tag):
+            logger.info("%s already has the write %s", self.path, tag)
             return
         name = f"{self.version() + 1:010d}-{uuid.uuid4().hex[:8]}"
         if write(f"{self.path}/commit={name}"):
             files.create_marker(self.spark, f"{self.path}/_commits/{name}.{_digest(tag or name)}")
+            logger.info("committed %s to %s", name, self.path)
 
     def _initial(self) -> DataFrame:
         return local_frame(self.spark, [], self.schema) if self._base is None else self._base()
@@ -87,9 +92,10 @@ class AppendTable(Table):
         appended = self._load(commits)
         return appended if self._base is None else self._base().unionByName(appended)
 
-    def last_appended(self) -> DataFrame:
-        """The rows of the latest write, of which there has to be one."""
-        return self._load(self._commits()[-1:])
+    def appended(self, start: int, stop: int) -> DataFrame:
+        """The rows that were added between two versions."""
+        commits = self._commits()[start:stop]
+        return self._load(commits) if commits else local_frame(self.spark, [], self.schema)
 
     def _load(self, commits: Sequence[_Commit]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -120,16 +126,21 @@ class AppendTable(Table):
         lo, hi = (F.lit(span[end]).cast(data_type) for end in ("lo", "hi"))
         return rows, self.read().where(value.between(lo, hi))
 
-    def absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose keys the table lacks. The last key narrows the search."""
+    def absent(self, rows: DataFrame, keys: Sequence[str], rising: str | None = None) -> DataFrame:
+        """Those of ``rows`` whose keys the table lacks.
+
+        The search is narrowed by the range of the key ``rising``, by default the first.
+        """
         if self._base is None and not self.version():
             return rows
-        rows, stored = self.alongside(rows, keys[-1])
+        rows, stored = self.alongside(rows, rising or keys[0])
         return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
 
-    def append_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add those of ``rows`` whose keys the table lacks, so that a replay adds nothing."""
-        self.append(self.absent(rows, keys))
+    def append_absent(
+        self, rows: DataFrame, keys: Sequence[str], rising: str | None = None
+    ) -> None:
+        """Add the :meth:`absent` rows, so that offering the same rows again adds nothing."""
+        self.append(self.absent(rows, keys, rising))
 
 
 class SnapshotTable(Table):

@@ -62,7 +62,7 @@ def gate_pages(tables: Warehouse, pages: DataFrame, threshold: float) -> DataStr
         baseline = Baseline(condensed_history(tables))
         held.replace(baseline.outstanding(held.read().unionByName(batch)), tag)
         load = ingest.plan_load(baseline, spread(held.read()), threshold)
-        tables.table("quarantined_items").append_absent(load.quarantined, ingest.ITEM_KEY)
+        tables.table("quarantined_items").append_absent(load.quarantined, ingest.ITEM)
         tables.table("ingest_log").append(load.report.withColumn("batch_id", F.lit(batch_id)), tag)
         history.append(load.accepted, tag)
 

@@ -180,7 +180,7 @@ def _digit_lines(rng: random.Random) -> list[dict]:
         csv_line(1, *blank, ""),
         *(csv_line(label, *blank) for label in ("10", "", "-1", " 1", "0007", "007")),
         *(csv_line(1, *rest, last) for last in ("256", "", "+1", "1.0", "0001", "1\n", "055")),
-        csv_line(1, "99999", *rest),
+        *(csv_line(1, first, *rest) for first in ("1000", "65536", "99999", "", "-0", "1]")),
     ]
     files = {
         "v3/train.csv": [csv_line(n % 10, *image(rng, n % 10)) for n in range(60)]

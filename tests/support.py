@@ -1,7 +1,5 @@
 """Helpers for comparing tables and for building small ones."""
 
-import contextlib
-import io
 import os
 from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
@@ -97,7 +95,5 @@ def added(tables: Warehouse, name: str, *keys: str) -> DataFrame:
 
 
 def plan_text(df: DataFrame) -> str:
-    """The physical plan as ``explain`` prints it."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    """The physical plan as ``explain`` would print it."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")

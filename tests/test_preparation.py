@@ -22,6 +22,12 @@ def test_splits_have_exact_sizes(spark, n):
     assert Counter(row.fold for row in rows) == Counter(position % 5 for position in range(n))
 
 
+def test_coarser_histograms_arrive_at_the_same_split(spark, monkeypatch):
+    expected = values(splits.with_folds(spark.range(999), "id"), "id", "fold")
+    monkeypatch.setattr(splits, "_BITS_PER_PASS", 3)
+    assert values(splits.with_folds(spark.range(999), "id"), "id", "fold") == expected
+
+
 def test_a_split_depends_only_on_the_seed_and_the_ids(spark):
     ids = spark.range(500)
 

@@ -4,7 +4,7 @@ import pytest
 
 from modelyard.operators.ingest import Baseline
 from modelyard.plans import digits, experiments, ingest, ingest_sql
-from modelyard.sources.history import condensed_history
+from modelyard.sources import history
 from tests import odd_tables as odd
 from tests.support import added, assert_same_table, run, sql_over, values
 
@@ -33,13 +33,18 @@ def test_an_ingest_loads_quarantines_and_holds_back_exactly_once(warehouse, stop
     assert reasons == ["drifted:tmp"] * 24 + ["unparsable:tmp"] * 2
 
 
-def test_the_condensed_history_follows_each_load_and_gives_the_same_drift(warehouse, odd_dir):
+@pytest.mark.parametrize("loads_per_refresh", [1, 2])
+def test_the_condensed_history_follows_each_load_and_gives_the_same_drift(
+    warehouse, odd_dir, monkeypatch, loads_per_refresh
+):
+    monkeypatch.setattr(history, "LOADS_PER_REFRESH", loads_per_refresh)
     tables = warehouse(odd_dir)
     report = run(ingest.weather_ingest_job, tables, incremental=True)
     assert_same_table(report.toArrow(), sql_over(odd_dir, ingest_sql.WEATHER_INGEST_JOB))
 
     batch = tables.read("weather_obs").where("hour(obs_time) < 6")
-    whole, condensed = Baseline(tables.read("weather_obs")), Baseline(condensed_history(tables))
+    whole = Baseline(tables.read("weather_obs"))
+    condensed = Baseline(history.condensed_history(tables))
     assert condensed.history.count() < whole.history.count() / 5
     assert_same_table(condensed.marks.toArrow(), whole.marks.toArrow())
     assert_same_table(condensed.drift(batch, 0.1).toArrow(), whole.drift(batch, 0.1).toArrow())
@@ -77,6 +82,10 @@ def test_the_catalog_names_an_upload_only_once_its_images_are_written(
     assert "/exp_name=digits/data_version=4/split=train/" in published.inputFiles()[0]
     assert values(tables.read("quarantined_lines"), "csv_line") == ["oops"]
 
+    loaded = run(digits.load_dataset_version, tables, data_version=4)
+    assert values(loaded, "split", "label", "pixels") == [("train", 2, [0] * 784)]
+    assert loaded.inputFiles() == published.inputFiles()
+
 
 @pytest.mark.parametrize(
     ("plan", "table"),

@@ -51,6 +51,7 @@ def test_any_query_can_extract_and_leaves_no_view_behind(spark, odd_dir):
 
 def test_filters_and_projections_reach_the_scan(spark, odd_dir):
     assert "GreaterThanOrEqual(age,30)" in plan_text(policies.extract_by_query(spark, odd_dir))
+    assert "In(file_path" in plan_text(digits.load_dataset_version(spark, odd_dir))
     sliced = plan_text(ingest.time_slice(spark, odd_dir, before="2021-09-01"))
     assert "GreaterThan(obs_time,2020-12-31T23:00), LessThan(obs_time,2021-09-01T00:00)" in sliced
     assert "struct<station_id:bigint,obs_time:timestamp_ntz,tmp:double>" in sliced
