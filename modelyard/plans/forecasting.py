@@ -266,6 +266,6 @@ def forecast_search_job(
     best = best_of(tuned.trials, "mae", "mse")
 
     staging = tables.table("staged_trials")
-    own = search.as_staged(tuned.finished(), experiment, experimenter, version)
+    own = materialize(search.as_staged(tuned.finished(), experiment, experimenter, version))
     staging.replace(staging.read().unionByName(own, allowMissingColumns=True), search.id)
     return tuned.report(best, search.save_winner(own.where(F.col("trial") == best.number)))

@@ -9,6 +9,7 @@ makes restarts safe. A table has one writer at a time.
 import hashlib
 import itertools
 import logging
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
@@ -22,6 +23,8 @@ from modelyard.sources import files
 
 logger = logging.getLogger(__name__)
 
+_MARKER = re.compile(r"(?P<name>[0-9]+-[0-9a-f]+)\.(?P<digest>[0-9a-f]+)")
+
 
 class _Commit(NamedTuple):
     folder: str
@@ -56,10 +59,11 @@ class Table:
         return len(self._commits())
 
     def _commits(self, before: str | None = None) -> list[_Commit]:
-        markers = files.list_names(self.spark, f"{self.path}/_commits")
+        markers = map(_MARKER.fullmatch, files.list_names(self.spark, f"{self.path}/_commits"))
         commits = (
-            _Commit(f"{self.path}/commit={name}", digest)
-            for name, digest in (marker.split(".") for marker in markers)
+            _Commit(f"{self.path}/commit={marker['name']}", marker["digest"])
+            for marker in markers
+            if marker
         )
         stop = before and _digest(before)
         return list(itertools.takewhile(lambda commit: commit.tag_digest != stop, commits))
