@@ -3,7 +3,7 @@
 import pytest
 
 from modelyard.operators.ingest import Baseline
-from modelyard.plans import digits, experiments, ingest, ingest_sql
+from modelyard.plans import digits, experiments, forecasting, ingest, ingest_sql
 from modelyard.sources import history
 from tests import odd_tables as odd
 from tests.support import added, assert_same_table, run, sql_over, values
@@ -122,3 +122,11 @@ def test_trials_are_logged_as_runs_once(warehouse, odd_dir):
     for _ in range(2):
         run(experiments.log_trial_runs, tables)
     assert tables.read("experiment_runs").count() == tables.source("experiment_runs").count() + 18
+
+
+def test_results_are_the_same_after_all_shuffle_output_is_lost(spark, odd_dir):
+    windows = forecasting.multi_step_windows(spark, odd_dir)
+    before = windows.toArrow()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_table(windows.toArrow(), before)
