@@ -1,5 +1,7 @@
 """The few file operations that written tables need, on any file system that Spark can reach."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,28 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder that does not exist yet, to be removed when the application ends."""
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        raise FileExistsError(folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
+class OwnFolder:
+    """A new folder under a unique name, which only the object that made it can remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self, *parts: str) -> None:
+        """Delete the folder, or only the given place inside it."""
+        self._file_system.delete(self._location.suffix("".join(f"/{p}" for p in parts)), True)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, location = _locate(spark, path)
