@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.llm.fm_index import PADDING, FMIndex
-from modelyard.llm.frames import annotate, stored, unused_name, with_fields
+from modelyard.llm.frames import annotate, stored, unused_name, with_fields, with_new_text
 from modelyard.llm.segments import as_list_column, merge_spans, offsets_of, owners, ranges
 from modelyard.llm.texts import Texts, Words, all_bytes_but, code_points_before, without_spans
 from modelyard.operators.joins import lookup
@@ -196,13 +196,11 @@ def decontaminate(
 ) -> DataFrame:
     """Cut the spans of :func:`find_contamination` out of ``text``, keeping all columns.
 
-    A document that loses all its words is dropped. One without hits stays exactly as it is.
+    ``n_chars`` follows the text. A document that loses all its words is dropped, and one without
+    hits stays exactly as it is.
     """
     result = unused_name()
     found = F.col(result)
-    return (
-        _search(docs, benchmark, window, block_bytes, result)
-        .where((found.n_hit == 0) | (found.n_hit < found.n_words))
-        .withColumn("text", F.coalesce(found.clean_text, "text"))
-        .drop(result)
-    )
+    searched = _search(docs, benchmark, window, block_bytes, result)
+    remaining = searched.where((found.n_hit == 0) | (found.n_hit < found.n_words))
+    return with_new_text(remaining, found.clean_text).drop(result)

@@ -33,6 +33,15 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def with_new_text(df: DataFrame, edited: Column) -> DataFrame:
+    """Replace ``text`` where ``edited`` is not null, and with it ``n_chars`` if there is one."""
+    columns = {"text": F.coalesce(edited, "text")}
+    if "n_chars" in df.columns:
+        length = F.length(edited).cast(df.schema["n_chars"].dataType)
+        columns["n_chars"] = F.coalesce(length, "n_chars")
+    return df.withColumns(columns)
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Slices of whole texts, of at most ``limit`` bytes unless one text alone is longer."""
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
@@ -104,11 +113,12 @@ def one_row_per_id(df: DataFrame, key: str, *preference: str) -> DataFrame:
     return top_k(rows, [key], [F.desc(name) for name in preference], 1, place).drop(place)
 
 
-def bounded_sample(df: DataFrame, n_rows: int) -> DataFrame:
+def bounded_sample(df: DataFrame, n_rows: int, eligible: Column | str = "true") -> DataFrame:
     """At most ``n_rows`` distinct rows, chosen by a hash of their values, whatever the layout."""
     draw = F.xxhash64(*df.columns)
     share = 2 * n_rows / max(1, df.count())
-    return df.where(draw / 2.0**64 + 0.5 <= share).distinct().orderBy(draw).limit(n_rows)
+    drawn = df.where(eligible).where(draw / 2.0**64 + 0.5 <= share)
+    return drawn.distinct().orderBy(draw).limit(n_rows)
 
 
 def shard_count(spark: SparkSession, total: float, per_shard: int) -> int:

@@ -5,9 +5,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.llm import decontamination, quality, secret_scan, token_counts
+from modelyard.llm import (
+    decontamination,
+    embedding_dedup,
+    jaccard_join,
+    mixing,
+    quality,
+    secret_scan,
+    suffix_dedup,
+    token_counts,
+)
+from modelyard.llm.html import extraction
 from modelyard.runtime import spread
 
+# Weights over training for the sources in turn: fading, rising and steady, 3, 1 and 2 on average.
+CURRICULUM = [[4, 3, 2], [0.5, 1, 1.5], [2]]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``pages``, ``embeddings``, ``benchmark`` and ``labels``."""
@@ -31,6 +44,13 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~_held_out())
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = spread(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extraction.extract_main_text(pages).select("page_id", "url", "text", n_chars)
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, *, tokenizer: str | None = None, limit: int = 2048
 ) -> DataFrame:
@@ -84,3 +104,34 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= quality.ACCEPT_SCORE).cast("int").alias("predicted"),
     )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's near duplicates within its label, and whether it is the one to keep."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document repeat earlier text, and a digest of what remains."""
+    return suffix_dedup.remove_repeats(_documents(spark, data_dir)).select(
+        "doc_id",
+        (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a five-word Jaccard similarity of 0.8."""
+    return jaccard_join.jaccard_groups(_documents(spark, data_dir))
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the curriculum takes from each document, and where it first trains on it."""
+    docs = spread(read_table(spark, data_dir, "documents"))
+    documents, uses = mixing.plan_mix(docs, mixing.cycling_schedules(docs, CURRICULUM))
+    taken = uses.groupBy("doc_id").agg(
+        F.sum("size").alias("taken"), F.min("position").alias("first_position")
+    )
+    return documents.join(taken, "doc_id", "left").fillna({"taken": 0})

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.automata import ALPHABET, Automaton, infer_automaton
 from modelyard.llm.credential_examples import ORDINARY, standard_examples
-from modelyard.llm.frames import annotate, text_slices, unused_name
+from modelyard.llm.frames import annotate, text_slices, unused_name, with_new_text
 from modelyard.llm.segments import merge_spans
 from modelyard.llm.texts import Texts, code_points_before, without_spans
 from modelyard.operators.ranking import top_k
@@ -208,7 +208,7 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace what :func:`find_secrets` finds, overlapping spans as one, by ``placeholder``.
 
-    All rows and columns stay, and a text without secrets, null included, is left as it is.
+    All rows and columns stay, ``n_chars`` follows the text, and a row without secrets is unchanged.
     """
     model, name = model or fit_formats(docs), unused_name()
 
@@ -220,4 +220,4 @@ def redact_secrets(
         return {name: redacted}
 
     marked = annotate(docs, "text", redact, f"{name} string")
-    return marked.withColumn("text", F.coalesce(name, "text")).drop(name)
+    return with_new_text(marked, F.col(name)).drop(name)
