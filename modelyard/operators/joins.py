@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds much of a table."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -7,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
-from modelyard.functions.expressions import any_of, quoted
-from modelyard.runtime import materialize, materialize_measured
+from modelyard.functions.expressions import quoted
+from modelyard.runtime import materialize_measured
 
 BROADCAST_BYTES = 64 << 20
-HOT_KEYS = 4096
+SALTS = 4
 
 
 def _row_bytes(df: DataFrame) -> Column:
@@ -31,32 +32,24 @@ def _row_bytes(df: DataFrame) -> Column:
 class Lookup:
     """A table with one row per key, computed and measured once, to be joined to many rows.
 
-    A table of up to ``BROADCAST_BYTES`` is broadcast. Of a larger one only the entries for the
-    most frequent keys are; the other rows, none of whose keys is heavy, take a shuffle join.
+    A table of up to ``BROADCAST_BYTES`` is broadcast. A larger one takes one salted shuffle join,
+    which reads the rows once. The salt spreads every key over a few tasks, and as no later step can
+    rely on that layout, adaptive execution is free to split the tasks of heavy keys further.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        size = _row_bytes(table)
         self.keys = list(keys)
-        self.table, measured = materialize_measured(table, total=F.sum(size), widest=F.max(size))
+        self.table, measured = materialize_measured(table, total=F.sum(_row_bytes(table)))
         self._bytes = measured["total"] or 0
-        self._widest_row = measured["widest"]
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows`` with the table's other columns; ``how`` is ``left`` or ``inner``."""
         if self._bytes <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), self.keys, how)
-
-        room = max(1, min(HOT_KEYS, BROADCAST_BYTES // self._widest_row))
-        counts = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
-        heaviest = self.table.join(counts, self.keys).orderBy(F.desc("_rows")).limit(room)
-        hot = materialize(heaviest)
-        probed = rows.join(F.broadcast(hot), self.keys, "left")
-        settled = F.col("_rows").isNotNull() | any_of(F.col(key).isNull() for key in self.keys)
-        served = probed.where(settled if how == "left" else F.col("_rows").isNotNull())
-        others = probed.where(~settled).select(*rows.columns)
-        shuffled = others.join(self.table.hint("merge"), self.keys, how)
-        return served.drop("_rows").unionByName(shuffled)
+        salt = f"_salt_{uuid.uuid4().hex}"
+        copies = self.table.withColumn(salt, F.explode(F.lit(list(range(SALTS)))))
+        salted = rows.withColumn(salt, F.spark_partition_id() % SALTS)
+        return salted.join(copies.hint("merge"), [*self.keys, salt], how).drop(salt)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from modelyard.functions.numbers import rounded_ratio
 from modelyard.functions.vectors import argmax, cross_entropy, pixel_sum
 from modelyard.operators.ordering import with_batches
-from modelyard.runtime import materialize
 
 
 def error_metrics(error: Column) -> list[Column]:
@@ -51,7 +50,7 @@ def classification_metrics(
         cross_entropy(logits, "label").alias("loss"),
     )
     batches = (
-        with_batches(materialize(judged), keys, [order], batch_size)
+        with_batches(judged, keys, [order], batch_size)
         .groupBy(*keys, "batch_no")
         .agg(
             F.count("*").alias("n"),

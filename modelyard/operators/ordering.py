@@ -1,9 +1,9 @@
 """Running computations within groups of any size.
 
-A window partitioned by a key sends the whole key to one task. Here the rows are first cut into
-evenly sized blocks of the sort order, so a large key spans many blocks. Each block is summarised,
-the summaries are carried across the key's blocks, and a window over a single block finishes the
-job.
+A window partitioned by a key sends the whole key to one task. Here a sample first cuts the sort
+order into evenly sized blocks, so a large key spans many blocks, and the rows are shuffled once, by
+block. Each block is summarised, the summaries are carried across the key's blocks, and a window
+over a single block finishes the job. The sample only balances the work; any cuts give equal rows.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,11 +11,15 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from modelyard.functions.expressions import ColumnOrName, all_of, as_column, named
 from modelyard.runtime import materialize_measured
 
+BLOCK_ROWS = 1 << 20
+
 _BLOCK = "_block"
+_SAMPLES_PER_BLOCK = 64
 
 
 class Scan(NamedTuple):
@@ -91,6 +95,48 @@ def last_known(value: ColumnOrName, time: ColumnOrName) -> Scan:
     )
 
 
+def _block_starts(df: DataFrame, place: Column, n_rows: int) -> tuple[Column, int]:
+    """A sorted constant array of the places at which blocks start, and the number of blocks."""
+    spark = df.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, n_rows // BLOCK_ROWS)
+    n_blocks = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    places = df.select(place.alias("place"))
+    sample = places.sample(min(1.0, _SAMPLES_PER_BLOCK * n_blocks / max(1, n_rows)), seed=0)
+    evenly = f"""transform(sequence(0, {n_blocks - 1}),
+        block -> get(places, int(block * bigint(size(places)) div {n_blocks})))"""
+    in_order = sample.agg(F.sort_array(F.collect_list("place")).alias("places"))
+    (text,) = in_order.select(F.to_json(F.expr(evenly))).first()
+    return F.sort_array(F.from_json(F.lit(text), ArrayType(places.schema[0].dataType))), n_blocks
+
+
+def _with_blocks(df: DataFrame, columns: Sequence[str], n_rows: int) -> tuple[DataFrame, int]:
+    """Find each row's block by binary search."""
+    place = F.struct(*columns)
+    starts, n_blocks = _block_starts(df, place, n_rows)
+    df = df.withColumn(_BLOCK, F.lit(0))
+    for bit in reversed(range((n_blocks - 1).bit_length())):
+        further = F.col(_BLOCK) + (1 << bit)
+        reached = F.get(starts, further) <= place
+        df = df.withColumn(_BLOCK, F.when(reached, further).otherwise(F.col(_BLOCK)))
+    return df, n_blocks
+
+
+def _finish(
+    placed: DataFrame,
+    summarised: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    scans: Mapping[str, Scan],
+) -> DataFrame:
+    summaries = summarised.groupBy(*keys, _BLOCK).agg(
+        *named({_carried(name): step.summary for name, step in scans.items()})
+    )
+    informed = _join_carries(placed, summaries, keys, scans)
+    rows = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
+    results = {name: step.finish(F.col(_carried(name)), rows) for name, step in scans.items()}
+    return informed.withColumns(results).drop(_BLOCK, *map(_carried, scans))
+
+
 def scan(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
 ) -> DataFrame:
@@ -98,21 +144,27 @@ def scan(
 
     ``order`` must be unique within a group. Null keys form groups like any other.
     """
-    # Range boundaries come from a sample, so block numbers are only stable once they are stored.
-    blocks, extent = materialize_measured(
-        df.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()),
-        last_block=F.max(_BLOCK),
-    )
-    n_blocks = 1 + (extent["last_block"] or 0)
-    summaries = blocks.groupBy(*keys, _BLOCK).agg(
-        *named({_carried(name): step.summary for name, step in scans.items()})
-    )
+    stored, measured = materialize_measured(df, n_rows=F.count("*"))
+    blocks, n_blocks = _with_blocks(stored, [*keys, *order], measured["n_rows"])
     # A block per task: hashing could put several blocks of a large key back together.
+    return _finish(blocks.repartitionById(n_blocks, _BLOCK), blocks, keys, order, scans)
+
+
+def merge_and_scan(
+    table: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    merged: Mapping[str, Column],
+    scans: Mapping[str, Scan],
+) -> DataFrame:
+    """Aggregate the rows with equal ``keys`` and ``order`` to ``merged``, then :func:`scan` them.
+
+    Both happen after the same shuffle. The input is not stored again, so it should be a table.
+    """
+    blocks, n_blocks = _with_blocks(table, [*keys, *order], table.count())
     placed = blocks.repartitionById(n_blocks, _BLOCK)
-    informed = _join_carries(placed, summaries.where(F.lit(n_blocks > 1)), keys, scans)
-    rows = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
-    results = {name: step.finish(F.col(_carried(name)), rows) for name, step in scans.items()}
-    return informed.withColumns(results).drop(_BLOCK, *map(_carried, scans))
+    distinct = placed.groupBy(*keys, *order, _BLOCK).agg(*named(merged))
+    return _finish(distinct, distinct, keys, order, scans)
 
 
 def _carried(name: str) -> str:

@@ -26,12 +26,13 @@ def _add_up(partials: pa.Table, dtype: type) -> dict[int, np.ndarray]:
 
 
 def sum_over_partitions(
-    stored: DataFrame, summarize: Summarize, dtype: type = np.float64
+    stored: DataFrame, summarize: Summarize, dtype: type = np.float64, parts: int | None = None
 ) -> dict[int, np.ndarray]:
     """Run ``summarize`` on each partition of a materialized frame and add its vectors up by key.
 
     Partial sums meet in a tree and in a fixed order. No task, and not the caller either, receives
-    more than ``FAN_IN`` vectors per key, whatever the number of partitions.
+    more than ``FAN_IN`` vectors per key, whatever the number of partitions. If the caller knows
+    that number as ``parts``, the frame need not be materialized.
     """
     schema, fan_in = arrow_schema(_PARTIAL), FAN_IN
 
@@ -49,7 +50,7 @@ def sum_over_partitions(
         return as_table(_add_up(siblings, dtype), siblings["part"][0].as_py() // fan_in)
 
     partials = stored.mapInArrow(start, _PARTIAL)
-    parts = stored.rdd.getNumPartitions()
+    parts = parts or stored.rdd.getNumPartitions()
     while parts > fan_in:
         parent = F.floor(F.col("part") / fan_in).alias("parent")
         partials = partials.groupBy("key", parent).applyInArrow(merge, _PARTIAL)

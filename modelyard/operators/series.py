@@ -8,12 +8,13 @@ import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.expressions import named, with_fields
 from modelyard.functions.numbers import finite
 from modelyard.operators import ordering
+from modelyard.operators.joins import Lookup
 
 SEGMENT_WINDOWS = 1024
 SPLIT_RATIO = {"train": 6, "valid": 3, "test": 1}
@@ -40,8 +41,8 @@ class WindowShape:
         return F.greatest(n_points - (self.span - self.include_last), F.lit(0))
 
 
-def _one_row_per_time(df: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
-    return df.groupBy(key, time).agg(*(F.max(finite(name)).alias(name) for name in columns))
+def _greatest(columns: Sequence[str]) -> dict[str, Column]:
+    return {name: F.max(finite(name)) for name in columns}
 
 
 def forward_fill(df: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
@@ -50,18 +51,57 @@ def forward_fill(df: DataFrame, key: str, time: str, columns: Sequence[str]) ->
     Of several rows at one time the greatest value counts. Leading gaps stay null.
     """
     scans = {name: ordering.last_known(name, time) for name in columns}
-    return ordering.scan(_one_row_per_time(df, key, time, columns), [key], [time], scans)
+    return ordering.merge_and_scan(df, [key], [time], _greatest(columns), scans)
 
 
-def points(df: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """One forward-filled column as ``(key, time, value, point_no, n_points)``."""
-    series = _one_row_per_time(df, key, time, [value]).toDF(key, "time", "value")
-    scans = {
-        "value": ordering.last_known("value", "time"),
-        "point_no": ordering.ordinal(),
-        "n_points": ordering.group_sum(F.lit(1)),
-    }
-    return ordering.scan(series, [key], ["time"], scans)
+def points(df: DataFrame, key: str, time: str, value: str, inputs: Sequence[str] = ()) -> DataFrame:
+    """One forward-filled column as ``(key, time, value, point_no, n_points)``.
+
+    Any ``inputs``, each filled on its own, come with it as the array ``inputs``.
+    """
+    columns = list(dict.fromkeys([value, *inputs]))
+    scans = {name: ordering.last_known(name, time) for name in columns}
+    scans |= {"point_no": ordering.ordinal(), "n_points": ordering.group_sum(F.lit(1))}
+    filled = ordering.merge_and_scan(df, [key], [time], _greatest(columns), scans)
+    renamed = {"time": F.col(time), "value": F.col(value)}
+    beside = {"inputs": F.array(*inputs)} if inputs else {}
+    return filled.select(key, *named(renamed), "point_no", "n_points", *named(beside))
+
+
+def last_points(df: DataFrame, key: str, time: str, value: str, count: int) -> DataFrame:
+    """Per key, its latest time as ``mark`` and its last ``count`` :func:`points` as ``values``.
+
+    The series is not sorted or shuffled: each task sends only its latest rows, and a second scan
+    finds the value that was last known before them.
+    """
+    rows = df.select(key, F.col(time).alias("time"), finite(value).alias("value"))
+    age = F.dense_rank().over(Window.partitionBy(key).orderBy(F.desc("time")))
+    latest = (
+        rows.withColumn("age", age)
+        .where(F.col("age") <= count)
+        .groupBy(key, "time")
+        .agg(F.max("value").alias("value"))
+        .groupBy(key)
+        .agg(
+            F.min("time").alias("since"),
+            F.max("time").alias("mark"),
+            F.sort_array(F.collect_list(F.struct("time", "value")))["value"].alias("raw"),
+        )
+    )
+    ends = Lookup(latest, [key])
+    earlier = (
+        ends.join(rows.where("value IS NOT NULL"), "inner")
+        .where("time < since")
+        .groupBy(key)
+        .agg(F.max(F.struct("time", "value"))["value"].alias("known"))
+    )
+    filled = F.aggregate(
+        "raw",
+        F.array("known"),
+        lambda done, new: F.array_append(done, F.coalesce(new, F.element_at(done, -1))),
+    )
+    values = F.slice(filled, 2, count).alias("values")
+    return ends.table.join(earlier, key, "left").select(key, "mark", values)
 
 
 def split_ranges(count: Column, ratio: Mapping[str, float]) -> dict[str, tuple[Column, Column]]:
@@ -100,7 +140,8 @@ def split_windows(
 def segments(series: DataFrame, key: str, shape: WindowShape) -> DataFrame:
     """Pack :func:`points` into rows ``(key, first_no, values, times)`` that cover every window."""
     bounded = series.withColumns({"start": F.lit(0), "stop": shape.count(F.col("n_points"))})
-    return _pack(bounded, [key], shape, {"value": "values", "time": "times"})
+    beside = {"inputs": "inputs"} if "inputs" in series.columns else {}
+    return _pack(bounded, [key], shape, {"value": "values", "time": "times", **beside})
 
 
 def training_segments(
@@ -147,12 +188,13 @@ def _pack(
 def windows(packed: DataFrame, shape: WindowShape) -> DataFrame:
     """Cut segments into rows with ``window_no``, inputs ``x`` and targets ``y``.
 
-    Segments that carry times also give ``start_time`` and the first target's ``target_time``.
+    Segments that carry times also give ``start_time`` and the first target's ``target_time``. If
+    they carry ``inputs``, ``x`` is cut from those.
     """
-    offset = F.col("offset")
+    offset, source = F.col("offset"), "inputs" if "inputs" in packed.columns else "values"
     columns = {
         "window_no": F.col("first_no") + offset,
-        "x": F.slice("values", offset + 1, shape.inputs),
+        "x": F.slice(source, offset + 1, shape.inputs),
         "y": F.slice("values", offset + (shape.inputs + 1), shape.targets),
     }
     if "times" in packed.columns:
@@ -160,4 +202,4 @@ def windows(packed: DataFrame, shape: WindowShape) -> DataFrame:
         columns["target_time"] = F.get("times", offset + shape.inputs)
     offsets = F.explode(F.sequence(F.lit(0), F.size("values") - shape.span))
     cut = with_fields(packed.withColumn("offset", offsets), F.struct(*named(columns)))
-    return cut.drop("first_no", "values", "times", "offset")
+    return cut.drop("first_no", "values", "times", "inputs", "offset")

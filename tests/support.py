@@ -1,7 +1,8 @@
 """Helpers for comparing tables and for building small ones."""
 
+import contextlib
 import os
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 
 import duckdb
@@ -9,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.runtime import arrow_schema
 from modelyard.schemas import SOURCE_TABLES
@@ -18,6 +20,8 @@ from modelyard.sources.warehouse import Warehouse
 
 def data_folder(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -40,6 +44,26 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def deliver(tables: Warehouse, name: str, rows: Iterable[Mapping], part: str = "") -> None:
+    """Write a source table anew or, if it is a folder, write one ``part`` of it."""
+    path = Path(tables.source_path(name), part)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(list(rows), arrow_schema(SOURCE_TABLES[name])), path)
+
+
+@contextlib.contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the enclosed code."""
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def stored_rows(folder: str, name: str) -> list[dict]:
     """The rows of one source table."""
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from modelyard.operators import joins, partials
 from modelyard.operators.merge import upsert
-from tests.support import assert_same_table, values
+from tests.support import assert_same_table, plan_text, settings, values
 
 
 @pytest.fixture
@@ -29,8 +29,10 @@ def test_a_lookup_equals_a_plain_join_at_any_size(spark, skewed, monkeypatch, ho
 def test_heavy_and_null_keys_are_not_shuffled_to_one_task(spark, skewed, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
     looked_up = joins.lookup(skewed, spark.range(1000).selectExpr("id AS key", "1 AS one"), ["key"])
+    assert plan_text(looked_up).count("Range (0, 3000") == 1
     placed = looked_up.withColumn("task", F.spark_partition_id()).where("key = 7 OR key IS NULL")
-    assert max(values(placed.groupBy("key", "task").count(), "count")) == 250
+    with settings(spark, {"spark.sql.shuffle.partitions": "61"}):
+        assert max(values(placed.groupBy("key", "task").count(), "count")) == 250
 
 
 def test_tiles_are_bounded_and_meet_each_pair_once(spark):

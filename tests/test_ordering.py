@@ -51,6 +51,14 @@ def test_a_single_key_is_shared_among_tasks(spark):
     assert len(sizes) > 1
 
 
+def test_forward_filling_shuffles_its_rows_once(spark):
+    rows = spark.range(3000).selectExpr("id % 2 AS k", "id div 4 AS t", "double(id) AS v")
+    filled = series.forward_fill(rows, "k", "t", ["v"])
+    assert len(filled.collect()) == 1500
+    plan = filled._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert (plan.count("Range (0, 3000"), plan.count("ReusedExchange")) == (1, 1)
+
+
 def test_top_k_is_applied_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 2)
     best = top_k(rows, ["key"], ["id"], 2)
