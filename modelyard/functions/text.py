@@ -1,5 +1,7 @@
 """Strict parsers for numbers, times and JSON. Each gives null for text that it does not accept."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+# No sender can know this number, so no text can imitate the end of the envelope around it.
+_SEAL = secrets.randbits(52)
+_STRING_CONTENT = r'((?:[^"\\]++|\\.)*+)"'
 
 
 def is_blank(text: Column) -> Column:
@@ -29,26 +34,73 @@ def parse_minute(text: Column) -> Column:
     return F.when(text.rlike(_MINUTE), text.try_cast("timestamp_ntz"))
 
 
+def _sealed(data_type: str) -> tuple[str, str]:
+    """A type that can also hold the seal, and the JSON text of the seal in that type."""
+    if data_type.startswith("struct<"):
+        return f"{data_type[:-1]}, seal{_SEAL}: bigint>", f'{{"seal{_SEAL}": {_SEAL}}}'
+    if data_type.startswith("map<"):
+        return data_type, f'{{"{_SEAL}": null}}'
+    if data_type.startswith("array<"):
+        element_type, element = _sealed(data_type.removeprefix("array<")[:-1])
+        return f"array<{element_type}>", f"[{element}]"
+    return data_type, str(_SEAL)
+
+
 def parse_json(text: Column, data_type: str) -> Column:
     """The value of ``text`` if it is exactly one valid JSON document of the declared type.
 
-    On its own ``from_json`` ignores trailing text and returns partial results. Inside an envelope
-    both show: the closing field is lost, or the corrupt-record field is set.
+    On its own ``from_json`` ignores trailing text and returns partial results. So the text is read
+    as the first of two list items, and counts only if no fault is set and the second, a secret
+    seal, arrives intact. An outermost struct therefore has one more field, which is always null.
     """
+    sealed_type, seal = _sealed(data_type)
     envelope = F.from_json(
-        F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}')),
-        f"documents array<{data_type}>, closed boolean, fault string",
+        F.concat(F.lit(f'{{"list{_SEAL}":['), text, F.lit(f",{seal}]}}")),
+        f"list{_SEAL} array<{sealed_type}>, fault string",
         _STRICT_JSON,
     )
+    expected = F.to_json(F.from_json(F.lit(seal), sealed_type))
 
     def unwrap(parsed: Column) -> Column:
-        documents = parsed["documents"]
-        whole = parsed["closed"] & parsed["fault"].isNull() & (F.size(documents) == 1)
-        return F.when(whole, F.get(documents, 0))
+        items = parsed[f"list{_SEAL}"]
+        intact = (F.size(items) == 2) & (F.to_json(F.get(items, 1)) == expected)
+        return F.when(parsed["fault"].isNull() & intact, F.get(items, 0))
 
     return let(envelope, unwrap)
 
 
+def mark_strings(json: Column) -> Column:
+    """JSON text with an ``s`` at the start of every string and key.
+
+    Spark's typed reading fails on a repeated key whose earlier value has another type. Read as plain
+    text such a document can be taken apart level by level, and the marks then keep a string that
+    holds JSON from being taken for JSON.
+    """
+    return F.regexp_replace(json, f'"{_STRING_CONTENT}', '"s$1"')
+
+
+def unmark_strings(marked: Column) -> Column:
+    """The inverse of :func:`mark_strings`."""
+    return F.regexp_replace(marked, f'"s{_STRING_CONTENT}', '"$1"')
+
+
+def marked_members(marked: Column) -> Column:
+    """The keys and unparsed values of a marked JSON object, repeats included; null otherwise."""
+    return F.map_entries(parse_json(marked, "map<string, string>"))
+
+
+def last_member(members: Column, key: str) -> Column:
+    """Of :func:`marked_members`, the last value under a key."""
+    return F.try_element_at(F.filter(members, lambda m: m["key"] == f"s{key}"), F.lit(-1))["value"]
+
+
+def marked_scalar(value: Column) -> Column:
+    """An unparsed marked value as a variant. An object or array becomes an empty array."""
+    return F.when(value.startswith("s"), F.substr(value, F.lit(2)).cast("variant")).otherwise(
+        F.try_parse_json(F.when(value.rlike(r"\A[\[{]"), "[]").otherwise(value))
+    )
+
+
 def json_number(value: Column) -> Column:
     """A variant that holds a JSON number, or a string of just a decimal, as a double."""
     kind = F.schema_of_variant(value)

@@ -10,7 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.expressions import let, named, with_fields
-from modelyard.functions.text import is_blank, parse_decimal, parse_json, parse_minute
+from modelyard.functions.text import (
+    is_blank,
+    last_member,
+    mark_strings,
+    marked_members,
+    parse_decimal,
+    parse_json,
+    parse_minute,
+    unmark_strings,
+)
 from modelyard.functions.vectors import has_null
 
 # The service's item keys: the time, the station, and each measure with its name in history.
@@ -37,7 +46,11 @@ _FIRST_ERROR_STATUS = 400
 @functools.cache
 def _items(item_type: str) -> Column:
     envelope = f"struct<response: struct<body: struct<items: struct<item: array<{item_type}>>>>>"
-    found = parse_json(F.col("body"), envelope)["response"]["body"]["items"]["item"]
+    typed, stepwise = parse_json(F.col("body"), envelope), mark_strings(F.col("body"))
+    for key in ("response", "body", "items", "item"):
+        typed, stepwise = typed[key], last_member(marked_members(stepwise), key)
+    last = F.concat(F.lit('{"item":'), unmark_strings(stepwise), F.lit("}"))
+    found = F.coalesce(typed, parse_json(last, f"struct<item: array<{item_type}>>")["item"])
     objects = let(found, lambda items: F.when(~has_null(items), items))
     return F.struct(F.when(F.col("status") < _FIRST_ERROR_STATUS, objects).alias("items"))
 

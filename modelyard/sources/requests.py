@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.expressions import let, with_fields
 from modelyard.functions.numbers import finite, truncate
-from modelyard.functions.text import json_number, parse_json
+from modelyard.functions.text import (
+    json_number,
+    last_member,
+    mark_strings,
+    marked_members,
+    marked_scalar,
+    parse_json,
+)
 from modelyard.functions.vectors import to_byte
 from modelyard.runtime import spread
 from modelyard.schemas import FORECAST_INPUTS, IMAGE_PIXELS, POLICY_FEATURES
@@ -40,11 +47,24 @@ def _vector(numbers: Column, length: int, convert: Callable[[Column], Column]) -
 
 
 def _object(fields: Sequence[str], check: Callable[[Column], Column]) -> Column:
-    """Require a JSON object with all ``fields``, and ``check`` the array of their values."""
+    """Require a JSON object with all ``fields``, and ``check`` the array of their values.
+
+    A variant cannot hold an object with a repeated key, so a body that fails is read again as text.
+    """
     declared = ", ".join(f"{name}: variant" for name in fields)
     record = parse_json(F.col("body"), f"struct<{declared}>")
-    listed = let(
-        record, lambda found: F.when(found.isNotNull(), F.array(*(found[name] for name in fields)))
+
+    def values_of(parsed: Column, value: Callable[[Column, str], Column]) -> Column:
+        return let(
+            parsed, lambda own: F.when(own.isNotNull(), F.array(*(value(own, f) for f in fields)))
+        )
+
+    listed = F.coalesce(
+        values_of(record, lambda found, name: found[name]),
+        values_of(
+            marked_members(mark_strings(F.col("body"))),
+            lambda members, name: let(last_member(members, name), marked_scalar),
+        ),
     )
 
     def verdict(values: Column) -> Column:
@@ -80,7 +100,10 @@ def _temperatures() -> Column:
     """An array of 72 numbers. Only an array with quoted or faulty elements is parsed twice."""
     numbers = F.coalesce(
         parse_json(F.col("body"), "array<double>"),
-        F.transform(parse_json(F.col("body"), "array<variant>"), json_number),
+        F.transform(
+            parse_json(mark_strings(F.col("body")), "array<string>"),
+            lambda value: let(marked_scalar(value), json_number),
+        ),
     )
 
     def verdict(found: Column) -> Column:
