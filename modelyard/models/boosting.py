@@ -1,49 +1,44 @@
-"""Boosted regression trees, many fits at a time.
+"""Boosted regression trees, fitted across the cluster, many fits at a time.
 
-Trees over binned features cannot tell apart rows that share all their bins, and under squared
-error all they need of such a *cell* is its row count and mean label. One aggregation therefore
-reduces a table of any length to cells, and every trial and fold is boosted from those, each in a
-task of its own. A search over thousands of trees reads the rows once instead of once per level.
-
-The number of cells depends on the features, not on the rows. It is checked, and a table with too
-many is boosted row by row with MLlib instead.
+The rows are binned once and stored in shards, with each fit's residuals beside them. In a pass,
+every task tallies its shard into split histograms for all the trees that are growing, Spark adds
+the histograms up, and each tree grows by a level. All trials and folds of a search share the pass.
+Residuals are tallied on a fixed grid, where sums are exact, so the trees do not depend on how the
+rows are divided.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from typing import Any, NamedTuple, Self
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.arrays import as_matrix
-from modelyard.functions.expressions import literal_array, with_fields
-from modelyard.functions.numbers import cuts_passed, population_std
-from modelyard.models.format import MODEL_ROW, Model, Tree, model_frame
-from modelyard.models.mllib_trees import boost_rows
-from modelyard.models.scoring import ModelSet, with_coded_input
-from modelyard.models.trees import BoostSettings, Totals, boost
-from modelyard.operators import profiling
-from modelyard.operators.joins import lookup
-from modelyard.runtime import arrow_schema, local_frame, materialize_measured
+from modelyard.models.binning import Binning, learn_binnings
+from modelyard.models.format import MODEL_ROW
+from modelyard.models.scoring import ModelSet
+from modelyard.models.trees import BinnedTree, BoostSettings
+from modelyard.operators.partials import sum_over_partitions
+from modelyard.runtime import arrow_schema, local_frame, materialize, materialize_measured
+from modelyard.schemas import TRIAL_SCORES
 
 logger = logging.getLogger(__name__)
 
-BINS = 16
-MAX_CELLS = 1 << 20
-
-# A category gets a bin of its own from this share of the rows on.
-FREQUENT_SHARE = 0.01
+MAX_BINS = 64
+# A task works through its shard in blocks. Neither size has any effect on the trees.
+BLOCK_ROWS = 1 << 14
+SHARD_ROWS = 1 << 22
+# Finished trees are applied afresh in every pass until this many are folded into the residuals.
+TREES_PER_REFRESH = 8
 
-# A model names this many categories per column. Rarer ones share the code of unseen categories.
-MAX_VOCABULARY = 1024
-
-_FITTED = f"fit int, cell_ids array<bigint>, predictions array<double>, {MODEL_ROW}"
+_BLOCKS = "key binary, fold binary, bins binary, known binary, residuals binary"
+_FITTED = ", ".join(["trial int, fold int", MODEL_ROW, *(f"{n} double" for n in TRIAL_SCORES)])
+_GRID_BITS = 26
+# Count, absolute error and squared error, of the train and of the validation rows.
+_ERROR_SUMS = 6
 
 
 class Fit(NamedTuple):
@@ -54,192 +49,203 @@ class Fit(NamedTuple):
     fold: int | None = None
 
 
-@dataclass(frozen=True)
-class Binning:
-    """The vocabularies, scaling and candidate split points that the training rows suggest."""
-
-    features: Sequence[str]
-    vocabulary: Mapping[str, Sequence[str]]
-    only_fold: Mapping[str, Sequence[int | None]]
-    cuts: Mapping[str, np.ndarray]
-    moments: Mapping[str, tuple[float, float]]
-
-    def without_fold(self, fold: int | None) -> Self:
-        """The same bins, with categories recoded as if ``fold`` had never been seen."""
-        if fold is None:
-            return self
-        vocabulary, cuts = {}, dict(self.cuts)
-        for name, words in self.vocabulary.items():
-            seen = [code for code, only in enumerate(self.only_fold[name]) if only != fold]
-            vocabulary[name] = [words[code] for code in seen]
-            cuts[name] = np.searchsorted(seen, self.cuts[name]) - 0.5
-        return replace(self, vocabulary=vocabulary, cuts=cuts)
-
-    def coded(self, name: str) -> Column:
-        """A feature as a number: a category's position in the vocabulary, or -1."""
-        if name not in self.vocabulary:
-            return F.col(name).cast("double")
-        words = literal_array(self.vocabulary[name], "string")
-        return (F.array_position(words, F.col(name)) - 1).cast("double")
-
-    def with_cells(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``bins``, one per feature, and the ``cell_id`` that stands for them."""
-        coded = F.struct(*(self.coded(name).alias(f"_{name}") for name in self.features))
-        bins = [cuts_passed(f"_{name}", self.cuts[name]) for name in self.features]
-        binned = with_fields(rows, coded).select(*rows.columns, F.array(*bins).alias("bins"))
-        return binned.withColumn("cell_id", F.xxhash64("bins"))
-
-    def model(self, trees: Sequence[Tree]) -> Model:
-        """A model of trees whose thresholds are given in unscaled units."""
-        mean, std = np.array([self.moments.get(name, (0.0, 1.0)) for name in self.features]).T
-        scaled = [
-            tree._replace(threshold=(tree.threshold - mean[tree.feature]) / std[tree.feature])
-            for tree in trees
-        ]
-        return Model(mean, std, trees=scaled, vocabulary=self.vocabulary)
-
-
-def learn_binning(rows: DataFrame, features: Sequence[str], categories: Sequence[str]) -> Binning:
-    """Cut numbers at their quantiles, and category codes below each frequent category."""
-    shares = F.lit([step / BINS for step in range(1, BINS)])
-
-    def statistics(value: Column) -> dict[str, Column]:
-        quantiles = F.percentile_approx(value, shares)
-        return {"mean": F.avg(value), "std": population_std(value), "quantiles": quantiles}
-
-    numbers = profiling.present_values(rows, [f for f in features if f not in categories])
-    described = profiling.per_column(rows, [], numbers, statistics).collect()
-    cuts = {row["measure"]: np.unique(row["quantiles"] or [0.0]) for row in described}
-    moments = {row["measure"]: (row["mean"] or 0.0, row["std"] or 1.0) for row in described}
-
-    only_fold = F.when(F.min("fold") == F.max("fold"), F.min("fold"))
-    counts = profiling.category_counts(rows, categories, only_fold=only_fold)
-    frequent = profiling.most_frequent(counts, MAX_VOCABULARY).collect()
-    vocabulary, folds = {}, {}
-    for name in categories:
-        own = sorted(
-            (row for row in frequent if row["column_name"] == name),
-            key=lambda row: row["category"],
-        )
-        vocabulary[name] = [row["category"] for row in own]
-        folds[name] = [row["only_fold"] for row in own]
-        enough = FREQUENT_SHARE * sum(row["n"] for row in own)
-        starts = [code for code, row in enumerate(own) if row["n"] >= enough]
-        cuts[name] = np.array(starts[1:] or [0]) - 0.5
-    return Binning(features, vocabulary, folds, cuts, moments)
-
-
-@dataclass(frozen=True)
-class Boosted:
-    """The models of some fits, in a set whose table also gives their ``trial`` and ``fold``."""
-
-    fits: Sequence[Fit]
-    binning: Binning
+class Boosted(NamedTuple):
+    """Fitted models, whose table also has their ``trial``, ``fold`` and ``TRIAL_SCORES``.
+
+    The validation scores cover those rows of the fold whose categories the model knows.
+    """
+
     models: ModelSet
     n_rows: int
 
-    def predict_all(self, rows: DataFrame) -> DataFrame:
-        """Every row once per model, with ``trial``, ``fold`` and ``prediction``.
-
-        The rows must be among those given to :func:`fit_boosted`. Where boosting has left a
-        prediction per cell, it is looked up instead of walking the trees again for every row.
-        """
-        table = self.models.table
-        if "predictions" not in table.columns:
-            features, categories = self.binning.features, list(self.binning.vocabulary)
-            coded = with_coded_input(self.models, self.models.each(rows), features, categories)
-            scored = self.models.describe(self.models.score(coded), "trial", "fold")
-            return scored.withColumn("prediction", F.get("output", 0))
-
-        in_fit_order = F.sort_array(F.collect_list(F.struct("fit", "predictions")))["predictions"]
-        by_cell = (
-            table.select("fit", F.inline(F.arrays_zip("cell_ids", "predictions")))
-            .groupBy(F.col("cell_ids").alias("cell_id"))
-            .agg(in_fit_order.alias("predictions"))
-        )
-        found = lookup(self.binning.with_cells(rows), by_cell, ["cell_id"])
-        pairs = found.select(*rows.columns, F.posexplode("predictions").alias("fit", "prediction"))
-        return _identified(pairs, self.fits)
-
-
-def _identified(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:
-    """Add the ``trial`` and ``fold`` of the fit whose position is in the column ``fit``."""
-    values = {name: [getattr(fit, name) for fit in fits] for name in ("trial", "fold")}
-    return rows.withColumns(
-        {name: F.get(literal_array(listed, "int"), "fit") for name, listed in values.items()}
-    )
-
-
-def _boost_cells(cells: pa.Table, binning: Binning, fit: Fit, position: int) -> dict[str, Any]:
-    cell_ids, first, cell = np.unique(cells["cell_id"], return_index=True, return_inverse=True)
-    held_out = np.asarray(cells["fold"]) == fit.fold
-
-    def totals(side: np.ndarray) -> Totals:
-        rows = np.asarray(cells["count"], float) * side
-        count = np.bincount(cell, rows)
-        return Totals(count, np.bincount(cell, rows * cells["mean"]) / np.maximum(count, 1))
-
-    own = binning.without_fold(fit.fold)
-    bins = np.ascontiguousarray(as_matrix(cells["bins"])[first].T, np.intp)
-    cuts = [own.cuts[name] for name in own.features]
-    trees, predictions = boost(bins, cuts, totals(~held_out), totals(held_out), fit.settings)
-    results = {"fit": position, "cell_ids": cell_ids, "predictions": predictions}
-    return own.model(trees).to_row(str(position)) | results
-
-
-def _fit_on_cells(cells: DataFrame, binning: Binning, fits: Sequence[Fit]) -> DataFrame:
-    """Hand the cells, whose number has been checked, to one task per fit."""
-    schema = arrow_schema(_FITTED)
-
-    def run(packs: pa.Table) -> pa.Table:
-        position = packs["fit"][0].as_py()
-        unpacked = pa.Table.from_struct_array(pc.list_flatten(packs.sort_by("fold")["cells"]))
-        fitted = _boost_cells(unpacked, binning, fits[position], position)
-        return pa.Table.from_pylist([fitted], schema)
-
-    packed = cells.groupBy("fold").agg(F.collect_list(F.struct("*")).alias("cells"))
-    copies = packed.withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(len(fits) - 1))))
-    return copies.repartitionById(len(fits), "fit").groupBy("fit").applyInArrow(run, _FITTED)
-
-
-def _fit_on_rows(rows: DataFrame, binning: Binning, label: str, fits: Sequence[Fit]) -> DataFrame:
-    models = {}
-    for position, fit in enumerate(fits):
-        own = binning.without_fold(fit.fold)
-        examples = rows.select(
-            array_to_vector(F.array(*map(own.coded, own.features))).alias("features"),
-            F.col(label).alias("label"),
-            F.col("fold").eqNullSafe(fit.fold).alias("held_out"),
-        )
-        models[str(position)] = own.model(boost_rows(examples, fit.settings))
-    return model_frame(rows.sparkSession, models).withColumn("fit", F.col("run_id").cast("int"))
+
+class _Work(NamedTuple):
+    """What a task needs to know about one fit in one pass."""
+
+    fit: Fit
+    coding: int
+    widths: np.ndarray
+    grid: float
+    unapplied: list[BinnedTree]
+    growing: list[BinnedTree]
+
+
+class _Block:
+    """Some stored rows: per coding their bins and ``known`` flags, and per fit their residuals."""
+
+    def __init__(self, row: Mapping[str, bytes], n_features: int):
+        self.keys, self.folds = np.frombuffer(row["key"], np.uint64), np.frombuffer(row["fold"], "i4")
+        n_rows = len(self.keys)
+        self.bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, n_features, n_rows)
+        self.known = np.frombuffer(row["known"], bool).reshape(-1, n_rows)
+        self.residuals = np.frombuffer(row["residuals"]).reshape(-1, n_rows).copy()
+
+    def catch_up(self, position: int, work: _Work) -> np.ndarray:
+        """Subtract the trees that were finished since the block was stored."""
+        for tree in work.unapplied:
+            self.residuals[position] -= tree.value.take(tree.route(self.bins[work.coding]))
+        return self.residuals[position]
+
+    def tally(self, position: int, work: _Work) -> np.ndarray:
+        """One fit's error sums, followed by the histograms of its growing trees."""
+        residuals, train = self.catch_up(position, work), self.folds != work.fit.fold
+        sides = (residuals[train], residuals[~train & self.known[work.coding]])
+        sums = [np.ravel([(len(own), np.abs(own).sum(), np.square(own).sum()) for own in sides])]
+        bins, keys = self.bins[work.coding].compress(train, axis=1), self.keys[train]
+        gridded, settings = np.rint(sides[0] / work.grid) * work.grid, work.fit.settings
+        for tree in work.growing:
+            rows = (bins, gridded)
+            if settings.subsample < 1:
+                salt = np.random.default_rng([settings.seed, tree.number]).integers(2**63)
+                drawn = keys * np.uint64(2 * int(salt) + 1) < settings.subsample * 2.0**64
+                rows = (bins.compress(drawn, axis=1), gridded[drawn])
+            sums.append(tree.histogram(*rows, work.widths))
+        return np.concatenate(sums)
+
+
+class _Booster:
+    """The trees and the learning curve of one fit."""
+
+    def __init__(self, fit: Fit, binning: Binning, coding: int):
+        self.fit, self.binning, self._coding = fit, binning, coding
+        self.trees: list[BinnedTree] = []
+        self.n_applied, self.running = 0, True
+        self._growing: list[BinnedTree] = []
+        self._random = np.random.default_rng(fit.settings.seed)
+        self._best_size, self._best_scores = 0, {}
+        self._plant()
+
+    def _plant(self) -> None:
+        settings, number = self.fit.settings, len(self.trees) + len(self._growing)
+        if number < settings.n_estimators and (settings.overlap or not self._growing):
+            n_features = len(self.binning.features)
+            n_columns = max(1, round(settings.colsample * n_features))
+            columns = np.sort(self._random.choice(n_features, n_columns, replace=False))
+            self._growing.append(BinnedTree.root(number, columns))
+
+    def work(self) -> _Work:
+        grid, unapplied = self.binning.label_scale / 2**_GRID_BITS, self.trees[self.n_applied :]
+        return _Work(self.fit, self._coding, self.binning.widths(), grid, unapplied, self._growing)
+
+    def advance(self, totals: np.ndarray) -> None:
+        """Judge the finished trees and, unless that ends the fit, deepen the growing ones."""
+        settings, widths = self.fit.settings, self.binning.widths()
+        sizes = [2 * tree.histogram_size(widths) for tree in self._growing]
+        errors, *histograms, _ = np.split(totals, np.cumsum([_ERROR_SUMS, *sizes]))
+        self._judge(errors)
+        stalled = len(self.trees) - self._best_size >= (settings.patience or math.inf)
+        self.running = bool(self._growing) and not stalled
+        if self.running:
+            grown = zip(self._growing, histograms, strict=True)
+            self._growing = [tree.deepened(own, widths, settings) for tree, own in grown]
+            if self._growing[0].depth >= settings.max_depth:
+                self.trees.append(self._growing.pop(0))
+            self._plant()
+
+    def _judge(self, errors: np.ndarray) -> None:
+        scores = {}
+        for side, (n, absolute, squared) in zip(("train", "val"), errors.reshape(2, 3).tolist()):
+            if n:
+                scores |= {f"{side}_mae": absolute / n, f"{side}_mse": squared / n}
+        watching = self.fit.settings.patience and "val_mse" in scores and self._best_size
+        if not watching or scores["val_mse"] < self._best_scores["val_mse"]:
+            self._best_size, self._best_scores = len(self.trees), scores
+
+    def result(self, run_id: str) -> dict:
+        """The model up to its best tree, as a row with its scores."""
+        trees = [tree.with_thresholds(self.binning.cuts) for tree in self.trees[: self._best_size]]
+        origin = {"trial": self.fit.trial, "fold": self.fit.fold}
+        return self.binning.model(trees).to_row(run_id) | origin | self._best_scores
+
+
+def _stored_blocks(
+    rows: DataFrame, n_rows: int, codings: Sequence[Binning], starts: Sequence[float]
+) -> DataFrame:
+    """The rows in at least two shards, with their residuals from each fit's starting value."""
+    context, schema, block_rows = rows.sparkSession.sparkContext, arrow_schema(_BLOCKS), BLOCK_ROWS
+    busy = min(context.defaultParallelism, math.ceil(n_rows / block_rows))
+    n_shards = max(2, busy, math.ceil(n_rows / SHARD_ROWS))
+
+    def block(batch: pa.RecordBatch) -> pa.RecordBatch:
+        bins, known = zip(*(coding.bins(batch) for coding in codings), strict=True)
+        residuals = np.asarray(batch["label"]) - np.array(starts)[:, None]
+        parts = (batch["key"], batch["fold"], bins, known, residuals)
+        return pa.record_batch([[np.asarray(part).tobytes()] for part in parts], schema=schema)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (block(batch.slice(at, block_rows)) for at in range(0, len(batch), block_rows))
+
+    return materialize(rows.repartition(n_shards, "key").mapInArrow(pack, _BLOCKS))
+
+
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+
+
+def _tallied(blocks: DataFrame, work: Mapping[int, _Work], n_features: int) -> dict[int, np.ndarray]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
+        totals = {}
+        for block in (_Block(row, n_features) for row in _each_row(batches)):
+            for position, own in work.items():
+                totals[position] = totals.get(position, 0) + block.tally(position, own)
+        return totals
+
+    return sum_over_partitions(blocks, tally)
+
+
+def _refreshed(blocks: DataFrame, work: Mapping[int, _Work], n_features: int) -> DataFrame:
+    schema = arrow_schema(_BLOCKS)
+
+    def refresh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _each_row(batches):
+            block = _Block(row, n_features)
+            for position, own in work.items():
+                block.catch_up(position, own)
+            updated = row | {"residuals": block.residuals.tobytes()}
+            yield pa.RecordBatch.from_pylist([updated], schema)
+
+    return materialize(blocks.mapInArrow(refresh, _BLOCKS))
 
 
 def fit_boosted(
     rows: DataFrame,
+    row_id: str,
     features: Sequence[str],
     categories: Sequence[str],
     label: str,
     fits: Sequence[Fit],
+    max_bins: int = MAX_BINS,
 ) -> Boosted:
-    """Fit a model for each of ``fits``.
+    """Fit a model for each of ``fits``, with its preprocessing learned from its own train rows.
 
-    ``rows`` have no missing values, and an integer ``fold`` if any fit leaves one out.
+    ``rows`` have no missing values, and an integer ``fold`` if any fit leaves one out. A feature
+    with more than ``max_bins`` values is split at about that many even shares of the rows.
     """
-    rows = rows if "fold" in rows.columns else rows.withColumn("fold", F.lit(0))
-    binning = learn_binning(rows, features, categories)
-    # Single precision hides the order of summation, which would otherwise decide tied splits.
-    totals = (F.count("*").alias("count"), F.avg(label).cast("float").alias("mean"))
-    cells, measured = materialize_measured(
-        binning.with_cells(rows).groupBy("fold", "cell_id", "bins").agg(*totals),
-        count=F.count("*"),
-        rows=F.sum("count"),
-    )
-    logger.info("fitting %d models; the rows fall into %d cells", len(fits), measured["count"])
-    if not measured["count"]:
-        fitted = local_frame(rows.sparkSession, [], _FITTED)
-    elif measured["count"] <= MAX_CELLS:
-        fitted = _fit_on_cells(cells, binning, fits)
-    else:
-        fitted = _fit_on_rows(rows, binning, label, fits)
-    return Boosted(fits, binning, ModelSet(_identified(fitted, fits)), measured["rows"] or 0)
+    columns = {
+        "key": F.xxhash64(row_id),
+        "fold": (F.col("fold") if "fold" in rows.columns else F.lit(0)).cast("int"),
+        "label": F.col(label).cast("double"),
+    }
+    needed = rows.withColumns(columns).select(*columns, *features)
+    rows, measured = materialize_measured(needed, n_rows=F.count("*"))
+    spark, n_rows = rows.sparkSession, measured["n_rows"]
+    if not n_rows:
+        return Boosted(ModelSet(local_frame(spark, [], _FITTED)), 0)
+
+    folds = list(dict.fromkeys(fit.fold for fit in fits))
+    binnings = learn_binnings(rows, features, categories, folds, max_bins)
+    boosters = [_Booster(fit, binnings[fit.fold], folds.index(fit.fold)) for fit in fits]
+    starts = [booster.binning.mean_label for booster in boosters]
+    blocks = _stored_blocks(rows, n_rows, list(binnings.values()), starts)
+    while work := {at: own.work() for at, own in enumerate(boosters) if own.running}:
+        if any(len(own.unapplied) >= TREES_PER_REFRESH for own in work.values()):
+            logger.info("%d of %d fits are still boosting", len(work), len(fits))
+            blocks = _refreshed(blocks, work, len(features))
+            for booster in boosters:
+                booster.n_applied = len(booster.trees)
+        else:
+            for position, totals in _tallied(blocks, work, len(features)).items():
+                boosters[position].advance(totals)
+    results = (booster.result(str(position)) for position, booster in enumerate(boosters))
+    return Boosted(ModelSet(local_frame(spark, results, _FITTED)), n_rows)

@@ -186,8 +186,36 @@ def to_model_file() -> Column:
     return F.to_json(F.struct(*MODEL_COLUMNS)).cast("binary")
 
 
+def _runs_through(row: pa.StructScalar) -> bool:
+    """Whether a parsed file is a model: it decodes, its nodes form trees, and it gives an output."""
+    if not row.is_valid or row["flavor"].as_py() not in ("dense", "trees"):
+        return False
+    try:
+        model = Model.from_row(row)
+        n_inputs = len(model.input_mean)
+        for tree in model.trees:
+            inner = tree.feature != LEAF
+            children = np.concatenate([[0], tree.below[inner], tree.above[inner]])
+            if np.bincount(children).max() > 1 or children.max() >= len(inner):
+                return False
+            if tree.feature.min() < LEAF or tree.feature.max() >= n_inputs:
+                return False
+        with np.errstate(all="ignore"):
+            return model.apply(np.zeros((1, n_inputs)))[0].size > 0
+    except (AttributeError, IndexError, TypeError, ValueError):
+        return False
+
+
 def from_model_file(files: DataFrame) -> DataFrame:
-    """Replace the column ``model_file``, written by :func:`to_model_file`, by the model in it."""
-    model = F.from_json(F.col("model_file").cast("string"), MODEL, {"mode": "FAILFAST"})
+    """Replace the column ``model_file``, written by :func:`to_model_file`, by the model in it.
+
+    ``loadable`` tells whether the file holds a working model at all.
+    """
+
+    @F.arrow_udf("boolean")
+    def loadable(models: pa.Array) -> pa.Array:
+        return pa.array(map(_runs_through, models), pa.bool_())
+
     others = [name for name in files.columns if name != "model_file"]
-    return files.select(*others, F.inline(F.array(model)))
+    parsed = files.withColumn("_model", F.from_json(F.col("model_file").cast("string"), MODEL))
+    return parsed.select(*others, "_model.*", loadable("_model").alias("loadable"))

@@ -1,9 +1,10 @@
 """Data-parallel training of dense digit classifiers.
 
-In each epoch every shard of the images takes mini-batch Adam steps from the same starting point,
-and the shards' results are averaged (local SGD; McMahan et al., 2017). All running trials share
-the epoch's single pass over the data. The state after every epoch is checkpointed, so training
-resumes where it stopped.
+The images are dealt into shards by a hash of their id. Every shard takes mini-batch Adam steps from
+the same starting point, and after a set number of images the shards' results are averaged (local
+SGD; McMahan et al., 2017). Both numbers are options, so a model does not depend on the cluster that
+trains it. All running trials share each pass over the data. The state after every epoch is
+checkpointed, so training resumes where it stopped.
 """
 
 import functools
@@ -17,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from modelyard.arrays import as_matrix
@@ -25,8 +26,9 @@ from modelyard.functions.vectors import PIXEL_MAX, PIXEL_MEAN, PIXEL_STD
 from modelyard.models.format import Layer, Model
 from modelyard.models.tracking import rank_key
 from modelyard.operators.partials import sum_over_partitions
-from modelyard.runtime import local_frame, materialize, materialize_measured
+from modelyard.runtime import local_frame, scratch_folder
 from modelyard.schemas import DIGIT_CLASSES, IMAGE_PIXELS
+from modelyard.sources import files
 from modelyard.sources.datasets import SPLITS
 from modelyard.sources.images import well_formed
 from modelyard.sources.tables import AppendTable
@@ -35,20 +37,24 @@ logger = logging.getLogger(__name__)
 
 LAST_HIDDEN_WIDTH = 64
 
-# A shard needs enough images for some steps per epoch, and few enough for a task of minutes.
-MIN_SHARD_IMAGES = 1024
-MAX_SHARD_IMAGES = 1 << 20
-
 _MOMENTUM, _VARIANCE_MEMORY, _EPSILON = 0.9, 0.999, 1e-8
 _CHECKPOINT = """trial int, epoch int, loss double, n_images array<bigint>,
     n_correct array<bigint>, state binary"""
 
 
+class Averaging(NamedTuple):
+    """How many shards train side by side, and about how many images each sees between averages."""
+
+    shards: int = 4
+    images: int = 4096
+
+
 @dataclass(frozen=True)
 class NetworkSettings:
     """A network with hidden layers of ``l1`` and 64 units, and how to train it.
 
-    Its training *state* is one vector: the parameters, Adam's two moments and the step count.
+    ``lr`` is Adam's rate for a layer of 64 inputs; one with ``n`` inputs uses ``lr * 64 / n``.
+    The training *state* is one vector: the parameters, Adam's two moments and the step count.
     """
 
     l1: int
@@ -118,7 +124,7 @@ def better_half(field: Sequence[Report]) -> Sequence[Report]:
     return field[: math.ceil(len(field) / 2)]
 
 
-def _examples(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _examples(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     pixels = as_matrix(batch["pixels"]).astype(np.float32)
     return (pixels / PIXEL_MAX - PIXEL_MEAN) / PIXEL_STD, np.asarray(batch["label"])
 
@@ -166,20 +172,19 @@ def _train_shard(
     batches: Iterator[pa.RecordBatch],
     trials: Mapping[int, NetworkSettings],
     shared: Broadcast,
-    epoch: int,
-    n_train: int,
+    seed: Sequence[int],
 ) -> dict[int, np.ndarray]:
-    """Each trial's state after a pass over the shard, times the shard's share of the images."""
-    states, seen = {trial: state.copy() for trial, state in shared.value.items()}, 0
-    for batch in batches:
-        inputs, labels = _examples(batch)
-        random = np.random.default_rng([epoch, TaskContext.get().partitionId(), seen])
-        order = random.permutation(len(labels))
-        for trial, state in states.items():
-            for rows in np.array_split(order, math.ceil(len(order) / trials[trial].batch_size)):
-                _adam_step(trials[trial], state, inputs[rows], labels[rows])
-        seen += len(labels)
-    return {trial: state * (seen / n_train) for trial, state in states.items() if seen}
+    """Each trial's state after a shard's steps, times its number of images, and that number."""
+    batches = list(batches)
+    if not batches:
+        return {}
+    inputs, labels = _examples(pa.Table.from_batches(batches).sort_by("line_id"))
+    order = np.random.default_rng([*seed, TaskContext.get().partitionId()]).permutation(len(labels))
+    states = {trial: state.copy() for trial, state in shared.value.items()}
+    for trial, state in states.items():
+        for rows in np.array_split(order, math.ceil(len(order) / trials[trial].batch_size)):
+            _adam_step(trials[trial], state, inputs[rows], labels[rows])
+    return {trial: np.append(state, np.float32(1)) * len(labels) for trial, state in states.items()}
 
 
 def _validate_shard(
@@ -198,28 +203,47 @@ def _validate_shard(
 
 
 class TrainingSet:
-    """The parsed lines of a data version, whose images are shuffled once into stored shards."""
-
-    def __init__(self, parsed: DataFrame):
-        counts = {
-            split: F.count_if(F.col("error").isNull() & (F.col("split") == split))
-            for split in SPLITS
-        }
-        self.lines, sizes = materialize_measured(parsed, **counts)
-        self.images = well_formed(self.lines).select("line_id", "split", "label", "pixels")
-        self.n_train, self.n_valid = sizes["train"], sizes["valid"]
-        cores = parsed.sparkSession.sparkContext.defaultParallelism
-        shards = max(
-            2,
-            min(cores, self.n_train // MIN_SHARD_IMAGES),
-            math.ceil(max(sizes.values()) / MAX_SHARD_IMAGES),
-        )
-        dealt = self.images.repartition(shards, "line_id")
-        self._shards = materialize(dealt.sortWithinPartitions(F.xxhash64("line_id")))
+    """The parsed lines of a data version, stored once, by split and in the order of a random draw.
+
+    A *leg* is the range of draws that the shards work through between two averages. The stored
+    ``band`` of a draw only lets a leg skip the files of the others.
+    """
 
-    def split(self, name: str) -> DataFrame:
-        """The labels and pixels of one split."""
-        return self._shards.where(F.col("split") == name).select("label", "pixels")
+    def __init__(self, parsed: DataFrame, averaging: Averaging):
+        spark, self.averaging = parsed.sparkSession, averaging
+        self._n_bands, folder = spark.sparkContext.defaultParallelism, scratch_folder(spark)
+        sizes, sound = Observation(), F.col("error").isNull()
+        drawn = (
+            parsed.withColumn("draw", F.shiftrightunsigned(F.xxhash64("line_id"), 11) / 2.0**53)
+            .withColumn("band", F.floor(F.col("draw") * self._n_bands).cast("int"))
+            .repartitionById(self._n_bands, "band")
+            .sortWithinPartitions("split", "band", "draw")
+        )
+        counts = (F.count_if(sound & (F.col("split") == split)).alias(split) for split in SPLITS)
+        files.make_temporary_folder(spark, folder)
+        drawn.observe(sizes, *counts).write.parquet(folder, "append", ["split", "band"])
+        self.lines = spark.read.schema(drawn.schema).parquet(folder)
+        self.images = well_formed(self.lines).select("line_id", "split", "label", "pixels")
+        self.n_train, self.n_valid = sizes.get["train"], sizes.get["valid"]
+
+    def valid(self) -> DataFrame:
+        """The labels and pixels of the valid images."""
+        return self.images.where("split = 'valid'").select("label", "pixels")
+
+    def legs(self) -> Iterator[DataFrame]:
+        """The train images of each leg of an epoch, one shard to a partition."""
+        shards, images = self.averaging
+        n_legs = math.ceil(self.n_train / (shards * images))
+        shard = F.pmod(F.hash("line_id"), F.lit(shards))
+        for leg in range(n_legs):
+            low, high = leg / n_legs, (leg + 1) / n_legs
+            yield (
+                self.lines.where("split = 'train' AND error IS NULL")
+                .where(F.col("band").between(int(low * self._n_bands), int(high * self._n_bands)))
+                .where((F.col("draw") >= low) & (F.col("draw") < high))
+                .select("line_id", "label", "pixels")
+                .repartitionById(shards, shard)
+            )
 
 
 class Training:
@@ -244,23 +268,28 @@ class Training:
                 survivors = better_half(standings(self.reports, self.epoch))
                 self._states = {report.trial: self._states[report.trial] for report in survivors}
             self.epoch += 1
-            train = functools.partial(_train_shard, epoch=self.epoch, n_train=self._data.n_train)
-            self._states |= self._pass_over("train", train, np.float32)
+            for leg, images in enumerate(self._data.legs()):
+                train = functools.partial(_train_shard, seed=(self.epoch, leg))
+                shards = self._data.averaging.shards
+                totals = self._pass_over(images, self._states, train, np.float32, shards)
+                self._states |= {trial: own[:-1] / own[-1] for trial, own in totals.items()}
             reports = self.validate()
             rows = [r._asdict() | {"state": self._states[r.trial].tobytes()} for r in reports]
             self._checkpoints.append(local_frame(self._spark, rows, _CHECKPOINT), str(self.epoch))
             self.reports += reports
             logger.info("epoch %d: losses %s", self.epoch, {r.trial: r.loss for r in reports})
 
-    def validate(self) -> list[Report]:
-        """Measure the running trials as they are now."""
-        tallies = self._pass_over("valid", _validate_shard, np.float64)
+    def validate(self, epoch: int | None = None) -> list[Report]:
+        """Measure the running trials as they are now, or as an earlier epoch's checkpoint has them."""
+        states = self._restore(epoch) if epoch else self._states
+        tallies = {trial: np.zeros(3 * DIGIT_CLASSES) for trial in states}
+        tallies |= self._pass_over(self._data.valid(), states, _validate_shard, np.float64)
         reports = []
         for trial, tally in sorted(tallies.items()):
             losses, n_images, n_correct = tally.reshape(3, DIGIT_CLASSES)
             loss = float(losses.sum() / n_images.sum()) if n_images.any() else None
             counts = (n_images.astype(int).tolist(), n_correct.astype(int).tolist())
-            reports.append(Report(trial, self.epoch, loss, *counts))
+            reports.append(Report(trial, epoch or self.epoch, loss, *counts))
         return reports
 
     def last_reports(self) -> dict[int, Report]:
@@ -275,10 +304,17 @@ class Training:
         rows = self._checkpoints.read().where(F.col("epoch") == epoch).toArrow().to_pylist()
         return {row["trial"]: np.frombuffer(row["state"], np.float32) for row in rows}
 
-    def _pass_over(self, split: str, kernel: Callable, dtype: type) -> dict[int, np.ndarray]:
-        shared = self._spark.sparkContext.broadcast(self._states)
+    def _pass_over(
+        self,
+        images: DataFrame,
+        states: Mapping[int, np.ndarray],
+        kernel: Callable,
+        dtype: type,
+        parts: int | None = None,
+    ) -> dict[int, np.ndarray]:
+        shared = self._spark.sparkContext.broadcast(states)
         try:
             summarize = functools.partial(kernel, trials=self._trials, shared=shared)
-            return sum_over_partitions(self._data.split(split), summarize, dtype)
+            return sum_over_partitions(images, summarize, dtype, parts)
         finally:
             shared.destroy()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from modelyard.models.format import Model, model_frame, signature
 from modelyard.models.scoring import ModelSet
-from modelyard.operators.merge import upsert
 from modelyard.operators.ranking import first_per_key
 from modelyard.sources.warehouse import Warehouse
 
@@ -15,6 +14,7 @@ PRODUCTION = "Production"
 STAGING = "Staging"
 ARCHIVED = "Archived"
 UNSTAGED = "None"
+STAGES = (PRODUCTION, STAGING, ARCHIVED, UNSTAGED)
 
 
 def _latest_in_stage(versions: DataFrame, stage: str) -> DataFrame:
@@ -42,16 +42,42 @@ def production_model(tables: Warehouse, name: str) -> DataFrame:
     return production_models(named_models(tables.read("model_versions"), name))
 
 
+def one_version(versions: DataFrame, name: str | None, version: int | None) -> DataFrame:
+    """The row of one version of a name, which must exist."""
+    found = named_models(versions, name).where(F.col("model_version") == version)
+    if found.isEmpty():
+        raise ValueError(f"model {name} has no version {version}")
+    return found
+
+
+def with_stage(versions: DataFrame, chosen: DataFrame, stage: str = PRODUCTION) -> DataFrame:
+    """All versions, with their ``old_stage``, after moving one ``chosen`` per name to ``stage``.
+
+    A version that enters production archives the other production versions of its name.
+    """
+    if stage not in STAGES:
+        raise ValueError(f"a stage is one of {', '.join(STAGES)}, not {stage}")
+    displaced = F.col("chosen").isNotNull() & (F.col("stage") == PRODUCTION) & (stage == PRODUCTION)
+    new_stage = F.when(F.col("run_id") == F.col("chosen"), stage).when(displaced, ARCHIVED)
+    return (
+        versions.join(chosen.selectExpr("model_name", "run_id AS chosen"), "model_name", "left")
+        .withColumns({"old_stage": F.col("stage"), "stage": F.coalesce(new_stage, "stage")})
+        .select(*versions.columns, "old_stage")
+    )
+
+
 def promote_staging(versions: DataFrame) -> DataFrame:
     """Make each name's highest ``Staging`` version its only ``Production`` version."""
-    promoted = _latest_in_stage(versions, STAGING).withColumn("stage", F.lit(PRODUCTION))
-    retired = (
-        versions.where(F.col("stage") == PRODUCTION)
-        .join(promoted.select("model_name"), "model_name", "left_semi")
-        .withColumn("stage", F.lit(ARCHIVED))
-    )
-    changes = promoted.unionByName(retired)
-    return upsert(versions, changes, ["run_id"], update=["stage"]).drop("action")
+    return with_stage(versions, _latest_in_stage(versions, STAGING)).drop("old_stage")
+
+
+def release_champion(tables: Warehouse, name: str, search_id: str) -> None:
+    """Make a name's champion its only ``Production`` version, once per search."""
+    table = tables.table("model_versions")
+    versions = table.read()
+    champion = champion_models(named_models(versions, name), tables.read("best_model_data"))
+    released = named_models(with_stage(versions, champion), name)
+    table.replace_group("model_name", name, released, f"{search_id} released")
 
 
 def save_models(tables: Warehouse, models: DataFrame) -> None:
@@ -70,8 +96,8 @@ def load_models(tables: Warehouse, *run_ids: str) -> ModelSet:
 def register_versions(tables: Warehouse, name: str, models: Mapping[str, Model], tag: str) -> None:
     """Add models, by run id and in order, as the next versions of ``name``, ready to be served."""
     table = tables.table("model_versions")
-    versions = table.read()
-    latest = named_models(versions, name).agg(F.coalesce(F.max("model_version"), F.lit(0)))
+    versions = named_models(table.read(), name)
+    latest = versions.agg(F.coalesce(F.max("model_version"), F.lit(0)))
     position = F.array_position(F.lit(list(models)), F.col("run_id")).cast("int")
     added = model_frame(tables.spark, models).withColumns(
         {
@@ -80,4 +106,4 @@ def register_versions(tables: Warehouse, name: str, models: Mapping[str, Model],
             "stage": F.lit(UNSTAGED),
         }
     )
-    table.replace(versions.unionByName(added), tag)
+    table.replace_group("model_name", name, versions.unionByName(added), tag)

@@ -3,25 +3,28 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.models.boosting import Boosted, Fit, fit_boosted
 from modelyard.models.scoring import ModelSet, with_coded_input
 from modelyard.models.trees import BoostSettings
 from modelyard.operators.features import first_missing
-from modelyard.operators.joins import Lookup
 from modelyard.operators.metrics import error_metrics
-from modelyard.operators.profiling import category_counts
 from modelyard.runtime import spread
-from modelyard.schemas import POLICY_CATEGORIES, POLICY_FEATURES, POLICY_LABEL
+from modelyard.schemas import POLICY_CATEGORIES, POLICY_FEATURES, POLICY_LABEL, TRIAL_SCORES
 
 _REQUIRED = (*POLICY_FEATURES, POLICY_LABEL)
 
 
+def is_complete(policies: DataFrame) -> Column:
+    """Whether a policy has every feature and the label."""
+    return first_missing(policies, _REQUIRED).isNull()
+
+
 def complete(policies: DataFrame) -> DataFrame:
     """The policies with every feature and the label."""
-    return policies.where(first_missing(policies, _REQUIRED).isNull())
+    return policies.where(is_complete(policies))
 
 
 def incomplete(policies: DataFrame) -> DataFrame:
@@ -32,7 +35,8 @@ def incomplete(policies: DataFrame) -> DataFrame:
 
 def fit(policies: DataFrame, fits: Sequence[Fit]) -> Boosted:
     """Boosted trees from the features of complete policies to their charges."""
-    return fit_boosted(policies, POLICY_FEATURES, POLICY_CATEGORIES, POLICY_LABEL, fits)
+    columns = ("policy_id", POLICY_FEATURES, POLICY_CATEGORIES, POLICY_LABEL)
+    return fit_boosted(policies, *columns, fits)
 
 
 def predict(models: ModelSet, policies: DataFrame, trace: bool = False) -> DataFrame:
@@ -42,6 +46,14 @@ def predict(models: ModelSet, policies: DataFrame, trace: bool = False) -> DataF
     return scored.withColumn("prediction", F.get("output", 0)).drop("input", "output")
 
 
+def price(models: ModelSet, policies: DataFrame) -> DataFrame:
+    """Add the ``prediction`` of each policy's model, or the ``error`` that rules one out."""
+    lacking = first_missing(policies, POLICY_FEATURES).isNotNull()
+    error = F.when(lacking, "missing_value").when(F.col("unseen"), "unseen_category")
+    outcome = {"prediction": F.when(error.isNull(), F.col("prediction")), "error": error}
+    return predict(models, policies).withColumns(outcome)
+
+
 def learning_curves(models: ModelSet, holdout: DataFrame) -> DataFrame:
     """Each model's errors on the holdout after every boosting ``step``.
 
@@ -55,48 +67,29 @@ def learning_curves(models: ModelSet, holdout: DataFrame) -> DataFrame:
 
 
 class CrossValidation(NamedTuple):
-    """A model per trial and fold, and the policies with their ``home_fold``.
-
-    A policy is ``novel`` if one of its categories occurs in no other fold.
-    """
+    """A model per trial and fold, and the policies with the ``fold`` that each belongs to."""
 
-    boosted: Boosted
+    models: ModelSet
     policies: DataFrame
 
-    @property
-    def models(self) -> ModelSet:
-        """The fitted models, with their ``trial`` and ``fold``."""
-        return self.boosted.models
-
     def fold_scores(self) -> DataFrame:
-        """Train and validation MAE and MSE per trial and fold. Novel policies are not validated."""
-        error = F.col("prediction") - F.col(POLICY_LABEL)
-        held_out = F.col("fold") == F.col("home_fold")
-        sides = {"train": ~held_out, "val": held_out & ~F.col("novel")}
-        scores = []
-        for name, side in sides.items():
-            mae, mse, _ = error_metrics(F.when(side, error))
-            scores += [mae.alias(f"{name}_mae"), mse.alias(f"{name}_mse")]
-        return self.boosted.predict_all(self.policies).groupBy("trial", "fold").agg(*scores)
+        """Train and validation MAE and MSE per trial and fold.
+
+        A policy with a category that occurs in no other fold is not validated.
+        """
+        return self.models.table.select("trial", "fold", *TRIAL_SCORES)
 
     def out_of_fold(self, trial: int) -> DataFrame:
         """Each policy's ``prediction`` by the trial's model that was not trained on it."""
-        own = self.policies.withColumns({"trial": F.lit(trial), "fold": F.col("home_fold")})
-        routed = self.models.route(own, ["trial", "fold"], ["run_id"])
-        novel = F.col("novel")
-        scored = predict(self.models, routed.withColumn("run_id", F.when(~novel, F.col("run_id"))))
-        return scored.withColumn("error", F.when(novel, "unseen_category"))
-
-
-def _with_novelty(policies: DataFrame) -> DataFrame:
-    counts = category_counts(policies, POLICY_CATEGORIES, lone=F.min("fold") == F.max("fold"))
-    lone = Lookup(counts.where("lone").drop("n"), ["column_name", "category"])
-    marked = spread(policies).withColumn("novel", F.lit(False))
-    for name in POLICY_CATEGORIES:
-        keyed = marked.withColumns({"column_name": F.lit(name), "category": F.col(name)})
-        novel = F.coalesce("lone", "novel").alias("novel")
-        marked = lone.join(keyed).select(*policies.columns, novel)
-    return marked
+        own = spread(self.policies).withColumn("trial", F.lit(trial))
+        scored = predict(self.models, self.models.route(own, ["trial", "fold"], ["run_id"]))
+        unseen = F.col("unseen")
+        return scored.withColumns(
+            {
+                "prediction": F.when(~unseen, F.col("prediction")),
+                "error": F.when(unseen, "unseen_category"),
+            }
+        )
 
 
 def cross_validate(
@@ -104,5 +97,4 @@ def cross_validate(
 ) -> CrossValidation:
     """Fit every trial once per ``fold`` of complete policies, on the other folds."""
     fits = [Fit(*trial, fold) for trial in trials.items() for fold in range(folds)]
-    marked = _with_novelty(policies).withColumnRenamed("fold", "home_fold")
-    return CrossValidation(fit(policies, fits), marked)
+    return CrossValidation(fit(policies, fits).models, policies)

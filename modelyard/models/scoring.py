@@ -1,6 +1,7 @@
 """Applying stored models of any flavour to rows."""
 
 import functools
+import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
@@ -12,15 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.arrays import as_lists, as_matrix, as_records
-from modelyard.functions.expressions import any_of, literal_array, with_fields
+from modelyard.functions.expressions import any_of, named, with_fields
 from modelyard.functions.vectors import has_null
 from modelyard.models.format import MODEL_COLUMNS, Model
 from modelyard.operators.features import assemble
-from modelyard.operators.joins import apply_to_tiles, lookup
+from modelyard.operators.joins import Lookup, apply_to_tiles, lookup
 from modelyard.runtime import materialize, materialize_measured
 
 BROADCAST_BYTES = 128 << 20
-MAX_COMPARED = 4096
 TILE_ROWS = 16_384
 
 Predict = Callable[[np.ndarray], np.ndarray]
@@ -71,9 +71,9 @@ class ModelSet:
 
     def __init__(self, models: DataFrame):
         self.table, measured = materialize_measured(
-            models, count=F.count("*"), size=F.sum(F.expr(_MODEL_BYTES))
+            models, count=F.count("*"), size=F.sum(F.expr(_MODEL_BYTES)), first=F.min("run_id")
         )
-        self._count = measured["count"]
+        self._count, self._first_run = measured["count"], measured["first"]
         self._small = (measured["size"] or 0) <= BROADCAST_BYTES
         self._weights = self.table.select("run_id", *MODEL_COLUMNS)
 
@@ -81,16 +81,39 @@ class ModelSet:
     def _shared(self) -> Broadcast:
         return self.table.sparkSession.sparkContext.broadcast(self._weights.toArrow())
 
-    def run_ids(self) -> list[str]:
-        """The run ids of a set that is small enough to try every model on the same rows."""
-        if self._count > MAX_COMPARED:
-            raise ValueError(f"at most {MAX_COMPARED} models can be compared, not {self._count}")
-        ids = self._shared.value if self._small else self.table.select("run_id").toArrow()
-        return ids["run_id"].to_pylist()
-
-    def each(self, rows: DataFrame) -> DataFrame:
-        """Every row once per model, with that model's ``run_id``."""
-        return rows.withColumn("run_id", F.explode(literal_array(self.run_ids(), "string")))
+    @functools.cached_property
+    def codes(self) -> Lookup:
+        """The ``code`` of every ``category`` of every ``column_name`` in each run's vocabulary."""
+        lists = self.table.select("run_id", "vocabulary.*")
+        stacked = lists.unpivot("run_id", lists.columns[1:], "column_name", "words")
+        keys = ["run_id", "column_name", "category"]
+        words = stacked.select(*keys[:2], F.posexplode("words").alias("code", "category"))
+        return Lookup(words.groupBy(*keys).agg(F.min("code").alias("code")), keys)
+
+    def only_run(self) -> str | None:
+        """The run id in a set of one model; ``None`` for an empty set."""
+        if self._count > 1:
+            raise ValueError(f"expected one model, not {self._count}")
+        return self._first_run
+
+    def only_run_id(self) -> Column:
+        """:meth:`only_run` as a column."""
+        return F.lit(self.only_run()).cast("string")
+
+    def each(self, rows: DataFrame, **matching: Column) -> DataFrame:
+        """Every row once per model, with that model's ``run_id``.
+
+        With ``matching``, a row meets only the models whose expression equals its named column.
+        """
+        if self._count == 1 and not matching:
+            return rows.withColumn("run_id", self.only_run_id())
+        n_slots = max(1, math.isqrt(self._count))
+        keys = {"_slot": F.pmod(F.hash("run_id"), F.lit(n_slots)), **matching}
+        models = self.table.select("run_id", *named(keys))
+        visits = rows.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(n_slots - 1))))
+        if self._small:
+            return visits.join(F.broadcast(models), list(keys)).drop("_slot")
+        return lookup(visits, models, list(keys), "inner").drop("_slot")
 
     def route(
         self, rows: DataFrame, keys: Sequence[str], columns: Sequence[Column | str]
@@ -149,12 +172,14 @@ def with_coded_input(
 
     A category outside the vocabulary gets code -1 and makes ``unseen`` true.
     """
-    vocabulary = F.col("vocabulary")
-    codes = {name: F.array_position(vocabulary[name], F.col(name)) - 1 for name in categories}
-    inputs = assemble([codes.get(name, name) for name in features]).alias("input")
-    coded = with_fields(models.describe(rows, "vocabulary"), F.struct(inputs)).drop("vocabulary")
-    unseen = any_of(F.get("input", features.index(name)) < 0 for name in categories)
-    return coded.withColumn("unseen", unseen)
+    codes = {name: f"_{name}_code" for name in categories}
+    for name, code in codes.items():
+        keyed = rows.withColumns({"column_name": F.lit(name), "category": F.col(name)})
+        found = F.coalesce("code", F.lit(-1)).alias(code)
+        rows = models.codes.join(keyed).select(*rows.columns, found)
+    inputs = assemble([codes.get(name, name) for name in features])
+    unseen = any_of(F.col(code) < 0 for code in codes.values())
+    return rows.withColumns({"input": inputs, "unseen": unseen}).drop(*codes.values())
 
 
 def score_with(

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.vectors import percentages
 from modelyard.models import registry
+from modelyard.models.format import from_model_file
 from modelyard.models.scoring import ModelSet
 from modelyard.operators.joins import lookup
+from modelyard.operators.ranking import first_per_key
 from modelyard.sources.requests import DIGITS, FORECAST, INSURANCE
 from modelyard.sources.warehouse import Warehouse
 
@@ -31,9 +33,12 @@ def resolve(requests: DataFrame, versions: DataFrame, champions: DataFrame) -> D
     return resolved.withColumn("error", F.when(unknown, "unknown_model"))
 
 
-def serving_models(tables: Warehouse) -> ModelSet:
-    """The models in service now: the forecast champion, and every name's production model."""
-    versions = tables.read("model_versions")
+def serving_models(tables: Warehouse, before: str | None = None) -> ModelSet:
+    """The models in service: the forecast champion, and every name's production model.
+
+    ``before`` is the tag of a change to the model table that is not to count yet.
+    """
+    versions = tables.table("model_versions").read(before)
     forecaster = registry.champion_models(
         registry.named_models(versions, FORECAST), tables.read("best_model_data")
     )
@@ -41,27 +46,55 @@ def serving_models(tables: Warehouse) -> ModelSet:
     return ModelSet(production.unionByName(forecaster.withColumn("by_champion", F.lit(True))))
 
 
+def champions(tables: Warehouse) -> ModelSet:
+    """Every name's champion model, whatever its stage."""
+    stored = (tables.read("model_versions"), tables.read("best_model_data"))
+    return ModelSet(registry.champion_models(*stored))
+
+
+def saved_models(tables: Warehouse, requests: DataFrame) -> ModelSet:
+    """The saved models that ``requests`` name, loaded from their files; no other file is opened.
+
+    If several experiments have saved a name, the one with the lowest validation error answers.
+    """
+    names = requests.select(requested_model().alias("model_name")).distinct()
+    named = tables.read("saved_models").join(names, "model_name", "left_semi")
+    chosen = first_per_key(named, ["model_name"], [F.asc_nulls_last("val_mae"), "experiment_name"])
+    return ModelSet(from_model_file(chosen).withColumnRenamed("experiment_name", "run_id"))
+
+
 def answer(parsed: DataFrame, models: ModelSet) -> DataFrame:
     """Add ``run_id``, ``model_version`` and ``result`` to parsed requests, or else an ``error``.
 
     The result is the model's output; for digits, the class percentages. The errors, in order, are
-    ``invalid_request``, ``unknown_model`` and ``wrong_model`` (it takes another input length).
+    ``invalid_request``, ``unknown_model``, ``unreadable_model`` (its file cannot be loaded) and
+    ``wrong_model`` (it takes another input length).
     """
+
+    def optional(name: str, default: Column) -> Column:
+        return F.col(name) if name in models.table.columns else default.alias(name)
+
     endpoint = F.col("endpoint")
     named = parsed.withColumns(
         {"model_name": requested_model(), "by_champion": endpoint == FORECAST}
     )
     routed = models.route(
         named,
-        ["model_name", "by_champion"],
-        ["run_id", "model_version", F.size("input_mean").alias("n_inputs")],
+        [key for key in ("model_name", "by_champion") if key in models.table.columns],
+        [
+            "run_id",
+            optional("model_version", F.lit(None).cast("int")),
+            optional("loadable", F.lit(True)),
+            F.size("input_mean").alias("n_inputs"),
+        ],
     )
     error = (
         F.when(F.col("fault").isNotNull(), "invalid_request")
         .when(F.col("run_id").isNull(), "unknown_model")
+        .when(~F.col("loadable"), "unreadable_model")
         .when(F.col("n_inputs") != F.size("input"), "wrong_model")
     )
     served = {name: F.when(error.isNull(), F.col(name)) for name in ("run_id", "model_version")}
     scored = models.score(routed.withColumns({"error": error, **served}))
     result = F.when(endpoint == DIGITS, percentages("output")).otherwise(F.col("output"))
-    return scored.withColumn("result", result).drop("by_champion", "n_inputs", "output")
+    return scored.withColumn("result", result).drop("by_champion", "loadable", "n_inputs", "output")

@@ -2,16 +2,20 @@
 
 from datetime import UTC
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from modelyard.arrays import as_lists, as_matrix
 from modelyard.functions.vectors import similarity_features
 from modelyard.models.scoring import ModelSet
 from modelyard.models.tracking import stable_id, utc_now
-from modelyard.operators.merge import upsert
+from modelyard.operators import neighbors
+from modelyard.operators.neighbors import CellIndex
 from modelyard.operators.runs import INDEX_SCORE, INDEX_SUFFIX
 from modelyard.runtime import local_frame
 from modelyard.schemas import TABLES
+from modelyard.sources.datasets import version_edition
 from modelyard.sources.warehouse import Warehouse
 
 
@@ -21,21 +25,36 @@ def with_features(classifier: ModelSet, images: DataFrame, pixels: str = "pixels
     return scored.withColumn("features", similarity_features("trace", "output")).drop("trace")
 
 
-def _index_run(tables: Warehouse, classifier: ModelSet, experiment: str, data_version: int) -> str:
-    return stable_id(experiment, data_version, tables.edition("digit_lines"), classifier.run_ids())
+def index_id(tables: Warehouse, classifier: ModelSet, experiment: str, data_version: int) -> str:
+    """The run id of the index for a model and the present content of a data version."""
+    content = version_edition(tables, experiment, data_version)
+    return stable_id(experiment, data_version, content, classifier.only_run())
 
 
-def _index_rows(tables: Warehouse, index_run: str) -> DataFrame:
-    return tables.read("neighbor_index").where(F.col("index_run") == index_run).drop("index_run")
+def _of_run(tables: Warehouse, name: str, index_run: str) -> DataFrame:
+    return tables.read(name).where(F.col("index_run") == index_run).drop("index_run")
 
 
-def published_index(
-    tables: Warehouse, classifier: ModelSet, experiment: str, data_version: int
-) -> DataFrame | None:
-    """The index that was published for exactly this model and data version, if one was."""
-    index_run = _index_run(tables, classifier, experiment, data_version)
-    published = tables.table("neighbor_index").has(index_run)
-    return _index_rows(tables, index_run) if published else None
+def build_index(classifier: ModelSet, images: DataFrame) -> CellIndex:
+    """The features of images, with their ``label``, divided into cells for searching."""
+    described = with_features(classifier, classifier.each(images))
+    return neighbors.build_index(described.selectExpr("line_id AS neighbor_id", "label", "features"))
+
+
+def registered_index(tables: Warehouse, experiment: str) -> Row | None:
+    """``index_run``, model ``run_id`` and ``data_version`` of the stored index that is champion."""
+    if not tables.table("neighbor_cells").version():
+        return None
+    entry = tables.read("best_model_data").where(F.col("model_name") == experiment + INDEX_SUFFIX)
+    cells = tables.read("neighbor_cells").join(entry.selectExpr("run_id AS index_run"), "index_run")
+    return cells.select("index_run", "run_id", "data_version").first()
+
+
+def load_index(tables: Warehouse, index_run: str) -> CellIndex:
+    """A published index, ready to be searched without any clustering."""
+    cells = _of_run(tables, "neighbor_cells", index_run).toArrow().sort_by("cell")
+    rows = _of_run(tables, "neighbor_index", index_run).withColumnRenamed("line_id", "neighbor_id")
+    return CellIndex(rows, as_matrix(cells["pivot"]), cells["radius"].to_numpy())
 
 
 def publish_index(
@@ -47,13 +66,25 @@ def publish_index(
     index never becomes current. The same model and data are indexed only once. Without a model
     nothing is published.
     """
-    index_run = _index_run(tables, classifier, experiment, data_version)
-    origin = {"data_version": F.lit(data_version), "index_run": F.lit(index_run)}
-    if classifier.run_ids():
-        rows = with_features(classifier, classifier.each(images)).withColumns(origin)
-        tables.table("neighbor_index").append(rows, index_run)
+    index_run = index_id(tables, classifier, experiment, data_version)
+    stored = {name: tables.table(name) for name in ("neighbor_index", "neighbor_cells")}
+    if classifier.only_run() and not stored["neighbor_cells"].has(index_run):
+        rows, pivots, radii = build_index(classifier, images)
+        cells = {"cell": pa.array(range(len(radii)), pa.int32()), "pivot": as_lists(pivots)}
+        parts = (
+            rows.withColumnRenamed("neighbor_id", "line_id"),
+            tables.spark.createDataFrame(pa.table(cells | {"radius": radii})),
+        )
+        origin = {
+            "run_id": classifier.only_run_id(),
+            "data_version": F.lit(data_version),
+            "index_run": F.lit(index_run),
+        }
+        for table, part in zip(stored.values(), parts, strict=True):
+            table.append(part.withColumns(origin), index_run, partition_by=["index_run"])
+    if classifier.only_run():
         _make_current(tables, experiment, data_version, index_run)
-    return _index_rows(tables, index_run)
+    return _of_run(tables, "neighbor_index", index_run).drop("cell")
 
 
 def _make_current(tables: Warehouse, experiment: str, data_version: int, index_run: str) -> None:
@@ -81,4 +112,4 @@ def _make_current(tables: Warehouse, experiment: str, data_version: int, index_r
     tables.table("experiment_runs").append(logged, index_run)
     champions = tables.table("best_model_data")
     current = local_frame(tables.spark, [entry], champions.schema)
-    champions.replace(upsert(champions.read(), current, ["model_name"]))
+    champions.replace_group("model_name", entry["model_name"], current, None)

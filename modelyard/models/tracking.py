@@ -3,11 +3,12 @@
 Every write is tagged with the search's id, so a job that is restarted repeats none of them.
 """
 
+import functools
 import hashlib
 import json
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from typing import Any
@@ -60,24 +61,22 @@ class Search:
     """One search of an experiment, on the rows that the table ``trained_on`` holds now.
 
     The same ``options`` on the same data make the same search, so running it again is a restart.
+    Without a table, the options must say what the data is.
     """
 
     def __init__(
-        self, tables: Warehouse, experiment: str, metric: str, trained_on: str, **options: Any
+        self, tables: Warehouse, experiment: str, metric: str, trained_on: str | None, **options: Any
     ):
         self.tables = tables
         self.experiment = experiment
         self.metric = metric
-        self.id = stable_id(experiment, metric, trained_on, tables.edition(trained_on), options)
+        edition = trained_on and tables.edition(trained_on)
+        self.id = stable_id(experiment, metric, trained_on, edition, options)
 
     def run_id(self, trial: int | str) -> str:
         """The id under which a trial is logged."""
         return stable_id(self.id, trial)
 
-    def is_promoted(self) -> bool:
-        """Whether the search has been recorded to the end."""
-        return self.tables.table("best_model_data").has(self.id)
-
     def previous_best(self) -> float | None:
         """The experiment's lowest score before this search was logged."""
         earlier = self._own(self.tables.table("experiment_runs").read(before=self.id))
@@ -111,31 +110,43 @@ class Search:
         }
         self.tables.table("trial_history").append(reports.withColumns(origin), self.id)
 
-    def save(self, trials: Sequence[Trial]) -> None:
-        """Store the trials' models under their runs, and register them as new versions."""
+    def save(self, trials: Sequence[Trial], only_last: bool = False) -> None:
+        """Store the trials' models under their runs, and register all or the last as versions."""
         models = {self.run_id(trial.number): trial.model for trial in trials}
         if models:
             registry.save_models(self.tables, model_frame(self.tables.spark, models))
-            registry.register_versions(self.tables, self.experiment, models, self.id)
+            versions = dict([models.popitem()]) if only_last else models
+            registry.register_versions(self.tables, self.experiment, versions, self.id)
 
     def promote(self) -> str | None:
         """Merge the experiment's best run into the champion registry, and name the action."""
-        champions = self.tables.table("best_model_data")
         best = runs.best_runs(self._own(self.tables.read("experiment_runs")), self.metric)
-        merged = runs.promote(champions.read(before=self.id), best)
-        return self._publish("best_model_data", merged, "model_name")
+        return self._merge("best_model_data", "model_name", lambda own: runs.promote(own, best))
+
+    def record(self, trials: Sequence[Trial], only_best: bool = False) -> str | None:
+        """Save the models that beat all earlier runs, log every trial and promote the best run.
 
-    def record(self, trials: Sequence[Trial]) -> str | None:
-        """Save the models that beat all earlier runs, log every trial and promote the best run."""
+        With ``only_best``, just the best of those models becomes a new version.
+        """
         best, improving = rank_key(self.previous_best()), []
         for trial in trials:
             if rank_key(trial.metrics[self.metric]) < best:
                 best = trial.metrics[self.metric]
                 improving.append(trial)
-        self.save(improving)
+        self.save(improving, only_best)
         self.log(trials, trials[0].model.flavor)
         return self.promote()
 
+    def staged(self) -> DataFrame:
+        """The experiment's staged trials from before this search staged its own."""
+        earlier = self.tables.table("staged_trials").read(before=self.id)
+        return earlier.where(F.col(staging.EXPERIMENT) == self.experiment)
+
+    def stage(self, trials: DataFrame, step: str = "") -> None:
+        """Make ``trials`` the experiment's staged ones, once per ``step``. No other is rewritten."""
+        table = self.tables.table("staged_trials")
+        table.replace_group(staging.EXPERIMENT, self.experiment, trials, self.id + step)
+
     def as_staged(
         self, finished: DataFrame, model_name: str, experimenter: str, version: float
     ) -> DataFrame:
@@ -154,16 +165,17 @@ class Search:
 
     def save_winner(self, staged: DataFrame) -> str | None:
         """Merge the best of some staged trials into the saved models, and name the action."""
-        saved = self.tables.table("saved_models").read(before=self.id)
-        merged = staging.save_winners(saved, staged, self.metric)
-        return self._publish("saved_models", merged, staging.EXPERIMENT)
+        merge = functools.partial(staging.save_winners, staged=staged, score=self.metric)
+        return self._merge("saved_models", staging.EXPERIMENT, merge)
 
     def _own(self, logged: DataFrame) -> DataFrame:
         return logged.where(F.col("experiment") == self.experiment)
 
-    def _publish(self, table: str, merged: DataFrame, key: str) -> str | None:
-        own_action = F.max(F.when(F.col(key) == self.experiment, F.col("action")))
-        merged, measured = materialize_measured(merged, action=own_action)
-        self.tables.table(table).replace(merged, self.id)
-        logger.info("%s of %s: %s", table, self.experiment, measured["action"])
+    def _merge(self, name: str, key: str, merge: Callable[[DataFrame], DataFrame]) -> str | None:
+        """Replace the experiment's row of a registry by what ``merge`` makes of it."""
+        table = self.tables.table(name)
+        own = table.read(before=self.id).where(F.col(key) == self.experiment)
+        merged, measured = materialize_measured(merge(own), action=F.max("action"))
+        table.replace_group(key, self.experiment, merged, self.id)
+        logger.info("%s of %s: %s", name, self.experiment, measured["action"])
         return measured["action"]

@@ -1,9 +1,12 @@
-"""Boosting under squared error on a table of cells; see :mod:`modelyard.models.boosting`."""
+"""Regression trees under squared error, grown from histograms that Spark sums over all rows.
+
+A tree knows no rows. A task uses it to route its own rows to the leaves and to tally them by
+feature bin; the tallies of all tasks are added up, and their total decides the next splits.
+"""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -11,11 +14,17 @@ from modelyard.models.format import LEAF, Tree
 
 _LEAF_PENALTY = 1.0
 _TINY = 1e-12
+_LAST_BIN = 255
 
 
 @dataclass(frozen=True)
 class BoostSettings:
-    """How to boost. With ``patience``, boosting stops after that many trees without gain."""
+    """How to boost. With ``patience``, boosting stops after that many trees without gain.
+
+    With ``overlap`` a new tree starts in every pass, while its predecessors still grow, so a fit
+    takes ``n_estimators + max_depth - 1`` passes instead of their product. Its upper splits are
+    then chosen on slightly older residuals; its last splits and its leaves always see current ones.
+    """
 
     n_estimators: int
     max_depth: int
@@ -25,95 +34,89 @@ class BoostSettings:
     colsample: float = 1.0
     patience: int | None = None
     seed: int = 0
+    overlap: bool = True
 
 
-class Totals(NamedTuple):
-    """Per cell, the number of rows and their mean label (0 for no rows)."""
-
-    count: np.ndarray
-    mean: np.ndarray
-
-
-def _grow(
-    bins: np.ndarray,
-    cuts: np.ndarray,
-    columns: np.ndarray,
-    count: np.ndarray,
-    residual: np.ndarray,
-    settings: BoostSettings,
-) -> tuple[Tree, np.ndarray]:
-    """Grow one tree level by level from histograms. Also returns each cell's leaf."""
-    width, capacity = cuts.shape[1], min(2 ** (settings.max_depth + 1), 2 * len(count) + 1)
-    feature, last_bin = np.full(capacity, LEAF), np.full(capacity, width)
-    below, node, cells = np.arange(capacity), np.zeros(len(count), np.intp), np.arange(len(count))
-    candidates, start, stop = bins[columns], 0, 1
-    for _ in range(settings.max_depth):
-        slots = node * width + candidates
-        n_left, sum_left = (
-            np.stack([np.bincount(slot, weights, stop * width)[start * width :] for slot in slots])
-            .reshape(len(columns), -1, width)
-            .swapaxes(0, 1)
-            .cumsum(axis=2)
-            for weights in (count, residual)
-        )
-        n_all, sum_all = n_left[..., -1:], sum_left[..., -1:]
-        gain = (
-            sum_left**2 / (n_left + _LEAF_PENALTY)
-            + (sum_all - sum_left) ** 2 / (n_all - n_left + _LEAF_PENALTY)
-            - sum_all**2 / (n_all + _LEAF_PENALTY)
-        )
-        allowed = np.minimum(n_left, n_all - n_left) >= settings.min_child_weight
-        gain = (gain * allowed).reshape(stop - start, -1)
-        gaining = np.flatnonzero(gain.max(axis=1) > _TINY)
-        if not len(gaining):
-            break
-        column, last_bin[start + gaining] = np.divmod(gain[gaining].argmax(axis=1), width)
-        feature[start + gaining] = columns[column]
-        below[start + gaining] = stop + 2 * np.arange(len(gaining))
-        start, stop = stop, stop + 2 * len(gaining)
-        node = below[node] + (bins.ravel()[(feature * len(cells))[node] + cells] > last_bin[node])
-
-    step = np.bincount(node, residual, stop) / (np.bincount(node, count, stop) + _LEAF_PENALTY)
-    feature, below = feature[:stop], below[:stop]
-    threshold = cuts[feature, last_bin[:stop] % width]
-    return Tree(feature, threshold, below, below + 1, settings.learning_rate * step), node
-
-
-def boost(
-    bins: np.ndarray,
-    cuts: Sequence[np.ndarray],
-    train: Totals,
-    valid: Totals,
-    settings: BoostSettings,
-) -> tuple[list[Tree], np.ndarray]:
-    """The training mean as a constant tree followed by the boosted trees, and their sum per cell.
-
-    ``bins`` has a row per feature and a column per cell; bin ``b`` ends below ``cuts[feature][b]``.
-    A cell's rows share their prediction, so the cell totals give every split gain exactly, and the
-    validation error up to a constant. Stopping early keeps the trees up to the best one.
+class BinnedTree(NamedTuple):
+    """A tree over feature bins. Rows above a node's ``last_bin`` go to the node after ``below``.
+
+    A leaf is its own ``below``. ``columns`` are the features that the tree may split on.
     """
-    random = np.random.default_rng(settings.seed)
-    width = 1 + max(map(len, cuts))
-    padded = np.array([np.pad(edges, (0, width - len(edges))) for edges in cuts], float)
-    n_columns = max(1, round(settings.colsample * len(bins)))
-    mean = train.count @ train.mean / max(1, train.count.sum())
-
-    trees, prediction = [Tree.constant(mean)], np.full(len(train.count), mean, float)
-    watching = settings.patience is not None and valid.count.any()
-    best_error, best_size, best_prediction = math.inf, 1, prediction
-    for _ in range(settings.n_estimators):
-        count = train.count
-        if settings.subsample < 1:
-            count = random.binomial(count.astype(np.int64), settings.subsample).astype(float)
-        columns = np.sort(random.choice(len(bins), n_columns, replace=False))
-        tree, leaves = _grow(
-            bins, padded, columns, count, count * (train.mean - prediction), settings
-        )
-        trees.append(tree)
-        prediction = prediction + tree.leaf[leaves]
-        error = valid.count @ (prediction - valid.mean) ** 2
-        if not watching or error < best_error:
-            best_error, best_size, best_prediction = error, len(trees), prediction
-        elif len(trees) - best_size >= settings.patience:
-            break
-    return trees[:best_size], best_prediction
+
+    number: int
+    columns: np.ndarray
+    depth: int
+    feature: np.ndarray
+    last_bin: np.ndarray
+    below: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def root(cls, number: int, columns: np.ndarray) -> Self:
+        """A tree that has not split yet."""
+        nodes = (np.zeros(1, np.int16), np.full(1, _LAST_BIN, np.uint8), np.zeros(1, np.int32))
+        return cls(number, columns, 0, *nodes, np.zeros(1))
+
+    def _is_leaf(self) -> np.ndarray:
+        return self.below == np.arange(len(self.below))
+
+    def route(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf of each row, given a row of bins per feature."""
+        n_rows = bins.shape[1]
+        nodes, rows = np.zeros(n_rows, np.intp), np.arange(n_rows)
+        start, below = self.feature.astype(np.intp) * n_rows, self.below.astype(np.intp)
+        for _ in range(self.depth):
+            above = bins.take(start.take(nodes) + rows) > self.last_bin.take(nodes)
+            nodes = below.take(nodes) + above
+        return nodes
+
+    def histogram_size(self, widths: np.ndarray) -> int:
+        """The number of cells in :meth:`histogram`, given each feature's number of bins."""
+        return np.count_nonzero(self._is_leaf()) * widths[self.columns].sum()
+
+    def histogram(self, bins: np.ndarray, residuals: np.ndarray, widths: np.ndarray) -> np.ndarray:
+        """The count of rows, then their summed residual, for each leaf, column and bin."""
+        ends, size = np.cumsum(widths[self.columns]), self.histogram_size(widths)
+        leaf_start = (np.cumsum(self._is_leaf()) - 1) * ends[-1]
+        cells = bins[self.columns] + (ends - widths[self.columns])[:, None]
+        cells = (cells + leaf_start.take(self.route(bins))).ravel()
+        sums = np.bincount(cells, np.tile(residuals, len(self.columns)), size)
+        return np.concatenate([np.bincount(cells, None, size), sums])
+
+    def deepened(self, histogram: np.ndarray, widths: np.ndarray, settings: BoostSettings) -> Self:
+        """Split every leaf that gains by it, and set all leaf values, from the total histogram."""
+        leaves, own = np.flatnonzero(self._is_leaf()), widths[self.columns]
+        column, running = np.repeat(np.arange(len(own)), own), histogram.reshape(2, len(leaves), -1)
+        running = running.cumsum(axis=2)
+        whole = running[..., [own[0] - 1]]
+        left = running - whole * column
+        right = whole - left
+
+        def mean(side: np.ndarray) -> np.ndarray:
+            return side[1] / (side[0] + _LEAF_PENALTY)
+
+        gain = mean(left) * left[1] + mean(right) * right[1] - mean(whole) * whole[1]
+        gain *= np.minimum(left[0], right[0]) >= max(1, settings.min_child_weight)
+        gaining = np.flatnonzero(gain.max(axis=1) > _TINY)
+        cell = gain[gaining].argmax(axis=1)
+
+        n_old, n_new, split = len(self.below), 2 * len(gaining), leaves[gaining]
+        feature = np.append(self.feature, np.zeros(n_new, np.int16))
+        last_bin = np.append(self.last_bin, np.full(n_new, _LAST_BIN, np.uint8))
+        below = np.append(self.below, np.arange(n_old, n_old + n_new, dtype=np.int32))
+        feature[split] = self.columns[column[cell]]
+        last_bin[split] = cell - (np.cumsum(own) - own)[column[cell]]
+        below[split] = below[n_old::2]
+        value = np.zeros(n_old + n_new)
+        value[leaves] = mean(whole)[:, 0]
+        value[n_old::2], value[n_old + 1 :: 2] = (mean(s[:, gaining, cell]) for s in (left, right))
+        nodes = (feature, last_bin, below, settings.learning_rate * value)
+        return self._make((self.number, self.columns, self.depth + 1, *nodes))
+
+    def with_thresholds(self, cuts: Sequence[np.ndarray]) -> Tree:
+        """The tree over raw values, given that bin ``b`` ends below ``cuts[feature][b]``."""
+        inner, threshold = ~self._is_leaf(), np.zeros(len(self.below))
+        first_cut = np.cumsum([0, *map(len, cuts)])[self.feature[inner]]
+        threshold[inner] = np.concatenate(cuts)[first_cut + self.last_bin[inner]]
+        feature = np.where(inner, self.feature, LEAF)
+        return Tree(feature, threshold, self.below, self.below + 1, self.value)

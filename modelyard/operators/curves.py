@@ -166,7 +166,7 @@ def trials_as_runs(reports: DataFrame, target_metrics: Sequence[str]) -> DataFra
     reported = F.map_keys("metrics")
     preferred = F.get(F.array_intersect(F.lit(list(target_metrics)), reported), 0)
     return runs.select(
-        F.concat(F.lit("trial-"), F.col("trial_id").cast("string")).alias("run_id"),
+        F.concat_ws("-", F.lit("trial"), "trial_id", "experiment").alias("run_id"),
         "experiment",
         F.lit("trial").alias("model_type"),
         F.coalesce(preferred, F.array_min(reported)).alias("target_metric"),

@@ -132,12 +132,13 @@ class Load(NamedTuple):
 
 
 def _unbroken_days(pages: DataFrame) -> DataFrame:
-    """The page ids from each station's first wanted day up to its first absent or failed day."""
+    """The page ids from each station's first wanted day up to its first absent or ``failed_day``."""
     so_far = Window.partitionBy(STATION).orderBy("req_day")
     first_day = F.coalesce("first_day", F.min("req_day").over(so_far))
     no_gap = F.datediff("req_day", first_day) == F.row_number().over(so_far) - 1
     walked = successful_prefix(pages).withColumn("no_gap", no_gap).where("kept AND no_gap")
-    return walked.select("page_id")
+    failed_day = F.max("req_day").over(Window.partitionBy(STATION)) + 1
+    return walked.select("page_id", failed_day.alias("failed_day"))
 
 
 def plan_load(baseline: Baseline, pages: DataFrame, threshold: float) -> Load:
@@ -146,15 +147,18 @@ def plan_load(baseline: Baseline, pages: DataFrame, threshold: float) -> Load:
     rows = materialize(page_format.conform(page_format.flatten(parsed, keep_empty=True)))
     fetched = rows.where("coalesce(item_pos, 0) = 0")
     days = _unbroken_days(fetched)
-    walked = rows.where("item_pos IS NOT NULL").join(days, "page_id", "left_semi")
+    reason = F.coalesce(
+        F.concat(F.lit("unparsable:"), "error"),
+        F.when(F.to_date("obs_time") >= F.col("failed_day"), "beyond_failed_day"),
+    )
+    walked = rows.where("item_pos IS NOT NULL").join(days, "page_id").withColumn("reason", reason)
 
-    # Each unsound item is a group of its own, so one pass keeps them all beside the batch.
-    columns = [*ITEM, *MOMENT, *MEASURES, "error"]
-    own_group = F.when(F.col("error").isNotNull(), F.struct(*ITEM)).alias("own_group")
-    relevant = walked.where(f"error IS NOT NULL OR {_AFTER_MARK}").select("*", own_group)
+    # Each item that is set aside is a group of its own, so one pass keeps them beside the batch.
+    own_group = F.when(F.col("reason").isNotNull(), F.struct(*ITEM)).alias("own_group")
+    relevant = walked.where(f"reason IS NOT NULL OR {_AFTER_MARK}").select("*", own_group)
     chosen = first_per_key(relevant, [*MOMENT, "own_group"], ["req_day", "item_pos"])
-    items = materialize(chosen.select(*columns))
-    gated = baseline.gate(page_format.sound(items), threshold)
+    items = materialize(chosen.select(*ITEM, *MOMENT, *MEASURES, "reason"))
+    gated = baseline.gate(items.where("reason IS NULL").drop("reason"), threshold)
 
     evidence = (
         gated.select(STATION, "obs_time", "drifted_measures")
@@ -168,7 +172,8 @@ def plan_load(baseline: Baseline, pages: DataFrame, threshold: float) -> Load:
         outcome.alias("outcome"),
         F.coalesce(F.when(~drifted, F.max("obs_time")), F.max("mark")).alias("new_mark"),
     )
-    return Load(accepted(gated), page_format.unsound(items).unionByName(rejected(gated)), report)
+    set_aside = items.where("reason IS NOT NULL").unionByName(rejected(gated))
+    return Load(accepted(gated), set_aside, report)
 
 
 def schema_anomalies(pages: DataFrame, history: DataFrame) -> DataFrame:

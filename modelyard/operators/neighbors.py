@@ -1,14 +1,16 @@
 """A k-nearest-neighbour join that does not compare all pairs.
 
 The index is divided into Voronoi cells around pivots. A query first searches its own cell, which
-bounds the distance of its k-th neighbour, and then only the cells whose border lies within that
-bound (Lu et al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce", 2012). Cells
-are searched in tiles of bounded size, and a tile returns at most k rows per query.
+bounds the distance of its k-th neighbour, and then only the cells whose border and whose outermost
+row lie within that bound (Lu et al., "Efficient Processing of k Nearest Neighbor Joins using
+MapReduce", 2012). Cells are searched in tiles of bounded size, and a tile returns at most k rows
+per query. An index is built once and can be stored and searched any number of times.
 """
 
 import functools
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,24 +20,34 @@ from pyspark.sql import functions as F
 
 from modelyard.arrays import as_matrix
 from modelyard.operators.joins import apply_to_tiles, lookup
+from modelyard.operators.partials import sum_over_partitions
 from modelyard.operators.ranking import first_per_key, top_k
 from modelyard.runtime import local_frame, materialize, materialize_measured
 
 DECIMALS = 6
-MAX_CELLS = 16_384
 TILE_ROWS = 8192
 
 # Borders are rarely crossed at right angles in many dimensions, so a cell whose border lies beyond
 # this share of the bound seldom holds a nearer neighbour.
 APPROXIMATE_REACH = 0.3
 
-_PIVOT_EXAMPLES = 16
-_PIVOT_REFINEMENTS = 4
+_PIVOT_REFINEMENTS = 3
 _CHUNK_ROWS = 512
 _DIGEST = ("_high", "_low")
 _NEIGHBORS = "query_id bigint, neighbor_id bigint, distance double"
 
 
+class CellIndex(NamedTuple):
+    """Stored ``(neighbor_id, features, cell)`` rows, and each cell's pivot and farthest distance.
+
+    There are as many cells as the square root of the rows, so a trillion rows have a million.
+    """
+
+    rows: DataFrame
+    pivots: np.ndarray
+    radii: np.ndarray
+
+
 def _chunks(n: int) -> Iterator[slice]:
     return (slice(start, start + _CHUNK_ROWS) for start in range(0, n, _CHUNK_ROWS))
 
@@ -58,16 +70,24 @@ def _home_cells(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def _cells_within(
-    vectors: np.ndarray, homes: np.ndarray, reach: np.ndarray, pivots: np.ndarray
+    vectors: np.ndarray,
+    homes: np.ndarray,
+    bounds: np.ndarray,
+    reach: float,
+    pivots: np.ndarray,
+    radii: np.ndarray,
 ) -> list[np.ndarray]:
-    """For each vector, the other cells whose border with its home cell is within its reach."""
+    """For each vector, the other cells whose ball is within its bound and border within reach."""
     cells = []
     for rows in _chunks(len(vectors)):
         own = (np.arange(len(homes[rows])), homes[rows])
         squared = _squared_distances(vectors[rows], pivots)
         margin = _tolerance(vectors[rows], pivots)
         apart = np.sqrt(_squared_distances(pivots[homes[rows]], pivots)) + margin
-        near = squared - squared[own][:, None] <= 2 * apart * (reach[rows, None] + margin)
+        bound = bounds[rows, None]
+        border = np.where(np.isinf(bound), bound, np.nan_to_num(bound) * reach) + margin
+        near = squared - squared[own][:, None] <= 2 * apart * border
+        near &= np.sqrt(squared) - radii <= bound + margin
         near[own] = False
         cells.extend(map(np.flatnonzero, near))
     return cells
@@ -91,55 +111,76 @@ def _search_tile(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
     return pa.table(columns, ["query_id", "neighbor_id", "distance"])
 
 
-def _choose_pivots(index: DataFrame, size: int) -> np.ndarray:
-    """About ``sqrt(size)`` cluster centres, from a bounded and repeatable draw of index rows.
+def _refined(rows: DataFrame, pivots: np.ndarray) -> np.ndarray:
+    """One step of k-means over all rows: each pivot moves to the mean of its cell, or goes."""
+    shared = rows.sparkSession.sparkContext.broadcast(pivots)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
+        totals = np.zeros((len(shared.value), 1 + shared.value.shape[1]))
+        for vectors in (as_matrix(batch["features"]) for batch in batches):
+            np.add.at(totals, _home_cells(vectors, shared.value), np.insert(vectors, 0, 1, axis=1))
+        return {0: totals.ravel()}
+
+    totals = sum_over_partitions(rows.select("features"), add_up)[0].reshape(len(pivots), -1)
+    shared.destroy()
+    totals = totals[totals[:, 0] > 0]
+    # Single precision hides the order of summation, so that reruns find the same cells.
+    return (totals[:, 1:] / totals[:, :1]).astype(np.float32).astype(np.float64)
 
-    Pivots only decide how the work is divided; an exact search finds the same rows with any.
-    """
-    cells = min(MAX_CELLS, math.isqrt(size))
-    wanted = cells * _PIVOT_EXAMPLES
-    draw = F.xxhash64("neighbor_id") / 2.0**64 + 0.5
-    drawn = index.where(draw <= 2 * wanted / size).orderBy(draw, "neighbor_id").limit(wanted)
-    examples = as_matrix(drawn.select("features").toArrow()["features"])
-    pivots = examples[:cells]
-    for _ in range(_PIVOT_REFINEMENTS):
-        _, homes, counts = np.unique(
-            _home_cells(examples, pivots), return_inverse=True, return_counts=True
-        )
-        pivots = np.zeros((len(counts), examples.shape[1]))
-        np.add.at(pivots, homes, examples / counts[homes, None])
-    return pivots
 
+def _in_cells(rows: DataFrame, cells: Broadcast) -> DataFrame:
+    """The rows, materialized, with their ``cell`` and their distance ``from_pivot``."""
 
-def _in_cells(rows: DataFrame, pivots: Broadcast) -> DataFrame:
-    @F.arrow_udf("int")
+    @F.arrow_udf("cell int, from_pivot double")
     def home(features: pa.Array) -> pa.Array:
-        return pa.array(_home_cells(as_matrix(features), pivots.value))
+        vectors, pivots = as_matrix(features), cells.value[0]
+        homes = _home_cells(vectors, pivots)
+        distances = np.linalg.norm(vectors - pivots[homes], axis=1)
+        return pa.StructArray.from_arrays([homes, distances], ["cell", "from_pivot"])
 
-    return materialize(rows.withColumn("cell", home("features")))
+    return materialize(rows.withColumn("_home", home("features")).select(*rows.columns, "_home.*"))
+
+
+def build_index(rows: DataFrame) -> CellIndex:
+    """Divide ``(neighbor_id, features)`` rows, with any other columns, into cells.
+
+    Pivots only decide how the work is divided; an exact search finds the same rows with any.
+    """
+    rows, measured = materialize_measured(rows, size=F.count("*"))
+    if not measured["size"]:
+        return CellIndex(rows.withColumn("cell", F.lit(0)), np.empty((0, 0)), np.empty(0))
+    n_cells, draw = math.isqrt(measured["size"]), F.xxhash64("neighbor_id") / 2.0**64 + 0.5
+    drawn = rows.where(draw <= (2 * n_cells + 64) / measured["size"]).orderBy(draw, "neighbor_id")
+    pivots = as_matrix(drawn.limit(n_cells).select("features").toArrow()["features"])
+    for _ in range(_PIVOT_REFINEMENTS):
+        pivots = _refined(rows, pivots)
+    placed = _in_cells(rows, rows.sparkSession.sparkContext.broadcast((pivots,)))
+    cells, farthest = placed.groupBy("cell").agg(F.max("from_pivot")).toArrow().columns
+    radii = np.zeros(len(pivots))
+    radii[np.asarray(cells)] = farthest
+    return CellIndex(placed.drop("from_pivot"), pivots, radii)
 
 
 def _further_visits(
-    queries: DataFrame, at_home: DataFrame, pivots: Broadcast, k: int, reach: float
+    queries: DataFrame, at_home: DataFrame, cells: Broadcast, k: int, reach: float
 ) -> DataFrame:
     """``(query_id, features, cell)`` for the cells that may beat what a query found at home."""
 
     @F.arrow_udf("array<int>")
-    def within(features: pa.Array, homes: pa.Array, radii: pa.Array) -> pa.Array:
-        vectors = as_matrix(features)
-        cells = _cells_within(vectors, np.asarray(homes), np.asarray(radii), pivots.value)
-        return pa.array(cells, pa.list_(pa.int32()))
+    def within(features: pa.Array, homes: pa.Array, bounds: pa.Array) -> pa.Array:
+        own = (as_matrix(features), np.asarray(homes), np.asarray(bounds))
+        return pa.array(_cells_within(*own, reach, *cells.value), pa.list_(pa.int32()))
 
     bounds = at_home.where(F.col("place") == k).select("query_id", "distance")
-    radius = F.coalesce(F.col("distance") * reach, F.lit(math.inf))
+    bound = F.coalesce("distance", F.lit(math.inf))
     routed = queries.join(bounds, "query_id", "left").select(
-        "query_id", "features", within("features", "cell", radius).alias("cells")
+        "query_id", "features", within("features", "cell", bound).alias("cells")
     )
     return materialize(routed).select("query_id", "features", F.explode("cells").alias("cell"))
 
 
 def _search(
-    queries: DataFrame, index: DataFrame, pivots: Broadcast, k: int, reach: float
+    queries: DataFrame, index: DataFrame, cells: Broadcast, k: int, reach: float
 ) -> DataFrame:
     """Search each query's own cell, and then the others within reach of what it found there."""
     search_tile = functools.partial(_search_tile, k=k)
@@ -152,37 +193,35 @@ def _search(
         return top_k(candidates, ["query_id"], ["distance", "neighbor_id"], k)
 
     at_home = materialize(nearest(visit(queries)))
-    further = visit(_further_visits(queries, at_home, pivots, k, reach))
+    further = visit(_further_visits(queries, at_home, cells, k, reach))
     return nearest(at_home.drop("place").unionByName(further))
 
 
-def _with_digest(vectors: DataFrame, row_id: str) -> DataFrame:
+def _with_digest(vectors: DataFrame, *columns: str) -> DataFrame:
     """The ids and vectors, with 128 bits by which identical vectors are recognised."""
     halves = (F.xxhash64(F.lit(half), "features").alias(half) for half in _DIGEST)
-    return vectors.select(row_id, "features", *halves)
+    return vectors.select(*columns, "features", *halves)
 
 
-def nearest_neighbors(
-    queries: DataFrame, index: DataFrame, k: int, reach: float = 1.0
-) -> DataFrame:
+def search(queries: DataFrame, index: CellIndex, k: int, reach: float = 1.0) -> DataFrame:
     """``(query_id, neighbor_id, distance, place)`` for each query's ``k`` nearest index rows.
 
-    The inputs are ``(query_id, features)``, which is read twice, and ``(neighbor_id, features)``.
-    Distances are Euclidean and rounded to ``DECIMALS``; ties go to the lower id. The search is
-    exact at the default ``reach``. A lower one visits fewer cells and may miss some neighbours,
-    but still returns ``k``.
+    The queries are ``(query_id, features)`` and are read twice. Distances are Euclidean and rounded
+    to ``DECIMALS``; ties go to the lower id. The search is exact at the default ``reach``. A lower
+    one visits fewer cells and may miss some neighbours, but still returns ``k``.
     """
+    spark = queries.sparkSession
+    if not len(index.pivots):
+        return local_frame(spark, [], f"{_NEIGHBORS}, place int")
+    cells = spark.sparkContext.broadcast((index.pivots, index.radii))
     # Of many identical index rows only the k lowest ids can be anyone's neighbours.
-    lowest = top_k(_with_digest(index, "neighbor_id"), _DIGEST, ["neighbor_id"], k)
-    index, kept = materialize_measured(lowest.select("neighbor_id", "features"), size=F.count("*"))
-    if not kept["size"]:
-        return local_frame(index.sparkSession, [], f"{_NEIGHBORS}, place int")
-    pivots = index.sparkSession.sparkContext.broadcast(_choose_pivots(index, kept["size"]))
+    lowest = top_k(_with_digest(index.rows, "neighbor_id", "cell"), _DIGEST, ["neighbor_id"], k)
+    members = materialize(lowest.select("neighbor_id", "features", "cell"))
 
     # Of many identical queries one searches for all.
     queries = _with_digest(queries, "query_id")
-    searching = _in_cells(first_per_key(queries, _DIGEST, ["query_id"]), pivots)
-    found = _search(searching.drop(*_DIGEST), _in_cells(index, pivots), pivots, k, reach)
+    searching = _in_cells(first_per_key(queries, _DIGEST, ["query_id"]), cells)
+    found = _search(searching.drop(*_DIGEST), members, cells, k, reach)
     answers = (
         found.groupBy("query_id")
         .agg(F.collect_list(F.struct("neighbor_id", "distance", "place")).alias("nearest"))
@@ -193,6 +232,11 @@ def nearest_neighbors(
     return shared.select("query_id", F.inline("nearest"))
 
 
+def nearest_neighbors(queries: DataFrame, rows: DataFrame, k: int, reach: float = 1.0) -> DataFrame:
+    """:func:`search` an index that is built for this one search."""
+    return search(queries, build_index(rows), k, reach)
+
+
 def exemplars(neighbors: DataFrame) -> DataFrame:
     """Per query, its ``nearest_id`` and the ``exemplar_id`` that its neighbours vote for.
 

@@ -69,8 +69,8 @@ def random_parts(
     return sum(passed, F.lit(0))
 
 
-def with_holdout(df: DataFrame, row_id: str, share: float = 0.2, seed: int = 42) -> DataFrame:
-    """Add ``split``: ``holdout`` for exactly ``ceil(share * n)`` random rows, else ``train``."""
+def holdout_side(df: DataFrame, row_id: str, share: float = 0.2, seed: int = 42) -> Column:
+    """``holdout`` for exactly ``ceil(share * n)`` random rows of ``df``, else ``train``."""
     if not 0 <= share <= 1:
         raise ValueError(f"the holdout share must lie between 0 and 1, not {share}")
 
@@ -79,7 +79,12 @@ def with_holdout(df: DataFrame, row_id: str, share: float = 0.2, seed: int = 42)
         return [held, n - held]
 
     part = random_parts(df, row_id, sizes, seed)
-    return df.withColumn("split", F.when(part == 0, "holdout").otherwise("train"))
+    return F.when(part == 0, "holdout").otherwise("train")
+
+
+def with_holdout(df: DataFrame, row_id: str, share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Add the :func:`holdout_side` as ``split``."""
+    return df.withColumn("split", holdout_side(df, row_id, share, seed))
 
 
 def with_folds(df: DataFrame, row_id: str, folds: int = 5, seed: int = 42) -> DataFrame:

@@ -1,21 +1,22 @@
 """Training and tuning the digit classifier."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.vectors import argmax, softmax
+from modelyard.functions.vectors import argmax, pixel_sum, softmax
 from modelyard.models import network, registry, similarity
 from modelyard.models.format import model_frame
-from modelyard.models.network import NetworkSettings, Report, Training, TrainingSet
+from modelyard.models.network import Averaging, NetworkSettings, Report, Training, TrainingSet
 from modelyard.models.tracking import Search, Trial, rank_key
 from modelyard.operators import metrics
 from modelyard.operators.search_space import SearchSpace, adjusted, draw_settings
 from modelyard.runtime import local_frame
 from modelyard.schemas import DIGIT_CLASSES
-from modelyard.sources.datasets import DATA_VERSION, quarantine_malformed, version_lines
+from modelyard.sources import datasets
+from modelyard.sources.datasets import DATA_VERSION
 from modelyard.sources.requests import DIGITS
 from modelyard.sources.warehouse import Warehouse
 
@@ -26,6 +27,8 @@ CLASSIFIER_SPACE = {
 }
 DEFAULT_SETTINGS = NetworkSettings(l1=128, lr=0.015, batch_size=64, seed=42)
 RUNGS = (1, 2, 4, 8)
+# Raise the number of shards to the cores that may train; no other setting of a cluster matters.
+AVERAGING = Averaging()
 
 _RESUME_REPORT = """attempt int, epoch int, n_train bigint, n_valid bigint, loss double,
     accuracy double"""
@@ -33,10 +36,21 @@ _HALVING_REPORT = """rung int, place int, trial int, l1 int, lr double, batch_si
     n_valid bigint, loss double, accuracy double, survives boolean"""
 _JOB_REPORT = """label int, n_train bigint, n_valid bigint, acc_percentage double, loss double,
     accuracy double, previous_loss double, improved boolean, index_rows bigint, promoted boolean"""
+_CSV_REPORT = """label int, data_version int, n_train bigint, n_valid bigint, pixel_sum bigint,
+    n_correct bigint"""
 
 
-def _search(tables: Warehouse, experiment: str, data_version: int, **options: Any) -> Search:
-    return Search(tables, experiment, "loss", "digit_lines", data_version=data_version, **options)
+def _prepare(
+    tables: Warehouse, experiment: str, data_version: int, averaging: Sequence[int], **options: Any
+) -> tuple[Search, TrainingSet]:
+    """A search and its images. It is a new search whenever the data version's content changes."""
+    options |= {
+        "data": (data_version, datasets.version_edition(tables, experiment, data_version)),
+        "averaging": averaging,
+    }
+    lines = datasets.version_lines(tables, experiment, data_version)
+    search = Search(tables, experiment, "loss", None, **options)
+    return search, TrainingSet(lines, Averaging(*averaging))
 
 
 def _training(search: Search, data: TrainingSet, trials: Mapping[int, NetworkSettings]) -> Training:
@@ -70,14 +84,14 @@ def fit_digit_classifier(
     experiment: str = DIGITS,
     data_version: int = DATA_VERSION,
     epochs: int = 10,
+    averaging: Sequence[int] = AVERAGING,
 ) -> DataFrame:
     """Train and save the digit network, and classify the valid images with the saved copy.
 
     Validation loss, accuracy and class accuracies after every epoch go to the trial history.
     """
     tables = Warehouse(spark, data_dir, output_dir)
-    search = _search(tables, experiment, data_version, epochs=epochs)
-    data = TrainingSet(version_lines(tables, experiment, data_version))
+    search, data = _prepare(tables, experiment, data_version, averaging, epochs=epochs)
     training = _training(search, data, {1: DEFAULT_SETTINGS})
     training.run(epochs)
     _log_epochs(search, training)
@@ -92,6 +106,49 @@ def fit_digit_classifier(
     )
 
 
+def train_from_csv_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    train: str | None = None,
+    valid: str | None = None,
+    experiment: str = DIGITS,
+    origin: str = "csv",
+    epochs: int = 10,
+    averaging: Sequence[int] = AVERAGING,
+) -> DataFrame:
+    """Make delivered CSV files a new data version, and train and save the classifier on it.
+
+    ``train`` and ``valid`` are files or folders, by default ``train`` and ``valid`` in the data
+    folder. Malformed lines are quarantined. Returns each class's images and correct answers.
+    """
+    tables = Warehouse(spark, data_dir, output_dir)
+    locations = (train or f"{data_dir}/train", valid or f"{data_dir}/valid")
+    data_version = datasets.publish_csv(tables, experiment, origin, *locations)
+    search, data = _prepare(tables, experiment, data_version, averaging, epochs=epochs)
+    training = _training(search, data, {1: DEFAULT_SETTINGS})
+    training.run(epochs)
+    _log_epochs(search, training)
+    last = training.last_reports()[1]
+    trial = Trial(1, _params(DEFAULT_SETTINGS, data_version), last.metrics(), training.model(last))
+    search.save([trial])
+    search.log([trial], "dense")
+
+    totals = data.images.groupBy("label").agg(
+        F.count_if(F.col("split") == "train").alias("n_train"),
+        F.sum(pixel_sum("pixels").cast("bigint")).alias("pixel_sum"),
+    )
+    loaded = {row.label: row.asDict() for row in totals.collect()}
+    rows = [
+        {"label": label, "data_version": data_version, "n_train": 0, "pixel_sum": 0}
+        | {"n_valid": last.n_images[label], "n_correct": last.n_correct[label]}
+        | loaded.get(label, {})
+        for label in range(DIGIT_CLASSES)
+    ]
+    return local_frame(spark, rows, _CSV_REPORT)
+
+
 def resume_digit_training(
     spark: SparkSession,
     data_dir: str,
@@ -101,26 +158,27 @@ def resume_digit_training(
     data_version: int = DATA_VERSION,
     stop_after: int = 5,
     epochs: int = 10,
+    averaging: Sequence[int] = AVERAGING,
 ) -> DataFrame:
     """Train in two attempts, the second knowing only the data and the first one's checkpoints.
 
     The second attempt reports the restored model before it trains on, to show nothing was lost.
     """
     tables = Warehouse(spark, data_dir, output_dir)
-    search = _search(tables, experiment, data_version, stop_after=stop_after, epochs=epochs)
-    data = TrainingSet(version_lines(tables, experiment, data_version))
+    attempts = {"stop_after": stop_after, "epochs": epochs}
+    search, data = _prepare(tables, experiment, data_version, averaging, **attempts)
 
     first = _training(search, data, {1: DEFAULT_SETTINGS})
     first.run(stop_after)
     second = _training(search, data, {1: DEFAULT_SETTINGS})
-    restored = second.validate()
+    restored = second.validate(stop_after)
     second.run(epochs)
 
-    attempts = {1: first.reports, 2: restored + second.reports[len(first.reports) :]}
+    curves = {1: first.reports[:stop_after], 2: restored + second.reports[stop_after:]}
     sizes = {"n_train": data.n_train, "n_valid": data.n_valid}
     rows = [
         {"attempt": attempt, "epoch": report.epoch, **sizes, **report.metrics()}
-        for attempt, reports in attempts.items()
+        for attempt, reports in curves.items()
         for report in reports
     ]
     return local_frame(spark, rows, _RESUME_REPORT)
@@ -136,6 +194,7 @@ def tune_classifier_halving(
     trials: int = 8,
     space: SearchSpace | None = None,
     seed: int = 42,
+    averaging: Sequence[int] = AVERAGING,
 ) -> DataFrame:
     """Search the classifier's settings, training only the better half on after each rung.
 
@@ -143,8 +202,7 @@ def tune_classifier_halving(
     """
     tables = Warehouse(spark, data_dir, output_dir)
     settings = _drawn_trials(spark, experiment, space, trials, seed)
-    search = _search(tables, experiment, data_version, trials=settings)
-    data = TrainingSet(version_lines(tables, experiment, data_version))
+    search, data = _prepare(tables, experiment, data_version, averaging, trials=settings)
     training = _training(search, data, settings)
     training.run(RUNGS[-1], RUNGS)
     finished = [
@@ -177,6 +235,7 @@ def digit_training_job(
     max_epochs: int = 1,
     space: SearchSpace | None = None,
     seed: int = 42,
+    averaging: Sequence[int] = AVERAGING,
 ) -> DataFrame:
     """The digit job: tune on a data version, and publish the result only if it is an improvement.
 
@@ -185,10 +244,25 @@ def digit_training_job(
     A restart resumes from the last finished epoch. Returns one row per class.
     """
     tables = Warehouse(spark, data_dir, output_dir)
+    return tune(tables, experiment, data_version, trials, max_epochs, space, seed, averaging)[1]
+
+
+def tune(
+    tables: Warehouse,
+    experiment: str,
+    data_version: int,
+    trials: int,
+    max_epochs: int,
+    space: SearchSpace | None = None,
+    seed: int = 42,
+    averaging: Sequence[int] = AVERAGING,
+) -> tuple[Search, DataFrame]:
+    """Do :func:`digit_training_job`, and return its search with its report."""
+    spark = tables.spark
     settings = _drawn_trials(spark, experiment, space, trials, seed)
-    search = _search(tables, experiment, data_version, trials=settings, epochs=max_epochs)
-    data = TrainingSet(version_lines(tables, experiment, data_version))
-    quarantine_malformed(tables, data.lines)
+    budget = {"trials": settings, "epochs": max_epochs}
+    search, data = _prepare(tables, experiment, data_version, averaging, **budget)
+    datasets.quarantine_malformed(tables, data.lines)
     training = _training(search, data, settings)
     training.run(max_epochs, RUNGS)
     best = min(training.last_reports().values(), key=lambda report: rank_key(report.loss))
@@ -214,7 +288,7 @@ def digit_training_job(
     }
     n_train = {row.label: row.n_images for row in classes if row.split == "train"}
     rows = [_class_row(best, label, n_train) | outcome for label in range(DIGIT_CLASSES)]
-    return local_frame(spark, rows, _JOB_REPORT)
+    return search, local_frame(spark, rows, _JOB_REPORT)
 
 
 def _class_row(report: Report, label: int, n_train: Mapping[int, int]) -> dict[str, Any]:

@@ -33,7 +33,7 @@ def read_digit_csv(
     lines = images.read_csv_lines(spark, csv_dir) if csv_dir else spread(tables.read("digit_lines"))
     parsed = materialize(images.parse_lines(lines))
     datasets.quarantine_malformed(tables, parsed)
-    return parsed.drop("csv_line")
+    return parsed.drop("csv_line", "location")
 
 
 def load_dataset_version(
@@ -81,7 +81,7 @@ def image_batches(
 ) -> DataFrame:
     """Give each file's images dense row numbers and consecutive mini-batch numbers."""
     found = _all_images(Warehouse(spark, data_dir, output_dir)).select("line_id", "file_path")
-    return with_batches(materialize(found), ["file_path"], ["line_id"], batch_size)
+    return with_batches(found, ["file_path"], ["line_id"], batch_size)
 
 
 def normalize_pixels(

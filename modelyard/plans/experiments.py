@@ -105,16 +105,16 @@ def sample_trials(
 
 def log_trial_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record each trial once in the run log with its final metrics, and list those metrics."""
-    log = Warehouse(spark, data_dir, output_dir).table("experiment_runs")
-    reports = _unfolded_reports(spark, data_dir, output_dir)
+    tables = Warehouse(spark, data_dir, output_dir)
+    log, reports = tables.table("experiment_runs"), _unfolded_reports(spark, data_dir, output_dir)
     finished = materialize(curves.trials_as_runs(reports, LOSS_METRICS))
-    keys = ["experiment", "run_id"]
-    log.append_absent(finished, keys)
+    log.append_absent(finished, ["run_id"])
     return (
-        log.read()
-        .join(finished, keys, "left_semi")
+        log.appended(0, log.version())
+        .join(finished, "run_id", "left_semi")
         .select(
-            *keys,
+            "experiment",
+            "run_id",
             F.explode("metrics").alias("metric", "metric_value"),
             F.col("params")["steps"].alias("steps"),
             "started_at",

@@ -77,9 +77,11 @@ SELECT experiment, trial, 'squared_error' AS objective,
 FROM (SELECT *, {_DRAWS} FROM trials)"""
 
 LOG_TRIAL_RUNS = f"""WITH {REPORTS}
-SELECT experiment, 'trial-' || trial_id AS run_id, metric, last_value AS metric_value,
+SELECT experiment, concat_ws('-', 'trial', trial_id, experiment) AS run_id, metric,
+    last_value AS metric_value,
     (max(last_step) OVER trial)::varchar AS steps, min(first_logged) OVER trial AS started_at
-FROM curves WHERE fold IS NULL WINDOW trial AS (PARTITION BY experiment, trial_id)"""
+FROM curves WHERE fold IS NULL AND run_id NOT IN (SELECT r.run_id FROM experiment_runs r)
+WINDOW trial AS (PARTITION BY experiment, trial_id)"""
 
 BEST_TRIAL = f"""WITH {REPORTS}
 SELECT c.experiment, c.trial_id, last_step, last_value AS loss, a.metric_value AS accuracy

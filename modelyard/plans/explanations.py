@@ -1,67 +1,15 @@
 """Explaining a classification by the training images that the classifier finds most similar."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from modelyard.functions.vectors import argmax, percentages
 from modelyard.models import registry, similarity
+from modelyard.models.gallery import NEIGHBORS, Gallery
 from modelyard.models.scoring import ModelSet
 from modelyard.operators import neighbors
-from modelyard.operators.joins import lookup
-from modelyard.runtime import materialize
-from modelyard.sources import images
 from modelyard.sources.datasets import DATA_VERSION, version_images
-from modelyard.sources.requests import DIGITS, once_each, parse_requests
+from modelyard.sources.requests import DIGITS
 from modelyard.sources.warehouse import Warehouse
 
-NEIGHBORS = 3
-
-
-class _Gallery:
-    """The images of a data version as the production classifier sees them.
-
-    Train features come from the published index if it matches, and are computed otherwise.
-    """
-
-    def __init__(
-        self, tables: Warehouse, data_version: int, query_splits: Sequence[str] = ("valid",)
-    ):
-        self._tables = tables
-        self.classifier = ModelSet(registry.production_model(tables, DIGITS))
-        index = similarity.published_index(tables, self.classifier, DIGITS, data_version)
-        splits = ["train", *query_splits] if index is None else query_splits
-        found = self.classifier.each(version_images(tables, DIGITS, data_version, splits))
-        described = similarity.with_features(self.classifier, found)
-        self._described = materialize(described.select("line_id", "split", "label", "features"))
-        index = self._described.where("split = 'train'") if index is None else index
-        self._index = index.withColumnsRenamed(
-            {"line_id": "neighbor_id", "label": "neighbor_label"}
-        )
-
-    def queries(self) -> DataFrame:
-        """The images of the query splits."""
-        return self._described.where("split != 'train'").withColumnRenamed("line_id", "query_id")
-
-    def nearest(self, queries: DataFrame, k: int, reach: float = 1.0) -> DataFrame:
-        """Each query's ``k`` nearest train images."""
-        return neighbors.nearest_neighbors(queries, self._index, k, reach)
-
-    def with_labels(self, found: DataFrame) -> DataFrame:
-        """Add the label of each row's neighbour, which any number of rows may share."""
-        return lookup(found, self._index.select("neighbor_id", "neighbor_label"), ["neighbor_id"])
-
-    def explain(self, queries: DataFrame, k: int) -> DataFrame:
-        """Each query's exemplar with its label and pixels. Only the chosen lines are parsed."""
-        chosen = materialize(neighbors.exemplars(self.nearest(queries, k)))
-        wanted = chosen.select(F.col("exemplar_id").alias("line_id")).distinct()
-        lines = self._tables.read("digit_lines").join(wanted, "line_id", "left_semi")
-        shown = images.parse_lines(lines).selectExpr(
-            "line_id AS exemplar_id", "label AS exemplar_label", "pixels AS exemplar_pixels"
-        )
-        return lookup(chosen, shown, ["exemplar_id"]).select(*chosen.columns, *shown.columns[1:])
-
 
 def rebuild_neighbor_index(
     spark: SparkSession,
@@ -87,8 +35,8 @@ def knn_join(
     k: int = NEIGHBORS,
 ) -> DataFrame:
     """Find exactly the most similar train images for every valid image."""
-    gallery = _Gallery(Warehouse(spark, data_dir, output_dir), data_version)
-    found = gallery.with_labels(gallery.nearest(gallery.queries(), k))
+    gallery = Gallery.of_version(Warehouse(spark, data_dir, output_dir), data_version)
+    found = gallery.with_labels(gallery.nearest(gallery.valid_queries(), k))
     return found.select("query_id", "place", "neighbor_id", "neighbor_label", "distance")
 
 
@@ -102,8 +50,8 @@ def knn_join_approx(
     reach: float = neighbors.APPROXIMATE_REACH,
 ) -> DataFrame:
     """Find similar train images for every valid image, visiting only the most promising cells."""
-    gallery = _Gallery(Warehouse(spark, data_dir, output_dir), data_version)
-    found = gallery.nearest(gallery.queries(), k, reach)
+    gallery = Gallery.of_version(Warehouse(spark, data_dir, output_dir), data_version)
+    found = gallery.nearest(gallery.valid_queries(), k, reach)
     return found.select("query_id", "place", "neighbor_id", "distance")
 
 
@@ -116,8 +64,8 @@ def nearest_exemplar(
     k: int = NEIGHBORS,
 ) -> DataFrame:
     """Explain each valid image by a train image, chosen by nearness and by the neighbours' vote."""
-    gallery = _Gallery(Warehouse(spark, data_dir, output_dir), data_version)
-    return gallery.explain(gallery.queries(), k)
+    gallery = Gallery.of_version(Warehouse(spark, data_dir, output_dir), data_version)
+    return gallery.explain(gallery.valid_queries(), k)
 
 
 def classify_and_explain(
@@ -133,24 +81,5 @@ def classify_and_explain(
     Requests and train images go through the same model, so their features are comparable.
     """
     tables = Warehouse(spark, data_dir, output_dir)
-    gallery = _Gallery(tables, data_version, query_splits=())
-    run_id = F.lit(next(iter(gallery.classifier.run_ids()), None)).cast("string")
-    requests = parse_requests(tables.read("predict_requests"), DIGITS).withColumn("run_id", run_id)
-    error = F.when(F.col("fault").isNotNull(), "invalid_request").when(
-        run_id.isNull(), "unknown_model"
-    )
-    classified = similarity.with_features(gallery.classifier, requests, "input").select(
-        "request_id", percentages("output").alias("percentages"), "features", error.alias("error")
-    )
-    classified = materialize(once_each(classified))
-
-    queries = classified.where("error IS NULL").withColumnRenamed("request_id", "query_id")
-    explained = gallery.explain(queries, k).withColumnRenamed("query_id", "request_id")
-    return classified.join(explained, "request_id", "left").select(
-        "request_id",
-        "percentages",
-        argmax("percentages").alias("answer"),
-        "exemplar_id",
-        "exemplar_pixels",
-        "error",
-    )
+    gallery = Gallery.of_version(tables, data_version)
+    return gallery.answer(tables.read("predict_requests"), k).drop("exemplar_label")

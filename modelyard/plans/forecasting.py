@@ -9,18 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.expressions import local_time
+from modelyard.functions.vectors import has_null
 from modelyard.models import forecaster, registry
 from modelyard.models.forecaster import Fitted, ForecasterSettings
 from modelyard.models.format import model_frame, signature, to_model_file
 from modelyard.models.scoring import ModelSet
-from modelyard.models.tracking import Search, Trial, best_of
+from modelyard.models.tracking import Search, Trial, best_of, stable_id
 from modelyard.operators import series
 from modelyard.operators.metrics import forecast_metrics
 from modelyard.operators.search_space import SearchSpace, adjusted, draw_settings
 from modelyard.operators.series import WindowShape
-from modelyard.plans.ingest import DRIFT_GATE_THRESHOLD, TRAINING_START, weather_ingest_job
+from modelyard.plans.ingest import DRIFT_GATE_THRESHOLD, TRAINING_START, load_pages
 from modelyard.runtime import local_frame, materialize
 from modelyard.schemas import FORECAST_INPUTS, FORECAST_STEPS, MEASURES, STATION, TABLES
+from modelyard.sources import files
 from modelyard.sources.requests import FORECAST
 from modelyard.sources.warehouse import Warehouse
 
@@ -74,6 +76,29 @@ def multi_step_windows(
     return cut.select(STATION, "window_no", "start_time", "x", "y")
 
 
+def multi_measure_windows(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    measures: Sequence[str] = ("ws", "mslp", "rh"),
+    label: str = "tmp",
+    inputs: int = FORECAST_INPUTS,
+    targets: int = FORECAST_STEPS,
+) -> DataFrame:
+    """Cut each station's history into samples: several ``measures`` in, the next ``label`` out.
+
+    Every measure is forward-filled on its own. What is still null stays in its place.
+    """
+    if not measures or not {*measures, label} <= set(MEASURES):
+        raise ValueError(f"inputs and label must be among {', '.join(MEASURES)}")
+    history = Warehouse(spark, data_dir, output_dir).read("weather_obs")
+    points = series.points(history, STATION, "obs_time", label, measures)
+    shape = WindowShape(inputs, targets)
+    cut = series.windows(series.segments(points, STATION, shape), shape)
+    return cut.select(STATION, "window_no", "start_time", "x", "y")
+
+
 def one_step_windows(
     spark: SparkSession,
     data_dir: str,
@@ -186,10 +211,10 @@ class _ForecasterSearch:
         ]
         scores = local_frame(self._spark, rows, TABLES["finished_trials"]).drop("model_file")
         models = model_frame(self._spark, {str(t.number): t.model for t in self.trials})
-        files = models.select(
+        saved = models.select(
             F.col("run_id").cast("int").alias("trial"), to_model_file().alias("model_file")
         )
-        return scores.fillna(math.nan).join(files, "trial")
+        return scores.fillna(math.nan).join(saved, "trial")
 
     def report(self, best: Trial, action: str | None) -> DataFrame:
         """One row per trial."""
@@ -224,26 +249,61 @@ def weather_forecast_job(
     trials: int = 10,
     threshold: float = DRIFT_GATE_THRESHOLD,
     pages_table: str = "weather_pages",
-    incremental: bool = False,
+    incremental: bool = True,
     space: SearchSpace | None = None,
     seed: int = 42,
 ) -> DataFrame:
     """The scheduled weather job: ingest, retrain the forecaster, log the trials and promote.
 
-    It returns no rows, and trains nothing, if nothing has been loaded since its last search. If it
-    was stopped between loading and promoting, the next run finishes that search.
+    It returns no rows, and trains nothing, if it loads nothing itself. If it was stopped between
+    loading and promoting, the next run finishes that search instead of loading.
     """
     if metric not in ("mae", "mse"):
         raise ValueError(f"forecasters are judged by mae or mse, not {metric}")
     tables = Warehouse(spark, data_dir, output_dir)
+    finished = tables.path("forecast_searches", stable_id(experiment))
+    number = len(files.list_names(spark, finished)) + 1
+    history, own_load = tables.table("weather_obs"), f"forecast {experiment} {number}"
+    if not history.has(own_load):
+        load_pages(tables, threshold, pages_table, incremental, own_load)
+    if not history.has(own_load):
+        return local_frame(spark, [], _SEARCH_REPORT)
+
     draws = draw_settings(spark, experiment, adjusted(FORECASTER_SPACE, space), trials, seed)
-    loading = {"threshold": threshold, "pages_table": pages_table, "incremental": incremental}
-    weather_ingest_job(spark, data_dir, tables.path(), **loading)
     search = Search(tables, experiment, metric, "weather_obs")
-    if not tables.table("weather_obs").version() or search.is_promoted():
-        return local_frame(spark, [], _SEARCH_REPORT)
     tuned = _ForecasterSearch(search, draws, after=TRAINING_START)
-    return tuned.report(best_of(tuned.trials, metric), search.record(tuned.trials))
+    action = search.record(tuned.trials)
+    files.create_marker(spark, f"{finished}/{number}")
+    return tuned.report(best_of(tuned.trials, metric), action)
+
+
+def station_forecast_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_name: str = FORECAST
+) -> DataFrame:
+    """Forecast every station's next 24 temperatures from its last 72, with the champion model.
+
+    A forecast, or the reason why there is none, is added to ``station_forecasts`` once per station,
+    mark and model.
+    """
+    tables = Warehouse(spark, data_dir, output_dir)
+    versions = registry.named_models(tables.read("model_versions"), model_name)
+    champion = ModelSet(registry.champion_models(versions, tables.read("best_model_data")))
+    history = tables.read("weather_obs")
+    latest = series.last_points(history, STATION, "obs_time", "tmp", FORECAST_INPUTS)
+    error = (
+        F.when(F.size("values") < FORECAST_INPUTS, "short_history")
+        .when(has_null(F.col("values")), "missing_value")
+        .when(champion.only_run_id().isNull(), "unknown_model")
+    )
+    routing = {"error": error, "run_id": F.when(error.isNull(), champion.only_run_id())}
+    scored = champion.score(latest.withColumns(routing), "values")
+    forecasts = materialize(scored.selectExpr(STATION, "mark", "run_id", "output AS forecast", "error"))
+
+    table = tables.table("station_forecasts")
+    identity = F.struct(STATION, "mark", "run_id", "error").alias("identity")
+    known = table.read().select(identity)
+    table.append(forecasts.select("*", identity).join(known, "identity", "left_anti"))
+    return forecasts
 
 
 def forecast_search_job(
@@ -265,7 +325,6 @@ def forecast_search_job(
     tuned = _ForecasterSearch(search, draws, decimals=3)
     best = best_of(tuned.trials, "mae", "mse")
 
-    staging = tables.table("staged_trials")
     own = materialize(search.as_staged(tuned.finished(), experiment, experimenter, version))
-    staging.replace(staging.read().unionByName(own, allowMissingColumns=True), search.id)
+    search.stage(search.staged().unionByName(own, allowMissingColumns=True))
     return tuned.report(best, search.save_winner(own.where(F.col("trial") == best.number)))

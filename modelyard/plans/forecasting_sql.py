@@ -1,6 +1,6 @@
 """What the windowing and backtest plans return, stated in DuckDB SQL."""
 
-from modelyard.plans.common_sql import OUTPUTS, for_each
+from modelyard.plans.common_sql import OUTPUTS, PRODUCTION, for_each
 
 
 def _windows(after: str) -> str:
@@ -37,6 +37,28 @@ WINDOW series AS (PARTITION BY station_id ORDER BY obs_time)"""
 MULTI_STEP_WINDOWS = f"""WITH {_ALL_WINDOWS}
 SELECT station_id, window_no, start_time, x, y FROM windows"""
 
+MULTI_MEASURE_WINDOWS = f"""
+SELECT station_id, row_number() OVER series - 1 AS window_no, obs_time AS start_time,
+    list([ws, mslp, rh]) OVER (series ROWS BETWEEN CURRENT ROW AND 71 FOLLOWING) AS x,
+    list(tmp) OVER (series ROWS BETWEEN 72 FOLLOWING AND 95 FOLLOWING) AS y
+FROM ({FORWARD_FILL}) WINDOW series AS (PARTITION BY station_id ORDER BY obs_time)
+QUALIFY window_no < count(*) OVER (PARTITION BY station_id) - 96"""
+
+STATION_FORECAST_JOB = f"""WITH RECURSIVE {_ALL_WINDOWS}, {PRODUCTION},
+latest AS (
+    SELECT station_id, max(obs_time) AS mark, list(value ORDER BY obs_time) AS input,
+        (SELECT run_id FROM champions WHERE model_name = 'atmos_tmp') AS champion
+    FROM points WHERE window_no >= n - 72 GROUP BY station_id),
+checked AS (
+    SELECT *, CASE WHEN len(input) < 72 THEN 'short_history'
+        WHEN list_count(input) < 72 THEN 'missing_value'
+        WHEN champion IS NULL THEN 'unknown_model' END AS error
+    FROM latest),
+inputs AS (SELECT station_id AS id, champion AS run_id, input FROM checked WHERE error IS NULL),
+{OUTPUTS}
+SELECT station_id, mark, run_id, output AS forecast, error
+FROM checked LEFT JOIN outputs ON id = station_id"""
+
 ONE_STEP_WINDOWS = f"""WITH {_ALL_WINDOWS}
 SELECT station_id, window_no, target_time, span[:72] AS x, span[73] AS y
 FROM spans WHERE window_no < n - 72"""

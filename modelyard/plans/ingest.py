@@ -175,6 +175,19 @@ def gate_batch(
     return gated.select(*ITEM, *MOMENT, verdict.alias("verdict"), "drifted_measures")
 
 
+def load_pages(
+    tables: Warehouse, threshold: float, pages_table: str, incremental: bool, tag: str | None = None
+) -> DataFrame:
+    """Do :func:`weather_ingest_job`. History gets the ``tag`` only if some row is loaded."""
+    history = tables.table("weather_obs")
+    baseline = Baseline(condensed_history(tables) if incremental else history.read())
+    load = ingest.plan_load(baseline, spread(tables.read(pages_table)), threshold)
+    # History goes last: until it moves the marks, a restart arrives at the same decisions.
+    tables.table("quarantined_items").append_absent(load.quarantined, ITEM)
+    history.append(load.accepted, tag, skip_empty=True)
+    return load.report
+
+
 def weather_ingest_job(
     spark: SparkSession,
     data_dir: str,
@@ -182,20 +195,14 @@ def weather_ingest_job(
     *,
     threshold: float = DRIFT_GATE_THRESHOLD,
     pages_table: str = "weather_pages",
-    incremental: bool = False,
+    incremental: bool = True,
 ) -> DataFrame:
     """Load new pages into history, and report each station's outcome and new mark.
 
     A station's days are taken in order up to the first absent or failed one. Their sound items
-    form its batch, which is appended whole unless it drifts. Unsound items and drifted batches are
-    quarantined. Name ``landed_pages`` as ``pages_table`` to load what the last fetch landed.
-    Scheduled runs should be ``incremental``: the first then condenses history for all later ones.
+    timed before that day form its batch, which is appended whole unless it drifts. Other items and
+    drifted batches are quarantined. Name ``landed_pages`` as ``pages_table`` to load what the last
+    fetch landed. The first load condenses history, and later ones do not read it again; a one-off
+    load can save that step by turning ``incremental`` off.
     """
-    tables = Warehouse(spark, data_dir, output_dir)
-    history = tables.table("weather_obs")
-    baseline = Baseline(condensed_history(tables) if incremental else history.read())
-    load = ingest.plan_load(baseline, spread(tables.read(pages_table)), threshold)
-    # History goes last: until it moves the marks, a restart arrives at the same decisions.
-    tables.table("quarantined_items").append_absent(load.quarantined, ITEM)
-    history.append(load.accepted)
-    return load.report
+    return load_pages(Warehouse(spark, data_dir, output_dir), threshold, pages_table, incremental)

@@ -92,8 +92,10 @@ walked AS (
     UNION ALL
     SELECT p.station_id, p.req_day, p.page_id FROM walked w JOIN last_pages p
         ON p.station_id = w.station_id AND p.req_day = w.req_day + 1 AND readable),
+failures AS (SELECT station_id, max(req_day) + 1 AS failed_day FROM walked GROUP BY ALL),
 batch AS (
-    FROM new_items SEMI JOIN walked USING (page_id)
+    FROM new_items JOIN failures USING (station_id) SEMI JOIN walked USING (page_id)
+    WHERE obs_time < failed_day
     QUALIFY row_number() OVER (PARTITION BY station_id, obs_time ORDER BY req_day, item_pos) = 1),
 {_DRIFT}
 SELECT station_id, count(obs_time) AS batch_rows,

@@ -3,9 +3,9 @@
 import itertools
 import math
 from collections.abc import Mapping
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.arrays import as_records
@@ -117,10 +117,8 @@ def cross_validate_regressor(
     policies = splits.with_folds(complete, "policy_id", folds, seed)
     validation = regressor.cross_validate(policies, {1: settings}, folds)
 
-    scores = materialize(validation.fold_scores())
-    last_step = (F.size("trees") - 1).alias("step")
-    search.log_steps(validation.models.route(scores, ["trial", "fold"], [last_step]), TRIAL_SCORES)
-    for summary in curves.summarize_folds(scores, ["trial"]).collect():
+    search.log_steps(validation.models.table.withColumn("step", F.size("trees") - 1), TRIAL_SCORES)
+    for summary in curves.summarize_folds(validation.fold_scores(), ["trial"]).collect():
         best = validation.models.table.where(F.col("fold") == summary["best_fold"])
         registry.save_models(tables, best.withColumn("run_id", F.lit(search.run_id(1))))
         means = {name: summary[name] for name in TRIAL_SCORES}
@@ -147,34 +145,61 @@ def insurance_training_job(
     A trial scores the lowest holdout error that it reaches with any number of trees. Incomplete
     policies are quarantined.
     """
+    tables = Warehouse(spark, data_dir, output_dir)
+    options = {"query": query, "metric": metric, "trials": trials, "space": space, "seed": seed}
+    return tune(tables, experiment, **options).report
+
+
+class Tuned(NamedTuple):
+    """A finished holdout search, its report, and the expression for a complete policy's split."""
+
+    search: Search
+    report: DataFrame
+    split: Column
+
+
+def tune(
+    tables: Warehouse,
+    experiment: str,
+    *,
+    query: str = ALL_POLICIES,
+    metric: str = "mae",
+    trials: int = 10,
+    space: SearchSpace | None = None,
+    seed: int = 42,
+    only_best: bool = False,
+) -> Tuned:
+    """Do :func:`insurance_training_job`; with ``only_best`` it adds at most one model version."""
     if metric not in ("mae", "rmse"):
         raise ValueError(f"regressors are judged by mae or rmse, not {metric}")
-    tables = Warehouse(spark, data_dir, output_dir)
+    spark = tables.spark
     draws = draw_settings(spark, experiment, adjusted(HOLDOUT_SPACE, space), trials, seed)
     search = Search(tables, experiment, metric, POLICIES, query=query, draws=draws, seed=seed)
-    extracted = extract_policies(spark, data_dir, output_dir, statement=query)
+    extracted = extract_policies(spark, tables.data_dir, tables.path(), statement=query)
     if query != ALL_POLICIES:
         # Training reads its rows several times, and a caller's query may be costly or random.
         extracted = materialize(extracted)
     set_aside = regressor.incomplete(extracted)
     tables.table("quarantined_policies").append_absent(set_aside, ["policy_id"])
-    policies = splits.with_holdout(regressor.complete(extracted), "policy_id", seed=seed)
+    split = splits.holdout_side(regressor.complete(extracted), "policy_id", seed=seed)
+    policies = regressor.complete(extracted).withColumn("split", split)
 
     settings = {trial: _holdout_settings(seed + trial, **draw) for trial, draw in draws.items()}
     boosted, steps = _fit_with_holdout(search, policies, settings)
     finished = _finished_on_holdout(draws, boosted, steps)
     if not finished:
-        return local_frame(spark, [], _HOLDOUT_REPORT)
+        return Tuned(search, local_frame(spark, [], _HOLDOUT_REPORT), split)
 
     best, unboosted = best_of(finished, metric), steps.where("step = 0").first()
     shared = {
         "n_train": boosted.n_rows,
         "n_holdout": unboosted["n_holdout"],
         "baseline_mae": unboosted["mae"],
-        "action": search.record(finished),
+        "action": search.record(finished, only_best),
     }
     rows = [{"trial": t.number, "is_best": t is best, **t.params, **t.metrics} for t in finished]
-    return local_frame(spark, (row | shared for row in rows), _HOLDOUT_REPORT)
+    report = local_frame(spark, (row | shared for row in rows), _HOLDOUT_REPORT)
+    return Tuned(search, report, split)
 
 
 def _holdout_settings(seed: int, eta: float, **draw: Any) -> BoostSettings:
@@ -206,7 +231,7 @@ def _finished_by_folds(
         validation = regressor.cross_validate(policies, {n: trials[n] for n in wave}, FOLDS)
         summary = curves.summarize_folds(validation.fold_scores(), ["trial"])
         kept = summary.withColumnRenamed("best_fold", "fold").join(
-            validation.models.table, ["trial", "fold"]
+            validation.models.table.drop(*TRIAL_SCORES), ["trial", "fold"]
         )
         files = {"search_id": F.lit(search.id), "model_file": to_model_file()}
         table.append(kept.fillna(math.nan, list(TRIAL_SCORES)).withColumns(files), tag)
@@ -228,8 +253,8 @@ def insurance_cv_search_job(
 ) -> DataFrame:
     """The cross-validated search: score trials on five folds, stage them and save the winner.
 
-    The experiment's staged trials are pruned to the best three. The best replaces the saved model
-    if it is strictly better, and only then are the experiment's staged trials purged.
+    Every trial is staged, and the experiment's staged trials are then pruned to the best three. The
+    best replaces the saved model if it is strictly better, and only then are they purged.
     """
     tables = Warehouse(spark, data_dir, output_dir)
     draws = draw_settings(spark, experiment, adjusted(CROSS_VALIDATED_SPACE, space), trials, seed)
@@ -244,15 +269,14 @@ def insurance_cv_search_job(
     }
     finished = _finished_by_folds(search, policies, settings)
 
-    staged = tables.table("staged_trials")
     own = search.as_staged(finished, model_name, experimenter, version)
-    pool = staged.read(before=search.id).unionByName(own, allowMissingColumns=True)
-    is_own = F.col(staging.EXPERIMENT) == experiment
-    contenders = pool.where(is_own & finite("val_mae").isNotNull())
+    pool = search.staged().unionByName(own, allowMissingColumns=True)
+    search.stage(pool)
+    contenders = pool.where(finite("val_mae").isNotNull())
     retained = materialize(staging.best_staged(contenders, RETAINED_TRIALS).drop("place"))
-    staged.replace(pool.where(~is_own).unionByName(retained), search.id)
+    search.stage(retained, "pruned")
     action = search.save_winner(retained)
-    staged.replace(staged.read().where(~is_own), f"{search.id}-purged")
+    search.stage(retained.limit(0), "purged")
 
     rows = ({"trial": trial, **draw} for trial, draw in draws.items())
     return (

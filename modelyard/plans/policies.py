@@ -143,16 +143,8 @@ def score_policies(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables = Warehouse(spark, data_dir, output_dir)
     models = ModelSet(registry.production_models(_insurance_versions(tables)))
     policies = spread(tables.read("insurance_policies"))
-    scored = models.describe(regressor.predict(models, models.each(policies)), "model_name")
-    error = F.when(
-        features.first_missing(policies, POLICY_FEATURES).isNotNull(), "missing_value"
-    ).when(F.col("unseen"), "unseen_category")
-    return scored.select(
-        "policy_id",
-        "model_name",
-        F.when(error.isNull(), F.col("prediction")).alias("prediction"),
-        error.alias("error"),
-    )
+    priced = models.describe(regressor.price(models, models.each(policies)), "model_name")
+    return priced.select("policy_id", "model_name", "prediction", "error")
 
 
 def regression_metrics(

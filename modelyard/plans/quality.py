@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from modelyard.functions.vectors import argmax, percentages
 from modelyard.models import registry, regressor
 from modelyard.models.scoring import ModelSet
+from modelyard.models.tracking import stable_id
 from modelyard.operators import drift, ingest, metrics, profiling, splits
+from modelyard.operators.deliveries import delivery_report
 from modelyard.plans.ingest import DRIFT_REPORT_THRESHOLD
-from modelyard.runtime import spread
+from modelyard.runtime import materialize, materialize_measured, spread
 from modelyard.schemas import MEASURES, POLICY_CATEGORIES, POLICY_FEATURES, STATION
 from modelyard.sources.datasets import DATA_VERSION, version_images
 from modelyard.sources.requests import DIGITS, INSURANCE, once_each, valid_requests
+from modelyard.sources.tables import AppendTable
 from modelyard.sources.warehouse import Warehouse
 
 
@@ -181,3 +184,42 @@ def intensity_skew(
         "train_mean",
         F.try_divide("served_mean", "train_mean").alias("ratio"),
     )
+
+
+def policy_delivery_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    training: str = "insurance_policies",
+    delivery: str = "policy_delivery",
+    row_id: str = "policy_id",
+    threshold: float = DRIFT_REPORT_THRESHOLD,
+    max_domain: int = 100,
+) -> DataFrame:
+    """Check a delivery against a training table's layout and distributions; take or reject it whole.
+
+    Both are names of tables in the data folder, read with the columns that they were stored with.
+    A delivery with no new, missing, retyped or drifted column is appended to the training table.
+    Any other goes to ``quarantined_deliveries`` with its reasons. Offered again, it changes nothing.
+    """
+    tables = Warehouse(spark, data_dir, output_dir)
+    delivery_id = stable_id(training, delivery, tables.source_stamp(delivery))
+    table, delivered = tables.growing_table(training), tables.as_stored(delivery)
+    stored = table.read(before=delivery_id).drop(row_id)
+    expectations = materialize(profiling.infer_expectations(stored, stored.columns, max_domain))
+    report = delivery_report(stored, delivered.drop(row_id), expectations, threshold)
+    fault = F.coalesce("anomaly", F.when(F.col("drifted"), "drifted"))
+    faults = F.sort_array(F.collect_list(F.concat(fault, F.lit(":"), "column_name")))
+    report, found = materialize_measured(report, reasons=F.array_join(faults, ","))
+    report = report.withColumn("accepted", F.lit(not found["reasons"]))
+
+    check = stable_id(delivery_id, threshold, max_domain)
+    for name, rows in (("delivery_expectations", expectations), ("delivery_reports", report)):
+        tables.table(name).append(rows.withColumn("delivery_id", F.lit(delivery_id)), check)
+    if found["reasons"]:
+        delivered = delivered.withColumn("rejected_for", F.lit(found["reasons"]))
+        folder = tables.path("quarantined_deliveries", delivery_id)
+        table = AppendTable(spark, folder, delivered.schema.toNullable().toDDL())
+    table.append(delivered, delivery_id)
+    return report

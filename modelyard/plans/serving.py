@@ -77,6 +77,28 @@ def score_forecast_requests(
     return once_each(answers.select("request_id", "run_id", forecast, "error"))
 
 
+def score_by_champion(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer all requests with the best-scoring run of their model name, whatever its stage."""
+    tables = Warehouse(spark, data_dir, output_dir)
+    parsed = parse_requests(tables.read("predict_requests"))
+    answers = serving.answer(parsed, serving.champions(tables))
+    return once_each(answers.select("request_id", "model_name", "run_id", "result", "error"))
+
+
+def answer_from_saved_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer insurance requests from the model files that searches saved, by model name."""
+    tables = Warehouse(spark, data_dir, output_dir)
+    requests = tables.read("predict_requests").where(F.col("endpoint") == INSURANCE)
+    models = serving.saved_models(tables, requests)
+    answers = serving.answer(parse_requests(requests, INSURANCE), models)
+    charge = F.get("result", 0).alias("result")
+    return once_each(answers.select("request_id", "model_name", charge, "error"))
+
+
 def prediction_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log each forecast and digit prediction once, with its input, model and image brightness."""
     tables = Warehouse(spark, data_dir, output_dir)
@@ -108,9 +130,8 @@ def reload_and_replay_models(
 
     valid = valid_requests(tables.read("predict_requests"))
     inputs = once_each(valid.select("request_id", "input"))
-    fitting = models.describe(models.each(inputs), "signature").where(
-        F.size("input") == F.col("signature.n_inputs")
-    )
+    sized = inputs.withColumn("n_inputs", F.size("input"))
+    fitting = models.each(sized, n_inputs=F.col("signature.n_inputs"))
     by_position = (
         models.score(fitting)
         .select("run_id", F.posexplode("output").alias("position", "value"))

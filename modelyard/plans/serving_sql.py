@@ -3,11 +3,11 @@
 from modelyard.plans.common_sql import OUTPUTS, PRODUCTION, REQUESTS, first_maximum, hundredths
 
 
-def answers(condition: str) -> str:
+def answers(condition: str, by_champion: str = "endpoint = 'atmos_tmp'") -> str:
     """The table ``answers`` for the requests that meet ``condition``."""
     return f"""{REQUESTS}, {PRODUCTION},
 in_service AS (
-    SELECT model_name, run_id, len(input_mean) AS n_inputs, true AS forecasts FROM champions
+    SELECT model_name, run_id, len(input_mean) AS n_inputs, true AS is_champion FROM champions
     UNION ALL SELECT model_name, run_id, len(input_mean), false FROM production),
 routed AS (
     SELECT r.*, request_id AS id,
@@ -16,7 +16,7 @@ routed AS (
             WHEN n_inputs <> len(input) THEN 'wrong_model' END AS error,
         if(error IS NULL, s.run_id, NULL) AS run_id
     FROM requests r
-    LEFT JOIN in_service s ON s.model_name = r.model_name AND forecasts = (endpoint = 'atmos_tmp')
+    LEFT JOIN in_service s ON s.model_name = r.model_name AND is_champion = ({by_champion})
     WHERE {condition}),
 inputs AS (SELECT id, run_id, input FROM routed),
 {OUTPUTS},
@@ -45,6 +45,9 @@ SELECT request_id, model_name, run_id, result[1] AS result, error FROM answers""
 SCORE_FORECAST_REQUESTS = f"""WITH RECURSIVE {answers("endpoint = 'atmos_tmp'")}
 SELECT request_id, run_id, result AS forecast, error FROM answers"""
 
+SCORE_BY_CHAMPION = f"""WITH RECURSIVE {answers("true", by_champion="true")}
+SELECT request_id, model_name, run_id, result, error FROM answers"""
+
 PREDICTION_LOG = f"""WITH RECURSIVE {answers("endpoint IN ('atmos_tmp', 'digits')")}
 SELECT request_id, received_at::date AS log_date, model_name, run_id, result,
     if(endpoint = 'digits', {first_maximum("result")}, NULL) AS answer,

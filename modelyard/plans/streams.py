@@ -1,6 +1,7 @@
-"""Backfills: each replays a stored table through a stream job and returns what the job has built.
+"""Stream jobs that catch up with a source table, stop, and return what they have built so far.
 
-To run a job on live files instead, see :mod:`modelyard.streaming`.
+Each run takes only what the table has gained since the last one in the same output folder. To keep
+a job running instead, see :mod:`modelyard.streaming`.
 """
 
 from functools import partial
@@ -9,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.expressions import local_time
-from modelyard.models import registry
 from modelyard.operators import staging
 from modelyard.plans.experiments import LOSS_METRICS
 from modelyard.plans.ingest import DRIFT_GATE_THRESHOLD
@@ -32,9 +32,11 @@ _ARRIVAL = {
 }
 
 
-def _backfill(tables: Warehouse, name: str, table: str, batches: int, job: StreamJob) -> None:
-    waves = landing.arrival_waves(tables.source(table), _ARRIVAL[table], batches)
-    landing.replay(tables, name, table, waves, job)
+def _catch_up(tables: Warehouse, name: str, table: str, batches: int, job: StreamJob) -> None:
+    def waves(rows: DataFrame) -> Waves:
+        return landing.arrival_waves(rows, _ARRIVAL[table], batches)
+
+    landing.catch_up(tables, name, table, batches, waves, job)
 
 
 def weather_ingest_stream(
@@ -42,7 +44,7 @@ def weather_ingest_stream(
 ) -> DataFrame:
     """Turn landed weather pages into new, typed history rows, exactly once."""
     tables = Warehouse(spark, data_dir, output_dir)
-    _backfill(tables, "ingest", "weather_pages", batches, weather.ingest_pages)
+    _catch_up(tables, "ingest", "weather_pages", batches, weather.ingest_pages)
     return weather.ingested_rows(tables)
 
 
@@ -57,7 +59,7 @@ def weather_gated_stream(
     """Run the drift-gated ingest as a stream, and return each batch's outcome per station."""
     tables = Warehouse(spark, data_dir, output_dir)
     job = partial(weather.gate_pages, threshold=threshold)
-    _backfill(tables, "gate", "weather_pages", batches, job)
+    _catch_up(tables, "gate", "weather_pages", batches, job)
     return tables.read("ingest_log")
 
 
@@ -66,7 +68,7 @@ def weather_profile_stream(
 ) -> DataFrame:
     """Keep each station's statistics current as rows arrive, without reading history again."""
     tables = Warehouse(spark, data_dir, output_dir)
-    _backfill(tables, "profile", "weather_obs", batches, weather.profile_history)
+    _catch_up(tables, "profile", "weather_obs", batches, weather.profile_history)
     return tables.read("weather_profile")
 
 
@@ -75,7 +77,7 @@ def score_request_stream(
 ) -> DataFrame:
     """Score requests for all three models as they arrive, and write each answer exactly once."""
     tables = Warehouse(spark, data_dir, output_dir)
-    _backfill(tables, "score", "predict_requests", batches, serving.answer_requests)
+    _catch_up(tables, "score", "predict_requests", batches, serving.answer_requests)
     return tables.read("answers").select("request_id", "endpoint", "run_id", "result", "error")
 
 
@@ -91,15 +93,10 @@ def model_swap_stream(
     Requests received before ``promoted_at`` keep the answers of the models of their time.
     """
     tables = Warehouse(spark, data_dir, output_dir)
-    versions = tables.table("model_versions")
-
-    def promote(wave: int) -> None:
-        if wave == 0:
-            versions.replace(registry.promote_staging(versions.read()), f"promoted {promoted_at}")
-
     waves = Waves(2, (F.col("received_at") >= local_time(promoted_at)).cast("int"))
-    job = partial(serving.answer_requests, endpoints=[INSURANCE])
-    landing.replay(tables, "swap", "predict_requests", waves, job, after_wave=promote)
+    job = partial(serving.answer_requests, endpoints=[INSURANCE], promote_at=promoted_at)
+    landing.catch_up(tables, "swap", "predict_requests", waves.count, lambda _: waves, job)
+    serving.promote_staging(tables, promoted_at)
     answers = tables.read("answers").where(F.col("endpoint") == INSURANCE)
     return answers.where(~F.col("error").eqNullSafe("invalid_request")).select(
         "request_id", "model_name", "model_version", F.get("result", 0).alias("result")
@@ -111,7 +108,7 @@ def champion_stream(
 ) -> DataFrame:
     """Keep the champion registry current as finished runs stream in."""
     tables = Warehouse(spark, data_dir, output_dir)
-    _backfill(tables, "champions", "experiment_runs", batches, experiments.track_champions)
+    _catch_up(tables, "champions", "experiment_runs", batches, experiments.track_champions)
     return tables.read("best_model_data")
 
 
@@ -126,7 +123,7 @@ def staged_top_k_stream(
     """Keep only each experiment's best staged trials as new ones arrive."""
     tables = Warehouse(spark, data_dir, output_dir)
     job = partial(experiments.keep_top_trials, k=k)
-    _backfill(tables, "top_trials", "staged_trials", batches, job)
+    _catch_up(tables, "top_trials", "staged_trials", batches, job)
     return staging.best_staged(tables.read("top_trials"), k).select(
         staging.EXPERIMENT, "place", "staged_id", "model_name", "val_mae"
     )
@@ -138,5 +135,5 @@ def trial_progress_stream(
     """Follow tuning trials live: the latest and the best value of every loss curve."""
     tables = Warehouse(spark, data_dir, output_dir)
     job = partial(experiments.follow_trials, metrics=LOSS_METRICS)
-    _backfill(tables, "progress", "trial_history", batches, job)
+    _catch_up(tables, "progress", "trial_history", batches, job)
     return experiments.current_progress(tables)

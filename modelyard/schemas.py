@@ -57,6 +57,8 @@ SOURCE_TABLES = {
     "model_versions": f"run_id string, model_name string, model_version int, stage string, {MODEL}",
     "predict_requests": """request_id bigint, received_at timestamp_ntz, endpoint string,
         model_name string, body string""",
+    "policy_delivery": """policy_id bigint, channel string, age string, sex string,
+        body_mass double, children int, smoker string, region string, charges double""",
 }
 
 # Tables that start empty and exist only in the output folder.
@@ -81,7 +83,16 @@ DERIVED_TABLES = {
     "dataset_images": f"""line_id bigint, file_path string, {IMAGE}, exp_name string,
         data_version int, split string""",
     "neighbor_index": """line_id bigint, label int, run_id string, data_version int,
-        features array<double>, index_run string""",
+        features array<double>, cell int, index_run string""",
+    "neighbor_cells": """run_id string, data_version int, cell int, pivot array<double>,
+        radius double, index_run string""",
+    "station_forecasts": """station_id bigint, mark timestamp_ntz, run_id string,
+        forecast array<double>, error string""",
+    "delivery_expectations": """delivery_id string, column_name string, data_type string,
+        required boolean, present_share double, allowed array<string>""",
+    "delivery_reports": """delivery_id string, column_name string, expected_type string,
+        found_type string, anomaly string, n_unexpected_null bigint, n_out_of_domain bigint,
+        distance double, drifted boolean, accepted boolean""",
     "trial_progress": """experiment string, trial_id bigint, fold int, metric string,
         n_steps bigint, last_step int, last_value double, best_step int, best_value double,
         batch_id bigint""",

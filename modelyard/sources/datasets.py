@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.runtime import materialize, materialize_measured
+from modelyard.runtime import local_frame, materialize, materialize_measured
+from modelyard.schemas import SOURCE_TABLES
 from modelyard.sources import images
 from modelyard.sources.warehouse import Warehouse
 
@@ -19,12 +20,29 @@ def _publication(experiment: str, data_version: int) -> str:
     return f"{experiment} version {data_version}"
 
 
+def _entries(tables: Warehouse, experiment: str, data_version: int) -> DataFrame:
+    wanted = (F.col("exp_name") == experiment) & (F.col("data_version") == data_version)
+    return tables.read("data_info").where(wanted)
+
+
+def version_edition(tables: Warehouse, experiment: str, data_version: int) -> tuple:
+    """Values that change with the lines, and with the files that the catalog lists for a version.
+
+    A version that was published here never changes.
+    """
+    if tables.table("data_info").has(_publication(experiment, data_version)):
+        return ()
+    listed = F.struct(F.count("*"), F.bit_xor(F.xxhash64("file_path", "split")))
+    (entries,) = _entries(tables, experiment, data_version).agg(listed).first()
+    return *tables.edition("digit_lines"), *entries
+
+
 def version_lines(
     tables: Warehouse, experiment: str, data_version: int, splits: Sequence[str] = SPLITS
 ) -> DataFrame:
     """The parsed lines, with their ``split``, of the files that make up a data version.
 
-    A version that :func:`publish_uploads` made is read from its own folders, already parsed and
+    A version that was published here is read from its own folders, already parsed and
     with its malformed lines set aside.
     """
     wanted = (
@@ -48,19 +66,61 @@ def version_images(
     return found.select("line_id", "split", "label", "pixels")
 
 
+def chosen_images(
+    tables: Warehouse, experiment: str, data_version: int, line_ids: DataFrame
+) -> DataFrame:
+    """Some images of a data version by ``line_id``. No other line is parsed."""
+    if tables.table("data_info").has(_publication(experiment, data_version)):
+        return version_images(tables, experiment, data_version).join(line_ids, "line_id", "semi")
+    return images.parse_lines(tables.read("digit_lines").join(line_ids, "line_id", "semi"))
+
+
 def quarantine_malformed(tables: Warehouse, parsed: DataFrame) -> None:
     """Set the malformed among parsed lines aside, each once, with its text and reason."""
     quarantine = tables.table("quarantined_lines")
     quarantine.append_absent(images.malformed(parsed), ["line_id", "file_path"])
 
 
-def publish_uploads(tables: Warehouse, experiment: str, origin: str) -> DataFrame:
-    """Make the files that the catalog lacks the experiment's next version; return their entries.
+def _publish(
+    tables: Warehouse, parsed: DataFrame, entries: DataFrame, experiment: str, data_version: int
+) -> None:
+    """Store a version's parsed lines. The catalog goes last, so it never names incomplete data."""
+    parsed, published = materialize(parsed), tables.table("dataset_images")
+    unwritten = published.absent(images.well_formed(parsed), ["line_id", *_VERSION_AND_SPLIT])
+    published.append(unwritten, partition_by=_VERSION_AND_SPLIT)
+    quarantine_malformed(tables, parsed)
+    tables.table("data_info").append(entries, _publication(experiment, data_version))
+
+
+def publish_csv(tables: Warehouse, experiment: str, origin: str, train: str, valid: str) -> int:
+    """Make two CSV files or folders the experiment's next version, and return its number.
 
-    The catalog is written last, so it never names data that is not complete.
+    The same two locations are one version however often they are offered. A location cannot be part
+    of two versions, so new data needs new locations.
     """
-    catalog, lines = tables.table("data_info"), tables.read("digit_lines")
-    known = catalog.read()
+    splits, catalog = {train: "train", valid: "valid"}, tables.read("data_info")
+    known = catalog.where(F.col("file_path").isin(train, valid)).collect()
+    own = [e for e in known if (e.exp_name, e.split) == (experiment, splits[e.file_path])]
+    if len(own) == 2 and own[0].data_version == own[1].data_version:
+        return own[0].data_version
+    if known or train == valid:
+        raise ValueError(f"{train} and {valid} must be two locations that no other version uses")
+
+    highest = catalog.where(F.col("exp_name") == experiment).agg(F.max("data_version")).first()[0]
+    version = {"exp_name": experiment, "data_version": (highest or 0) + 1, "data_from": origin}
+    rows = ({"file_path": path, "split": split} | version for path, split in splits.items())
+    lines = images.read_csv_lines(tables.spark, train, valid).withColumns(
+        {name: F.lit(value) for name, value in version.items()}
+        | {"split": F.when(F.col("location") == train, "train").otherwise("valid")}
+    )
+    entries = local_frame(tables.spark, rows, SOURCE_TABLES["data_info"])
+    _publish(tables, images.parse_lines(lines), entries, experiment, version["data_version"])
+    return version["data_version"]
+
+
+def publish_uploads(tables: Warehouse, experiment: str, origin: str) -> DataFrame:
+    """Make the files that the catalog lacks the experiment's next version; return the entries."""
+    known, lines = tables.read("data_info"), tables.read("digit_lines")
     highest = known.where(F.col("exp_name") == experiment).agg(F.max("data_version")).scalar()
     entry = {
         "exp_name": F.lit(experiment),
@@ -71,10 +131,5 @@ def publish_uploads(tables: Warehouse, experiment: str, origin: str) -> DataFram
     unlisted = lines.select("file_path").distinct().join(known, "file_path", "left_anti")
     uploads, new = materialize_measured(unlisted.withColumns(entry), version=F.max("data_version"))
     if new["version"] is not None:
-        parsed = materialize(images.listed_lines(lines, uploads))
-        published = tables.table("dataset_images")
-        unwritten = published.absent(images.well_formed(parsed), ["line_id", *_VERSION_AND_SPLIT])
-        published.append(unwritten, partition_by=_VERSION_AND_SPLIT)
-        quarantine_malformed(tables, parsed)
-        catalog.append(uploads, _publication(experiment, new["version"]))
+        _publish(tables, images.listed_lines(lines, uploads), uploads, experiment, new["version"])
     return uploads

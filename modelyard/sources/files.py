@@ -1,10 +1,23 @@
 """The few file operations that written tables need, on any file system that Spark can reach."""
 
+import contextlib
+import hashlib
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_STATUS = re.compile(
+    r"path=(?P<path>.*?); isDirectory=(?:true|false; length=(?P<length>\d+)).*?"
+    r"; modification_time=(?P<time>-?\d+)"
+)
+
+
+def _joined(spark: SparkSession, array: JavaObject) -> str:
+    """A Java array as lines of text, because fetching thousands of items one by one is slow."""
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(array).mkString("\n")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -16,18 +29,47 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    # Joined in the JVM, because fetching thousands of names one by one takes seconds.
     statuses = file_system.listStatus(location)
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+    return sorted(path.rpartition("/")[2] for path in _joined(spark, paths).splitlines())
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder rather than a file."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The path, length and modification time of every file at or below a path, sorted."""
+    file_system, location = _locate(spark, path)
+    found = []
+    for status in _STATUS.finditer(_joined(spark, file_system.listStatus(location))):
+        if status["length"] is None:
+            found += list_files(spark, status["path"])
+        else:
+            found.append((status["path"], int(status["length"]), int(status["time"])))
+    return sorted(found)
+
+
+def stamp(spark: SparkSession, path: str) -> str:
+    """A digest that changes when a file at or below a path is added, removed or rewritten."""
+    listed = [(name.rpartition("/")[2], *rest) for name, *rest in list_files(spark, path)]
+    return hashlib.sha256(repr(listed).encode()).hexdigest()[:24]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    with contextlib.closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
-def stamp(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files at or below a path and their total length, which change with its data."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, failing if it exists."""
     file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+    with contextlib.closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

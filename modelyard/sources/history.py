@@ -17,13 +17,15 @@ def condensed_history(tables: Warehouse) -> DataFrame:
     which are folded into it every ``LOADS_PER_REFRESH`` loads.
     """
     history, condensed = tables.table("weather_obs"), tables.table("condensed_history")
-    *delivery, loads = tables.edition("weather_obs")
+    stamp, loads = tables.edition("weather_obs")
+    origin = f"{stamp} less {history.withdrawn().version()}"
     covered = loads - loads % LOADS_PER_REFRESH
     previous = covered - LOADS_PER_REFRESH
-    if condensed.has(f"{delivery} {previous}"):
-        rows = condensed.read().unionByName(weighted(history.appended(previous, covered)))
-    else:
-        rows = tables.source("weather_obs").unionByName(history.appended(0, covered))
-    refreshed = condense(rows, [STATION], MEASURES, obs_time=F.max("obs_time"))
-    condensed.replace(refreshed, f"{delivery} {covered}")
+    if not condensed.has(f"{origin} {covered}"):
+        if condensed.has(f"{origin} {previous}"):
+            rows = condensed.read().unionByName(weighted(history.appended(previous, covered)))
+        else:
+            rows = tables.source("weather_obs").unionByName(history.appended(0, covered))
+        refreshed = condense(rows, [STATION], MEASURES, obs_time=F.max("obs_time"))
+        condensed.replace(refreshed, f"{origin} {covered}")
     return condensed.read().unionByName(weighted(history.appended(covered, loads)))

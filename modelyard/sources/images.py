@@ -1,5 +1,7 @@
 """Labelled digit images in CSV lines: a label from 0 to 9, then 784 pixels from 0 to 255."""
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from modelyard.functions.expressions import with_fields
 from modelyard.functions.vectors import PIXEL_MAX
 from modelyard.operators.joins import lookup
 from modelyard.operators.ordering import with_ordinal
-from modelyard.runtime import materialize, spread
+from modelyard.runtime import spread
 from modelyard.schemas import IMAGE, IMAGE_PIXELS
 
 MAX_FILTERED_FILES = 256
@@ -18,18 +20,21 @@ _CELLS = r"\A[0-9]{1,3}+(?:,[0-9]{1,3}+)*+\z"
 _DIGITS_AND_COMMAS = r"\A[0-9,]++\z"
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a CSV file or a folder of them, numbered in file and line order."""
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        F.lit(path).alias("folder"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("csv_line"),
+def read_csv_lines(spark: SparkSession, *locations: str) -> DataFrame:
+    """The lines of CSV files or folders of them, with their ``location``, numbered in file order."""
+    parts = (
+        spark.read.text(location, recursiveFileLookup=True).select(
+            F.lit(location).alias("location"),
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("csv_line"),
+        )
+        for location in locations
     )
-    order = ["file_path", "split_start", "position"]
-    numbered = with_ordinal(materialize(lines), ["folder"], order, "line_id")
-    return numbered.select("line_id", "file_path", "csv_line")
+    order = ["location", "file_path", "split_start", "position"]
+    numbered = with_ordinal(functools.reduce(DataFrame.union, parts), [], order, "line_id")
+    return numbered.select("line_id", "file_path", "csv_line", "location")
 
 
 def _cells(line: Column) -> Column:

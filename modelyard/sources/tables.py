@@ -4,26 +4,36 @@ Every write goes to a new subfolder and counts only once an empty marker file na
 that stops midway leaves nothing that a reader sees. Nothing is overwritten or deleted. A write may
 carry a *tag*, such as a stream's batch number; a second write with the same tag is skipped, which
 makes restarts safe. A table has one writer at a time.
+
+Markers lie in pages and tags point to their page, so no read or write lists a table's whole past.
 """
 
 import hashlib
-import itertools
+import json
 import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from modelyard.functions.expressions import any_of
 from modelyard.runtime import local_frame, materialize_measured
 from modelyard.sources import files
 
 logger = logging.getLogger(__name__)
 
-_MARKER = re.compile(r"(?P<name>[0-9]+-[0-9a-f]+)\.(?P<digest>[0-9a-f]+)")
+MARKERS_PER_PAGE = 1024
+# So many appends are merged into one folder, so many of those into one again, and so on.
+MERGE_FACTOR = 16
+PROBED_RANGES = 32
+# So many groups of a snapshot may be replaced on their own before it is written whole again.
+MAX_PATCHES = 16
+
+_MARKER = re.compile(r"(?P<name>(?P<number>[0-9]+)-[0-9a-f]+)\.(?P<digest>[0-9a-f]+)")
 
 
 class _Commit(NamedTuple):
@@ -35,6 +45,15 @@ def _digest(tag: str) -> str:
     return hashlib.sha256(tag.encode()).hexdigest()[:24]
 
 
+def _new_name(number: int) -> str:
+    return f"{number:010d}-{uuid.uuid4().hex[:8]}"
+
+
+def row_digest(rows: DataFrame) -> Column:
+    """A digest of all of a row's values, by which a row that is delivered again is recognised."""
+    return F.md5(F.to_json(F.struct(*rows.columns)))
+
+
 class Table:
     """A folder of commits on top of the rows that ``base`` reads, if the table starts with any."""
 
@@ -52,88 +71,140 @@ class Table:
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has completed."""
-        return _digest(tag) in {commit.tag_digest for commit in self._commits()}
-
-    def version(self) -> int:
-        """The number of completed writes."""
-        return len(self._commits())
-
-    def _commits(self, before: str | None = None) -> list[_Commit]:
-        markers = map(_MARKER.fullmatch, files.list_names(self.spark, f"{self.path}/_commits"))
-        commits = (
-            _Commit(f"{self.path}/commit={marker['name']}", marker["digest"])
-            for marker in markers
-            if marker
-        )
-        stop = before and _digest(before)
-        return list(itertools.takewhile(lambda commit: commit.tag_digest != stop, commits))
+        return self._number_of(tag) is not None
+
+    def version(self, before: str | None = None) -> int:
+        """The number of completed writes, or of those before the one tagged ``before``."""
+        if before is not None and (number := self._number_of(before)):
+            return number - 1
+        pages = reversed(self._pages_in("_commits"))
+        return next((max(commits) for page in pages if (commits := self._markers(page))), 0)
+
+    def _pages_in(self, folder: str) -> list[str]:
+        names = files.list_names(self.spark, f"{self.path}/{folder}")
+        return [f"_commits/{name}" for name in names if name.isdigit()]
+
+    def _markers(self, folder: str) -> dict[int, _Commit]:
+        markers = map(_MARKER.fullmatch, files.list_names(self.spark, f"{self.path}/{folder}"))
+        return {
+            int(marker["number"]): _Commit(f"{self.path}/commit={marker['name']}", marker["digest"])
+            for marker in filter(None, markers)
+        }
+
+    def _number_of(self, tag: str) -> int | None:
+        for page in self._pages_in(f"_tags/{_digest(tag)}"):
+            for number, commit in self._markers(page).items():
+                if commit.tag_digest == _digest(tag):
+                    return number
+        return None
+
+    def _folder_of(self, number: int) -> str:
+        return self._markers(f"_commits/{number // MARKERS_PER_PAGE:08d}")[number].folder
 
     def _commit(self, write: Callable[[str], bool], tag: str | None) -> None:
         """Let ``write`` fill a new folder, and publish the folder if it returns true."""
         if tag is not None and self.has(tag):
             logger.info("%s already has the write %s", self.path, tag)
             return
-        name = f"{self.version() + 1:010d}-{uuid.uuid4().hex[:8]}"
+        number = self.version() + 1
+        name, page = _new_name(number), f"{number // MARKERS_PER_PAGE:08d}"
         if write(f"{self.path}/commit={name}"):
-            files.create_marker(self.spark, f"{self.path}/_commits/{name}.{_digest(tag or name)}")
+            digest = _digest(tag or name)
+            if tag is not None:
+                files.make_folder(self.spark, f"{self.path}/_tags/{digest}/{page}")
+            files.create_marker(self.spark, f"{self.path}/_commits/{page}/{name}.{digest}")
             logger.info("committed %s to %s", name, self.path)
 
-    def _initial(self) -> DataFrame:
-        return local_frame(self.spark, [], self.schema) if self._base is None else self._base()
+    def _empty(self) -> DataFrame:
+        return local_frame(self.spark, [], self.schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
 
 
 class AppendTable(Table):
-    """A table that only grows. A write costs as much as its own rows, whatever is stored."""
+    """A table that only grows.
+
+    Appends are merged in tiers, so both the folders that a read opens and the times that a row is
+    rewritten grow only with the logarithm of the number of appends.
+    """
 
     def read(self, before: str | None = None) -> DataFrame:
         """All rows, or those that were there before the write tagged ``before``."""
-        commits = self._commits(before)
-        if not commits:
-            return self._initial()
-        appended = self._load(commits)
-        return appended if self._base is None else self._base().unionByName(appended)
+        version = self.version(before)
+        if self._base is None:
+            return self.appended(0, version)
+        return self._base().unionByName(self.appended(0, version)) if version else self._base()
 
     def appended(self, start: int, stop: int) -> DataFrame:
         """The rows that were added between two versions."""
-        commits = self._commits()[start:stop]
-        return self._load(commits) if commits else local_frame(self.spark, [], self.schema)
-
-    def _load(self, commits: Sequence[_Commit]) -> DataFrame:
+        return self._written(start, stop)
+
+    def folders(self, start: int, stop: int) -> list[str]:
+        """The fewest folders that hold exactly the appends between two versions."""
+        folders = []
+        while stop > start:
+            merged = self._markers(f"_merged/{stop}") if stop % MERGE_FACTOR == 0 else {}
+            size = max((size for size in merged if size <= stop - start), default=1)
+            folders.append(merged[size].folder if size > 1 else self._folder_of(stop))
+            stop -= size
+        return folders[::-1]
+
+    def _written(self, start: int, stop: int) -> DataFrame:
+        if stop <= start:
+            return self._empty()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return self._conform(reader.parquet(*(commit.folder for commit in commits)))
+        return self._conform(reader.parquet(*self.folders(start, stop)))
 
     def append(
-        self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        tag: str | None = None,
+        partition_by: Sequence[str] = (),
+        skip_empty: bool = False,
     ) -> None:
-        """Add ``rows``. An untagged write of no rows leaves the version as it is."""
+        """Add ``rows``. A write of no rows counts only if it is tagged and not ``skip_empty``."""
 
         def write(folder: str) -> bool:
             written = Observation()
             counted = self._conform(rows).observe(written, F.count("*").alias("rows"))
             counted.write.parquet(folder, partitionBy=list(partition_by))
-            return tag is not None or written.get["rows"] > 0
+            return (tag is not None and not skip_empty) or written.get["rows"] > 0
 
         self._commit(write, tag)
+        self._merge_last(partition_by)
+
+    def _merge_last(self, partition_by: Sequence[str]) -> None:
+        version, size = self.version(), 1
+        while version and version % (size * MERGE_FACTOR) == 0:
+            size *= MERGE_FACTOR
+        if size > 1 and size not in self._markers(f"_merged/{version}"):
+            name, rows = _new_name(size), self._written(version - size, version)
+            rows.write.parquet(f"{self.path}/commit={name}", partitionBy=list(partition_by))
+            files.create_marker(self.spark, f"{self.path}/_merged/{version}/{name}.{_digest(name)}")
 
     def alongside(self, rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-        """``rows``, materialized, and the stored rows within the range of their ``column``.
+        """``rows``, materialized, and the stored rows whose ``column`` lies close to one of theirs.
 
-        If the column is a time or a rising id, Parquet statistics then skip the older files.
+        If the column is a time or a rising id, Parquet statistics then skip the older files. The
+        values are covered by several ranges, so one late row does not pull in all that came since.
         """
         value, data_type = F.col(column), rows.schema[column].dataType
-        rows, span = materialize_measured(
-            rows, lo=F.min(value).cast("string"), hi=F.max(value).cast("string")
-        )
-        lo, hi = (F.lit(span[end]).cast(data_type) for end in ("lo", "hi"))
-        return rows, self.read().where(value.between(lo, hi))
+        extremes = {"lo": F.min(value).cast("string"), "hi": F.max(value).cast("string")}
+        rows, span = materialize_measured(rows, **extremes)
+        spans = [(span["lo"], span["hi"])]
+        if self.version() >= MERGE_FACTOR and not isinstance(data_type, StringType):
+            lo, hi = (F.lit(end).cast(data_type) for end in spans[0])
+            share = F.try_divide(*(F.try_subtract(end, lo).cast("bigint") for end in (value, hi)))
+            ranges = rows.groupBy(F.floor(share * PROBED_RANGES)).agg(*extremes.values())
+            spans = [row[1:] for row in ranges.collect()] or spans
+        near = any_of(value.between(*(F.lit(end).cast(data_type) for end in own)) for own in spans)
+        return rows, self.read().where(near)
 
     def absent(self, rows: DataFrame, keys: Sequence[str], rising: str | None = None) -> DataFrame:
         """Those of ``rows`` whose keys the table lacks.
 
-        The search is narrowed by the range of the key ``rising``, by default the first.
+        The search is narrowed by the values of the key ``rising``, by default the first.
         """
         if self._base is None and not self.version():
             return rows
@@ -147,19 +218,97 @@ class AppendTable(Table):
         self.append(self.absent(rows, keys, rising))
 
 
+class CorrectableTable(AppendTable):
+    """A growing table from which an appended row can, rarely, be taken back."""
+
+    def withdrawn(self) -> AppendTable:
+        """The rows that have been taken back. Each cancels one equal appended row."""
+        return AppendTable(self.spark, f"{self.path}_withdrawn", self.schema)
+
+    def appended(self, start: int, stop: int) -> DataFrame:
+        """The rows that were added between two versions and still stand."""
+        rows, withdrawn = self._written(start, stop), self.withdrawn()
+        return rows.exceptAll(withdrawn.read()) if withdrawn.version() else rows
+
+
+class Delivery(NamedTuple):
+    """How a snapshot tells that its source has changed, and which of its rows a new one replaces."""
+
+    stamp: Callable[[], str]
+    key: str
+
+
 class SnapshotTable(Table):
-    """A table that is replaced as a whole. Readers see the old rows or the new, never a mix."""
+    """A table whose rows change. Readers see the old rows or the new, never a mix.
+
+    With a ``delivery``, each write notes the source rows that it has taken into account. Rows that
+    the source gains or changes afterwards show in every read, in place of any with their key.
+    """
+
+    def __init__(self, *table: Any, delivery: Delivery | None = None):
+        super().__init__(*table)
+        self._delivery = delivery
+        self._last_read: tuple[str, DataFrame] | None = None
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those that the write tagged ``before`` replaced."""
-        commits = self._commits(before)
-        return self._load(commits[-1].folder) if commits else self._initial()
+        self._last_read = stamp, source = self._source()
+        state = self._state(before)
+        if not state:
+            return source
+        rows = self._load(f"{self.path}/{state['whole']}") if state["whole"] else source
+        for column, value, name in state["patches"]:
+            patch = self._load(f"{self.path}/{name}")
+            rows = rows.where(~F.col(column).eqNullSafe(value)).unionByName(patch)
+        if self._delivery is None or stamp == state["stamp"]:
+            return rows
+        older, newer = source, rows
+        if state["consumed"]:
+            reader = self.spark.read.schema("digest string")
+            consumed = reader.parquet(f"{self.path}/{state['consumed']}")
+            older, newer = rows, source.join(consumed, row_digest(source) == consumed[0], "anti")
+        return self._conform(older.join(newer, self._delivery.key, "anti").unionByName(newer))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Make ``rows`` the table's content. They may be derived from the table itself."""
+        """Make ``rows`` the table's content. They may be derived from this object's last read."""
+        self._publish(rows, tag, lambda name: {"whole": name, "patches": []})
+
+    def replace_group(self, column: str, value: str, rows: DataFrame, tag: str | None) -> None:
+        """Put ``rows`` in place of those with one ``value``, usually without writing the others."""
+        state = self._state() or {"whole": None, "patches": []}
+        patches = [patch for patch in state["patches"] if patch[:2] != [column, value]]
+        others = self.read().where(~F.col(column).eqNullSafe(value))
+        stamp, _ = self._last_read
+        if len(patches) >= MAX_PATCHES or state.get("stamp", stamp) != stamp:
+            self.replace(others.unionByName(self._conform(rows)), tag)
+            return
+
+        def layout(name: str) -> dict:
+            return {"whole": state["whole"], "patches": [*patches, [column, value, name]]}
+
+        self._publish(rows, tag, layout)
+
+    def _source(self) -> tuple[str, DataFrame]:
+        stamp = self._delivery.stamp() if self._delivery else ""
+        return stamp, self._empty() if self._base is None else self._base()
+
+    def _state(self, before: str | None = None) -> dict | None:
+        """What a version consists of, by the names of folders inside the table's."""
+        version = self.version(before)
+        if not version:
+            return None
+        return json.loads(files.read_text(self.spark, f"{self._folder_of(version)}/_state.json"))
 
+    def _publish(self, rows: DataFrame, tag: str | None, layout: Callable[[str], dict]) -> None:
         def write(folder: str) -> bool:
             self._store(self._conform(rows), folder)
+            name = folder.rpartition("/")[2]
+            state = self._state() or {"stamp": "", "consumed": None}
+            stamp, source = self._last_read or self._source()
+            if self._delivery and stamp != state["stamp"]:
+                state = {"stamp": stamp, "consumed": f"{name}-source"}
+                source.select(row_digest(source).alias("digest")).write.parquet(f"{folder}-source")
+            files.write_text(self.spark, f"{folder}/_state.json", json.dumps(state | layout(name)))
             return True
 
         self._commit(write, tag)

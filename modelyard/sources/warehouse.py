@@ -1,13 +1,20 @@
 """All tables of one deployment, by name."""
 
 import functools
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.runtime import scratch_folder
 from modelyard.schemas import SOURCE_TABLES, TABLES
 from modelyard.sources import files
-from modelyard.sources.tables import AppendTable, SavedModelTable, SnapshotTable
+from modelyard.sources.tables import (
+    AppendTable,
+    CorrectableTable,
+    Delivery,
+    SavedModelTable,
+    SnapshotTable,
+)
 
 # Tables whose rows change or go away. All others only grow.
 _REPLACED = {
@@ -21,8 +28,16 @@ _REPLACED = {
     "station_forecasters": SnapshotTable,
     "station_scores": SnapshotTable,
     "top_trials": SnapshotTable,
+    "weather_obs": CorrectableTable,
     "weather_profile": SnapshotTable,
 }
+# The key by which a later delivery of a source table merges into what jobs have made of it.
+_DELIVERY_KEYS = {
+    "best_model_data": "model_name",
+    "model_versions": "run_id",
+    "saved_models": "experiment_name",
+    "staged_trials": "staged_id",
+}
 
 
 class Warehouse:
@@ -30,10 +45,18 @@ class Warehouse:
 
     The data folder is never written to and never copied. Jobs that are given the same output
     folder build on each other's results. Without one, a fresh folder in shared storage is used.
+    The tables named in ``ignoring`` hold only what jobs have written, as if nothing was delivered.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        ignoring: Collection[str] = (),
+    ):
         self.spark = spark
+        self._sources = SOURCE_TABLES.keys() - set(ignoring)
         self.data_dir = str(data_dir)
         self._output_dir = output_dir and str(output_dir)
 
@@ -44,25 +67,45 @@ class Warehouse:
 
     def source(self, name: str) -> DataFrame:
         """A source table as delivered, without any changes."""
-        return self.spark.read.schema(SOURCE_TABLES[name]).parquet(self._source_path(name))
+        return self.spark.read.schema(SOURCE_TABLES[name]).parquet(self.source_path(name))
+
+    def as_stored(self, name: str) -> DataFrame:
+        """Any table of the data folder, with the columns that it was stored with."""
+        return self.spark.read.parquet(self.source_path(name))
 
-    def _source_path(self, name: str) -> str:
+    def growing_table(self, name: str) -> AppendTable:
+        """Any table of the data folder, as stored, with the rows that jobs have appended to it."""
+        source = self.as_stored(name)
+        return AppendTable(self.spark, self.path(name), source.schema.toDDL(), lambda: source)
+
+    def source_path(self, name: str) -> str:
+        """The file or folder of a source table."""
         return f"{self.data_dir}/{name}.parquet"
 
-    def edition(self, name: str) -> tuple[int, ...]:
-        """Numbers that change when a source table is delivered anew or written to.
+    def source_stamp(self, name: str) -> str:
+        """A digest that changes with every delivery of a source table."""
+        return files.stamp(self.spark, self.source_path(name))
+
+    def edition(self, name: str) -> tuple[str, int]:
+        """Values that change when a source table is delivered anew or written to.
 
         Jobs use them to tell a restart on the same data from a run on new data.
         """
-        return *files.stamp(self.spark, self._source_path(name)), self.table(name).version()
+        return self.source_stamp(name), self.table(name).version()
 
     def table(self, name: str) -> AppendTable | SnapshotTable:
         """A table to read from and write to."""
-        base = functools.partial(self.source, name) if name in SOURCE_TABLES else None
-        return _REPLACED.get(name, AppendTable)(self.spark, self.path(name), TABLES[name], base)
+        kind, place = _REPLACED.get(name, AppendTable), (self.spark, self.path(name), TABLES[name])
+        if name not in self._sources:
+            return kind(*place)
+        base = functools.partial(self.source, name)
+        if name not in _DELIVERY_KEYS:
+            return kind(*place, base)
+        stamp = functools.partial(self.source_stamp, name)
+        return kind(*place, base, delivery=Delivery(stamp, _DELIVERY_KEYS[name]))
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        if self._output_dir is None and name in SOURCE_TABLES:
+        if self._output_dir is None and name in self._sources:
             return self.source(name)
         return self.table(name).read()

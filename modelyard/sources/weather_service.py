@@ -5,6 +5,7 @@ for each, in the schema of ``weather_pages``. A request that fails has a reply a
 """
 
 import functools
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
@@ -13,13 +14,15 @@ from http.client import HTTPException
 from typing import Any
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from modelyard.operators.ingest import DAY, last_fetches
 from modelyard.runtime import arrow_schema
 from modelyard.schemas import TABLES
 
+MAX_CONNECTIONS = 1024
+
 PageSource = Callable[[DataFrame], DataFrame]
 Fetch = Callable[[Mapping[str, Any]], tuple[int, str]]
 
@@ -36,8 +39,11 @@ def recorded(pages: DataFrame) -> PageSource:
 def remote(fetch: Fetch, connections: int = 8) -> PageSource:
     """A source that calls ``fetch(request) -> (status, body)`` from ``connections`` tasks.
 
-    A request that times out or breaks off is recorded with a null status and body.
+    A request that times out or breaks off is recorded with a null status and body. A page's id is
+    the microsecond of its arrival followed by its connection's number, so ids rise with arrival.
     """
+    if not 1 <= connections <= MAX_CONNECTIONS:
+        raise ValueError(f"a source opens 1 to {MAX_CONNECTIONS} connections, not {connections}")
 
     def answer(requests: DataFrame) -> DataFrame:
         schema = arrow_schema(TABLES["weather_pages"])
@@ -47,10 +53,8 @@ def remote(fetch: Fetch, connections: int = 8) -> PageSource:
                 replies = [_reply(fetch, request) for request in batch.to_pylist()]
                 yield pa.RecordBatch.from_pylist(replies, schema)
 
-        replies = requests.repartition(connections, *DAY).mapInArrow(
-            fetch_all, TABLES["weather_pages"]
-        )
-        return replies.withColumn("page_id", F.xxhash64(*DAY, "fetched_at"))
+        dealt = requests.repartition(connections, *DAY)
+        return dealt.mapInArrow(fetch_all, TABLES["weather_pages"])
 
     return answer
 
@@ -61,6 +65,7 @@ def _reply(fetch: Fetch, request: dict[str, Any]) -> dict[str, Any]:
     except (OSError, HTTPException):
         status, body = None, None
     return request | {
+        "page_id": time.time_ns() // 1000 * MAX_CONNECTIONS + TaskContext.get().partitionId(),
         "start_hour": int(request["start_hh"]),
         "fetched_at": datetime.now(UTC).replace(tzinfo=None),
         "status": status,

@@ -1,10 +1,11 @@
-"""Folders in which files land, the streams over them, and the replay of stored tables."""
+"""Streams over the folders in which files land, and catching up with a source table."""
 
+import math
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import TimestampNTZType
@@ -12,14 +13,17 @@ from pyspark.sql.types import TimestampNTZType
 from modelyard.functions.expressions import local_time
 from modelyard.schemas import SOURCE_TABLES
 from modelyard.sources import files
+from modelyard.sources.tables import row_digest
 from modelyard.sources.warehouse import Warehouse
 
+MAX_BYTES_PER_BATCH = 256 << 30
+
 StreamJob = Callable[[Warehouse, DataFrame], DataStreamWriter]
 BatchHandler = Callable[[DataFrame, int], None]
 
 
 def read_landing(
-    spark: SparkSession, table: str, folder: str, max_bytes_per_batch: int = 256 << 30
+    spark: SparkSession, table: str, folder: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """A stream of the Parquet files that land below ``folder``, in a source table's schema."""
     reader = spark.readStream.schema(SOURCE_TABLES[table])
@@ -61,35 +65,60 @@ def arrival_waves(rows: DataFrame, arrival: str, count: int) -> Waves:
     return Waves(count, F.least(F.floor(share * count), F.lit(count - 1)))
 
 
-def replay(
+def catch_up(
     tables: Warehouse,
     name: str,
     table: str,
-    waves: Waves,
+    batches: int,
+    waves: Callable[[DataFrame], Waves],
     job: StreamJob,
-    after_wave: Callable[[int], None] = lambda _: None,
 ) -> None:
-    """Backfill a stream job from a source table, landing its rows one wave at a time.
+    """Run a stream job over what a source table has gained since its last run, then stop.
 
-    ``after_wave`` is told the number of each wave once that is fully processed. Waves that an
-    earlier call landed under the same ``name`` stay as they are, so calling again resumes.
+    A table that is a folder is followed in place, in about ``batches`` batches of whole files. One
+    that is a single file can neither be followed nor split by the file source, so its new rows are
+    landed in the output folder, in the ``waves`` that they are divided into.
     """
+    spark, source = tables.spark, tables.source_path(table)
+    if not files.is_folder(spark, source):
+        _land_file(tables, name, table, waves, job)
+        return
+    n_bytes = sum(length for _, length, _ in files.list_files(spark, source))
+    per_batch = min(max(1, math.ceil(n_bytes / batches)), MAX_BYTES_PER_BATCH)
+    writer = job(tables, read_landing(spark, table, source, per_batch))
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _not_landed(rows: DataFrame, landed: DataFrame) -> DataFrame:
+    """The rows beyond those that have landed; a row that repeats counts as often as it does."""
+
+    def numbered(side: DataFrame) -> DataFrame:
+        copy = F.row_number().over(Window.partitionBy("_digest").orderBy("_digest"))
+        return side.withColumn("_digest", row_digest(side)).withColumn("_copy", copy)
+
+    return numbered(rows).join(numbered(landed), ["_digest", "_copy"], "anti").select(rows.columns)
+
+
+def _land_file(
+    tables: Warehouse, name: str, table: str, waves: Callable[[DataFrame], Waves], job: StreamJob
+) -> None:
     spark, landing = tables.spark, tables.path("landing", name)
-    folders = [f"wave={number}" for number in range(waves.count)]
     files.make_folder(spark, landing)
-    waiting = set(folders) - set(files.list_names(spark, landing))
-    staging = f"{landing}-staging-{uuid.uuid4().hex}"
-    if waiting:
-        numbered = tables.source(table).withColumn("wave", waves.number)
-        numbered.write.parquet(staging, partitionBy="wave")
+    rows = tables.source(table)
+    count, number = waves(rows)
+    if files.list_names(spark, landing):
+        reader = spark.read.schema(rows.schema)
+        rows = _not_landed(rows, reader.parquet(landing, recursiveFileLookup=True))
+    delivery = uuid.uuid4().hex
+    staging = f"{landing}-staging-{delivery}"
+    rows.withColumn("wave", number).write.parquet(staging, partitionBy="wave")
 
     query = job(tables, read_landing(spark, table, landing)).start()
     try:
-        for number, folder in enumerate(folders):
-            if folder in waiting:
-                files.make_folder(spark, f"{staging}/{folder}")
-                files.move(spark, f"{staging}/{folder}", f"{landing}/{folder}")
+        query.processAllAvailable()
+        for wave in range(count):
+            files.make_folder(spark, f"{staging}/wave={wave}")
+            files.move(spark, f"{staging}/wave={wave}", f"{landing}/{delivery}-{wave}")
             query.processAllAvailable()
-            after_wave(number)
     finally:
         query.stop()

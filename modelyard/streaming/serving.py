@@ -4,33 +4,58 @@ import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from modelyard.models import serving
+from modelyard.functions.expressions import local_time
+from modelyard.models import registry, serving
 from modelyard.models.scoring import ModelSet
 from modelyard.sources.requests import once_each, parse_requests
 from modelyard.sources.warehouse import Warehouse
 from modelyard.streaming.landing import for_each_batch
 
 
+def promote_staging(tables: Warehouse, moment: str) -> None:
+    """Move the staged models into production, once per scheduled ``moment``."""
+    versions = tables.table("model_versions")
+    if not versions.has(f"promoted {moment}"):
+        versions.replace(registry.promote_staging(versions.read()), f"promoted {moment}")
+
+
 def answer_requests(
-    tables: Warehouse, requests: DataFrame, endpoints: Sequence[str] = ()
+    tables: Warehouse,
+    requests: DataFrame,
+    endpoints: Sequence[str] = (),
+    promote_at: str | None = None,
 ) -> DataStreamWriter:
     """Write one row to ``answers`` per request, however late or often it is delivered.
 
     Models are reloaded before a batch if the model table or the champion registry has changed, so
-    a promotion takes effect without a restart and leaves earlier answers alone.
+    a promotion takes effect without a restart and leaves earlier answers alone. With
+    ``promote_at``, the staged models are promoted when the first request from that time on arrives;
+    requests from before it keep the models of their time, however late they come.
     """
     answers = tables.table("answers")
-    registries = [tables.table("model_versions"), tables.table("best_model_data")]
 
-    @functools.lru_cache(maxsize=1)
-    def models_at(*_versions: int) -> ModelSet:
-        return serving.serving_models(tables)
+    @functools.lru_cache(maxsize=2)
+    def models_at(before: str | None, *_editions: tuple) -> ModelSet:
+        return serving.serving_models(tables, before)
 
-    def handle(batch: DataFrame, _: int) -> None:
-        models = models_at(*(table.version() for table in registries))
+    def write(batch: DataFrame, before: str | None = None) -> None:
+        models = models_at(before, *map(tables.edition, ("model_versions", "best_model_data")))
         answered = serving.answer(parse_requests(batch, *endpoints), models)
         answers.append_absent(once_each(answered.select(*answers.read().columns)), ["request_id"])
 
+    def handle(batch: DataFrame, _: int) -> None:
+        if promote_at is None:
+            write(batch)
+            return
+        is_due = F.col("received_at") >= local_time(promote_at)
+        all_due, any_due = batch.agg(F.bool_and(is_due), F.bool_or(is_due)).first()
+        if not all_due:
+            write(batch.where(~is_due), before=f"promoted {promote_at}")
+        if any_due:
+            promote_staging(tables, promote_at)
+            write(batch.where(is_due))
+
     return for_each_batch(tables, "-".join(["answer_requests", *endpoints]), requests, handle)

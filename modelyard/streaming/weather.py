@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from modelyard.operators import ingest, profiling
 from modelyard.operators.ingest import MOMENT, Baseline
 from modelyard.operators.merge import upsert
-from modelyard.runtime import materialize, spread
+from modelyard.runtime import materialize, materialize_measured, spread
 from modelyard.schemas import MEASURES, STATION
 from modelyard.sources import pages as page_format
 from modelyard.sources.history import condensed_history
@@ -16,12 +16,14 @@ from modelyard.streaming.landing import for_each_batch
 
 
 def ingest_pages(tables: Warehouse, pages: DataFrame) -> DataStreamWriter:
-    """Turn pages into typed rows after each station's stored mark; see :func:`ingested_rows`.
+    """Append the items after each station's delivered mark to history, one row per time.
 
-    Unreadable pages and unsound items are quarantined. No page is too late.
+    Unreadable pages and unsound items are quarantined. No page is too late: if an earlier page
+    arrives after a later one, the later one's row is withdrawn. ``streamed_history`` records which
+    item each row came from.
     """
     baseline = Baseline(tables.source("weather_obs"))
-    history = tables.table("streamed_history")
+    history, origins = tables.table("weather_obs"), tables.table("streamed_history")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"ingest_pages-{batch_id}"
@@ -30,20 +32,28 @@ def ingest_pages(tables: Warehouse, pages: DataFrame) -> DataStreamWriter:
         tables.table("quarantined_pages").append(page_format.unreadable(parsed), tag)
         tables.table("quarantined_items").append(page_format.unsound(items), tag)
 
-        offered, stored = history.alongside(ingest.new_items(items), "obs_time")
-        contenders = offered.withColumn("is_new", F.lit(True)).unionByName(
-            stored.withColumn("is_new", F.lit(False))
+        offered, stored = origins.alongside(ingest.new_items(items), "obs_time")
+        item = F.struct(*ingest.ITEM, F.struct(*MEASURES).alias("values"))
+        contenders = offered.select(*MOMENT, item.alias("new")).unionByName(
+            stored.select(*MOMENT, item.alias("old")), allowMissingColumns=True
         )
-        history.append(ingest.first_per_time(contenders, "is_new").where("is_new"), tag)
+        earliest = contenders.groupBy(*MOMENT).agg(*(F.min(n).alias(n) for n in ("new", "old")))
+        corrects = F.col("new.values") != F.col("old.values")
+        winners, counted = materialize_measured(
+            earliest.where("old IS NULL OR new < old"), corrections=F.count_if(corrects)
+        )
+        corrections = winners.where(corrects)
+        first = history.absent(winners.where("old IS NULL"), MOMENT, rising="obs_time")
+        if counted["corrections"]:
+            history.withdrawn().append(corrections.select(*MOMENT, "old.values.*"), tag)
+        history.append(first.unionByName(corrections).select(*MOMENT, "new.values.*"), tag)
+        origins.append(winners.select(*MOMENT, "new.page_id", "new.item_pos", "new.values.*"), tag)
 
     return for_each_batch(tables, "ingest_pages", pages, handle)
 
 
 def ingested_rows(tables: Warehouse) -> DataFrame:
-    """The rows that :func:`ingest_pages` has added to history, one per station and time.
-
-    The table holds a second row for a time only where an earlier page arrived after a later one.
-    """
+    """The rows that :func:`ingest_pages` has added to history, one per station and time."""
     return ingest.first_per_time(tables.read("streamed_history")).select(*MOMENT, *MEASURES)
 
 

@@ -169,6 +169,25 @@ def csv_line(*cells: object) -> str:
     return ",".join(map(str, cells))
 
 
+def striped_digits(previous_loss: float) -> dict[str, list[dict]]:
+    """The tables of an easily learned data version, with one earlier run of its experiment."""
+    rng = random.Random(0)
+    lines = [csv_line(n % 9, *image(rng, n % 9)) for n in range(180)] + ["cut off"]
+    return {
+        "digit_lines": [
+            {"line_id": n, "file_path": "valid" if n < 45 else "train", "csv_line": line}
+            for n, line in enumerate(lines)
+        ],
+        "data_info": [
+            {"file_path": split, "exp_name": "digits", "data_version": 3, "split": split}
+            for split in ("train", "valid")
+        ],
+        "experiment_runs": [
+            {"run_id": "earlier", "experiment": "digits", "metrics": {"loss": previous_loss}}
+        ],
+    }
+
+
 def _digit_lines(rng: random.Random) -> list[dict]:
     blank, rest = [0] * 784, [0] * 783
     faulty = [
@@ -328,6 +347,18 @@ def _model_versions() -> list[dict]:
     ]
 
 
+def insurance_request(request_id: int, model_name: str | None = None, body: str = "") -> dict:
+    """A request to price a person of forty with the first code in every category."""
+    fields = {"age": 40, "sex": 0, "bmi": 25.0, "children": 2, "smoker": 0, "region": 0}
+    return {
+        "request_id": request_id,
+        "received_at": hours(request_id),
+        "endpoint": "insurance",
+        "model_name": model_name,
+        "body": body or json.dumps(fields),
+    }
+
+
 def _predict_requests(rng: random.Random) -> list[dict]:
     fields = '"sex": 1, "bmi": 30.5, "children": -0.9, "smoker": "1", "region": 7.9'
     ages = ["41", "40.9", '"41.5"', "4e1", '"4e1"', '" 41"', '""', "null", "true", "[1]", "1e999"]

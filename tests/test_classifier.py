@@ -1,27 +1,28 @@
 """The digit network learns, resumes without loss, and is published only when it improves."""
 
-import random
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from modelyard.models.format import Model
 from modelyard.models.network import NetworkSettings, loss_gradient
 from modelyard.plans import digit_training as training
 from tests import odd_tables as odd
-from tests.support import added, data_folder, run, values
+from tests.support import added, data_folder, run, settings, values
 
 
 def test_the_gradient_matches_finite_differences():
-    rng, settings = np.random.default_rng(0), NetworkSettings(l1=8, lr=0.1, batch_size=4)
-    parameters = settings.initial_state()[:-1].reshape(3, -1)[0].astype(float)
+    rng, network = np.random.default_rng(0), NetworkSettings(l1=8, lr=0.1, batch_size=4)
+    parameters = network.initial_state()[:-1].reshape(3, -1)[0].astype(float)
     inputs, labels = rng.normal(size=(5, 784)), rng.integers(10, size=5)
 
     def loss(at):
-        logits, _ = Model(np.zeros(784), np.ones(784), layers=settings.layers(at)).apply(inputs)
+        logits, _ = Model(np.zeros(784), np.ones(784), layers=network.layers(at)).apply(inputs)
         return np.mean(np.log(np.exp(logits).sum(axis=1)) - logits[range(5), labels])
 
-    gradient = loss_gradient(settings, parameters, inputs, labels)
+    gradient = loss_gradient(network, parameters, inputs, labels)
     for step in rng.normal(0, 1e-8, (5, len(parameters))):
         change = (loss(parameters + step) - loss(parameters - step)) / 2
         assert gradient @ step == pytest.approx(change, rel=1e-4)
@@ -48,6 +49,21 @@ def test_resumed_training_equals_uninterrupted_training(warehouse, odd_dir):
     assert values(resumed, "attempt", "epoch") == [(1, 1), (1, 2), (2, 2), (2, 3), (2, 4)]
     curve = ("epoch", "loss", "accuracy")
     assert set(values(resumed, *curve)) == set(values(straight, *curve))
+    again = run(training.resume_digit_training, tables, stop_after=2, epochs=4)
+    assert values(again, "attempt", *curve) == values(resumed, "attempt", *curve)
+
+
+def test_the_model_depends_on_its_options_and_not_on_the_cluster(spark, warehouse, monkeypatch):
+    folder = warehouse(**odd.striped_digits(previous_loss=0.0)).data_dir
+
+    def loss(averaging):
+        return training.digit_training_job(spark, folder, averaging=averaging).first().loss
+
+    expected = loss((3, 25))
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 7)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        assert loss((3, 25)) == pytest.approx(expected, rel=1e-6)
+    assert loss((2, 100)) != pytest.approx(expected, rel=1e-4)
 
 
 def test_only_the_better_half_trains_on(warehouse):
@@ -64,26 +80,8 @@ def test_only_the_better_half_trains_on(warehouse):
     assert values(logged, "loss") == sorted(standings.groupby("trial").loss.last())
 
 
-def _striped_digits(previous_loss):
-    rng = random.Random(0)
-    lines = [odd.csv_line(n % 9, *odd.image(rng, n % 9)) for n in range(180)] + ["cut off"]
-    return {
-        "digit_lines": [
-            {"line_id": n, "file_path": "valid" if n < 45 else "train", "csv_line": line}
-            for n, line in enumerate(lines)
-        ],
-        "data_info": [
-            {"file_path": split, "exp_name": "digits", "data_version": 3, "split": split}
-            for split in ("train", "valid")
-        ],
-        "experiment_runs": [
-            {"run_id": "earlier", "experiment": "digits", "metrics": {"loss": previous_loss}}
-        ],
-    }
-
-
 def test_an_improving_job_publishes_once_despite_stops(warehouse, stopping_at):
-    tables = warehouse(**_striped_digits(previous_loss=9.0))
+    tables = warehouse(**odd.striped_digits(previous_loss=9.0))
     for table, writes in (("training_checkpoints", 1), ("neighbor_index", 0)):
         with stopping_at(table, writes):
             run(training.digit_training_job, tables, trials=2, max_epochs=3)
@@ -103,9 +101,33 @@ def test_an_improving_job_publishes_once_despite_stops(warehouse, stopping_at):
 
 
 def test_a_job_that_does_not_improve_publishes_nothing(warehouse):
-    tables = warehouse(**_striped_digits(previous_loss=0.0))
+    tables = warehouse(**odd.striped_digits(previous_loss=0.0))
     report = run(training.digit_search_job, tables)
     assert set(values(report, "improved", "index_rows", "promoted")) == {(False, 0, False)}
     assert report.first().accuracy >= 0.7
     for name in ("experiment_runs", "best_model_data", "model_store", "neighbor_index"):
         assert tables.table(name).version() == 0
+
+
+def test_csv_files_become_a_version_that_is_trained_on(warehouse, tmp_path, stopping_at):
+    given = odd.striped_digits(previous_loss=0.0)
+    tables, paths = warehouse(data_info=given["data_info"]), {}
+    for split in ("train", "valid"):
+        lines = [row["csv_line"] for row in given["digit_lines"] if row["file_path"] == split]
+        paths[split] = str(tmp_path / f"{split}.csv")
+        Path(paths[split]).write_text("\n".join(["label,px0", *lines]))
+    with stopping_at("quarantined_lines"):
+        run(training.train_from_csv_job, tables, **paths)
+    assert added(tables, "data_info", "file_path").isEmpty()
+
+    for _ in range(2):
+        report = run(training.train_from_csv_job, tables, **paths).toPandas()
+    assert set(report.data_version) == {4}
+    assert report[["n_train", "n_valid"]].sum().tolist() == [135, 45]
+    assert report.n_correct.sum() >= 0.8 * 45
+    cells = [row["csv_line"].split(",")[1:] for row in given["digit_lines"]]
+    assert report.pixel_sum.sum() == sum(int(cell) for line in cells for cell in line)
+    assert dict(values(added(tables, "data_info", "file_path"), "split", "file_path")) == paths
+    assert tables.read("experiment_runs").first().params["data_version"] == "4"
+    (malformed,) = tables.read("quarantined_lines").collect()
+    assert (malformed.file_path[-9:], malformed.reason) == ("train.csv", "bad_width")

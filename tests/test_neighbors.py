@@ -6,7 +6,8 @@ import pytest
 from modelyard.operators import neighbors
 from modelyard.plans import explanations, explanations_sql
 from modelyard.runtime import local_frame
-from tests.support import added, assert_same_table, data_folder, run, sql_over, values
+from tests import odd_tables as odd
+from tests.support import added, assert_same_table, data_folder, deliver, run, sql_over, values
 
 
 def _frame(spark, name, vectors):
@@ -68,7 +69,7 @@ def test_the_approximate_join_finds_nearly_all_neighbours(spark, odd_dir):
         assert (found.distance <= third).mean() >= 0.95
 
 
-def test_an_index_is_served_only_once_it_is_whole(warehouse, odd_dir, stopping_at):
+def test_an_index_is_served_only_once_it_is_whole(warehouse, odd_dir, stopping_at, monkeypatch):
     tables = warehouse(odd_dir)
     with stopping_at("neighbor_index"):
         run(explanations.rebuild_neighbor_index, tables)
@@ -84,5 +85,14 @@ def test_an_index_is_served_only_once_it_is_whole(warehouse, odd_dir, stopping_a
     assert float(index_run.params["time"]) > 0
     assert tables.read("neighbor_index").count() == size
 
+    monkeypatch.delattr(neighbors, "build_index")
     served = run(explanations.classify_and_explain, tables).toArrow()
     assert_same_table(served, sql_over(odd_dir, explanations_sql.CLASSIFY_AND_EXPLAIN))
+
+
+def test_a_newly_catalogued_file_is_indexed(warehouse):
+    given = odd.striped_digits(previous_loss=0.0)
+    tables = warehouse(**given, model_versions=odd.odd_tables()["model_versions"])
+    assert run(explanations.rebuild_neighbor_index, tables).count() == 135
+    deliver(tables, "data_info", [entry | {"split": "train"} for entry in given["data_info"]])
+    assert run(explanations.rebuild_neighbor_index, tables).count() == 180

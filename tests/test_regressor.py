@@ -3,23 +3,30 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from modelyard.arrays import as_records
 from modelyard.models import boosting, regressor
 from modelyard.models.boosting import Fit
 from modelyard.models.format import Model, from_model_file
-from modelyard.models.trees import BoostSettings, Totals, boost
+from modelyard.models.trees import BoostSettings
 from modelyard.operators import splits
 from modelyard.plans import insurance_training as training
+from modelyard.plans import serving
 from tests import odd_tables as odd
 from tests.support import added, data_folder, run, values
 
 
-def _totals(cells, labels, n_cells):
-    count = np.bincount(cells, minlength=n_cells).astype(float)
-    return Totals(count, np.bincount(cells, labels, n_cells) / np.maximum(count, 1))
+def _models(boosted):
+    return [Model.from_row(row) for row in as_records(boosted.models.table.toArrow().sort_by("trial"))]
+
+
+def _fit_numbers(spark, features, labels, fits, folds=0):
+    names = [f"x{n}" for n in range(features.shape[1])]
+    rows = pd.DataFrame(features, columns=names).assign(y=labels, fold=folds).reset_index()
+    return _models(boosting.fit_boosted(spark.createDataFrame(rows), "index", names, [], "y", fits))
 
 
 def _grown_on_rows(features, residual, depth):
@@ -36,31 +43,28 @@ def _grown_on_rows(features, residual, depth):
     return leaves
 
 
-@settings(max_examples=25, deadline=None, database=None, derandomize=True)
-@given(seed=st.integers(0, 10**6), n_rows=st.integers(2, 200), depth=st.integers(1, 4))
-def test_boosting_cells_equals_boosting_rows(seed, n_rows, depth):
-    rng = np.random.default_rng(seed)
+@pytest.mark.parametrize("n_rows", [2, 37, 200])
+def test_summed_histograms_equal_a_search_over_every_split(spark, n_rows):
+    rng, depths = np.random.default_rng(n_rows), range(1, 5)
     features = rng.integers(4, size=(n_rows, 3))
     labels = 5.0 * features[:, 0] * (features[:, 1] > 1) + rng.normal(size=n_rows)
-    expected = np.full(n_rows, labels.mean())
-    for _ in range(3):
-        expected += 0.5 * _grown_on_rows(features, labels - expected, depth)
+    fits = [Fit(depth, BoostSettings(3, depth, 0.5, overlap=False)) for depth in depths]
+    overlapped = Fit(5, BoostSettings(3, 4, 0.5))
+    *models, quick = _fit_numbers(spark, features, labels, [*fits, overlapped])
+    for depth, model in zip(depths, models, strict=True):
+        expected = np.full(n_rows, labels.mean())
+        for _ in range(3):
+            expected += 0.5 * _grown_on_rows(features, labels - expected, depth)
+        np.testing.assert_allclose(model.apply(features)[0][:, 0], expected, atol=1e-6)
+    assert np.std(quick.apply(features)[0][:, 0] - labels) <= 1.1 * np.std(expected - labels)
 
-    bins, cells = np.unique(features, axis=0, return_inverse=True)
-    train = _totals(cells, labels, len(bins))
-    cuts = [np.array([0.5, 1.5, 2.5])] * 3
-    trees, by_cell = boost(bins.T.copy(), cuts, train, train, BoostSettings(3, depth, 0.5))
-    walked, _ = Model(np.zeros(3), np.ones(3), trees=trees).apply(features)
-    np.testing.assert_allclose(by_cell[cells], expected, atol=1e-9)
-    np.testing.assert_allclose(walked[:, 0], expected, atol=1e-9)
 
-
-def test_boosting_stops_at_the_best_validation_error():
-    bins, cuts, count = np.array([[0, 1]]), [np.array([0.5])], np.array([1e9, 1e9])
-    train, valid = (Totals(count, np.array([-end, end])) for end in (8.0, 6.0))
-    trees, by_cell = boost(bins, cuts, train, valid, BoostSettings(100, 1, 0.5, patience=3))
-    assert len(trees) == 1 + 2
-    assert by_cell == pytest.approx([-6, 6])
+def test_boosting_stops_at_the_best_validation_error(spark):
+    features, labels = np.tile([[0], [1], [0], [1]], (2000, 1)), np.tile([-8, 8, -6, 6], 2000)
+    fit = Fit(1, BoostSettings(100, 1, 0.5, patience=3), fold=1)
+    (model,) = _fit_numbers(spark, features, labels, [fit], folds=np.tile([0, 0, 1, 1], 2000))
+    assert len(model.trees) == 1 + 2
+    assert model.apply(features[:2])[0][:, 0] == pytest.approx([-6, 6], abs=0.01)
 
 
 def _error_ratio(rows, mean):
@@ -99,14 +103,34 @@ def test_cross_validation_predicts_out_of_fold(warehouse):
     assert ("only here" in saved.vocabulary.region) == (by_fold.idxmin() != lone_fold)
 
 
-def test_too_many_cells_are_boosted_row_by_row(warehouse, monkeypatch):
-    monkeypatch.setattr(boosting, "MAX_CELLS", 10)
+def test_the_trees_depend_neither_on_the_shards_nor_on_the_held_out_fold(warehouse, monkeypatch):
     tables = warehouse(insurance_policies=odd.policies(random.Random(0), 400))
     rows = splits.with_folds(tables.read("insurance_policies"), "policy_id")
-    boosted = regressor.fit(rows, [Fit(1, BoostSettings(3, 2, 0.5, patience=2), fold=0)])
-    held_out = boosted.predict_all(rows.where("fold = 0").drop("fold")).toPandas()
+    fits = [Fit(1, BoostSettings(10, 2, 0.5, subsample=0.8, colsample=0.9), fold=0)]
+    first = regressor.fit(rows, fits)
+    held_out = regressor.predict(first.models, first.models.each(rows.where("fold = 0"))).toPandas()
     assert _error_ratio(held_out, held_out.charges.mean()) <= 0.3
 
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 30)
+    spoiled = {"bmi": "bmi + 50", "region": "'elsewhere'", "charges": "-charges"}
+    rows = rows.withColumns({n: F.expr(f"if(fold = 0, {v}, {n})") for n, v in spoiled.items()})
+    (ours,), (theirs,) = _models(first), _models(regressor.fit(rows, fits))
+    np.testing.assert_equal(ours.to_row(""), theirs.to_row(""))
+
+
+@pytest.mark.parametrize("n_regions", [150, 1500])
+def test_every_one_of_many_categories_is_kept_and_learned(warehouse, n_regions):
+    rng = random.Random(0)
+    charges = [rng.uniform(1000, 40_000) for _ in range(n_regions)]
+    rows = [
+        row | {"region": f"r{n % n_regions}", "charges": charges[n % n_regions]}
+        for n, row in enumerate(odd.policies(rng, 10 * n_regions))
+    ]
+    tables = warehouse(insurance_policies=rows)
+    found = run(training.fit_boosted_regressor, tables).toPandas()
+    assert _error_ratio(found[found.split == "holdout"], found.charges.mean()) <= 0.5
+    assert len(tables.read("model_store").first().vocabulary.region) == n_regions
+
 
 def test_a_restarted_training_job_logs_no_trial_twice(warehouse, stopping_at):
     rows = odd.policies(random.Random(0), 501)
@@ -133,14 +157,23 @@ def test_the_cross_validated_search_saves_its_winner_before_it_purges(warehouse,
         insurance_policies=odd.policies(random.Random(0), 300),
         staged_trials=[odd.staged_trial(n, *trial) for n, trial in enumerate(waiting)],
         saved_models=[odd.staged_trial(99, "insurance", 1e6)],
+        predict_requests=[odd.insurance_request(1, "model-99")],
     )
+    assert values(run(serving.answer_from_saved_models, tables), "error") == ["unreadable_model"]
+    space = {"n_estimators": ("integers", 15, 20), "learning_rate": ("uniform", 0.3, 0.4)}
+    with stopping_at("staged_trials", after_writes=1):
+        run(training.insurance_cv_search_job, tables, trials=2, space=space)
+    assert values(tables.read("staged_trials"), "staged_id") == list(range(9))
     with stopping_at("saved_models"):
-        run(training.insurance_cv_search_job, tables, trials=2)
+        run(training.insurance_cv_search_job, tables, trials=2, space=space)
     assert values(tables.read("staged_trials"), "staged_id") == [0, 3, 4, 5, 6, 7, 8]
 
-    report = run(training.insurance_cv_search_job, tables, trials=2)
+    report = run(training.insurance_cv_search_job, tables, trials=2, space=space)
     assert values(report, "n_rows", "retained", "action") == [(300, True, "updated")] * 2
     assert values(tables.read("staged_trials"), "experiment_name") == ["other"] * 4
     (saved,) = from_model_file(tables.read("saved_models")).collect()
     assert (saved.model_name, saved.flavor) == ("model-99", "trees")
     assert saved.val_mae == values(report, "val_mae")[0] < 2000
+    (answer,) = run(serving.answer_from_saved_models, tables).collect()
+    assert answer.error is None
+    assert answer.result == pytest.approx(250 * 40, rel=0.3)

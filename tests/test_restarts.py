@@ -5,8 +5,9 @@ import pytest
 from modelyard.operators.ingest import Baseline
 from modelyard.plans import digits, experiments, forecasting, ingest, ingest_sql
 from modelyard.sources import history
+from modelyard.sources.warehouse import Warehouse
 from tests import odd_tables as odd
-from tests.support import added, assert_same_table, run, sql_over, values
+from tests.support import added, assert_same_table, deliver, run, sql_over, values
 
 
 def test_an_ingest_loads_quarantines_and_holds_back_exactly_once(warehouse, stopping_at):
@@ -50,6 +51,51 @@ def test_the_condensed_history_follows_each_load_and_gives_the_same_drift(
     assert_same_table(condensed.drift(batch, 0.1).toArrow(), whole.drift(batch, 0.1).toArrow())
 
 
+def test_an_item_beyond_a_failed_day_waits_and_later_loads_skip_old_history(warehouse, monkeypatch):
+    misdated = odd.page_body([odd.item(odd.hours(23)), odd.item(odd.hours(60))])
+    tables = warehouse(
+        weather_obs=[odd.observation(1, odd.hours(-1), 10.0)],
+        weather_pages=[odd.page(0, 1, odd.START.date(), misdated), odd.day_page(1, 1, 1, status=503)],
+    )
+    assert values(run(ingest.weather_ingest_job, tables), "new_mark") == [odd.hours(23)]
+    assert values(tables.read("quarantined_items"), "reason") == ["beyond_failed_day"]
+    assert values(run(ingest.pending_days, tables), "req_day")[0] == odd.hours(24).date()
+
+    deliver(tables, "weather_pages", [odd.day_page(2, 1, 1)])
+    source, opened = Warehouse.source, []
+    monkeypatch.setattr(Warehouse, "source", lambda *own: opened.append(own[1]) or source(*own))
+    assert values(run(ingest.weather_ingest_job, tables), "new_mark") == [odd.hours(47)]
+    assert opened == ["weather_pages"]
+
+
+def test_the_forecast_job_trains_only_after_a_load_of_its_own(warehouse, stopping_at):
+    stored = [odd.observation(1, odd.hours(-1 - hour), 10.0) for hour in range(200)]
+    tables = warehouse(weather_obs=stored, weather_pages=[odd.day_page(0, 1, 0)])
+    run(ingest.weather_ingest_job, tables)
+    assert run(forecasting.weather_forecast_job, tables, trials=2).isEmpty()
+
+    deliver(tables, "weather_pages", [odd.day_page(1, 1, 1)])
+    with stopping_at("best_model_data"):
+        run(forecasting.weather_forecast_job, tables, trials=2)
+    assert values(run(forecasting.weather_forecast_job, tables, trials=2), "trial") == [1, 2]
+    assert run(forecasting.weather_forecast_job, tables, trials=2).isEmpty()
+    assert (tables.read("experiment_runs").count(), tables.read("weather_obs").count()) == (2, 248)
+
+    for _ in range(2):
+        run(forecasting.station_forecast_job, tables)
+    (published,) = tables.read("station_forecasts").collect()
+    assert (published.mark, published.forecast) == (odd.hours(47), pytest.approx([10.0] * 24))
+
+
+def test_a_trial_that_is_delivered_later_still_wins(warehouse):
+    trials = [odd.staged_trial(1, "a", 9.0), odd.staged_trial(2, "a", 1.0)]
+    tables = warehouse(staged_trials=trials[:1])
+    run(experiments.finalize_experiments, tables)
+    deliver(tables, "staged_trials", trials)
+    report = run(experiments.finalize_experiments, tables)
+    assert values(report, "action", "val_mae", "purged") == [("updated", 1.0, 1)]
+
+
 def test_offering_the_same_observations_again_appends_nothing(warehouse, odd_dir):
     tables = warehouse(odd_dir)
     first, second = (run(ingest.append_observations, tables) for _ in range(2))

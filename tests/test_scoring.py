@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from modelyard.models import registry, scoring
 from modelyard.models.format import (
@@ -72,6 +73,25 @@ def test_a_tree_with_a_cycle_is_refused():
         looping.apply(np.zeros((1, 2)))
 
 
+def test_five_thousand_models_score_the_same_rows(spark):
+    one = model_frame(spark, {"": MODELS["dense"]})
+    many = one.withColumn("run_id", F.explode(F.expr("cast(sequence(1, 5000) AS array<string>)")))
+    models = ModelSet(many)
+    rows = spark.createDataFrame([(1, None, [1.0, 0.0]), (2, None, [1.0, 0.0])], ROWS)
+    scored = models.score(models.each(rows.drop("run_id")))
+    assert scored.where("output[0] = 2 + 1D / 3").distinct().count() == scored.count() == 10_000
+
+
+def test_a_damaged_model_file_is_told_from_a_model(spark):
+    sound = [row[0] for row in model_frame(spark, MODELS).select(to_model_file()).collect()]
+    # Files damaged on purpose: a cycle, a missing node, an unknown feature and a missing weight.
+    edits = [(b'"below":1', b'"below":0'), (b'"above":2', b'"above":9'), (b'"feature":1', b'"feature":2')]
+    damaged = [sound[0].replace(*edit) for edit in edits] + [sound[1].replace(b"[1.0,-1.0,", b"[")]
+    damaged += [b"\xff\x00", b"", b"{}", b'{"flavor": "dense"}', sound[1][:-9], None]
+    files = spark.createDataFrame(enumerate(sound + damaged), "n int, model_file binary")
+    assert values(from_model_file(files).where("loadable"), "n") == [0, 1]
+
+
 def test_a_foreign_model_fails_row_by_row(spark):
     def load():
         def predict(inputs):

@@ -1,5 +1,6 @@
 """CSV folders, callers' SQL, database ranges, page sources and the command line."""
 
+import json
 import random
 from unittest import mock
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from modelyard import cli
-from modelyard.plans import digits, forecasting, ingest, policies, quality
+from modelyard.plans import digits, forecasting, ingest, policies, quality, serving
 from modelyard.sources import database
 from tests import odd_tables as odd
 from tests.support import plan_text, run, values
@@ -106,6 +107,34 @@ def test_the_last_of_a_repeated_item_key_counts(warehouse):
     assert set(values(run(quality.schema_anomalies, tables), "kind")) == {"missing_field"}
 
 
+# Made-up endings with which a body might try to close the envelope that it is parsed in.
+FORGERIES = ['],"closed":true} junk', '],"other":[{}', ",{}]} junk", ',null],"a":[1', ', "a": 1']
+
+
+def test_a_page_cannot_forge_its_end_and_its_last_envelope_key_counts(warehouse):
+    good = odd.page_body([odd.item(odd.START, 'say "hi" \\')])
+    readable = ['{"response": 1, ' + good[1:], good.replace('"item": ', '"item": "x", "item": ')]
+    quoted = json.dumps({"response": json.dumps(json.loads(good)["response"])})
+    bodies = [*readable, good[:-1] + ', "response": 1}', quoted, *(good + end for end in FORGERIES)]
+    tables = warehouse(weather_pages=[odd.page(n, n, odd.START.date(), b) for n, b in enumerate(bodies)])
+    assert values(run(ingest.successful_prefix, tables).where("readable"), "page_id") == [0, 1]
+    assert values(run(ingest.flatten_pages, tables), "ta") == ['say "hi" \\'] * 2
+
+
+def test_a_request_cannot_forge_its_end_and_repeated_keys_are_resolved_first(warehouse):
+    good, twice = odd.insurance_request(0)["body"], '{"a": 1, "a": 2}'
+    cases = [
+        (f'{{"age": {twice}, "bmi": "1.5", {good[1:]}', None),
+        (good.replace("40", twice), "bad_value"),
+        (f'{{"age": {twice}}}', "missing_field"),
+        *((good + end, "unreadable") for end in FORGERIES),
+    ]
+    requests = [odd.insurance_request(n, body=body) for n, (body, _) in enumerate(cases)]
+    requests.append(odd.insurance_request(99, body=f"[{twice}]") | {"endpoint": "atmos_tmp"})
+    found = run(serving.validate_requests, warehouse(predict_requests=requests)).orderBy("request_id")
+    assert [row.error for row in found.collect()] == [*(error for _, error in cases), "bad_value"]
+
+
 def test_the_command_line_passes_options_on(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "get_session", lambda: spark)
     result = str(tmp_path / "result")

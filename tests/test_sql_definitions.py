@@ -5,6 +5,7 @@ import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from modelyard.cli import all_plans
 from modelyard.models import scoring
@@ -24,14 +25,29 @@ def _definition(name: str) -> str | None:
 DEFINITIONS = {name: statement for name in PLANS if (statement := _definition(name))}
 
 
-def _check(spark, folder: str, name: str) -> None:
-    result = PLANS[name](spark, folder)
-    plan = plan_text(result)
+def _vetted(df: DataFrame) -> DataFrame:
+    plan = plan_text(df)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
+    return df
+
+
+def _check(spark, folder: str, name: str) -> None:
+    result = _vetted(PLANS[name](spark, folder))
     assert_same_table(result.toArrow(), sql_over(folder, DEFINITIONS[name]))
 
 
+@pytest.fixture(scope="module", autouse=True)
+def vetting_every_step(spark):
+    """Hold whatever a plan checkpoints or writes on its way to the same rules as its result."""
+    frame = type(spark.range(0))
+    checkpoint, writer = frame.checkpoint, frame.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", lambda df: checkpoint(_vetted(df)))
+        patch.setattr(frame, "write", property(lambda df: writer(_vetted(df))))
+        yield
+
+
 @pytest.fixture(scope="module")
 def comparisons(spark, odd_dir, request):
     """Start the selected comparisons a few at a time: small plans leave most cores idle."""

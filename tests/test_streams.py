@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from modelyard.plans import streams, streams_sql
+from modelyard.plans import ingest, streams, streams_sql
 from modelyard.streaming import landing
 from tests import odd_tables as odd
-from tests.support import assert_same_table, run, sql_over, values
+from tests.support import assert_same_table, deliver, run, sql_over, values
 
 LAST_WRITES = {
     "weather_ingest_stream": "streamed_history",
@@ -50,6 +50,31 @@ def test_a_batch_that_is_handed_over_twice_counts_once(warehouse, odd_dir, monke
     assert_same_table(result.toArrow(), sql_over(odd_dir, getattr(streams_sql, name.upper())))
 
 
+@pytest.mark.parametrize("layout", ["folder", "file"])
+def test_later_pages_are_streamed_into_the_history_that_all_plans_read(warehouse, tmp_path, layout):
+    tables = warehouse(str(tmp_path / "data"))
+    deliver(tables, "weather_obs", [odd.observation(1, odd.hours(-1), 0.0)])
+    pages = [odd.day_page(5, 1, 0, "5"), odd.day_page(6, 1, 1, "6"), odd.day_page(4, 1, 0, "4")]
+    for start, stop in ((0, 1), (1, 3)):
+        if layout == "folder":
+            deliver(tables, "weather_pages", pages[start:stop], f"part-{start}.parquet")
+        else:
+            deliver(tables, "weather_pages", pages[:stop])
+        added = run(streams.weather_ingest_stream, tables, batches=1)
+    assert values(added, "tmp") == [4.0] * 24 + [6.0] * 24
+    assert values(tables.read("weather_obs"), "tmp") == [0.0, *values(added, "tmp")]
+    assert values(run(ingest.high_water_marks, tables), "mark") == [odd.hours(47)]
+    assert (tmp_path / "output" / "landing").exists() == (layout == "file")
+
+
+def test_a_folder_is_followed_in_several_batches(warehouse, tmp_path):
+    tables = warehouse(str(tmp_path / "data"))
+    for n in range(4):
+        deliver(tables, "staged_trials", [odd.staged_trial(n, "a", -n)], f"part-{n}.parquet")
+    assert values(run(streams.staged_top_k_stream, tables, batches=2), "staged_id") == [1, 2, 3]
+    assert tables.table("top_trials").version() >= 2
+
+
 def test_unreadable_pages_and_unsound_items_are_quarantined(warehouse):
     day, garbled = odd.START.date(), odd.page_body([odd.item(odd.START, hm="wet")])
     replies = [(None, None), (garbled, 500), ("<html>", 200), (garbled, 200)]

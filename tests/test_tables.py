@@ -5,8 +5,10 @@ from types import SimpleNamespace
 import pytest
 
 from modelyard import runtime
+from modelyard.sources import files, tables
 from modelyard.sources.tables import AppendTable, SnapshotTable
-from tests.support import plan_text, values
+from tests import odd_tables as odd
+from tests.support import deliver, plan_text, values
 
 
 @pytest.fixture
@@ -51,6 +53,39 @@ def test_a_snapshot_can_be_derived_from_the_one_that_a_reader_holds(spark, table
     assert values(table.read(), "id") == [10, 11, 12]
 
 
+def test_a_read_after_many_appends_opens_and_lists_little(spark, table_of, monkeypatch):
+    monkeypatch.setattr(tables, "MARKERS_PER_PAGE", 32)
+    table = table_of(AppendTable)
+    for number in range(200):
+        table.append(spark.range(number, number + 1, 1, 1), f"batch {number}")
+    list_names, listed = files.list_names, []
+    monkeypatch.setattr(files, "list_names", lambda *at: listed.append(list_names(*at)) or listed[-1])
+
+    assert values(table.read(), "id") == list(range(200))
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 12 + 8
+    assert values(table.read(before="batch 40"), "id") == list(range(40))
+    assert values(table.appended(15, 49), "id") == list(range(15, 49))
+    assert max(map(len, listed)) == 32
+    one_late = spark.createDataFrame([(3,), (198,), (201,)], "id bigint")
+    assert values(table.alongside(one_late, "id")[1], "id") == [3, 198]
+
+
+def test_a_snapshot_writes_one_group_alone_and_takes_in_later_deliveries(spark, warehouse):
+    delivered = [odd.staged_trial(n, "ab"[n % 2], 1.0) for n in range(4)]
+    store = warehouse(staged_trials=delivered)
+    table = store.table("staged_trials")
+    table.replace_group("experiment_name", "a", table.read().where("staged_id = 0"), "pruned")
+    assert values(table.read(), "staged_id") == [0, 1, 3]
+    written = [path for path in table.read().inputFiles() if table.path in path]
+    assert spark.read.parquet(*written).count() == 1
+
+    changed = [odd.staged_trial(3, "b", 7.0), odd.staged_trial(4, "a", 1.0)]
+    deliver(store, "staged_trials", delivered[:3] + changed)
+    assert values(table.read(), "staged_id", "val_mae") == [(0, 1), (1, 1), (3, 7), (4, 1)]
+    table.replace(table.read().where("staged_id < 4"))
+    assert values(table.read(), "staged_id") == [0, 1, 3]
+
+
 def test_scratch_folders_lie_in_the_configured_folder(spark):
     assert runtime.scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir") + "/")
 
