@@ -40,6 +40,8 @@ RULE_KINDS = tuple(kind for kind, _, _ in RULES)
 SHORTEST_TOKEN = 16
 LONGEST_EXAMPLE = 512
 FEWEST_EXAMPLES = 32
+# Long words and identifiers are taken to be this many times as common as credentials.
+ORDINARY_ODDS = 1000
 
 Span = tuple[int, int, str]
 
@@ -76,7 +78,7 @@ class FormatModel(NamedTuple):
         if self.ordinary is not None:
             fits = np.flatnonzero(np.isfinite(likelihood))
             scores = self.ordinary.log_likelihood(data, starts[fits], lengths[fits])
-            harmless[fits] = np.maximum(harmless[fits], scores)
+            harmless[fits] = np.maximum(harmless[fits], scores + math.log(ORDINARY_ODDS))
         return best, likelihood - harmless
 
 
