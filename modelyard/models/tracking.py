@@ -73,9 +73,12 @@ class Search:
         edition = trained_on and tables.edition(trained_on)
         self.id = stable_id(experiment, metric, trained_on, edition, options)
 
-    def run_id(self, trial: int | str) -> str:
-        """The id under which a trial is logged."""
-        return stable_id(self.id, trial)
+    def run_id(self, trial: int) -> str:
+        """The id under which a trial is logged.
+
+        Ids rise with the trial, so of tied trials the one whose model was saved becomes champion.
+        """
+        return f"{self.id[:24]}{trial:08x}"
 
     def previous_best(self) -> float | None:
         """The experiment's lowest score before this search was logged."""
