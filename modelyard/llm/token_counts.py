@@ -9,6 +9,7 @@ an overlap holds no such boundary, it is doubled until it does.
 
 import itertools
 import json
+import os
 import re
 from collections.abc import Iterator
 from pathlib import Path
@@ -58,26 +59,36 @@ class Tokens(NamedTuple):
 class JsonEncoder:
     """A tokenizer in the JSON format of the ``tokenizers`` library."""
 
-    def __init__(self, definition: bytes):
-        self._tokenizer = tokenizers.Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        # Post-processing only adds special tokens and trims offsets.
-        self._tokenizer.post_processor = None
-        specials = self._tokenizer.get_added_tokens_decoder().values()
-        self.edge = EDGE_CHARS + max((len(token.content) for token in specials), default=0)
-        self._drops_spaces = self._is_blind_to_spaces(json.loads(definition))
+    def __init__(self, tokenizer: tokenizers.Tokenizer):
+        # Spark gives a task one core; the library would otherwise start a thread for every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = tokenizer
+        self._specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.edge = EDGE_CHARS + max(map(len, self._specials), default=0)
 
     @staticmethod
-    def _is_blind_to_spaces(settings: dict) -> bool:
-        normalizer, splitter = settings["normalizer"], settings["pre_tokenizer"] or {}
-        normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
-        first, *later = splitter.get("pretokenizers") or [splitter]
+    def read(path: Path) -> tokenizers.Tokenizer:
+        """Load a file, leaving out the steps that add tokens, drop tokens or trim offsets."""
+        tokenizer = tokenizers.Tokenizer.from_file(str(path))
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.post_processor = None
+        return tokenizer
+
+    def _drops_spaces(self) -> bool:
+        def steps(stage: object, members: str) -> list[dict]:
+            if stage is None:
+                return []
+            settings = json.loads(stage.__getstate__())
+            return settings.get(members, [settings])
+
+        normalizers = steps(self._tokenizer.normalizer, "normalizers")
+        splitters = steps(self._tokenizer.pre_tokenizer, "pretokenizers")
         return (
-            first == _SPACE_FREE_SPLIT
-            and all(step["type"] == "ByteLevel" for step in later)
+            splitters[:1] == [_SPACE_FREE_SPLIT]
+            and all(step["type"] == "ByteLevel" for step in splitters[1:])
             and all(step in _SPACE_SAFE_NORMALIZERS for step in normalizers)
-            and not any(re.search(r"\s", token["content"]) for token in settings["added_tokens"])
+            and not any(re.search(r"\s", token) for token in self._specials)
         )
 
     def encode(self, text: str) -> Tokens:
@@ -92,7 +103,7 @@ class JsonEncoder:
 
         If the tokenizer drops white space, each distinct word of the batch is encoded only once.
         """
-        if not self._drops_spaces:
+        if not self._drops_spaces():
             return self._count_each(texts, 1 << 18)
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
@@ -108,16 +119,21 @@ class JsonEncoder:
 
 
 class PieceEncoder:
-    """A SentencePiece model whose pieces do not span words, which is how they are made by default."""
+    """A SentencePiece model whose pieces do not span words, as is the default."""
 
     edge = EDGE_CHARS
 
-    def __init__(self, definition: bytes):
-        self._processor = sentencepiece.SentencePieceProcessor(model_proto=definition)
-        pieces = self._processor.id_to_piece(list(range(self._processor.vocab_size())))
+    def __init__(self, processor: sentencepiece.SentencePieceProcessor):
+        self._processor = processor
+        pieces = processor.id_to_piece(list(range(processor.vocab_size())))
         self._opens_with_space = np.array([piece.startswith("▁") for piece in pieces])
         self._ends_in_space = np.array([piece.endswith("▁") for piece in pieces])
 
+    @staticmethod
+    def read(path: Path) -> sentencepiece.SentencePieceProcessor:
+        """Load a file."""
+        return sentencepiece.SentencePieceProcessor(model_file=str(path))
+
     def encode(self, text: str) -> Tokens:
         """The tokens of one text."""
         encoding = self._processor.encode(text, return_type="offset_mapping")
@@ -203,13 +219,12 @@ def count_tokens(
         raise ValueError(f"expected a {' or '.join(ENCODERS)} tokenizer, not {path.name}")
     if not 0 < overlap_chars < chunk_chars:
         raise ValueError("the overlap must be positive and shorter than a chunk")
-    load, loaded = ENCODERS[path.suffix], []
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
+    encoder_type = ENCODERS[path.suffix]
+    # A worker unpacks a broadcast once, however many tasks it runs.
+    tokenizer = docs.sparkSession.sparkContext.broadcast(encoder_type.read(path))
 
     def count(texts: pa.Array) -> dict:
-        if not loaded:
-            loaded.append(load(definition.value))
-        (encoder,) = loaded
+        encoder = encoder_type(tokenizer.value)
         one_chunk = pc.utf8_length(texts).to_numpy() <= chunk_chars
         counts = np.zeros(len(texts), np.int64)
         counts[one_chunk] = encoder.count(texts.filter(one_chunk))
