@@ -57,10 +57,9 @@ def connected_components(summaries: DataFrame) -> DataFrame:
         source = F.when(F.col("node") == F.col("parent"), F.col("id")).otherwise(F.col("parent"))
         target = F.coalesce("lowest", "node")
         moved = (source != F.col("id")) | (target != F.col("node"))
+        ends = (F.greatest(source, target).alias("id"), F.least(source, target).alias("leader"))
         edges, outcome = materialize_measured(
-            both.where(source != target)
-            .groupBy(F.greatest(source, target).alias("id"), F.least(source, target).alias("leader"))
-            .agg(F.bool_or(moved).alias("moved")),
+            both.where(source != target).groupBy(*ends).agg(F.bool_or(moved).alias("moved")),
             moved=F.bool_or("moved"),
         )
         if not outcome["moved"]:

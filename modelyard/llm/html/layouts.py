@@ -45,7 +45,8 @@ class _Page:
         return "".join(map(self._clutter, kinds))
 
     def _words(self, fewest: int, most: int) -> str:
-        return " ".join(self._chance.choices(self._vocabulary, k=self._chance.randint(fewest, most)))
+        count = self._chance.randint(fewest, most)
+        return " ".join(self._chance.choices(self._vocabulary, k=count))
 
     def _prose(self, typical: int) -> str:
         n_words = 1 + int(self._chance.expovariate(1 / typical))
@@ -141,7 +142,8 @@ class _Page:
         title = self._chance.choices(["h1", "h2", None], [8, 1, 1])[0]
         title = self._main(title, self._words(1, 12)) if title else ""
         if title and self._chance.random() < 0.2:
-            title = self._box(title + self._some(("extra",), 1), "header", ["entry-header", "title"])
+            title += self._some(("extra",), 1)
+            title = self._box(title, "header", ["entry-header", "title"])
         paragraph = self._chance.choices(["p", "div", ""], [8, 1, 1])[0]
         sections = []
         for _ in range(self._chance.choice([1, 1, 2, 3])):
@@ -172,13 +174,15 @@ class _Page:
         if self._markup != "semantic" and self._chance.random() < 0.2:
             columns = ["<table><tr>", *(f"<td>{own}</td>" for own in columns), "</tr></table>"]
         top = self._some(("header", "header", "menu", "notice", "advert"), 3)
-        bottom = self._maybe(self._clutter("footer"), 0.9) + self._maybe(self._clutter("notice"), 0.2)
+        bottom = self._maybe(self._clutter("footer"), 0.9)
+        bottom += self._maybe(self._clutter("notice"), 0.2)
         return f"<html><body>{self._wrapped(top + self._wrapped(''.join(columns)) + bottom)}"
 
 
 def generated_pages(n_pages: int, seed: int = 0) -> list[tuple[str, str]]:
     """``(html, main text)`` of random pages; the same ones for the same seed."""
     chance = random.Random(seed)
-    vocabulary = ["".join(chance.choices(_SYLLABLES, k=chance.randint(2, 3))) for _ in range(20_000)]
+    lengths = (chance.randint(2, 3) for _ in range(20_000))
+    vocabulary = ["".join(chance.choices(_SYLLABLES, k=length)) for length in lengths]
     pages = (_Page(chance, vocabulary) for _ in range(n_pages))
     return [(page.html(), "\n".join(page.blocks)) for page in pages]

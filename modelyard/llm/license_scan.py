@@ -36,7 +36,7 @@ _SENTENCE_END = r"\n|(?<=[.;])\s++(?=[A-Z])"
 
 
 def term_counts(text: str) -> Counter:
-    """How often each word, version number and pair of neighbours occurs; ``2.0`` counts as ``2``."""
+    """How often each word, version number and pair of neighbours occurs; ``2.0`` is ``2``."""
     spelled = text.lower().replace("licence", "license")
     words = [word.removesuffix(".0") for word in re.findall(r"[^\W\d_]+|\d+(?:\.\d+)?", spelled)]
     return Counter([*words, *map(" ".join, pairwise(words))])
@@ -74,7 +74,7 @@ def _with_passages(files: DataFrame) -> DataFrame:
 def _template_index(
     spark: SparkSession, templates: Sequence[tuple[str, str]]
 ) -> tuple[DataFrame, float]:
-    """Per term, its IDF and its weight in each template's unit vector; and the IDF of other terms."""
+    """Per term, its IDF and its weight in each template's unit vector; and other terms' IDF."""
     counts = [term_counts(text) for _, text in templates]
     uses = {(term, name) for (name, _), own in zip(templates, counts) for term in own}
     holders, n_licenses = Counter(term for term, _ in uses), len({name for name, _ in templates})

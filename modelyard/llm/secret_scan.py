@@ -126,7 +126,7 @@ def _candidates(texts: Texts, known: list[Span]) -> tuple[np.ndarray, np.ndarray
 
 
 def labelled_tokens(docs: DataFrame) -> DataFrame:
-    """``(label, token)``: what each rule finds, and as ``ordinary`` the long tokens none touches."""
+    """``(label, token)``: what each rule finds, and all other long tokens as ``ordinary``."""
     schema = pa.schema({"label": pa.string(), "token": pa.string()})
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

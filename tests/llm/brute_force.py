@@ -49,7 +49,7 @@ def cosine_groups(rows: list[tuple], threshold: float = 0.93) -> dict[int, tuple
     usable = [
         (vec_id, np.array(vector, float), label)
         for vec_id, vector, label in rows
-        if label is not None and vector and np.isfinite(np.array(vector, float)).all() and any(vector)
+        if label is not None and any(vector or ()) and np.isfinite(np.array(vector, float)).all()
     ]
     links = [
         (a, b)
