@@ -23,7 +23,8 @@ from modelyard.sources.files import list_names
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the quality labels rejects."""
     docs = spread(docs)
-    return quality.keep_accepted(docs, quality.fit_from_labels(docs, training_labels(spark, sf_dir)))
+    model = quality.fit_from_labels(docs, training_labels(spark, sf_dir))
+    return quality.keep_accepted(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occur in the benchmark, and drop documents that are nothing else."""
+    """Cut out passages that occur in the benchmark, and drop documents that are nothing else."""
     benchmark = read_table(spark, sf_dir, "benchmark")
     return decontamination.decontaminate(spread(docs), benchmark)
 
@@ -59,9 +60,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents`` and return the training mix.
 
-    With an ``output_dir``, each stage's result stays there, and a run that was stopped goes on after
-    the last stage that it finished; new data therefore needs a new folder. Without one, the results
-    last as long as the application.
+    With an ``output_dir``, each stage's result stays there, and a run that was stopped goes on
+    after the last stage that it finished; new data therefore needs a new folder. Without one, the
+    results last as long as the application.
     """
     folder = output_dir or session_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
