@@ -72,9 +72,9 @@ def parse_json(text: Column, data_type: str) -> Column:
 def mark_strings(json: Column) -> Column:
     """JSON text with an ``s`` at the start of every string and key.
 
-    Spark's typed reading fails on a repeated key whose earlier value has another type. Read as plain
-    text such a document can be taken apart level by level, and the marks then keep a string that
-    holds JSON from being taken for JSON.
+    Spark's typed reading fails on a repeated key whose earlier value has another type. Read as
+    plain text such a document can be taken apart level by level, and the marks then keep a string
+    that holds JSON from being taken for JSON.
     """
     return F.regexp_replace(json, f'"{_STRING_CONTENT}', '"s$1"')
 

@@ -74,7 +74,8 @@ class _Block:
     """Some stored rows: per coding their bins and ``known`` flags, and per fit their residuals."""
 
     def __init__(self, row: Mapping[str, bytes], n_features: int):
-        self.keys, self.folds = np.frombuffer(row["key"], np.uint64), np.frombuffer(row["fold"], "i4")
+        self.keys = np.frombuffer(row["key"], np.uint64)
+        self.folds = np.frombuffer(row["fold"], np.int32)
         n_rows = len(self.keys)
         self.bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, n_features, n_rows)
         self.known = np.frombuffer(row["known"], bool).reshape(-1, n_rows)
@@ -174,7 +175,8 @@ def _stored_blocks(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (block(batch.slice(at, block_rows)) for at in range(0, len(batch), block_rows))
+            for first in range(0, len(batch), block_rows):
+                yield block(batch.slice(first, block_rows))
 
     return materialize(rows.repartition(n_shards, "key").mapInArrow(pack, _BLOCKS))
 
@@ -183,7 +185,9 @@ def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
 
 
-def _tallied(blocks: DataFrame, work: Mapping[int, _Work], n_features: int) -> dict[int, np.ndarray]:
+def _tallied(
+    blocks: DataFrame, work: Mapping[int, _Work], n_features: int
+) -> dict[int, np.ndarray]:
     def tally(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
         totals = {}
         for block in (_Block(row, n_features) for row in _each_row(batches)):

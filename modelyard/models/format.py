@@ -187,7 +187,7 @@ def to_model_file() -> Column:
 
 
 def _runs_through(row: pa.StructScalar) -> bool:
-    """Whether a parsed file is a model: it decodes, its nodes form trees, and it gives an output."""
+    """Whether a parsed file is a model: it decodes, its nodes form trees, and it runs."""
     if not row.is_valid or row["flavor"].as_py() not in ("dense", "trees"):
         return False
     try:

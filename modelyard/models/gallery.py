@@ -22,7 +22,9 @@ NEIGHBORS = 3
 class Gallery:
     """A classifier, and the index of a data version's train images as that classifier sees them."""
 
-    def __init__(self, tables: Warehouse, classifier: ModelSet, data_version: int, index: CellIndex):
+    def __init__(
+        self, tables: Warehouse, classifier: ModelSet, data_version: int, index: CellIndex
+    ):
         self.classifier = classifier
         self._tables, self._data_version, self._index = tables, data_version, index
 
@@ -81,10 +83,11 @@ class Gallery:
         return lookup(chosen, shown, ["exemplar_id"]).select(*chosen.columns, *shown.columns[1:])
 
     def answer(self, requests: DataFrame, k: int) -> DataFrame:
-        """Per digit request: class percentages, the answer and an exemplar, or else an ``error``."""
-        parsed = parse_requests(requests, DIGITS).withColumn("run_id", self.classifier.only_run_id())
+        """Per digit request: class percentages, the answer and an exemplar, or an ``error``."""
+        run_id = self.classifier.only_run_id()
+        parsed = parse_requests(requests, DIGITS).withColumn("run_id", run_id)
         error = F.when(F.col("fault").isNotNull(), "invalid_request").when(
-            F.col("run_id").isNull(), "unknown_model"
+            run_id.isNull(), "unknown_model"
         )
         classified = similarity.with_features(self.classifier, parsed, "input").select(
             "request_id",

@@ -280,7 +280,7 @@ class Training:
             logger.info("epoch %d: losses %s", self.epoch, {r.trial: r.loss for r in reports})
 
     def validate(self, epoch: int | None = None) -> list[Report]:
-        """Measure the running trials as they are now, or as an earlier epoch's checkpoint has them."""
+        """Measure the running trials as they are now, or as an epoch's checkpoint has them."""
         states = self._restore(epoch) if epoch else self._states
         tallies = {trial: np.zeros(3 * DIGIT_CLASSES) for trial in states}
         tallies |= self._pass_over(self._data.valid(), states, _validate_shard, np.float64)

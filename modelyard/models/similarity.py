@@ -38,7 +38,8 @@ def _of_run(tables: Warehouse, name: str, index_run: str) -> DataFrame:
 def build_index(classifier: ModelSet, images: DataFrame) -> CellIndex:
     """The features of images, with their ``label``, divided into cells for searching."""
     described = with_features(classifier, classifier.each(images))
-    return neighbors.build_index(described.selectExpr("line_id AS neighbor_id", "label", "features"))
+    rows = described.selectExpr("line_id AS neighbor_id", "label", "features")
+    return neighbors.build_index(rows)
 
 
 def registered_index(tables: Warehouse, experiment: str) -> Row | None:

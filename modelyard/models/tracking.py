@@ -65,7 +65,12 @@ class Search:
     """
 
     def __init__(
-        self, tables: Warehouse, experiment: str, metric: str, trained_on: str | None, **options: Any
+        self,
+        tables: Warehouse,
+        experiment: str,
+        metric: str,
+        trained_on: str | None,
+        **options: Any,
     ):
         self.tables = tables
         self.experiment = experiment
@@ -146,7 +151,7 @@ class Search:
         return earlier.where(F.col(staging.EXPERIMENT) == self.experiment)
 
     def stage(self, trials: DataFrame, step: str = "") -> None:
-        """Make ``trials`` the experiment's staged ones, once per ``step``. No other is rewritten."""
+        """Make ``trials`` the experiment's staged ones, once per ``step``; others stay."""
         table = self.tables.table("staged_trials")
         table.replace_group(staging.EXPERIMENT, self.experiment, trials, self.id + step)
 

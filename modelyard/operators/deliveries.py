@@ -22,10 +22,13 @@ def _number_distances(stored: DataFrame, delivery: DataFrame, columns: Sequence[
 def _value_distances(stored: DataFrame, delivery: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the largest gap between the two tables' shares of any one value."""
     texts = [F.col(name).cast("string") for name in columns]
-    both = stored.select(*texts, F.lit(False).alias("_new")).union(delivery.select(*texts, F.lit(True)))
+    old = stored.select(*texts, F.lit(False).alias("_new"))
+    both = old.union(delivery.select(*texts, F.lit(True)))
     counts = profiling.category_counts(both, columns, new=F.count_if("_new"))
     counts = materialize(counts.where("category IS NOT NULL").selectExpr("*", "n - new AS old"))
-    totals = counts.groupBy("column_name").agg(*(F.sum(n).alias(f"all_{n}") for n in ("old", "new")))
+    totals = counts.groupBy("column_name").agg(
+        F.sum("old").alias("all_old"), F.sum("new").alias("all_new")
+    )
     gap = F.abs(F.try_divide("old", "all_old") - F.try_divide("new", "all_new"))
     shares = lookup(counts, totals, ["column_name"])
     return shares.groupBy("column_name").agg(F.max(gap).alias("distance"))

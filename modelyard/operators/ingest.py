@@ -132,7 +132,7 @@ class Load(NamedTuple):
 
 
 def _unbroken_days(pages: DataFrame) -> DataFrame:
-    """The page ids from each station's first wanted day up to its first absent or ``failed_day``."""
+    """Page ids from each station's first wanted day up to its ``failed_day``, absent or bad."""
     so_far = Window.partitionBy(STATION).orderBy("req_day")
     first_day = F.coalesce("first_day", F.min("req_day").over(so_far))
     no_gap = F.datediff("req_day", first_day) == F.row_number().over(so_far) - 1

@@ -297,7 +297,8 @@ def station_forecast_job(
     )
     routing = {"error": error, "run_id": F.when(error.isNull(), champion.only_run_id())}
     scored = champion.score(latest.withColumns(routing), "values")
-    forecasts = materialize(scored.selectExpr(STATION, "mark", "run_id", "output AS forecast", "error"))
+    columns = (STATION, "mark", "run_id", "output AS forecast", "error")
+    forecasts = materialize(scored.selectExpr(*columns))
 
     table = tables.table("station_forecasts")
     identity = F.struct(STATION, "mark", "run_id", "error").alias("identity")

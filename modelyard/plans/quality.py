@@ -197,11 +197,11 @@ def policy_delivery_job(
     threshold: float = DRIFT_REPORT_THRESHOLD,
     max_domain: int = 100,
 ) -> DataFrame:
-    """Check a delivery against a training table's layout and distributions; take or reject it whole.
+    """Check a delivery's layout and distributions against a training table; take or reject it.
 
     Both are names of tables in the data folder, read with the columns that they were stored with.
     A delivery with no new, missing, retyped or drifted column is appended to the training table.
-    Any other goes to ``quarantined_deliveries`` with its reasons. Offered again, it changes nothing.
+    Any other goes to ``quarantined_deliveries`` with its reasons. A second offer adds nothing.
     """
     tables = Warehouse(spark, data_dir, output_dir)
     delivery_id = stable_id(training, delivery, tables.source_stamp(delivery))

@@ -21,7 +21,7 @@ _DIGITS_AND_COMMAS = r"\A[0-9,]++\z"
 
 
 def read_csv_lines(spark: SparkSession, *locations: str) -> DataFrame:
-    """The lines of CSV files or folders of them, with their ``location``, numbered in file order."""
+    """The lines of CSV files or folders of them, with their ``location``, numbered in order."""
     parts = (
         spark.read.text(location, recursiveFileLookup=True).select(
             F.lit(location).alias("location"),

@@ -232,7 +232,7 @@ class CorrectableTable(AppendTable):
 
 
 class Delivery(NamedTuple):
-    """How a snapshot tells that its source has changed, and which of its rows a new one replaces."""
+    """How a snapshot tells that its source has changed, and which row a new one replaces."""
 
     stamp: Callable[[], str]
     key: str

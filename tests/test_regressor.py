@@ -20,7 +20,7 @@ from tests.support import added, data_folder, run, values
 
 
 def _models(boosted):
-    return [Model.from_row(row) for row in as_records(boosted.models.table.toArrow().sort_by("trial"))]
+    return list(map(Model.from_row, as_records(boosted.models.table.toArrow().sort_by("trial"))))
 
 
 def _fit_numbers(spark, features, labels, fits, folds=0):

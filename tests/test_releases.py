@@ -99,4 +99,4 @@ def test_a_delivery_is_appended_or_quarantined_whole_and_once(spark, warehouse):
     assert set(values(accepted, "distance", "accepted")) == {(0.0, True)}
     assert tables.read("insurance_policies").count() == 8
     set_aside = spark.read.parquet(tables.path("quarantined_deliveries", "*", "commit=*"))
-    assert ["wrong_type:age" in reasons for reasons in values(set_aside, "rejected_for")] == [True] * 4
+    assert ["wrong_type:age" in why for why in values(set_aside, "rejected_for")] == [True] * 4

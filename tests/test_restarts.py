@@ -55,7 +55,10 @@ def test_an_item_beyond_a_failed_day_waits_and_later_loads_skip_old_history(ware
     misdated = odd.page_body([odd.item(odd.hours(23)), odd.item(odd.hours(60))])
     tables = warehouse(
         weather_obs=[odd.observation(1, odd.hours(-1), 10.0)],
-        weather_pages=[odd.page(0, 1, odd.START.date(), misdated), odd.day_page(1, 1, 1, status=503)],
+        weather_pages=[
+            odd.page(0, 1, odd.START.date(), misdated),
+            odd.day_page(1, 1, 1, status=503),
+        ],
     )
     assert values(run(ingest.weather_ingest_job, tables), "new_mark") == [odd.hours(23)]
     assert values(tables.read("quarantined_items"), "reason") == ["beyond_failed_day"]

@@ -85,7 +85,8 @@ def test_five_thousand_models_score_the_same_rows(spark):
 def test_a_damaged_model_file_is_told_from_a_model(spark):
     sound = [row[0] for row in model_frame(spark, MODELS).select(to_model_file()).collect()]
     # Files damaged on purpose: a cycle, a missing node, an unknown feature and a missing weight.
-    edits = [(b'"below":1', b'"below":0'), (b'"above":2', b'"above":9'), (b'"feature":1', b'"feature":2')]
+    edits = [(b'"below":1', b'"below":0'), (b'"above":2', b'"above":9')]
+    edits += [(b'"feature":1', b'"feature":2')]
     damaged = [sound[0].replace(*edit) for edit in edits] + [sound[1].replace(b"[1.0,-1.0,", b"[")]
     damaged += [b"\xff\x00", b"", b"{}", b'{"flavor": "dense"}', sound[1][:-9], None]
     files = spark.createDataFrame(enumerate(sound + damaged), "n int, model_file binary")

@@ -116,7 +116,8 @@ def test_a_page_cannot_forge_its_end_and_its_last_envelope_key_counts(warehouse)
     readable = ['{"response": 1, ' + good[1:], good.replace('"item": ', '"item": "x", "item": ')]
     quoted = json.dumps({"response": json.dumps(json.loads(good)["response"])})
     bodies = [*readable, good[:-1] + ', "response": 1}', quoted, *(good + end for end in FORGERIES)]
-    tables = warehouse(weather_pages=[odd.page(n, n, odd.START.date(), b) for n, b in enumerate(bodies)])
+    pages = [odd.page(n, n, odd.START.date(), body) for n, body in enumerate(bodies)]
+    tables = warehouse(weather_pages=pages)
     assert values(run(ingest.successful_prefix, tables).where("readable"), "page_id") == [0, 1]
     assert values(run(ingest.flatten_pages, tables), "ta") == ['say "hi" \\'] * 2
 
@@ -131,7 +132,8 @@ def test_a_request_cannot_forge_its_end_and_repeated_keys_are_resolved_first(war
     ]
     requests = [odd.insurance_request(n, body=body) for n, (body, _) in enumerate(cases)]
     requests.append(odd.insurance_request(99, body=f"[{twice}]") | {"endpoint": "atmos_tmp"})
-    found = run(serving.validate_requests, warehouse(predict_requests=requests)).orderBy("request_id")
+    tables = warehouse(predict_requests=requests)
+    found = run(serving.validate_requests, tables).orderBy("request_id")
     assert [row.error for row in found.collect()] == [*(error for _, error in cases), "bad_value"]
 
 

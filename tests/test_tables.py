@@ -59,13 +59,13 @@ def test_a_read_after_many_appends_opens_and_lists_little(spark, table_of, monke
     for number in range(200):
         table.append(spark.range(number, number + 1, 1, 1), f"batch {number}")
     list_names, listed = files.list_names, []
-    monkeypatch.setattr(files, "list_names", lambda *at: listed.append(list_names(*at)) or listed[-1])
+    monkeypatch.setattr(files, "list_names", lambda *at: listed.append(at) or list_names(*at))
 
     assert values(table.read(), "id") == list(range(200))
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 12 + 8
     assert values(table.read(before="batch 40"), "id") == list(range(40))
     assert values(table.appended(15, 49), "id") == list(range(15, 49))
-    assert max(map(len, listed)) == 32
+    assert max(len(list_names(*at)) for at in listed) == 32
     one_late = spark.createDataFrame([(3,), (198,), (201,)], "id bigint")
     assert values(table.alongside(one_late, "id")[1], "id") == [3, 198]
 

@@ -14,7 +14,10 @@ from tests.support import run, values
 
 def _curve(trial, metric, scores, fold=None, hour=0):
     origin = {"trial_id": trial, "experiment": "e", "fold": fold, "logged_at": odd.hours(hour)}
-    return [origin | {"step": n, "metric": metric, "metric_value": v} for n, v in enumerate(scores, 1)]
+    return [
+        origin | {"step": step, "metric": metric, "metric_value": score}
+        for step, score in enumerate(scores, 1)
+    ]
 
 
 def _rows(df, *keys):
@@ -59,7 +62,8 @@ def test_questions_to_trial_curves(warehouse):
             ),
         ]
     )
-    assert run(experiments.early_stop, tables).collect() == [("e", 1, None, "val_loss", True, 8, 2, 4)]
+    (stopped,) = run(experiments.early_stop, tables).collect()
+    assert stopped == ("e", 1, None, "val_loss", True, 8, 2, 4)
     assert run(experiments.curve_minimum, tables).collect() == [("e", 2, 2, 2, 4, 3)]
     assert run(experiments.best_trial, tables).collect() == [("e", 4, 2, 3, 0.75)]
     assert run(experiments.fold_summary, tables).collect() == [("e", 6, 2, 2, 3, 5, 10, 1)]
@@ -101,6 +105,7 @@ def test_profiles_codes_domains_and_routes(warehouse):
 def test_a_classifier_that_always_gives_class_one_half_of_the_odds(warehouse):
     layer = Layer(np.zeros((784, 10)), np.log([1, 9, *[1] * 8]), relu=False)
     model = Model(np.zeros(784), np.ones(784), layers=[layer]).to_row("constant")
+    model |= {"model_name": "digits", "model_version": 1, "stage": "Production"}
     lines = [("valid", 1, 0)] * 2 + [("valid", 0, 0), ("train", 1, 10), ("train", 1, 30)]
     request = odd.insurance_request(1, body=json.dumps({"pixels": json.dumps([50] * 784)}))
     tables = warehouse(
@@ -109,7 +114,7 @@ def test_a_classifier_that_always_gives_class_one_half_of_the_odds(warehouse):
             for n, (split, label, pixel) in enumerate(lines)
         ],
         data_info=odd.striped_digits(0.0)["data_info"],
-        model_versions=[model | {"model_name": "digits", "model_version": 1, "stage": "Production"}],
+        model_versions=[model],
         predict_requests=[request | {"endpoint": "digits"}],
     )
     hit, miss = math.log(2), math.log(18)
