@@ -78,6 +78,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# A class such as "has-sidebar" says what is near an element, not what it is.
+_MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#(\d{9,});?")
@@ -132,8 +134,9 @@ def _describe(tag: str, attributes: str) -> tuple[int, bool]:
     names, hidden = [tag], False
     for name, *forms in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(forms)
-        if name in ("class", "id", "role", "itemprop"):
-            names.append(value)
+        # A heading's id is usually made from its own words.
+        if name in ("class", "role", "itemprop") or (name == "id" and not tag[1:].isdigit()):
+            names.append(_MODIFIER.sub("", value))
         elif name == "style":
             hidden |= bool(_INVISIBLE.search(value))
         else:

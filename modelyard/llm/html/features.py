@@ -82,7 +82,7 @@ def node_features(forest: Forest) -> np.ndarray:
     marked, is_content = forest.hints & BOILERPLATE_HINTS != 0, hinted[0]
     is_title, is_frame = forest.of_kind("title"), forest.of_kind("article", "main")
     titles = forest.below(is_title)
-    # A wrapper of the headline is no boilerplate, whatever its class says ("with-sidebar").
+    # A wrapper of the headline is no boilerplate, whatever its class says ("sidebar-layout").
     fence = marked & (titles == 0)
     fenced = fence[forest.nearest(fence)]
     frame = forest.nearest(is_frame & ~fenced)

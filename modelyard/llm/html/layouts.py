@@ -24,8 +24,8 @@ _WITHIN_ARTICLE = ("advert", "advert", "extra", "sidebar", "form", "notice", "me
 _CONTENT_CLASSES = "content post entry-content article-body story main post-text".split()
 _WRAPPER_CLASSES = "page wrapper container row col inner".split() * 3 + [
     "main-content",
-    "has-sidebar",
-    "with-header",
+    "sidebar-layout",
+    "below-header",
 ]
 _SYLLABLES = [onset + vowel for onset in "bdklmnprst" for vowel in ("a", "en", "i", "or", "u")]
 

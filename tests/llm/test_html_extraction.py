@@ -60,8 +60,8 @@ def test_held_out_layouts_are_extracted_exactly(model):
 HAND_WRITTEN = [
     """<header><a href=/>Site</a><nav><a href=/>News</a></nav></header>
     <div role=dialog>{4}<button>Accept</button></div><main><article><h1>{0}</h1><p>{1}
-    <div class=adSlot>{4}</div><h2>{2}</h2><p>{3}<section id=comments><article><p>{4}</article>
-    </section></article><aside><p>{4}</aside></main><footer>{4}</footer>""",
+    <div class=adSlot>{4}</div><h2 id=social-life>{2}</h2><p>{3}<section id=comments><article>
+    <p>{4}</article></section></article><aside><p>{4}</aside></main><footer>{4}</footer>""",
     """<body class=has-sidebar><form id=page><div id=masthead>Site</div><div class=entry>
     <h1>{0}</h1><div class=entry-content><p>{1}</p><ul><li>{2}</ul><p>{3}</p></div></div>
     <ol class=commentlist><li><p>{4} {4}<li><p>{4} {4}</ol>

@@ -3,7 +3,6 @@
 import math
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from modelyard.llm.license_scan import match_passages, scan_licenses, term_counts
