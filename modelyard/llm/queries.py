@@ -129,7 +129,7 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the curriculum takes from each document, and where it first trains on it."""
-    docs = spread(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
     documents, uses = mixing.plan_mix(docs, mixing.cycling_schedules(docs, CURRICULUM))
     taken = uses.groupBy("doc_id").agg(
         F.sum("size").alias("taken"), F.min("position").alias("first_position")
