@@ -40,14 +40,24 @@ def bytes_per_entry(window: int) -> float:
     return (window - head_length(window) + 2) / 2
 
 
-def head_hashes(entries: np.ndarray) -> np.ndarray:
-    """An unsigned 64-bit hash of each entry's head."""
-    hashes = np.zeros(len(entries), np.uint64)
-    for word in np.frombuffer(entries["head"].tobytes(), "<u8").reshape(-1, HEAD_BYTES // 8).T:
+def _hashes(rows: np.ndarray) -> np.ndarray:
+    """An unsigned 64-bit hash of each row of bytes."""
+    hashes = np.zeros(len(rows), np.uint64)
+    for word in np.pad(rows, [(0, 0), (0, -rows.shape[1] % 8)]).view("<u8").T:
         hashes = scrambled(hashes + word)
     return scrambled(hashes)
 
 
+def head_hashes(entries: np.ndarray) -> np.ndarray:
+    """A hash of each entry's head."""
+    return _hashes(np.frombuffer(entries["head"].tobytes(), np.uint8).reshape(-1, HEAD_BYTES))
+
+
+def window_hashes(texts: Texts, places: np.ndarray, window: int) -> np.ndarray:
+    """A hash of the window at each byte offset."""
+    return _hashes(sliding_window_view(np.frombuffer(texts.data, np.uint8), window)[places])
+
+
 def _choices(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows that choose another suffix than the window before, and the suffix of each."""
     head = head_length(window)

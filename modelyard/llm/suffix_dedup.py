@@ -20,19 +20,22 @@ from pyspark.sql import functions as F
 from modelyard.llm import suffix_array
 from modelyard.llm.frames import (
     annotate,
+    by_shard,
     one_row_per_id,
     session_folder,
     shard_count,
     stored,
     text_slices,
 )
-from modelyard.llm.segments import as_list_column, merge_spans, owners, packed, ranges
+from modelyard.llm.segments import as_list_column, merge_spans, owners, packed, ranges, unpacked
 from modelyard.llm.suffix_index import SHARD_ENTRIES, SuffixIndex
 from modelyard.llm.texts import Texts, without_spans
 from modelyard.operators.joins import lookup
 
 GROUP_WINDOWS = 1 << 17
 
+_GROUPS_PER_TASK = 16
+_PLACE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4")])
 _STRETCHES = "doc_id long, start long, n_windows long"
 _RESULT = "n_removed long, spans array<struct<start long, end long>>, kept binary, text string"
 
@@ -56,8 +59,7 @@ def _passages(docs: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
             texts, rows = Texts(part["text"]), owners(part["wanted"].value_lengths().to_numpy())
             head_hash, start, n_windows = part["wanted"].flatten().flatten()
             lengths = n_windows.to_numpy() + window - 1
-            places = ranges(texts.offsets[rows] + start.to_numpy(), lengths)
-            passage = packed(np.frombuffer(texts.data, np.uint8)[places], lengths)
+            passage = packed(texts.pieces(texts.offsets[rows] + start.to_numpy(), lengths), lengths)
             columns = [head_hash, passage, part["doc_id"].take(rows), start]
             yield pa.record_batch(columns, ["head_hash", "passage", "doc_id", "start"])
 
@@ -71,38 +73,62 @@ def _passages(docs: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _dealt(passages: pa.RecordBatch, window: int, n_groups: int, singly: bool) -> pa.RecordBatch:
+    """Pack passages by the group of their head, or their first windows by a group of their own."""
+    passages = passages.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    texts = Texts(passages["passage"])
+    if singly:
+        rows, shifts, counts = suffix_array.first_windows(texts, window)
+        rows, shifts = np.repeat(rows, counts), ranges(shifts, counts)
+        hashes = suffix_array.window_hashes(texts, texts.offsets[rows] + shifts, window)
+    else:
+        rows, shifts = np.arange(len(texts)), np.zeros(len(texts), np.int64)
+        hashes = passages["head_hash"].to_numpy().view(np.uint64)
+    groups = (hashes % np.uint64(n_groups)).astype(np.int32)
+    order = np.argsort(groups)
+    rows, shifts, places = rows[order], shifts[order], np.empty(len(order), _PLACE)
+    places["doc_id"] = passages["doc_id"].to_numpy()[rows]
+    places["start"] = passages["start"].to_numpy()[rows] + shifts
+    places["length"] = window if singly else texts.lengths[rows]
+    numbers, firsts, counts = np.unique(groups[order], return_index=True, return_counts=True)
+    content = texts.pieces(texts.offsets[rows] + shifts, places["length"])
+    sizes = np.add.reduceat(places["length"], firsts)
+    columns = [numbers, packed(places, counts), packed(content, sizes)]
+    return pa.record_batch(columns, ["group", "places", "content"])
+
+
+def _firsts(group: pa.Table, window: int) -> pa.Table:
+    """The stretches of one group's windows that nothing earlier in the group equals."""
+    (places, _), (content, _) = unpacked(group["places"], _PLACE), unpacked(group["content"], "u1")
+    order = np.lexsort((places["start"], places["doc_id"]))
+    passages, places = Texts(packed(content, places["length"]).take(order)), places[order]
+    rows, shifts, counts = suffix_array.first_windows(passages, window)
+    columns = [places["doc_id"][rows], places["start"][rows] + shifts, counts]
+    return pa.table(columns, ["doc_id", "start", "n_windows"])
+
+
 def _first_stretches(passages: DataFrame, window: int, group_windows: int) -> DataFrame:
     """The windows of the stored passages that occur nowhere earlier.
 
-    Equal windows have the same head, so heads are dealt into groups of bounded size. A head with
-    too many different passages for one group is taken apart into its single windows instead.
+    Equal windows have the same head, so heads are dealt into groups of bounded size. The passages
+    of a head that is too *crowded* for one group are dealt window by window instead.
     """
-    n_windows = F.sum("n_windows").alias("total")
-    heads = passages.groupBy("head_hash").agg(n_windows)
-    marked = lookup(passages, heads.where(F.col("total") > group_windows), ["head_hash"])
-    total = passages.agg(n_windows).first()[0] or 0
-    n_groups = shard_count(passages.sparkSession, total, group_windows)
-
-    def firsts(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        rows, starts, counts = suffix_array.first_windows(Texts(group["passage"]), window)
-        starts += group["start"].to_numpy()[rows]
-        return pa.table([group["doc_id"].take(rows), starts, counts], ["doc_id", "start", "n_windows"])
-
-    grouped = (
-        marked.where("total IS NULL")
-        .select(F.pmod("head_hash", F.lit(n_groups)).alias("group"), "passage", "doc_id", "start")
-        .groupBy("group")
-        .applyInArrow(firsts, _STRETCHES)
-    )
-    singly = (
-        marked.where("total IS NOT NULL")
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("n_windows") - 1)))
-        .groupBy(F.substring("passage", F.col("shift") + 1, window))
-        .agg(F.expr("min(struct(doc_id, start + shift AS start))").alias("place"))
-        .selectExpr("place.*", "1 AS n_windows")
-    )
-    return grouped.unionByName(singly)
+    spark, n_windows = passages.sparkSession, F.sum("n_windows")
+    heads = passages.groupBy("head_hash").agg((n_windows > group_windows).alias("crowded"))
+    n_groups = shard_count(spark, passages.agg(n_windows).first()[0] or 0, group_windows)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            crowded, others = batch.drop_null(), batch.filter(batch["crowded"].is_null())
+            if len(others):
+                yield _dealt(others, window, n_groups, singly=False)
+            for rows in text_slices(crowded["passage"], 1 << 19):
+                yield _dealt(crowded[rows], window, n_groups, singly=True)
+
+    marked = lookup(passages, heads.where("crowded"), ["head_hash"])
+    dealt = marked.mapInArrow(deal, "group int, places binary, content binary")
+    groups = by_shard(dealt, "group", shard_count(spark, n_groups, _GROUPS_PER_TASK))
+    return groups.applyInArrow(lambda group: _firsts(group, window), _STRETCHES)
 
 
 def _cut(column: pa.Array, marks: pa.ListArray, window: int) -> dict:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from modelyard.llm.segments import offsets_of, unpacked
+from modelyard.llm.segments import offsets_of, ranges, unpacked
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -56,6 +56,10 @@ class Texts:
         """The text that each byte offset falls into."""
         return np.searchsorted(self.offsets, places, "right") - 1
 
+    def pieces(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The bytes of some spans, end to end."""
+        return np.frombuffer(self.data, np.uint8)[ranges(starts, lengths)]
+
     def runs(self, alphabet: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Starts and ends of the longest runs of the given bytes. No run spans two texts."""
         table = bytes(byte in alphabet for byte in range(256))
