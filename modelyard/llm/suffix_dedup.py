@@ -164,13 +164,15 @@ def remove_new_repeats(
     index: SuffixIndex,
     *,
     n_batches: int = 1,
+    last: bool = False,
     shard_entries: int = SHARD_ENTRIES,
     group_windows: int = GROUP_WINDOWS,
 ) -> tuple[DataFrame, SuffixIndex]:
     """:func:`remove_repeats` for the documents beyond an index, and the index that includes them.
 
     ``docs`` is the whole corpus so far. Its older texts are not indexed again; they are read only
-    to compare passages that the new ones may repeat.
+    to compare passages that the new ones may repeat. If these are the ``last`` documents, the new
+    levels are given up as soon as they have been scanned, and the index cannot be extended.
     """
     if n_batches < 1 or index.window < 1:
         raise ValueError("the number of batches and the window must be positive")
@@ -178,7 +180,7 @@ def remove_new_repeats(
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     texts = one_row_per_id(texts, "doc_id", "text")
     new = texts if index.last_doc_id is None else texts.where(F.col("doc_id") > index.last_doc_id)
-    grown = index.extended(_batches(new, n_batches), shard_entries)
+    grown = index.extended(_batches(new, n_batches), last, shard_entries)
 
     suspects = compared = grown.repeats(spark, len(index.written))
     if index.written:
@@ -208,4 +210,4 @@ def remove_repeats(docs: DataFrame, window: int = 100, *, n_batches: int = 4) ->
     with the greatest text. No rows give no rows; other columns are ignored.
     """
     index = SuffixIndex(session_folder(docs.sparkSession), window)
-    return remove_new_repeats(docs, index, n_batches=n_batches)[0]
+    return remove_new_repeats(docs, index, n_batches=n_batches, last=True)[0]

@@ -111,6 +111,7 @@ class SuffixIndex:
     last_doc_id: int | None = None
     n_bytes: int = 0
     written: Sequence[str] = ()
+    closed: bool = False
 
     def to_json(self) -> str:
         """A small text to keep until the next documents arrive."""
@@ -134,8 +135,16 @@ class SuffixIndex:
         """
         return _read(spark, self.written[first_batch:], "repeats").drop("page", "part")
 
-    def extended(self, batches: Sequence[DataFrame], shard_entries: int = SHARD_ENTRIES) -> Self:
-        """The index after adding batches of ``(doc_id, text)`` with new, ever higher ids."""
+    def extended(
+        self, batches: Sequence[DataFrame], close: bool = False, shard_entries: int = SHARD_ENTRIES
+    ) -> Self:
+        """The index after adding batches of ``(doc_id, text)`` with new, ever higher ids.
+
+        Levels that this call writes are removed once they are merged, or at the end if it is to
+        ``close`` the index, which then only has its repeats.
+        """
+        if self.closed:
+            raise ValueError("a closed index has no levels to extend")
         index, made = self, []
         for batch in batches:
             last_doc_id, n_bytes = batch.agg(F.max("doc_id"), F.sum(F.octet_length("text"))).first()
@@ -153,7 +162,9 @@ class SuffixIndex:
                 if folder.path not in grown.levels().values():
                     folder.remove("part=level")
             index = grown
-        return index
+        for folder in made if close else ():
+            folder.remove("part=level")
+        return dataclasses.replace(index, closed=close)
 
     def _write_next(self, batch: DataFrame, grown: Self, shard_entries: int) -> None:
         spark, schema = batch.sparkSession, arrow_schema(_WRITTEN)
