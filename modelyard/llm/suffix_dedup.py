@@ -27,7 +27,15 @@ from modelyard.llm.frames import (
     stored,
     text_slices,
 )
-from modelyard.llm.segments import as_list_column, merge_spans, owners, packed, ranges, unpacked
+from modelyard.llm.segments import (
+    as_list_column,
+    bounded_slices,
+    merge_spans,
+    owners,
+    packed,
+    ranges,
+    unpacked,
+)
 from modelyard.llm.suffix_index import SHARD_ENTRIES, SuffixIndex
 from modelyard.llm.texts import Texts, without_spans
 from modelyard.operators.joins import lookup
@@ -55,13 +63,15 @@ def _passages(docs: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
     """The distinct texts under the stretches, each at the earliest place where it stands."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in text_slices(batch[1], 1 << 19)):
-            texts, rows = Texts(part["text"]), owners(part["wanted"].value_lengths().to_numpy())
-            head_hash, start, n_windows = part["wanted"].flatten().flatten()
+        for batch in batches:
+            texts, rows = Texts(batch["text"]), owners(batch["wanted"].value_lengths().to_numpy())
+            head_hash, start, n_windows = batch["wanted"].flatten().flatten()
+            places = texts.offsets[rows] + start.to_numpy()
             lengths = n_windows.to_numpy() + window - 1
-            passage = packed(texts.pieces(texts.offsets[rows] + start.to_numpy(), lengths), lengths)
-            columns = [head_hash, passage, part["doc_id"].take(rows), start]
-            yield pa.record_batch(columns, ["head_hash", "passage", "doc_id", "start"])
+            for own in bounded_slices(lengths, 1 << 20):
+                passage = packed(texts.pieces(places[own], lengths[own]), lengths[own])
+                columns = [head_hash[own], passage, batch["doc_id"].take(rows[own]), start[own]]
+                yield pa.record_batch(columns, ["head_hash", "passage", "doc_id", "start"])
 
     wanted = F.collect_set(F.struct("head_hash", "start", "n_windows")).alias("wanted")
     return (
@@ -198,12 +208,12 @@ def remove_new_repeats(
 
 
 def remove_repeats(docs: DataFrame, window: int = 100, *, n_batches: int = 4) -> DataFrame:
-    """Remove each byte of ``(doc_id, text)`` under a ``window``-byte string that starts earlier too.
+    """Remove each byte of ``text`` that lies in a ``window``-byte string which starts earlier too.
 
-    Earlier means in a document with a smaller id, or further left in the same one. Strings may
-    overlap, never span documents, and are judged on the input. Returns ``doc_id``, ``n_removed``,
-    the maximal removed ``spans`` in bytes, the ``kept`` bytes, and as ``text`` those bytes without
-    any character that a cut has broken.
+    Earlier means in a document with a smaller ``doc_id``, or further left in the same one. Strings
+    may overlap, never span documents, and are judged on the input. Returns ``doc_id``,
+    ``n_removed``, the maximal removed ``spans`` in bytes, the ``kept`` bytes, and as ``text`` those
+    bytes without any character that a cut has broken.
 
     A null text is empty, and a text shorter than the window stays whole. Of equal texts the one
     with the smallest id stays. Rows without an id are left out, and rows that share one count once,

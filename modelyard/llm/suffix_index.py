@@ -1,6 +1,6 @@
 """A growing corpus's suffix arrays, kept as a logarithmic family (Bentley and Saxe, 1980).
 
-Level ``k`` is the sparse suffix array of ``2**k`` batches, stored as Parquet pages. A new batch gets
+Level ``k`` is the sparse suffix array of ``2**k`` batches, stored as Parquet. A new batch gets
 its own array, which is merge-scanned against all levels for suffixes that repeat. Like a carry in
 binary counting, it then merges with the levels of its own size. So there are never more than
 ``log2(batches) + 1`` levels, and no entry is rewritten more often than that.
