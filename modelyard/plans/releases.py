@@ -16,8 +16,9 @@ from modelyard.sources.warehouse import Warehouse
 _DELIVERED_RECORDS = ("experiment_runs", "best_model_data")
 
 
-def _version_of(model: ModelSet) -> Column:
-    return model.table.agg(F.max("model_version")).scalar().alias("model_version")
+def _version_in_production(tables: Warehouse, name: str) -> Column:
+    (version,) = registry.production_model(tables, name).agg(F.max("model_version")).first()
+    return F.lit(version).cast("int").alias("model_version")
 
 
 def release_champions(
@@ -71,7 +72,8 @@ def insurance_release_job(
     policies = spread(tables.read(insurance_training.POLICIES))
     priced = regressor.price(model, policies.withColumn("run_id", model.only_run_id()))
     split = F.when(regressor.is_complete(policies), tuned.split).alias("split")
-    return priced.select("policy_id", _version_of(model), split, "prediction", "error")
+    version = _version_in_production(tables, experiment)
+    return priced.select("policy_id", version, split, "prediction", "error")
 
 
 def digit_release_job(
@@ -93,6 +95,6 @@ def digit_release_job(
     search, _ = digit_training.tune(tables, DIGITS, data_version, trials, max_epochs)
     registry.release_champion(tables, DIGITS, search.id)
 
-    gallery = Gallery.registered(tables)
-    answers = gallery.answer(tables.read("predict_requests"), k)
-    return answers.select("request_id", _version_of(gallery.classifier), *answers.columns[1:])
+    answers = Gallery.registered(tables).answer(tables.read("predict_requests"), k)
+    version = _version_in_production(tables, DIGITS)
+    return answers.select("request_id", version, *answers.columns[1:])
