@@ -20,10 +20,16 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.automata import ALPHABET, Automaton, infer_automaton
 from modelyard.llm.credential_examples import ORDINARY, standard_examples
-from modelyard.llm.frames import annotate, text_slices, unused_name, with_new_text
+from modelyard.llm.frames import (
+    annotate,
+    bounded_sample,
+    stored,
+    text_slices,
+    unused_name,
+    with_new_text,
+)
 from modelyard.llm.segments import merge_spans
 from modelyard.llm.texts import Texts, code_points_before, without_spans
-from modelyard.operators.ranking import top_k
 
 # Kind, pattern and least length. The secret is what the pattern's one group captures.
 RULES = (
@@ -152,9 +158,11 @@ def fit_formats(docs: DataFrame, examples_per_label: int = 512) -> FormatModel:
     All of the corpus is labelled; training takes at most ``examples_per_label`` distinct tokens of
     each of its four labels, chosen by hash.
     """
-    order = [F.xxhash64("token"), "token"]
-    sample = top_k(labelled_tokens(docs).distinct(), ["label"], order, examples_per_label)
-    return learn_formats([*standard_examples(), *sample.select("label", "token").collect()])
+    tokens, examples = stored(labelled_tokens(docs).distinct()), standard_examples()
+    for label in (*RULE_KINDS, ORDINARY):
+        own = tokens.where(F.col("label") == label)
+        examples += bounded_sample(own, examples_per_label).collect()
+    return learn_formats(examples)
 
 
 def _spans_by_row(
