@@ -69,6 +69,11 @@ class _Work(NamedTuple):
     unapplied: list[BinnedTree]
     growing: list[BinnedTree]
 
+    def ends(self) -> np.ndarray:
+        """Where in the fit's totals its error sums end, and each growing tree's histogram."""
+        sizes = (tree.histogram_size(self.widths) for tree in self.growing)
+        return np.cumsum([_ERROR_SUMS, *sizes])
+
 
 class _Block:
     """Some stored rows: per coding their bins and ``known`` flags, and per fit their residuals."""
@@ -80,6 +85,16 @@ class _Block:
         self.bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, n_features, n_rows)
         self.known = np.frombuffer(row["known"], bool).reshape(-1, n_rows)
         self.residuals = np.frombuffer(row["residuals"]).reshape(-1, n_rows).copy()
+        self._divided = {}
+
+    def _divide(self, work: _Work) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The train rows, their bins and the validation rows, which all fits of a fold share."""
+        if work.coding not in self._divided:
+            train = self.folds != work.fit.fold
+            validation = np.flatnonzero(~train & self.known[work.coding])
+            bins = self.bins[work.coding].compress(train, axis=1)
+            self._divided[work.coding] = (np.flatnonzero(train), bins, validation)
+        return self._divided[work.coding]
 
     def catch_up(self, position: int, work: _Work) -> np.ndarray:
         """Subtract the trees that were finished since the block was stored."""
@@ -87,21 +102,21 @@ class _Block:
             self.residuals[position] -= tree.value.take(tree.route(self.bins[work.coding]))
         return self.residuals[position]
 
-    def tally(self, position: int, work: _Work) -> np.ndarray:
-        """One fit's error sums, followed by the histograms of its growing trees."""
-        residuals, train = self.catch_up(position, work), self.folds != work.fit.fold
-        sides = (residuals[train], residuals[~train & self.known[work.coding]])
-        sums = [np.ravel([(len(own), np.abs(own).sum(), np.square(own).sum()) for own in sides])]
-        bins, keys = self.bins[work.coding].compress(train, axis=1), self.keys[train]
+    def tally(self, totals: np.ndarray, position: int, work: _Work) -> None:
+        """Add the rows to one fit's error sums and to the histograms of its growing trees."""
+        errors, *histograms, _ = np.split(totals, work.ends())
+        residuals, (train, bins, validation) = self.catch_up(position, work), self._divide(work)
+        sides = (residuals.take(train), residuals.take(validation))
+        errors += np.ravel([(len(own), np.abs(own).sum(), np.square(own).sum()) for own in sides])
         gridded, settings = np.rint(sides[0] / work.grid) * work.grid, work.fit.settings
-        for tree in work.growing:
+        for tree, histogram in zip(work.growing, histograms, strict=True):
             rows = (bins, gridded)
             if settings.subsample < 1:
                 salt = np.random.default_rng([settings.seed, tree.number]).integers(2**63)
-                drawn = keys * np.uint64(2 * int(salt) + 1) < settings.subsample * 2.0**64
+                draws = self.keys.take(train) * np.uint64(2 * int(salt) + 1)
+                drawn = draws < settings.subsample * 2.0**64
                 rows = (bins.compress(drawn, axis=1), gridded[drawn])
-            sums.append(tree.histogram(*rows, work.widths))
-        return np.concatenate(sums)
+            tree.tally(histogram, *rows, work.widths)
 
 
 class _Booster:
@@ -131,8 +146,7 @@ class _Booster:
     def advance(self, totals: np.ndarray) -> None:
         """Judge the finished trees and, unless that ends the fit, deepen the growing ones."""
         settings, widths = self.fit.settings, self.binning.widths()
-        sizes = [2 * tree.histogram_size(widths) for tree in self._growing]
-        errors, *histograms, _ = np.split(totals, np.cumsum([_ERROR_SUMS, *sizes]))
+        errors, *histograms, _ = np.split(totals, self.work().ends())
         self._judge(errors)
         stalled = len(self.trees) - self._best_size >= (settings.patience or math.inf)
         self.running = bool(self._growing) and not stalled
@@ -164,7 +178,9 @@ def _stored_blocks(
 ) -> DataFrame:
     """The rows in at least two shards, with their residuals from each fit's starting value."""
     context, schema, block_rows = rows.sparkSession.sparkContext, arrow_schema(_BLOCKS), BLOCK_ROWS
-    busy = min(context.defaultParallelism, math.ceil(n_rows / block_rows))
+    # The more fits share a pass, the fewer rows make a task worth its start.
+    worthwhile = math.ceil(n_rows * math.sqrt(len(starts)) / block_rows)
+    busy = min(context.defaultParallelism, worthwhile)
     n_shards = max(2, busy, math.ceil(n_rows / SHARD_ROWS))
 
     def block(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -189,10 +205,10 @@ def _tallied(
     blocks: DataFrame, work: Mapping[int, _Work], n_features: int
 ) -> dict[int, np.ndarray]:
     def tally(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
-        totals = {}
+        totals = {position: np.zeros(own.ends()[-1]) for position, own in work.items()}
         for block in (_Block(row, n_features) for row in _each_row(batches)):
             for position, own in work.items():
-                totals[position] = totals.get(position, 0) + block.tally(position, own)
+                block.tally(totals[position], position, own)
         return totals
 
     return sum_over_partitions(blocks, tally)

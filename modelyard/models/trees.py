@@ -15,6 +15,8 @@ from modelyard.models.format import LEAF, Tree
 _LEAF_PENALTY = 1.0
 _TINY = 1e-12
 _LAST_BIN = 255
+# Near the root, testing all rows against every node is cheaper than looking up each row's node.
+_SCANNED_LEVELS = 4
 
 
 @dataclass(frozen=True)
@@ -60,33 +62,50 @@ class BinnedTree(NamedTuple):
     def _is_leaf(self) -> np.ndarray:
         return self.below == np.arange(len(self.below))
 
+    def _route_top(self, bins: np.ndarray) -> np.ndarray:
+        """The node of each row after the scanned levels."""
+        level, places = [0], np.zeros(bins.shape[1], np.uint8)
+        for _ in range(min(self.depth, _SCANNED_LEVELS)):
+            above, children = np.zeros(len(places), bool), []
+            for place, node in enumerate(level):
+                above |= (places == place) & (bins[self.feature[node]] > self.last_bin[node])
+                below = int(self.below[node])
+                children += [below, below + (below != node)]
+            level, places = children, places + places + above.view(np.uint8)
+        return np.take(level, places)
+
     def route(self, bins: np.ndarray) -> np.ndarray:
         """The leaf of each row, given a row of bins per feature."""
-        n_rows = bins.shape[1]
-        nodes, rows = np.zeros(n_rows, np.intp), np.arange(n_rows)
-        start, below = self.feature.astype(np.intp) * n_rows, self.below.astype(np.intp)
-        for _ in range(self.depth):
-            above = bins.take(start.take(nodes) + rows) > self.last_bin.take(nodes)
-            nodes = below.take(nodes) + above
+        nodes, n_rows = self._route_top(bins), bins.shape[1]
+        if self.depth > _SCANNED_LEVELS:
+            rows = np.arange(n_rows)
+            start, below = self.feature.astype(np.intp) * n_rows, self.below.astype(np.intp)
+            for _ in range(_SCANNED_LEVELS, self.depth):
+                above = bins.take(start.take(nodes) + rows) > self.last_bin.take(nodes)
+                nodes = below.take(nodes) + above
         return nodes
 
     def histogram_size(self, widths: np.ndarray) -> int:
-        """The number of cells in :meth:`histogram`, given each feature's number of bins."""
-        return np.count_nonzero(self._is_leaf()) * widths[self.columns].sum()
-
-    def histogram(self, bins: np.ndarray, residuals: np.ndarray, widths: np.ndarray) -> np.ndarray:
-        """The count of rows, then their summed residual, for each leaf, column and bin."""
-        ends, size = np.cumsum(widths[self.columns]), self.histogram_size(widths)
-        leaf_start = (np.cumsum(self._is_leaf()) - 1) * ends[-1]
-        cells = bins[self.columns] + (ends - widths[self.columns])[:, None]
-        cells = (cells + leaf_start.take(self.route(bins))).ravel()
-        sums = np.bincount(cells, np.tile(residuals, len(self.columns)), size)
-        return np.concatenate([np.bincount(cells, None, size), sums])
+        """The length of a histogram: a count and a summed residual per leaf, column and bin."""
+        return 2 * np.count_nonzero(self._is_leaf()) * widths[self.columns].sum()
+
+    def tally(
+        self, histogram: np.ndarray, bins: np.ndarray, residuals: np.ndarray, widths: np.ndarray
+    ) -> None:
+        """Add rows to a histogram, given each feature's number of bins."""
+        own = widths[self.columns]
+        leaf_starts = ((np.cumsum(self._is_leaf()) - 1) * own.sum()).take(self.route(bins))
+        # As the two parts of a complex number, count and sum take one scattered addition.
+        cells, addends = histogram.view(complex), np.ones(len(residuals), complex)
+        addends.imag = residuals
+        for column, first in zip(self.columns, np.cumsum(own) - own, strict=True):
+            np.add.at(cells[first:], leaf_starts + bins[column], addends)
 
     def deepened(self, histogram: np.ndarray, widths: np.ndarray, settings: BoostSettings) -> Self:
         """Split every leaf that gains by it, and set all leaf values, from the total histogram."""
         leaves, own = np.flatnonzero(self._is_leaf()), widths[self.columns]
-        column, running = np.repeat(np.arange(len(own)), own), histogram.reshape(2, len(leaves), -1)
+        column = np.repeat(np.arange(len(own)), own)
+        running = np.stack([histogram[::2], histogram[1::2]]).reshape(2, len(leaves), -1)
         running = running.cumsum(axis=2)
         whole = running[..., [own[0] - 1]]
         left = running - whole * column

@@ -13,15 +13,25 @@ from modelyard.runtime import arrow_schema
 
 FAN_IN = 16
 
-_PARTIAL = "key int, part int, total binary"
+# Histograms are mostly zeros, so a vector travels as a bit mask and the values that it marks.
+_PARTIAL = "key int, part int, length long, mask binary, nonzero binary"
 
 Summarize = Callable[[Iterator[pa.RecordBatch]], Mapping[int, np.ndarray]]
 
 
+def _without_zeros(vector: np.ndarray) -> dict:
+    mask = vector != 0
+    nonzero = vector.compress(mask).tobytes()
+    return {"length": len(vector), "mask": np.packbits(mask).tobytes(), "nonzero": nonzero}
+
+
 def _add_up(partials: pa.Table, dtype: type) -> dict[int, np.ndarray]:
     totals = {}
-    for row in partials.sort_by("part").to_pylist():
-        totals[row["key"]] = totals.get(row["key"], 0) + np.frombuffer(row["total"], dtype)
+    for row in sorted(partials.to_pylist(), key=lambda row: row["part"]):
+        if row["key"] not in totals:
+            totals[row["key"]] = np.zeros(row["length"], dtype)
+        places = np.flatnonzero(np.unpackbits(np.frombuffer(row["mask"], np.uint8)).view(bool))
+        np.add.at(totals[row["key"]], places, np.frombuffer(row["nonzero"], dtype))
     return totals
 
 
@@ -38,7 +48,7 @@ def sum_over_partitions(
 
     def as_table(vectors: Mapping[int, np.ndarray], part: int) -> pa.Table:
         rows = [
-            {"key": key, "part": part, "total": vector.astype(dtype, copy=False).tobytes()}
+            {"key": key, "part": part, **_without_zeros(np.asarray(vector, dtype).ravel())}
             for key, vector in vectors.items()
         ]
         return pa.Table.from_pylist(rows, schema)
