@@ -7,6 +7,7 @@ their cut edges, the later one is in step with the whole text. The chunks are sp
 an overlap holds no such boundary, it is doubled until it does.
 """
 
+import base64
 import itertools
 import json
 import os
@@ -19,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame
 
@@ -39,6 +41,10 @@ _SPACE_FREE_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+# How byte-level BPE splits text into words. A file of ranks does not carry its pattern.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Under that pattern a word always begins where white space follows anything else.
+_WORD_BREAK = re.compile(r"(?<=\S)[ \t\r\n]")
 # Normalizers that keep white space as white space and carry nothing across it.
 _SPACE_SAFE_NORMALIZERS = [
     {"type": "NFC"},
@@ -148,8 +154,38 @@ class PieceEncoder:
         return np.array([len(self._processor.encode(text.as_py())) for text in texts], np.int64)
 
 
-Encoder = JsonEncoder | PieceEncoder
-ENCODERS = {".json": JsonEncoder, ".model": PieceEncoder}
+class RankEncoder:
+    """A byte-level BPE vocabulary as a ``tiktoken`` file of ranks, without special tokens."""
+
+    edge = EDGE_CHARS
+
+    def __init__(self, encoding: tiktoken.Encoding):
+        self._encoding = encoding
+
+    @staticmethod
+    def read(path: Path) -> tiktoken.Encoding:
+        """Load a file whose lines each hold a token in base 64 and its rank."""
+        lines = filter(None, map(bytes.split, path.read_bytes().splitlines()))
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        return tiktoken.Encoding(
+            path.name, pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        )
+
+    def encode(self, text: str) -> Tokens:
+        """The tokens of one text."""
+        ids = self._encoding.encode_ordinary(text)
+        starts = np.array(self._encoding.decode_with_offsets(ids)[1], np.int64)
+        breaks = [match.start() for match in _WORD_BREAK.finditer(text)]
+        return Tokens(np.array(ids, np.int64), starts, np.searchsorted(starts, breaks))
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens in each text."""
+        counts = (len(self._encoding.encode_ordinary(text.as_py())) for text in texts)
+        return np.fromiter(counts, np.int64, len(texts))
+
+
+Encoder = JsonEncoder | PieceEncoder | RankEncoder
+ENCODERS = {".json": JsonEncoder, ".model": PieceEncoder, ".tiktoken": RankEncoder}
 
 
 def _stable_boundary(left: Tokens, right: Tokens, low: int, high: int) -> tuple[int, int] | None:
@@ -205,10 +241,11 @@ def count_tokens(
     chunk_chars: int = CHUNK_CHARS,
     overlap_chars: int = OVERLAP_CHARS,
 ) -> DataFrame:
-    """Add ``n_tokens``, the length of each ``text`` under a ``.json`` or ``.model`` tokenizer.
+    """Add ``n_tokens``, the length of each ``text`` under a tokenizer.
 
-    No begin, end or padding tokens are counted, and nothing is truncated. The file, whose size is
-    fixed by its vocabulary, is read where the application runs and sent to the executors.
+    No begin, end or padding tokens are counted, and nothing is truncated. The ``.json``, ``.model``
+    or ``.tiktoken`` file, whose size is fixed by its vocabulary, is read where the application runs
+    and sent to the executors.
 
     Every row is counted on its own, repeated rows and rows with nulls included. A null or empty
     text has no tokens, a text above ``chunk_chars`` is spliced, and no rows give no rows. Other

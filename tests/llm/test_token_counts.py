@@ -14,7 +14,13 @@ from hypothesis import strategies as st
 from modelyard.llm.token_counts import ENCODERS, count_tokens, spliced_ids
 from tests.llm.samples import prose
 
-TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
+TOKENIZERS = [
+    "word_bpe_49k.json",
+    "byte_bpe_50k.json",
+    "piece_bpe_32k.model",
+    "byte_bpe_50k.tiktoken",
+    "byte_bpe_multi_50k.tiktoken",
+]
 PIECES = [
     *["the", " cat", "'s", "'", "re", "12", "!", "?!", " ", "  ", "\n", "\x0b", "\xa0", "\x1c"],
     *["é", "́", "İ", "ΟΣ", "ᄀ", "ᅡ", "漢字", "\U0001f3d4", "\U00010348"],
@@ -42,6 +48,12 @@ def test_splicing_and_counting_words_equal_encoding_the_whole(name, seed, overla
     assert encoder.count(pa.array(["", text])).tolist() == [0, len(whole)]
 
 
+def test_ranks_give_the_tokens_of_the_same_vocabulary_in_json():
+    text = prose(random.Random(0), 300) + " it's  12 漢字!\n\n é"
+    from_ranks = np.concatenate([*spliced_ids(_encoder("byte_bpe_50k.tiktoken"), text, 200, 60)])
+    np.testing.assert_array_equal(from_ranks, _encoder("byte_bpe_50k.json").encode(text).ids)
+
+
 def test_chunks_grow_only_where_no_boundary_is_found(monkeypatch):
     encoder, rng, lengths = _encoder(TOKENIZERS[0]), random.Random(0), []
     encode = encoder.encode
@@ -52,7 +64,7 @@ def test_chunks_grow_only_where_no_boundary_is_found(monkeypatch):
     assert 900 < max(lengths) < 3000
 
 
-@pytest.mark.parametrize("name", [TOKENIZERS[0], TOKENIZERS[2]])
+@pytest.mark.parametrize("name", TOKENIZERS[::2])
 def test_awkward_rows(awkward, name):
     counted = count_tokens(awkward, str(_path(name)))
     rows = counted.collect()
