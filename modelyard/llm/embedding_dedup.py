@@ -5,9 +5,11 @@ Cauchy-Schwarz inequality the product of two quantised vectors is within ``|e| +
 their cosine. Only pairs that could reach the threshold within that margin are recomputed in double
 precision, so no link is lost and none is invented.
 
-Equal vectors are merged first, and the rest of a label is dealt into tiles. One task compares two
-tiles, so a label of any size is spread over the cluster. The arithmetic of an exact search remains
-quadratic in a label's distinct vectors; labels, such as cluster ids, are what keeps it affordable.
+Equal vectors are merged first, and the rest of a label is dealt into tiles. One task compares a
+tile with itself or with one other, so a label of any size is spread over the cluster. Only its int8
+codes are copied to each partner; a full vector follows where the codes leave it a possible link.
+The arithmetic of an exact search remains quadratic in a label's distinct vectors; labels, such as
+cluster ids, are what keeps it affordable.
 """
 
 from collections.abc import Iterator
@@ -22,6 +24,7 @@ from modelyard.arrays import as_matrix
 from modelyard.llm.components import LINK_SUMMARY, LinkTally, link_totals
 from modelyard.llm.frames import one_row_per_id, stored
 from modelyard.operators.joins import lookup
+from modelyard.runtime import arrow_schema
 
 TILE_ROWS = 8192
 TILE_VALUES = 1 << 21
@@ -30,6 +33,11 @@ _RECOMPUTED_VALUES = 1 << 21
 # Far more than all rounding in the scaled product, the error norms and the exact cosine together.
 _ROUNDING = 1e-5
 
+# A family is the vectors of one label and length, named by its smallest id.
+_CODED_TILE = """family long, n_tiles long, tile long,
+    ids binary, codes binary, scales binary, errors binary"""
+_SUSPECTS = "family long, low long, high long, tile long, id long"
+
 
 class Quantised(NamedTuple):
     """Unit vectors as int8 codes, with each one's scale and the norm of what the codes miss."""
@@ -39,6 +47,12 @@ class Quantised(NamedTuple):
     errors: np.ndarray
 
 
+def _vectors(rows: pa.Table) -> np.ndarray:
+    """The embeddings, each scaled by a power of two: no cosine changes, and no square overflows."""
+    vectors = as_matrix(rows["embedding"]).astype(np.float64)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 def quantise(vectors: np.ndarray) -> Quantised:
     """Quantise the directions of non-zero vectors."""
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -54,22 +68,23 @@ def possible_pairs(
     # BLAS has no integer product, but floats hold these integer sums exactly.
     exact = np.float32 if left.codes.shape[1] * 127**2 < 2**24 else np.float64
     columns = right.codes.T.astype(exact)
-    scales, growth = right.scales.astype(exact), (1 + right.errors).astype(exact)
+    scales, growth, least = right.scales.astype(exact), 1 + right.errors, threshold - _ROUNDING
     for first in range(0, len(left.codes), _PRODUCT_ROWS):
         rows = slice(first, first + _PRODUCT_ROWS)
-        highest = left.codes[rows].astype(exact) @ columns
-        highest *= np.outer(left.scales[rows].astype(exact), scales)
-        highest += np.outer((1 + left.errors[rows]).astype(exact), growth) - 1
-        a, b = np.nonzero(highest >= threshold - _ROUNDING)
-        yield a + first, b
+        products = left.codes[rows].astype(exact) @ columns
+        products *= scales
+        products *= left.scales[rows, None].astype(exact)
+        # The widest margin of the block rules out most pairs; the rest get their own.
+        widest = (1 + left.errors[rows].max()) * growth.max() - 1
+        a, b = np.divmod(np.flatnonzero(products >= exact(least - widest)), len(growth))
+        possible = products[a, b] + (1 + left.errors[a + first]) * growth[b] - 1 >= least
+        yield a[possible] + first, b[possible]
 
 
 def _compare_tiles(rows: pa.Table, threshold: float) -> pa.Table:
     """The link summary within one tile, or between two."""
     rows = rows.sort_by("tile")
-    tiles, vectors = rows["tile"].to_numpy(), as_matrix(rows["embedding"]).astype(np.float64)
-    # Scaling by a power of two changes no cosine, and keeps the squares within range.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    tiles, vectors = rows["tile"].to_numpy(), _vectors(rows)
     squares, quantised = (vectors * vectors).sum(axis=1), quantise(vectors)
     second = int(np.searchsorted(tiles, tiles[-1]))
     left = Quantised(*(part[: second or None] for part in quantised))
@@ -85,20 +100,70 @@ def _compare_tiles(rows: pa.Table, threshold: float) -> pa.Table:
     return pa.Table.from_batches([tally.summary()])
 
 
-def _tile_pairs(distinct: DataFrame, tile_rows: int) -> DataFrame:
-    """Each vector once for every tile of its label and length, its own included."""
+def _tiled(distinct: DataFrame, tile_rows: int) -> DataFrame:
+    """Each vector with its ``family``, the family's ``n_tiles`` and its own ``tile``."""
     capacity = F.least(F.lit(tile_rows), F.greatest(F.lit(1), TILE_VALUES / F.col("length")))
     sized = distinct.withColumn("length", F.size("embedding"))
-    layout = sized.groupBy("label", "length").agg(F.ceil(F.count("*") / capacity).alias("n_tiles"))
+    layout = sized.groupBy("label", "length").agg(
+        F.min("id").alias("family"), F.ceil(F.count("*") / capacity).alias("n_tiles")
+    )
+    tile = F.pmod(F.xxhash64("id"), F.col("n_tiles")).alias("tile")
+    placed = lookup(sized, layout, ["label", "length"])
+    return placed.select("family", "n_tiles", tile, "id", "copies", "embedding")
+
+
+def _decoded(tile: dict) -> tuple[np.ndarray, Quantised]:
+    """The ids and the quantised vectors of a ``_CODED_TILE`` row."""
+    ids = np.frombuffer(tile["ids"], np.int64)
+    codes = np.frombuffer(tile["codes"], np.int8).reshape(len(ids), -1)
+    return ids, Quantised(codes, np.frombuffer(tile["scales"]), np.frombuffer(tile["errors"]))
+
+
+def _suspects(tiled: DataFrame, threshold: float) -> DataFrame:
+    """For every two tiles of a family, the vectors whose codes allow a link into the other tile.
+
+    Vectors are reported rather than pairs, so two tiles never give more rows than they hold.
+    """
+    coded_schema, suspect_schema = arrow_schema(_CODED_TILE), arrow_schema(_SUSPECTS)
+
+    def encode(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        arrays = (rows["id"].to_numpy(), *quantise(_vectors(rows)))
+        values = [*(part.as_py() for part in key), *(array.tobytes() for array in arrays)]
+        return pa.table([[value] for value in values], schema=coded_schema)
+
+    def screen(key: tuple[pa.Scalar, ...], tiles: pa.Table) -> pa.Table:
+        if len(tiles) < 2:
+            return suspect_schema.empty_table()
+        (our_ids, ours), (their_ids, theirs) = map(_decoded, tiles.to_pylist())
+        suspect = np.zeros(len(our_ids) + len(their_ids), bool)
+        for a, b in possible_pairs(ours, theirs, threshold):
+            suspect[a] = suspect[b + len(our_ids)] = True
+        ids = np.append(our_ids, their_ids)[suspect]
+        homes = np.repeat(tiles["tile"].to_numpy(), [len(our_ids), len(their_ids)])[suspect]
+        meeting = (pa.repeat(part, len(ids)) for part in key)
+        return pa.table([*meeting, homes, ids], schema=suspect_schema)
+
     return (
-        lookup(sized, layout, ["label", "length"])
-        .withColumn("tile", F.pmod(F.xxhash64("id"), F.col("n_tiles")))
+        tiled.where("n_tiles > 1")
+        .groupBy("family", "n_tiles", "tile")
+        .applyInArrow(encode, _CODED_TILE)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+        .where("other != tile")
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        .select("label", "length", "low", "high", "tile", "id", "copies", "embedding")
+        .groupBy("family", "low", "high")
+        .applyInArrow(screen, _SUSPECTS)
     )
 
 
+def _link_summaries(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """The links within each tile, and those between the suspects of two tiles."""
+    tiled = _tiled(distinct, tile_rows)
+    within = tiled.withColumns({"low": F.col("tile"), "high": F.col("tile")}).drop("n_tiles")
+    across = _suspects(tiled, threshold).join(distinct.select("id", "copies", "embedding"), "id")
+    meetings = within.unionByName(across).groupBy("family", "low", "high")
+    return meetings.applyInArrow(lambda rows: _compare_tiles(rows, threshold), LINK_SUMMARY)
+
+
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = 0.93, *, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -128,14 +193,7 @@ def near_duplicate_vectors(
         .groupBy("digest", "label", "embedding")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     )
-
-    def compare(key: tuple[pa.Scalar, ...], tiles: pa.Table) -> pa.Table:
-        if len(tiles["tile"].unique()) < len(set(key[2:])):
-            return pa.Table.from_batches([LinkTally(*np.empty((2, 0), np.int64)).summary()])
-        return _compare_tiles(tiles, threshold)
-
-    paired = _tile_pairs(distinct, tile_rows).groupBy("label", "length", "low", "high")
-    totals = link_totals(stored(paired.applyInArrow(compare, LINK_SUMMARY)))
+    totals = link_totals(stored(_link_summaries(distinct, threshold, tile_rows)))
     groups = distinct.join(totals, "id", "left").select(
         "digest",
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

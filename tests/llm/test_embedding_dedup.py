@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from modelyard.llm import embedding_dedup
 from modelyard.llm.embedding_dedup import near_duplicate_vectors, possible_pairs, quantise
 from tests.llm import brute_force
 
@@ -42,6 +43,15 @@ def test_groups_and_link_counts_are_exact(spark, tile_rows):
     assert _results(found) == brute_force.cosine_groups(rows)
 
 
+def test_only_possible_duplicates_travel_between_tiles_in_full(spark):
+    points = np.random.default_rng(1).normal(size=(90, 64))
+    points[7] = points[3] + 0.05
+    rows = [(0, 4, n % 3, n, 1, point.tolist()) for n, point in enumerate(points)]
+    tiled = spark.createDataFrame(rows, ["family", "n_tiles", "tile", "id", "copies", "embedding"])
+    suspects = embedding_dedup._suspects(tiled, 0.93).select("low", "high", "tile", "id")
+    assert sorted(map(tuple, suspects.collect())) == [(0, 1, 0, 3), (0, 1, 1, 7)]
+
+
 def test_awkward_rows(spark):
     useless = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + n, vector, 1) for n, vector in enumerate(useless * 2)]
