@@ -1,13 +1,16 @@
 """A forgiving reader of HTML into a tree of block elements and text blocks.
 
 Pages of a batch share flat lists in document order, so that a subtree is a range of node numbers.
-Inline markup leaves no node, and neither does an element without text.
+Inline markup leaves no node, and neither does an element without text. A block takes the hints of
+inline elements only if they hold all of its text.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterable
+from functools import reduce
 from html import unescape
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -41,7 +44,8 @@ HINTS = {
     "footer": "footer foot ftr contentinfo copyright colophon legal imprint bottom",
     "sidebar": "aside sidebar side rail widget complementary related recommended popular trending",
     "notice": "cookie consent gdpr notice popup modal overlay dialog alert alertdialog paywall",
-    "advert": "ad advert advertisement advertising adsense adslot sponsor sponsored promo banner",
+    "advert": "ad advert advertisement advertising adsense adsbygoogle adslot sponsor sponsored"
+    " promo banner",
     "comment": "comment commentlist disqus discussion reply replies respond response thread",
     "extra": "share sharing social tag byline meta toolbar",
     "form": "form newsletter subscribe signup login search",
@@ -55,10 +59,13 @@ _HINT_OF = {
     for plural in ("", "s")
 }
 _TEXT, _BOX = 0, 1
+_NO_INLINE = ("", 0)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset("audio button canvas datalist label object select svg template video".split())
 _CONTROLS = frozenset("button input select textarea".split())
 _OUTER = frozenset("html head body".split())
+# Elements whose id is usually made from the words of a heading.
+_ANCHORS = frozenset("h1 h2 h3 h4 h5 h6 span".split())
 # Elements whose content is not markup, each with the pattern of its end.
 _RAW_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE)
@@ -78,8 +85,12 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-# A class such as "has-sidebar" says what is near an element, not what it is.
-_MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
+# Classes such as "has-sidebar", "border-bottom" and "category-social" say what is near an element,
+# how it looks or what it is about, not what it is.
+_MODIFIER = re.compile(
+    r"\b(?:has|no|with|without|align|border|margin|padding|rounded)[-_]\S+"
+    r"|(?<!\S)(?:category|tag)-(?!(?:cloud|links|list|menu|nav)\b)\S+"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#(\d{9,});?")
@@ -134,8 +145,7 @@ def _describe(tag: str, attributes: str) -> tuple[int, bool]:
     names, hidden = [tag], False
     for name, *forms in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(forms)
-        # A heading's id is usually made from its own words.
-        if name in ("class", "role", "itemprop") or (name == "id" and not tag[1:].isdigit()):
+        if name in ("class", "role", "itemprop") or (name == "id" and tag not in _ANCHORS):
             names.append(_MODIFIER.sub("", value))
         elif name == "style":
             hidden |= bool(_INVISIBLE.search(value))
@@ -157,6 +167,8 @@ class _Builder:
     def __init__(self):
         self.nodes, self._described = [], {}
         self._pieces, self._link_chars = [], 0
+        # The block's open inline element with hints, and the hints that its pieces stood under.
+        self._inline, self._piece_hints = _NO_INLINE, set()
 
     def add_page(self, html: str) -> None:
         root = len(self.nodes)
@@ -186,16 +198,20 @@ class _Builder:
     def _add_text(self, text: str) -> None:
         if self._stack[-1][1] is not None:
             self._pieces.append(_decoded(text) if "&" in text else text)
-            if self._link_depth:
-                self._link_chars += len(self._pieces[-1].strip())
+            if visible := len(self._pieces[-1].strip()):
+                self._piece_hints.add(self._inline[1])
+                self._link_chars += visible if self._link_depth else 0
 
     def _end_block(self) -> None:
         parent = self._stack[-1][1]
         if self._pieces and parent is not None:
             if text := " ".join("".join(self._pieces).split()):
                 linked, end = min(self._link_chars, len(text)), len(self.nodes) + 1
-                self.nodes.append([text, parent, end, len(self._stack), _TEXT, 0, linked, 0])
-            self._pieces, self._link_chars = [], 0
+                hints = 0 if 0 in self._piece_hints else reduce(or_, self._piece_hints)
+                self.nodes.append([text, parent, end, len(self._stack), _TEXT, hints, linked, 0])
+            self._pieces, self._link_chars, self._piece_hints = [], 0, set()
+        if parent is not None:
+            self._inline = _NO_INLINE
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         kind = _KIND_OF.get(tag, _BOX if "-" in tag else None)
@@ -220,6 +236,8 @@ class _Builder:
             self._open(tag, len(self.nodes) - 1)
         elif tag == "a":
             self._link_depth = len(self._stack) if "href" in attributes.lower() else 0
+        elif hints and self._inline == _NO_INLINE:
+            self._inline = (tag, hints)
 
     def _open(self, tag: str, node: int | None) -> None:
         self._stack.append((tag, node))
@@ -231,6 +249,8 @@ class _Builder:
                 pass
         elif tag == "a":
             self._link_depth = 0
+        elif tag == self._inline[0]:
+            self._inline = _NO_INLINE
         elif tag in ("p", "br"):
             self._end_block()
 
@@ -249,6 +269,7 @@ class _Builder:
         elif n_inside == 1 and self.nodes[-1][self.KIND] == _TEXT:
             block = self.nodes.pop()
             node[self.TEXT], node[self.LINK_CHARS] = block[self.TEXT], block[self.LINK_CHARS]
+            node[self.HINTS] |= block[self.HINTS]
         node[self.END] = len(self.nodes)
         return tag
 

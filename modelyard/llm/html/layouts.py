@@ -27,6 +27,8 @@ _WRAPPER_CLASSES = "page wrapper container row col inner".split() * 3 + [
     "sidebar-layout",
     "below-header",
 ]
+# The share of pages that are a little text and nothing else.
+_BARE_SHARE = 0.05
 _SYLLABLES = [onset + vowel for onset in "bdklmnprst" for vowel in ("a", "en", "i", "or", "u")]
 
 
@@ -94,6 +96,9 @@ class _Page:
         return self._box(inside, self._chance.choice(["div", "article"]), ["comment", "item"])
 
     def _clutter(self, kind: str) -> str:
+        if kind in ("advert", "extra") and self._markup != "opaque" and self._maybe("yes", 0.15):
+            name = self._chance.choice(_CLUTTER[kind][1].split())
+            return f'<span class="{name}">{self._prose(8)}</span><br>'
         heading = self._maybe(f"<h3>{self._words(1, 3)}</h3>")
         if kind == "header":
             name = self._chance.choice([self._link(), self._words(1, 3)])
@@ -108,7 +113,8 @@ class _Page:
             inside = "".join(self._chance.sample(parts, self._chance.choice([1, 1, 2, 3])))
             inside = self._maybe(heading) + inside
         elif kind == "comments":
-            inside = heading + "".join(self._comment() for _ in range(self._chance.randint(1, 5)))
+            n_comments = self._chance.choice([1, 2, 3, 5, 10])
+            inside = heading + "".join(self._comment() for _ in range(n_comments))
             inside += self._maybe(self._form())
         elif kind == "form":
             inside = f"{heading}{self._remark(10)}<input><button>Send</button>"
@@ -165,6 +171,9 @@ class _Page:
 
     def html(self) -> str:
         """Build the page, noting its main text in ``blocks``."""
+        if self._chance.random() < _BARE_SHARE:
+            paragraph, n_passages = self._chance.choice(["p", ""]), self._chance.choice([1, 1, 4])
+            return "".join(self._passage(paragraph) for _ in range(n_passages))
         column = self._some(("menu", "advert"), 1) + self._article()
         column += self._some(("comments", "comments", "sidebar", "advert", "extra", "form"), 2)
         if self._chance.random() < 0.4:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from modelyard.llm.html import extraction
-from modelyard.llm.html.dom import parse_pages
+from modelyard.llm.html.dom import hint_mask, parse_pages
 from modelyard.llm.html.layouts import generated_pages
 from tests.llm.samples import prose
 
@@ -68,16 +68,34 @@ HAND_WRITTEN = [
     <div class=widget-area>{4}</div></form>""",
     """<table><tr><td><a href=/a>One</a><br><a href=/b>Two</a><br><a href=/c>Three</a>
     <td><h1>{0}</h1><p>{1}<h2>{2}</h2><p>{3}</table><div><a href=/>About</a> <a href=/>Terms</a>""",
+    """<nav><a href=/>News</a></nav><article class="post tag-news category-social"><h2>{0}</h2>
+    <div class="border-bottom margin-bottom"><p>{1}<h2><span id=Legal_status>{2}</span></h2><p>{3}
+    </div></article><footer>{4}</footer>""",
+    """<nav><a href=/>News</a></nav><article><h1>{0}</h1><p>{1}</p><ins class=adsbygoogle>{4}</ins>
+    <h2>{2}</h2><span class=ad><p>{3}</p><span class=share-buttons>Share this</span></article>""",
 ]
 
 
-@pytest.mark.parametrize("layout", HAND_WRITTEN, ids=["semantic", "named", "table"])
+@pytest.mark.parametrize("layout", HAND_WRITTEN, ids="semantic named table styled inline".split())
 def test_hand_written_layouts(model, layout):
     rng = random.Random(0)
     parts = [prose(rng, count) for count in (6, 60, 3, 40, 50)]
     assert extraction.main_texts([layout.format(*parts)], model) == ["\n".join(parts[:4])]
 
 
+@pytest.mark.parametrize("layout", ["{}", "<p>{}</p>", "<html><body><p>{}"])
+def test_a_page_of_one_paragraph_is_all_main_text(model, layout):
+    texts = [prose(random.Random(count), count) for count in (5, 30, 200)]
+    assert extraction.main_texts(list(map(layout.format, texts)), model) == texts
+
+
+def test_an_inline_element_marks_a_block_only_if_it_holds_all_of_its_text():
+    html = "<p> <i class=ad>a <b>b</b></i> <p><i class=ad>c</i> d<p><i class=ad><p>e"
+    forest = parse_pages([html])
+    assert forest.texts[1:] == ["a b", "c d", "e"]
+    assert forest.hints[1:].tolist() == [hint_mask("advert"), 0, 0]
+
+
 def test_labelled_pages_teach_a_layout_of_their_own(spark):
     rng = random.Random(1)
     texts = [(prose(rng, 40), prose(rng, 40)) for _ in range(60)]
