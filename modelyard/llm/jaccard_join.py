@@ -6,7 +6,8 @@
    so one stands for them. That covers exact copies and pages made from one template.
 3. The rest are put into packs of bounded size, likely near copies together, and the packs are
    joined on the shingles of their prefixes. A thousand near copies thus meet as a few packs instead
-   of half a million pairs. How documents are packed affects only the cost, never the result.
+   of half a million pairs, and a shingle that very many packs hold is split over several tasks.
+   How documents are packed affects only the cost, never the result.
 4. Each pair of packs is filtered and verified in one task (``prefix_filter``). A pair of documents
    belongs to one pair of packs, so it is verified once.
 5. The links are condensed into groups (``components``).
@@ -30,6 +31,8 @@ from modelyard.runtime import materialize
 PACK_DOCUMENTS = 256
 # A document with more shared shingles than this takes the room of several in its pack.
 _TOKENS_PER_PLACE = 256
+# A prefix shingle that more packs hold is joined in tiles of about this many a side.
+PACKS_PER_TILE = 256
 
 
 def _packs(profiles: DataFrame, pack_documents: int) -> DataFrame:
@@ -48,6 +51,21 @@ def _packs(profiles: DataFrame, pack_documents: int) -> DataFrame:
     )
 
 
+def _tiled(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a self-join of stored postings on ``token``, ``row`` and ``column``.
+
+    Any two packs of a token meet in exactly one tile, and no tile grows with the token's frequency.
+    """
+    crowded = postings.groupBy("token").agg(F.ceil(F.count("*") / PACKS_PER_TILE).alias("parts"))
+    dealt = lookup(postings, crowded.where("parts > 1"), ["token"]).fillna({"parts": 1})
+    own = F.pmod(F.xxhash64("pack"), "parts")
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    return (
+        dealt.withColumns({"row": own, "column": every}),
+        dealt.withColumns({"row": every, "column": own}),
+    )
+
+
 def _candidate_packs(packs: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of packs that share a prefix shingle and pass the length and positional filters.
 
@@ -67,10 +85,14 @@ def _candidate_packs(packs: DataFrame, threshold: Fraction) -> DataFrame:
             F.expr(f"max((shared - pos) * {above + below}L div {above} - size)").alias("reach"),
         )
     )
-    matching = """a.token = b.token AND a.pack < b.pack
-        AND a.smallest <= b.reach AND b.smallest <= a.reach"""
-    joined = postings.alias("a").join(postings.alias("b"), F.expr(matching))
-    return joined.selectExpr("a.pack AS pack", "b.pack AS other").distinct()
+    ours, theirs = _tiled(stored(postings))
+    return (
+        ours.alias("a")
+        .join(theirs.alias("b").hint("merge"), ["token", "row", "column"])
+        .where("a.pack < b.pack AND a.smallest <= b.reach AND b.smallest <= a.reach")
+        .selectExpr("a.pack AS pack", "b.pack AS other")
+        .distinct()
+    )
 
 
 def _link_summaries(packs: DataFrame, threshold: Fraction) -> DataFrame:

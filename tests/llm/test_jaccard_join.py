@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from modelyard.llm import jaccard_join
 from modelyard.llm.components import connected_components
 from modelyard.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from modelyard.llm.prefix_filter import Sets, similar_pairs
@@ -65,6 +66,20 @@ def test_groups_and_link_counts_are_exact(spark, threshold, width, layout):
     assert _results(found) == brute_force.jaccard_groups(texts, Fraction(threshold), width)
 
 
+def test_a_shingle_of_many_packs_is_joined_in_small_tiles_without_loss(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PACKS_PER_TILE", 2)
+    postings = spark.range(60).selectExpr("if(id < 40, 0, id) AS token", "id AS pack")
+    tile = ["token", "row", "column"]
+    ours, theirs = jaccard_join._tiled(postings)
+    met = [row["count"] for row in ours.join(theirs, tile).groupBy(tile).count().collect()]
+    assert sum(met) == 40 * 40 + 20
+    assert max(met) <= 8 * 8
+
+    texts = _edited_corpus()
+    found = jaccard_groups(documents(spark, texts), pack_documents=2)
+    assert _results(found) == brute_force.jaccard_groups(texts)
+
+
 def test_a_long_chain_and_a_large_star_are_each_one_component(spark):
     chain = random.Random(0).sample(range(200), 200)
     links = [sorted(pair, reverse=True) for pair in itertools.pairwise(chain)]
