@@ -1,9 +1,10 @@
 """The licence of every file in a tree: its own notice, or else the nearest licence file above it.
 
-Passages that speak of licensing are compared with templates by the cosine of sparse TF-IDF vectors
-over words and word pairs, as a join on terms. Each distinct passage is scored once, however many
-files repeat it. Inverse frequencies come from the licences, not from the corpus: what matters is
-how well a term tells licences apart, and a file's verdict should not depend on its neighbours.
+Passages are compared with templates by the cosine of sparse TF-IDF vectors over words and word
+pairs, as a join on terms. Each distinct passage is joined once, however many files repeat it, and
+only if the templates' own weights show that it can reach the least score. Inverse frequencies come
+from the licences, not from the corpus: what matters is how well a term tells licences apart, and a
+file's verdict should not depend on its neighbours.
 
 Inheritance joins each distinct directory's ancestors to the directories that hold a licence file.
 """
@@ -11,11 +12,11 @@ Inheritance joins each distinct directory's ancestors to the directories that ho
 import math
 import re
 from collections import Counter
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,35 +30,113 @@ UNRECOGNISED = "NOASSERTION"
 _LICENSE_FILE = (
     r"(?i)^((un)?licen[cs]e|copying|copyright)([-_][a-z0-9-]+(\.\d+)?)?(\.(txt|md|rst|lesser))?$"
 )
-_CUE = r"(?i)licen[cs]e|rights\W+reserved|public domain|hereby granted|redistribut|\bcc(0|\W+by)\b"
 _COMMENT = r"(?ms)/\*.*?(?:\*/|\Z)|<!--.*?(?:-->|\Z)|(?:^[ \t]*+(?:#|//|--|;)[^\n]*+\n?)++"
 _BLANK_LINE = r"\n[^\w\n]*+\n"
 _SENTENCE_END = r"\n|(?<=[.;])\s++(?=[A-Z])"
+_BARE_VERSION = r"(?i)(?:version|v|[\W\d_])*+"
+# Scores are rounded to nine places before they are compared.
+_ROUNDING = 1e-9
+
+
+def _words(text: str) -> list[str]:
+    spelled = text.lower().replace("licence", "license")
+    return [word.removesuffix(".0") for word in re.findall(r"[^\W\d_]+|\d+(?:\.\d+)?", spelled)]
+
+
+def _terms(words: list[str]) -> Iterator[str]:
+    return chain(words, map(" ".join, pairwise(words)))
 
 
 def term_counts(text: str) -> Counter:
     """How often each word, version number and pair of neighbours occurs; ``2.0`` is ``2``."""
-    spelled = text.lower().replace("licence", "license")
-    words = [word.removesuffix(".0") for word in re.findall(r"[^\W\d_]+|\d+(?:\.\d+)?", spelled)]
-    return Counter([*words, *map(" ".join, pairwise(words))])
+    return Counter(_terms(_words(text)))
 
 
-def _passages(text: str, is_license_file: bool) -> list[str]:
-    """The comment blocks and sentences of a text, or the parts of a licence file, with a cue."""
+def _template_weights(templates: Sequence[tuple[str, str]]) -> tuple[dict, dict, float]:
+    """Per term, its IDF and its weight in each template's unit vector; and other terms' IDF."""
+    counts = [term_counts(text) for _, text in templates]
+    uses = {(term, name) for (name, _), own in zip(templates, counts) for term in own}
+    holders, n_licenses = Counter(term for term, _ in uses), len({name for name, _ in templates})
+    idf = {term: 1 + math.log((1 + n_licenses) / (1 + n)) for term, n in holders.items()}
+    postings = {term: [] for term in idf}
+    for number, ((name, _), own) in enumerate(zip(templates, counts)):
+        weights = {term: (1 + math.log(n)) * idf[term] for term, n in own.items()}
+        norm = math.hypot(*weights.values())
+        for term, weight in weights.items():
+            postings[term].append((number, name, weight / norm))
+    return idf, postings, 1 + math.log(1 + n_licenses)
+
+
+class _Screen:
+    """Tells from the templates' weights, before any shuffle, what can reach ``min_score``."""
+
+    def __init__(self, templates: Sequence[tuple[str, str]], min_score: float):
+        self.idf, postings, self.unknown_idf = _template_weights(templates)
+        self.numbers = {term: np.array([p[0] for p in own]) for term, own in postings.items()}
+        self.units = {term: np.array([p[2] for p in own]) for term, own in postings.items()}
+        self.wordings = {tuple(_words(text)) for _, text in templates}
+        self.least = min_score - _ROUNDING
+
+    def _greatest_sum(self, shares: dict[str, np.ndarray]) -> float:
+        if not shares:
+            return 0.0
+        numbers = np.concatenate([self.numbers[term] for term in shares])
+        return np.bincount(numbers, np.concatenate(list(shares.values()))).max()
+
+    def may_hold_match(self, text: str) -> bool:
+        """Whether any stretch of a text can match.
+
+        By Cauchy-Schwarz, no cosine exceeds the length of that part of the template's unit vector
+        whose terms occur in the text.
+        """
+        known = set(filter(self.idf.__contains__, _terms(_words(text))))
+        covered = self._greatest_sum({term: self.units[term] ** 2 for term in known})
+        return math.sqrt(covered) >= self.least
+
+    def product(self, counts: Counter) -> float:
+        """The greatest product of the weighted terms with a template's unit vector."""
+        known = filter(self.idf.__contains__, counts)
+        weights = {term: (1 + math.log(counts[term])) * self.idf[term] for term in known}
+        return self._greatest_sum({term: w * self.units[term] for term, w in weights.items()})
+
+    def needed(self, counts: Counter) -> float:
+        """The least product at which a passage with these terms matches."""
+        weights = ((1 + math.log(n)) * self.idf.get(t, self.unknown_idf) for t, n in counts.items())
+        return self.least * math.hypot(*weights)
+
+    def admits(self, passage: str) -> bool:
+        """Whether a passage as a whole is close enough to some template."""
+        counts = term_counts(passage)
+        return self.product(counts) >= self.needed(counts)
+
+    def is_lookalike(self, passage: str) -> bool:
+        """Whether a passage is a bare version, or a lone word that is no acronym and no wording.
+
+        The heading "v2.0" is most of "GPL v2", and the German "Mit." most of "MIT License".
+        """
+        words = tuple(_words(passage))
+        if words in self.wordings:
+            return False
+        is_plain_word = len(words) == 1 and not passage.isupper()
+        return is_plain_word or bool(re.fullmatch(_BARE_VERSION, passage))
+
+
+def _passages(text: str, is_license_file: bool, screen: _Screen) -> list[str]:
+    """The comment blocks and sentences of a text, or parts of a licence file, that can match."""
+    if not screen.may_hold_match(text):
+        return []
     blocks = [text] if is_license_file else re.findall(_COMMENT, text)
     paragraphs = [part for block in blocks for part in re.split(_BLANK_LINE, block)]
-    parts = {*blocks, *paragraphs, *re.split(_SENTENCE_END, text)}
-    return sorted(part.strip() for part in parts if re.search(_CUE, part))
+    parts = {part.strip() for part in (*blocks, *paragraphs, *re.split(_SENTENCE_END, text))}
+    return sorted(part for part in parts if screen.admits(part) and not screen.is_lookalike(part))
 
 
-def _with_passages(files: DataFrame) -> DataFrame:
+def _with_passages(files: DataFrame, screen: _Screen) -> DataFrame:
     """Each file's directory, whether it is a licence file, and its passages; no text remains."""
 
     def find(texts: pa.Array, is_license_file: pa.Array) -> dict:
-        passages = [None] * len(texts)
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, _CUE)).to_pylist():
-            passages[row] = _passages(texts[row].as_py(), is_license_file[row].as_py())
-        return {"passages": passages}
+        rows = zip(texts.to_pylist(), is_license_file.to_pylist())
+        return {"passages": [_passages(*row, screen) for row in rows]}
 
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
     above = F.slice("parts", 1, F.size("parts") - 1)
@@ -74,20 +153,11 @@ def _with_passages(files: DataFrame) -> DataFrame:
 def _template_index(
     spark: SparkSession, templates: Sequence[tuple[str, str]]
 ) -> tuple[DataFrame, float]:
-    """Per term, its IDF and its weight in each template's unit vector; and other terms' IDF."""
-    counts = [term_counts(text) for _, text in templates]
-    uses = {(term, name) for (name, _), own in zip(templates, counts) for term in own}
-    holders, n_licenses = Counter(term for term, _ in uses), len({name for name, _ in templates})
-    idf = {term: 1 + math.log((1 + n_licenses) / (1 + n)) for term, n in holders.items()}
-    postings = {term: [] for term in idf}
-    for number, ((name, _), own) in enumerate(zip(templates, counts)):
-        weights = {term: (1 + math.log(n)) * idf[term] for term, n in own.items()}
-        norm = math.hypot(*weights.values())
-        for term, weight in weights.items():
-            postings[term].append((number, name, weight / norm))
+    """The templates' weights as a table of terms, and other terms' IDF."""
+    idf, postings, unknown_idf = _template_weights(templates)
     rows = ({"term": term, "idf": idf[term], "postings": postings[term]} for term in idf)
     schema = "term string, idf double, postings array<struct<number int, name string, unit double>>"
-    return local_frame(spark, rows, schema), 1 + math.log(1 + n_licenses)
+    return local_frame(spark, rows, schema), unknown_idf
 
 
 def match_passages(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
@@ -163,7 +233,7 @@ def scan_licenses(
     count once, with the greatest text. No rows give no rows; other columns are ignored.
     """
     named = one_row_per_id(files.select("doc_id", "path", "text"), "doc_id", "text", "path")
-    scanned = stored(_with_passages(named))
+    scanned = stored(_with_passages(named, _Screen(templates, min_score)))
     declared = lookup(scanned, _own_licenses(scanned, templates, min_score), ["doc_id"])
     fallback = F.when(F.col("is_license_file"), UNRECOGNISED)
     declared = declared.withColumn("license", F.coalesce("license", fallback))

@@ -1,6 +1,7 @@
 """Notices match their templates, and files inherit from the nearest licence file."""
 
 import math
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ from tests.support import values
 GRANTS = dict(reversed(TEMPLATES))
 
 
+def _files(spark, named_texts):
+    rows = [(n, *row) for n, row in enumerate(named_texts)]
+    return spark.createDataFrame(rows, ["doc_id", "path", "text"])
+
+
 def test_sparse_cosines_equal_dense_ones(spark):
     templates = [("A", "use it freely, use it well"), ("B", "never use it"), ("B", "do not copy")]
     passages = ["Use it freely!", "never, never copy it or lend it", "unrelated"]
@@ -62,6 +68,39 @@ def test_own_notices_come_before_the_nearest_licence_file(spark):
     assert found[7].license_path == "p/vendor/COPYING.txt"
 
 
+def test_every_template_is_found_as_its_own_licence(spark):
+    forms = {"a.py": "/* {} */\nx = 1\n", "COPYING": "{}"}
+    tree = [
+        (f"{n}/{file}", form.format(wording))
+        for n, (_, wording) in enumerate(TEMPLATES)
+        for file, form in forms.items()
+    ]
+    found = scan_licenses(_files(spark, tree)).orderBy("doc_id").collect()
+    expected = [(name, 1.0) for name, _ in TEMPLATES for _ in forms]
+    assert [(row.license, row.score) for row in found] == expected
+
+
+def test_a_scan_equals_scoring_every_line_whatever_the_templates(spark):
+    rng = random.Random(0)
+    templates = [("A", "use it freely, use it well"), ("B", "never use it"), ("B", "do not copy")]
+    words = "use it freely well never do not copy or lend".split()
+    lines = [" ".join(rng.choices(words, k=rng.randint(2, 5))) for _ in range(400)]
+    files = _files(spark, (("a.txt", line) for line in lines))
+    scored = match_passages(files.selectExpr("doc_id AS digest", "text AS passage"), templates)
+    scores = values(scored, "digest", "score", "license")
+    for min_score in (0.3, 0.7):
+        found = scan_licenses(files, templates, min_score=min_score).where("origin = 'notice'")
+        expected = [row for row in scores if row[1] >= min_score]
+        assert expected and values(found, "doc_id", "score", "license") == expected
+
+
+def test_a_bare_version_or_a_plain_word_is_no_notice(spark):
+    lines = dict.fromkeys(["## v2.0", "V3", "Version 2.0", "Mit."])
+    lines |= {"MIT": "MIT", "unlicense": "Unlicense", "GPL v3": "GPL-3.0"}
+    files = _files(spark, (("NEWS.md", f"{line}\n\nIt runs faster.") for line in lines))
+    assert values(scan_licenses(files), "doc_id", "license") == list(enumerate(lines.values()))
+
+
 def test_awkward_rows(spark, awkward):
     tied = [(8, "LICENSE-MIT", "MIT License"), (9, "LICENSE-ISC", "ISC License")]
     files = awkward.withColumn("path", F.expr("get(array('x', NULL, '', '/'), int(doc_id) % 4)"))
