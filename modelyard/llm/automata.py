@@ -31,6 +31,8 @@ LITERAL_SHARE = 0.25
 # A symbol is an ASCII code, a class, or the end of the token.
 _FIRST_CLASS = 128
 _END = _FIRST_CLASS + len(CLASSES)
+# Fewer tokens than this are run faster one by one than in step.
+_FEWEST_IN_STEP = 64
 
 
 class Automaton(NamedTuple):
@@ -41,17 +43,31 @@ class Automaton(NamedTuple):
     log_probability: np.ndarray
 
     def log_likelihood(
-        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, charged: float = math.inf
     ) -> np.ndarray:
-        """Run all the tokens at the given spans of ``data`` in step; impossible ones get -inf."""
+        """Run all the tokens at the given spans of ``data``; impossible ones get -inf.
+
+        Only in its first ``charged`` places does a token pay for going on where it might end.
+        """
+        going_on = np.logaddexp.reduce(self.log_probability[:, :_END], axis=1, keepdims=True)
+        steps = self.log_probability, self.log_probability - np.nan_to_num(going_on, neginf=0)
         totals, states = np.zeros(len(starts)), np.zeros(len(starts), np.int64)
         running, place = np.flatnonzero(lengths), 0
-        while len(running):
+        while len(running) >= (1 if place < PREFIX_PLACES else _FEWEST_IN_STEP):
             symbols = self.symbols[min(place, PREFIX_PLACES), data[starts[running] + place]]
-            totals[running] += self.log_probability[states[running], symbols]
+            totals[running] += steps[place >= charged][states[running], symbols]
             states[running] = self.following[states[running], symbols]
             place += 1
             running = running[(lengths[running] > place) & np.isfinite(totals[running])]
+        steps, following = [step.tolist() for step in steps], self.following.tolist()
+        for token in running:
+            total, state = float(totals[token]), int(states[token])
+            rest = data[starts[token] + place : starts[token] + lengths[token]]
+            for at, symbol in enumerate(self.symbols[PREFIX_PLACES, rest].tobytes(), place):
+                total, state = total + steps[at >= charged][state][symbol], following[state][symbol]
+                if total == -math.inf:
+                    break
+            totals[token], states[token] = total, state
         return totals + self.log_probability[states, _END]
 
 

@@ -53,11 +53,10 @@ Span = tuple[int, int, str]
 
 
 class Format(NamedTuple):
-    """A credential format: its automaton and the lengths that its examples had."""
+    """A credential format: its automaton and the length of its longest example."""
 
     label: str
     automaton: Automaton
-    shortest: int
     longest: int
 
 
@@ -73,13 +72,14 @@ class FormatModel(NamedTuple):
         """Each token's likeliest format, and its log odds against the best harmless explanation.
 
         A token is harmless if it is ordinary text, or random characters in no known format.
+        Every token runs through every automaton, whose end probabilities judge its length. Length
+        beyond a format's longest example costs nothing more, or it would outweigh any prefix.
         """
         best, likelihood = np.zeros(len(starts), np.int64), np.full(len(starts), -np.inf)
         for number, known in enumerate(self.formats):
-            fits = np.flatnonzero((lengths >= known.shortest) & (lengths <= known.longest))
-            scores = known.automaton.log_likelihood(data, starts[fits], lengths[fits])
-            best[fits[scores > likelihood[fits]]] = number
-            likelihood[fits] = np.maximum(likelihood[fits], scores)
+            scores = known.automaton.log_likelihood(data, starts, lengths, known.longest)
+            best[scores > likelihood] = number
+            likelihood = np.maximum(likelihood, scores)
         harmless = -lengths * math.log(len(ALPHABET))
         if self.ordinary is not None:
             fits = np.flatnonzero(np.isfinite(likelihood))
@@ -99,7 +99,7 @@ def learn_formats(examples: Iterable[tuple[str, str]]) -> FormatModel:
         if label and token and not token.encode().translate(None, ALPHABET):
             tokens[label].add(token.encode())
     formats = {
-        label: Format(label, infer_automaton(list(own)), min(map(len, own)), max(map(len, own)))
+        label: Format(label, infer_automaton(list(own)), max(map(len, own)))
         for label, own in sorted(tokens.items())
         if len(own) >= FEWEST_EXAMPLES
     }
