@@ -121,13 +121,46 @@ class _Screen:
         return is_plain_word or bool(re.fullmatch(_BARE_VERSION, passage))
 
 
+def _paragraph_runs(text: str, screen: _Screen) -> Iterator[str]:
+    """Each paragraph, and runs of any length whose first and last ones each add a template term.
+
+    A run ends once it is so diluted that not even all the text's template terms could make it
+    match.
+    """
+    edges = [0, *(edge for gap in re.finditer(_BLANK_LINE, text) for edge in gap.span()), len(text)]
+    spans = list(zip(edges[::2], edges[1::2]))
+    yield from (text[start:end] for start, end in spans)
+    if len(spans) == 1:
+        return
+    paragraphs = [(start, end, words) for start, end in spans if (words := _words(text[start:end]))]
+    attainable = screen.product(term_counts(text))
+    for first, (start, _, words) in enumerate(paragraphs):
+        counts = Counter(_terms(words))
+        only_in_first = set(filter(screen.idf.__contains__, counts))
+        for last in range(first + 1, len(paragraphs)):
+            before, (_, end, words) = words[-1], paragraphs[last]
+            added = [f"{before} {words[0]}", *_terms(words)]
+            adds_a_term = any(term in screen.idf and term not in counts for term in added)
+            counts.update(added)
+            only_in_first.difference_update(added)
+            if last == first + 1 and added[0] in screen.idf:
+                only_in_first.add(added[0])
+            if not only_in_first or (needed := screen.needed(counts)) > attainable:
+                break
+            if adds_a_term and screen.product(counts) >= needed:
+                yield text[start:end]
+
+
 def _passages(text: str, is_license_file: bool, screen: _Screen) -> list[str]:
-    """The comment blocks and sentences of a text, or parts of a licence file, that can match."""
+    """Those comment blocks, runs of paragraphs and sentences of a text that can match.
+
+    A licence file also counts whole.
+    """
     if not screen.may_hold_match(text):
         return []
     blocks = [text] if is_license_file else re.findall(_COMMENT, text)
-    paragraphs = [part for block in blocks for part in re.split(_BLANK_LINE, block)]
-    parts = {part.strip() for part in (*blocks, *paragraphs, *re.split(_SENTENCE_END, text))}
+    runs = [run for block in {text, *blocks} for run in _paragraph_runs(block, screen)]
+    parts = {part.strip() for part in (*blocks, *runs, *re.split(_SENTENCE_END, text))}
     return sorted(part for part in parts if screen.admits(part) and not screen.is_lookalike(part))
 
 

@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+import textwrap
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -101,6 +103,24 @@ def test_a_bare_version_or_a_plain_word_is_no_notice(spark):
     assert values(scan_licenses(files), "doc_id", "license") == list(enumerate(lines.values()))
 
 
+def test_wrapped_headers_need_no_comment_marks(spark):
+    prose = "\n\n".join(f"Step {n} of the guide shows how to use this tool." for n in range(40))
+    texts, expected = [], []
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause"):
+        clauses = re.split(r" (?=Redistributions|Neither)", " ".join(GRANTS[name].split()))
+        wrapped = "\n\n".join(textwrap.fill(clause, 72) for clause in clauses)
+        header = f"Copyright 2020 Example. All rights reserved.\n\n{wrapped}"
+        forms = [
+            f'"""\n{header}\n"""\nx = 1\n',
+            f"{prose}\n\n{header}\n\n{prose}",
+            header.replace("\n", "\r\n\r\n"),
+        ]
+        texts += forms
+        expected += [(name, 1.0)] * len(forms)
+    found = scan_licenses(_files(spark, (("a.txt", text) for text in texts)))
+    assert [(row.license, row.score) for row in found.orderBy("doc_id").collect()] == expected
+
+
 def test_awkward_rows(spark, awkward):
     tied = [(8, "LICENSE-MIT", "MIT License"), (9, "LICENSE-ISC", "ISC License")]
     files = awkward.withColumn("path", F.expr("get(array('x', NULL, '', '/'), int(doc_id) % 4)"))
