@@ -71,7 +71,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(written, ",")
 
-    return secret_scan.find_secrets(spread(_documents(spark, data_dir))).select(
+    found = secret_scan.find_secrets(spread(_documents(spark, data_dir)), whole_matches=True)
+    return found.select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.RULE_KINDS),
         F.sha2(listed(of_kind(*secret_scan.RULE_KINDS)), 256).alias("base_sha256"),

@@ -107,7 +107,7 @@ def learn_formats(examples: Iterable[tuple[str, str]]) -> FormatModel:
     return FormatModel(list(formats.values()), ordinary and ordinary.automaton)
 
 
-def _rule_spans(column: pa.Array, texts: Texts) -> list[Span]:
+def _rule_spans(column: pa.Array, texts: Texts, whole_matches: bool = False) -> list[Span]:
     """What the rules find, as byte spans of the batch, rule by rule."""
     spans, raw = [], column.cast(pa.large_binary())
     for kind, pattern, shortest in RULES:
@@ -115,7 +115,7 @@ def _rule_spans(column: pa.Array, texts: Texts) -> list[Span]:
         for row in matching:
             for match in re.compile(pattern).finditer(texts.data, *texts.offsets[row : row + 2]):
                 if len(match[1]) >= shortest:
-                    spans.append((*match.span(1), kind))
+                    spans.append((*match.span(0 if whole_matches else 1), kind))
     return spans
 
 
@@ -166,11 +166,11 @@ def fit_formats(docs: DataFrame, examples_per_label: int = 512) -> FormatModel:
 
 
 def _spans_by_row(
-    column: pa.Array, model: FormatModel, min_log_odds: float
+    column: pa.Array, model: FormatModel, min_log_odds: float, whole_matches: bool = False
 ) -> Iterator[tuple[int, bytes, list[Span]]]:
     """Each text that holds secrets, with their byte spans in it, by start and then by rule."""
     texts = Texts(column)
-    spans = _rule_spans(column, texts)
+    spans = _rule_spans(column, texts, whole_matches)
     starts, lengths, covered = _candidates(texts, spans)
     best, log_odds = model.score(np.frombuffer(texts.data, np.uint8), starts, lengths)
     for token in np.flatnonzero((log_odds >= min_log_odds) & (covered < lengths)):
@@ -184,7 +184,11 @@ def _spans_by_row(
 
 
 def find_secrets(
-    docs: DataFrame, model: FormatModel | None = None, *, min_log_odds: float = 6.0
+    docs: DataFrame,
+    model: FormatModel | None = None,
+    *,
+    min_log_odds: float = 6.0,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: ``(kind, start, end)`` in code points of ``text``, ordered by start.
 
@@ -193,6 +197,8 @@ def find_secrets(
     ``like_<label>`` if its log odds reach ``min_log_odds``. Without a ``model``, one is fitted to
     ``docs``, which takes one more pass over them.
 
+    An assignment's span is its value; with ``whole_matches`` it starts at the keyword instead.
+
     Every row is scanned whole and on its own, repeated rows and rows with nulls included. A null or
     empty text has no secrets, and no rows give no rows. Other columns are kept, except one named
     ``secrets``.
@@ -201,7 +207,7 @@ def find_secrets(
 
     def scan(column: pa.Array) -> dict:
         secrets = [[] for _ in range(len(column))]
-        for row, text, spans in _spans_by_row(column, model, min_log_odds):
+        for row, text, spans in _spans_by_row(column, model, min_log_odds, whole_matches):
             places = code_points_before(text, np.array([span[:2] for span in spans])).tolist()
             secrets[row] = [(span[2], *place) for span, place in zip(spans, places)]
         return {"secrets": secrets}
