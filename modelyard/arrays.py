@@ -17,6 +17,18 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def pack_bytes(matrix: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix of numbers from 0 to 255 as a binary column."""
+    buffers = [None, pa.py_buffer(matrix.astype(np.uint8).tobytes())]
+    return pa.Array.from_buffers(pa.binary(matrix.shape[1]), len(matrix), buffers).cast(pa.binary())
+
+
+def unpack_bytes(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """At least one equally long, non-null binary value as the rows of a matrix."""
+    joined = b"".join(packed.to_numpy(zero_copy_only=False))
+    return np.frombuffer(joined, np.uint8).reshape(len(packed), -1)
+
+
 def as_records(table: pa.Table) -> pa.ChunkedArray:
     """The rows of a table, which may be empty, as struct values that share its memory."""
     batches = [batch.to_struct_array() for batch in table.to_batches()]

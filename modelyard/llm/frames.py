@@ -1,6 +1,5 @@
 """DataFrame steps that the corpus operators share."""
 
-import contextlib
 import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -13,10 +12,9 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.segments import bounded_slices
 from modelyard.operators.ranking import top_k
-from modelyard.runtime import arrow_schema, scratch_folder
+from modelyard.runtime import arrow_schema, releasing_shuffles, scratch_folder
 from modelyard.sources import files
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SLICE_BYTES = 4 << 20
 
 
@@ -74,17 +72,6 @@ def annotate(
     return with_fields(df, once(F.struct(F.col(text).cast("string"), *along)))
 
 
-@contextlib.contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free the shuffle files of the enclosed writes when they end, not at some later collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-
-
 def session_folder(spark: SparkSession) -> str:
     """A new folder in shared storage that lasts as long as the application."""
     folder = scratch_folder(spark)

@@ -1,10 +1,14 @@
 """Boosted regression trees, fitted across the cluster, many fits at a time.
 
-The rows are binned once and stored in shards, with each fit's residuals beside them. In a pass,
-every task tallies its shard into split histograms for all the trees that are growing, Spark adds
-the histograms up, and each tree grows by a level. All trials and folds of a search share the pass.
-Residuals are tallied on a fixed grid, where sums are exact, so the trees do not depend on how the
-rows are divided.
+The rows are binned once per fold and stored in shards, with each fit's residuals beside them. In a
+pass, every task tallies its shard into split histograms for all the trees that are growing, Spark
+adds the histograms up, and each tree grows by a level. All trials and folds of a search share the
+pass. Residuals are tallied on a fixed grid, where sums are exact, so the trees do not depend on how
+the rows are divided.
+
+No tree can tell apart rows that share all their bins. In a large table such rows are pooled into
+one *point* with their number and mean residual, which gives the same histograms up to the grid. The
+passes then cost as much as there are occupied combinations of bins, however many rows fill them.
 """
 
 import logging
@@ -14,16 +18,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from modelyard.arrays import pack_bytes, unpack_bytes
 from modelyard.models.binning import Binning, learn_binnings
 from modelyard.models.format import MODEL_ROW
 from modelyard.models.scoring import ModelSet
 from modelyard.models.trees import BinnedTree, BoostSettings
-from modelyard.operators.partials import sum_over_partitions
-from modelyard.runtime import arrow_schema, local_frame, materialize, materialize_measured
+from modelyard.operators.partials import add_up, partial_sums, sum_over_partitions
+from modelyard.runtime import arrow_schema, local_frame, releasing_shuffles
 from modelyard.schemas import TRIAL_SCORES
+from modelyard.sources.scratch import PACKED_ROWS, WorkingTable
 
 logger = logging.getLogger(__name__)
 
@@ -33,12 +40,20 @@ BLOCK_ROWS = 1 << 14
 SHARD_ROWS = 1 << 22
 # Finished trees are applied afresh in every pass until this many are folded into the residuals.
 TREES_PER_REFRESH = 8
-
-_BLOCKS = "key binary, fold binary, bins binary, known binary, residuals binary"
+# Pooling takes an aggregation and a last pass over the rows, which fewer rows do not repay.
+POOLED_FROM_ROWS = 1 << 17
+# If the histograms of a pass are larger, tasks choose the splits and only the trees are collected.
+COLLECTED_BYTES = 1 << 19
+
+_POINTS = "coding int, train boolean, bins binary, key long, weight double, residual double"
+_BLOCKS = "coding int, n_train int, key binary, bins binary, weight binary, residuals binary"
+_NODE_FIELDS = ("feature", "last_bin", "below", "value")
+_OUTCOMES = "position int, errors array<double>, trees array<array<binary>>"
 _FITTED = ", ".join(["trial int, fold int", MODEL_ROW, *(f"{n} double" for n in TRIAL_SCORES)])
 _GRID_BITS = 26
 # Count, absolute error and squared error, of the train and of the validation rows.
 _ERROR_SUMS = 6
+_GATHERED_ROWS = 1 << 18
 
 
 class Fit(NamedTuple):
@@ -59,11 +74,42 @@ class Boosted(NamedTuple):
     n_rows: int
 
 
+def _grid(binning: Binning) -> float:
+    return binning.label_scale / 2**_GRID_BITS
+
+
+def _error_sums(residuals: np.ndarray, weights: np.ndarray, n_train: int) -> np.ndarray:
+    """The error sums of points of which the first ``n_train`` train and the others validate."""
+    absolute = np.abs(residuals) * weights
+    terms = (weights, absolute, absolute * np.abs(residuals))
+    sides = (slice(n_train), slice(n_train, None))
+    return np.array([term[side].sum() for side in sides for term in terms])
+
+
+def _scores(errors: np.ndarray) -> dict[str, float]:
+    scores = {}
+    for side, (n, absolute, squared) in zip(("train", "val"), errors.reshape(2, 3).tolist()):
+        if n:
+            scores |= {f"{side}_mae": absolute / n, f"{side}_mse": squared / n}
+    return scores
+
+
+class _Outcome(NamedTuple):
+    """The error sums of a fit's finished trees, and its growing trees one level deeper."""
+
+    errors: np.ndarray
+    grown: list[BinnedTree]
+
+
 class _Work(NamedTuple):
-    """What a task needs to know about one fit in one pass."""
+    """What a task needs to know about one fit in one pass.
+
+    The fits of a fold share a ``coding``, in whose blocks each has a ``slot`` for its residuals.
+    """
 
     fit: Fit
     coding: int
+    slot: int
     widths: np.ndarray
     grid: float
     unapplied: list[BinnedTree]
@@ -74,61 +120,57 @@ class _Work(NamedTuple):
         sizes = (tree.histogram_size(self.widths) for tree in self.growing)
         return np.cumsum([_ERROR_SUMS, *sizes])
 
+    def outcome(self, totals: np.ndarray) -> _Outcome:
+        """Choose the next splits from the totals of all shards."""
+        errors, *histograms, _ = np.split(totals, self.ends())
+        tallied = zip(self.growing, histograms, strict=True)
+        grown = [tree.deepened(own, self.widths, self.fit.settings) for tree, own in tallied]
+        return _Outcome(errors, grown)
+
 
 class _Block:
-    """Some stored rows: per coding their bins and ``known`` flags, and per fit their residuals."""
+    """Some stored points of one coding, the train points first, with their residuals per fit."""
 
-    def __init__(self, row: Mapping[str, bytes], n_features: int):
+    def __init__(self, row: Mapping):
+        self.coding, self.n_train = row["coding"], row["n_train"]
         self.keys = np.frombuffer(row["key"], np.uint64)
-        self.folds = np.frombuffer(row["fold"], np.int32)
-        n_rows = len(self.keys)
-        self.bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, n_features, n_rows)
-        self.known = np.frombuffer(row["known"], bool).reshape(-1, n_rows)
-        self.residuals = np.frombuffer(row["residuals"]).reshape(-1, n_rows).copy()
-        self._divided = {}
-
-    def _divide(self, work: _Work) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The train rows, their bins and the validation rows, which all fits of a fold share."""
-        if work.coding not in self._divided:
-            train = self.folds != work.fit.fold
-            validation = np.flatnonzero(~train & self.known[work.coding])
-            bins = self.bins[work.coding].compress(train, axis=1)
-            self._divided[work.coding] = (np.flatnonzero(train), bins, validation)
-        return self._divided[work.coding]
-
-    def catch_up(self, position: int, work: _Work) -> np.ndarray:
+        self.weights = np.frombuffer(row["weight"])
+        self.bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, len(self.keys))
+        self.residuals = np.frombuffer(row["residuals"]).reshape(-1, len(self.keys)).copy()
+
+    def catch_up(self, work: _Work) -> np.ndarray:
         """Subtract the trees that were finished since the block was stored."""
         for tree in work.unapplied:
-            self.residuals[position] -= tree.value.take(tree.route(self.bins[work.coding]))
-        return self.residuals[position]
+            self.residuals[work.slot] -= tree.value.take(tree.route(self.bins))
+        return self.residuals[work.slot]
 
-    def tally(self, totals: np.ndarray, position: int, work: _Work) -> None:
-        """Add the rows to one fit's error sums and to the histograms of its growing trees."""
+    def tally(self, totals: np.ndarray, work: _Work) -> None:
+        """Add the points to one fit's error sums and to the histograms of its growing trees."""
         errors, *histograms, _ = np.split(totals, work.ends())
-        residuals, (train, bins, validation) = self.catch_up(position, work), self._divide(work)
-        sides = (residuals.take(train), residuals.take(validation))
-        errors += np.ravel([(len(own), np.abs(own).sum(), np.square(own).sum()) for own in sides])
-        gridded, settings = np.rint(sides[0] / work.grid) * work.grid, work.fit.settings
+        residuals, train, settings = self.catch_up(work), slice(self.n_train), work.fit.settings
+        errors += _error_sums(residuals, self.weights, self.n_train)
+        bins, addends = self.bins[:, train].copy(), self.weights[train].astype(complex)
+        addends.imag = np.rint(self.weights[train] * residuals[train] / work.grid) * work.grid
         for tree, histogram in zip(work.growing, histograms, strict=True):
-            rows = (bins, gridded)
+            rows = (bins, addends)
             if settings.subsample < 1:
                 salt = np.random.default_rng([settings.seed, tree.number]).integers(2**63)
-                draws = self.keys.take(train) * np.uint64(2 * int(salt) + 1)
+                draws = self.keys[train] * np.uint64(2 * int(salt) + 1)
                 drawn = draws < settings.subsample * 2.0**64
-                rows = (bins.compress(drawn, axis=1), gridded[drawn])
+                rows = (bins.compress(drawn, axis=1), addends[drawn])
             tree.tally(histogram, *rows, work.widths)
 
 
 class _Booster:
     """The trees and the learning curve of one fit."""
 
-    def __init__(self, fit: Fit, binning: Binning, coding: int):
-        self.fit, self.binning, self._coding = fit, binning, coding
+    def __init__(self, fit: Fit, binning: Binning, coding: int, slot: int):
+        self.fit, self.binning, self._place = fit, binning, (coding, slot)
         self.trees: list[BinnedTree] = []
         self.n_applied, self.running = 0, True
         self._growing: list[BinnedTree] = []
         self._random = np.random.default_rng(fit.settings.seed)
-        self._best_size, self._best_scores = 0, {}
+        self._best_size, self.best_scores = 0, {}
         self._plant()
 
     def _plant(self) -> None:
@@ -140,92 +182,238 @@ class _Booster:
             self._growing.append(BinnedTree.root(number, columns))
 
     def work(self) -> _Work:
-        grid, unapplied = self.binning.label_scale / 2**_GRID_BITS, self.trees[self.n_applied :]
-        return _Work(self.fit, self._coding, self.binning.widths(), grid, unapplied, self._growing)
-
-    def advance(self, totals: np.ndarray) -> None:
-        """Judge the finished trees and, unless that ends the fit, deepen the growing ones."""
-        settings, widths = self.fit.settings, self.binning.widths()
-        errors, *histograms, _ = np.split(totals, self.work().ends())
-        self._judge(errors)
+        trees = (self.trees[self.n_applied :], self._growing)
+        return _Work(self.fit, *self._place, self.binning.widths(), _grid(self.binning), *trees)
+
+    def advance(self, outcome: _Outcome) -> None:
+        """Judge the finished trees and, unless that ends the fit, go on with the deepened ones."""
+        settings = self.fit.settings
+        self._judge(_scores(outcome.errors))
         stalled = len(self.trees) - self._best_size >= (settings.patience or math.inf)
         self.running = bool(self._growing) and not stalled
         if self.running:
-            grown = zip(self._growing, histograms, strict=True)
-            self._growing = [tree.deepened(own, widths, settings) for tree, own in grown]
+            self._growing = outcome.grown
             if self._growing[0].depth >= settings.max_depth:
                 self.trees.append(self._growing.pop(0))
             self._plant()
 
-    def _judge(self, errors: np.ndarray) -> None:
-        scores = {}
-        for side, (n, absolute, squared) in zip(("train", "val"), errors.reshape(2, 3).tolist()):
-            if n:
-                scores |= {f"{side}_mae": absolute / n, f"{side}_mse": squared / n}
+    def _judge(self, scores: dict[str, float]) -> None:
+        # Pooling lowers the squared error by a constant, so the same number of trees is the best.
         watching = self.fit.settings.patience and "val_mse" in scores and self._best_size
-        if not watching or scores["val_mse"] < self._best_scores["val_mse"]:
-            self._best_size, self._best_scores = len(self.trees), scores
+        if not watching or scores["val_mse"] < self.best_scores["val_mse"]:
+            self._best_size, self.best_scores = len(self.trees), scores
+
+    def best_trees(self) -> list[BinnedTree]:
+        return self.trees[: self._best_size]
 
     def result(self, run_id: str) -> dict:
         """The model up to its best tree, as a row with its scores."""
-        trees = [tree.with_thresholds(self.binning.cuts) for tree in self.trees[: self._best_size]]
+        trees = [tree.with_thresholds(self.binning.cuts) for tree in self.best_trees()]
         origin = {"trial": self.fit.trial, "fold": self.fit.fold}
-        return self.binning.model(trees).to_row(run_id) | origin | self._best_scores
+        return self.binning.model(trees).to_row(run_id) | origin | self.best_scores
+
 
+def _coded(
+    rows: pa.RecordBatch | pa.Table, fold: int | None, binning: Binning
+) -> tuple[np.ndarray, int, np.ndarray]:
+    """Which rows train and then which validate, the number of the former, and the bins of all."""
+    bins, known = binning.bins(rows)
+    train = np.asarray(rows["fold"]) != fold
+    used = np.concatenate([np.flatnonzero(train), np.flatnonzero(~train & known)])
+    return used, np.count_nonzero(train), bins.take(used, axis=1)
 
-def _stored_blocks(
-    rows: DataFrame, n_rows: int, codings: Sequence[Binning], starts: Sequence[float]
-) -> DataFrame:
-    """The rows in at least two shards, with their residuals from each fit's starting value."""
-    context, schema, block_rows = rows.sparkSession.sparkContext, arrow_schema(_BLOCKS), BLOCK_ROWS
+
+def _points(rows: DataFrame, binnings: Mapping[int | None, Binning]) -> DataFrame:
+    """A point per coding and row, with its residual from the mean label."""
+    schema = arrow_schema(_POINTS)
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for coding, (fold, binning) in enumerate(binnings.items()):
+                used, n_train, bins = _coded(batch, fold, binning)
+                columns = {
+                    "coding": np.full(len(used), coding, np.int32),
+                    "train": np.arange(len(used)) < n_train,
+                    "bins": pack_bytes(bins.T),
+                    "key": batch["key"].take(used),
+                    "weight": np.ones(len(used)),
+                    "residual": np.asarray(batch["label"])[used] - binning.mean_label,
+                }
+                yield pa.RecordBatch.from_pydict(columns, schema)
+
+    return rows.mapInArrow(code, _POINTS)
+
+
+def _pooled(points: DataFrame, binnings: Mapping[int | None, Binning]) -> DataFrame:
+    """One point per coding, side and combination of bins."""
+    grid = F.get(F.lit([float(_grid(binning)) for binning in binnings.values()]), "coding")
+    return points.groupBy("coding", "train", "bins").agg(
+        F.xxhash64("bins").alias("key"),
+        F.sum("weight").alias("weight"),
+        (F.sum(F.rint(F.col("residual") / grid) * grid) / F.sum("weight")).alias("residual"),
+    )
+
+
+def _blocks(points: DataFrame, n_rows: int, n_slots: Sequence[int]) -> DataFrame:
+    """The points in at least two shards, each of few codings, with ``n_slots`` per coding."""
+    context, schema = points.sparkSession.sparkContext, arrow_schema(_BLOCKS)
     # The more fits share a pass, the fewer rows make a task worth its start.
-    worthwhile = math.ceil(n_rows * math.sqrt(len(starts)) / block_rows)
+    worthwhile = math.ceil(n_rows * math.sqrt(sum(n_slots)) / BLOCK_ROWS)
     busy = min(context.defaultParallelism, worthwhile)
-    n_shards = max(2, busy, math.ceil(n_rows / SHARD_ROWS))
+    n_shards, block_rows = max(2, busy, math.ceil(n_rows / SHARD_ROWS)), BLOCK_ROWS
 
-    def block(batch: pa.RecordBatch) -> pa.RecordBatch:
-        bins, known = zip(*(coding.bins(batch) for coding in codings), strict=True)
-        residuals = np.asarray(batch["label"]) - np.array(starts)[:, None]
-        parts = (batch["key"], batch["fold"], bins, known, residuals)
-        return pa.record_batch([[np.asarray(part).tobytes()] for part in parts], schema=schema)
+    def block(own: pa.RecordBatch, coding: int) -> pa.RecordBatch:
+        own = own.sort_by([("train", "descending")])
+        residuals = np.tile(own["residual"], n_slots[coding])
+        parts = (own["key"], unpack_bytes(own["bins"]).T, own["weight"], residuals)
+        packed = ([np.asarray(part).tobytes()] for part in parts)
+        return pa.record_batch([[coding], [own["train"].true_count], *packed], schema=schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), block_rows):
-                yield block(batch.slice(first, block_rows))
+        for batch in _gathered(batches):
+            for coding in batch["coding"].unique().to_pylist():
+                own = batch.filter(pc.equal(batch["coding"], coding))
+                for first in range(0, len(own), block_rows):
+                    yield block(own.slice(first, block_rows), coding)
 
-    return materialize(rows.repartition(n_shards, "key").mapInArrow(pack, _BLOCKS))
+    shard = F.expr(f"int((coding * {n_shards} + pmod(key, {n_shards})) div {len(n_slots)})")
+    return points.repartitionById(n_shards, shard).mapInArrow(pack, _BLOCKS)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, joined into longer ones."""
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += len(batch)
+        if n_held >= _GATHERED_ROWS:
+            joined, held, n_held = pa.concat_batches(held), [], 0
+            yield joined
+    if n_held:
+        yield pa.concat_batches(held)
 
 
 def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
 
 
-def _tallied(
-    blocks: DataFrame, work: Mapping[int, _Work], n_features: int
-) -> dict[int, np.ndarray]:
+def _outcomes(blocks: DataFrame, work: Mapping[int, _Work]) -> dict[int, _Outcome]:
+    """Take one pass over the points."""
+
     def tally(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
-        totals = {position: np.zeros(own.ends()[-1]) for position, own in work.items()}
-        for block in (_Block(row, n_features) for row in _each_row(batches)):
+        totals = {}
+        for block in map(_Block, _each_row(batches)):
             for position, own in work.items():
-                block.tally(totals[position], position, own)
+                if own.coding == block.coding:
+                    if position not in totals:
+                        totals[position] = np.zeros(own.ends()[-1])
+                    block.tally(totals[position], own)
         return totals
 
-    return sum_over_partitions(blocks, tally)
+    if 8 * sum(own.ends()[-1] for own in work.values()) > COLLECTED_BYTES:
+        found = _split_in_tasks(partial_sums(blocks, tally), work)
+    else:
+        summed = sum_over_partitions(blocks, tally)
+        found = {position: work[position].outcome(own) for position, own in summed.items()}
+    return {at: found.get(at) or own.outcome(np.zeros(own.ends()[-1])) for at, own in work.items()}
+
 
+def _split_in_tasks(partials: DataFrame, work: Mapping[int, _Work]) -> dict[int, _Outcome]:
+    schema = arrow_schema(_OUTCOMES)
+    work = {position: own._replace(unapplied=[]) for position, own in work.items()}
 
-def _refreshed(blocks: DataFrame, work: Mapping[int, _Work], n_features: int) -> DataFrame:
+    def split(own: pa.Table) -> pa.Table:
+        ((position, totals),) = add_up(own, np.float64).items()
+        errors, grown = work[position].outcome(totals)
+        trees = [[getattr(tree, name).tobytes() for name in _NODE_FIELDS] for tree in grown]
+        return pa.table([[position], [errors], [trees]], schema=schema)
+
+    def deepened(tree: BinnedTree, nodes: Sequence[bytes]) -> BinnedTree:
+        packed = zip(_NODE_FIELDS, nodes, strict=True)
+        fields = {name: np.frombuffer(own, getattr(tree, name).dtype) for name, own in packed}
+        return tree._replace(depth=tree.depth + 1, **fields)
+
+    outcomes = {}
+    for row in partials.groupBy("key").applyInArrow(split, _OUTCOMES).toArrow().to_pylist():
+        grown = map(deepened, work[row["position"]].growing, row["trees"])
+        outcomes[row["position"]] = _Outcome(np.array(row["errors"]), list(grown))
+    return outcomes
+
+
+def _refreshed(blocks: DataFrame, work: Mapping[int, _Work]) -> DataFrame:
     schema = arrow_schema(_BLOCKS)
 
     def refresh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each_row(batches):
-            block = _Block(row, n_features)
-            for position, own in work.items():
-                block.catch_up(position, own)
+            block = _Block(row)
+            for own in work.values():
+                if own.coding == block.coding:
+                    block.catch_up(own)
             updated = row | {"residuals": block.residuals.tobytes()}
             yield pa.RecordBatch.from_pylist([updated], schema)
 
-    return materialize(blocks.mapInArrow(refresh, _BLOCKS))
+    return blocks.mapInArrow(refresh, _BLOCKS)
+
+
+def _boost(boosters: Sequence[_Booster], blocks: DataFrame) -> None:
+    """Take passes until all fits have ended. Only the latest residuals stay on disk."""
+    spark = blocks.sparkSession
+    with WorkingTable(spark, PACKED_ROWS) as stored, releasing_shuffles(spark):
+        blocks = stored.replace(blocks)
+        while work := {at: own.work() for at, own in enumerate(boosters) if own.running}:
+            if any(len(own.unapplied) >= TREES_PER_REFRESH for own in work.values()):
+                logger.info("%d of %d fits are still boosting", len(work), len(boosters))
+                blocks = stored.replace(_refreshed(blocks, work))
+                for booster in boosters:
+                    booster.n_applied = len(booster.trees)
+            else:
+                for position, outcome in _outcomes(blocks, work).items():
+                    boosters[position].advance(outcome)
+
+
+def _predictions(trees: Sequence[BinnedTree], bins: np.ndarray) -> np.ndarray:
+    """The sum of the trees for each row of ``bins``, which has a column per feature."""
+    totals = np.zeros(len(bins))
+    for first in range(0, len(bins), BLOCK_ROWS):
+        own = bins[first : first + BLOCK_ROWS].T.copy()
+        for tree in trees:
+            totals[first : first + BLOCK_ROWS] += tree.value.take(tree.route(own))
+    return totals
+
+
+def _score_on_rows(
+    boosters: Sequence[_Booster],
+    rows: DataFrame,
+    n_rows: int,
+    binnings: Mapping[int | None, Binning],
+) -> None:
+    """Measure the finished models on every row, since a pooled point hides its rows' errors."""
+    models = {fold: {} for fold in binnings}
+    for position, booster in enumerate(boosters):
+        models[booster.fit.fold][position] = booster.best_trees()
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
+        totals = {}
+        for batch in _gathered(batches):
+            for fold, binning in binnings.items():
+                used, n_train, bins = _coded(batch, fold, binning)
+                if not len(used):
+                    continue
+                alike = pack_bytes(bins.T).dictionary_encode()
+                distinct, places = unpack_bytes(alike.dictionary), np.asarray(alike.indices)
+                centred = np.asarray(batch["label"])[used] - binning.mean_label
+                for position, trees in models[fold].items():
+                    residuals = centred - _predictions(trees, distinct).take(places)
+                    errors = _error_sums(residuals, np.ones(len(used)), n_train)
+                    totals[position] = totals.get(position, 0) + errors
+        return totals
+
+    # In the order of their features, the rows of a batch share few combinations of bins.
+    context, features = rows.sparkSession.sparkContext, boosters[0].binning.features
+    parts = max(context.defaultParallelism, math.ceil(n_rows / (4 * _GATHERED_ROWS)))
+    ordered = rows.repartitionByRange(parts, *features, "key").sortWithinPartitions(*features)
+    for position, errors in sum_over_partitions(ordered, measure, parts=parts).items():
+        boosters[position].best_scores = _scores(errors)
 
 
 def fit_boosted(
@@ -248,24 +436,26 @@ def fit_boosted(
         "label": F.col(label).cast("double"),
     }
     needed = rows.withColumns(columns).select(*columns, *features)
-    rows, measured = materialize_measured(needed, n_rows=F.count("*"))
-    spark, n_rows = rows.sparkSession, measured["n_rows"]
-    if not n_rows:
-        return Boosted(ModelSet(local_frame(spark, [], _FITTED)), 0)
-
-    folds = list(dict.fromkeys(fit.fold for fit in fits))
-    binnings = learn_binnings(rows, features, categories, folds, max_bins)
-    boosters = [_Booster(fit, binnings[fit.fold], folds.index(fit.fold)) for fit in fits]
-    starts = [booster.binning.mean_label for booster in boosters]
-    blocks = _stored_blocks(rows, n_rows, list(binnings.values()), starts)
-    while work := {at: own.work() for at, own in enumerate(boosters) if own.running}:
-        if any(len(own.unapplied) >= TREES_PER_REFRESH for own in work.values()):
-            logger.info("%d of %d fits are still boosting", len(work), len(fits))
-            blocks = _refreshed(blocks, work, len(features))
-            for booster in boosters:
-                booster.n_applied = len(booster.trees)
-        else:
-            for position, totals in _tallied(blocks, work, len(features)).items():
-                boosters[position].advance(totals)
+    spark, size = rows.sparkSession, Observation()
+    with WorkingTable(spark, {"parquet.block.size": str(8 << 20)}) as stored:
+        rows = stored.replace(needed.observe(size, F.count("*").alias("n_rows")))
+        if not (n_rows := size.get["n_rows"]):
+            return Boosted(ModelSet(local_frame(spark, [], _FITTED)), 0)
+
+        left_out = [fit.fold for fit in fits]
+        folds = list(dict.fromkeys(left_out))
+        binnings = learn_binnings(rows, features, categories, folds, max_bins)
+        boosters = [
+            _Booster(fit, binnings[fit.fold], folds.index(fit.fold), left_out[:at].count(fit.fold))
+            for at, fit in enumerate(fits)
+        ]
+        # A subsample draws single rows, so these have to stay apart.
+        pooling = n_rows >= POOLED_FROM_ROWS and all(fit.settings.subsample >= 1 for fit in fits)
+        points = _points(rows, binnings)
+        if pooling:
+            points = _pooled(points, binnings)
+        _boost(boosters, _blocks(points, n_rows, [left_out.count(fold) for fold in folds]))
+        if pooling:
+            _score_on_rows(boosters, rows, n_rows, binnings)
     results = (booster.result(str(position)) for position, booster in enumerate(boosters))
     return Boosted(ModelSet(local_frame(spark, results, _FITTED)), n_rows)

@@ -90,14 +90,16 @@ class BinnedTree(NamedTuple):
         return 2 * np.count_nonzero(self._is_leaf()) * widths[self.columns].sum()
 
     def tally(
-        self, histogram: np.ndarray, bins: np.ndarray, residuals: np.ndarray, widths: np.ndarray
+        self, histogram: np.ndarray, bins: np.ndarray, addends: np.ndarray, widths: np.ndarray
     ) -> None:
-        """Add rows to a histogram, given each feature's number of bins."""
+        """Add rows to a histogram, given each feature's number of bins.
+
+        An addend is a count and a summed residual as the two parts of a complex number, so that
+        both take one scattered addition.
+        """
         own = widths[self.columns]
         leaf_starts = ((np.cumsum(self._is_leaf()) - 1) * own.sum()).take(self.route(bins))
-        # As the two parts of a complex number, count and sum take one scattered addition.
-        cells, addends = histogram.view(complex), np.ones(len(residuals), complex)
-        addends.imag = residuals
+        cells = histogram.view(complex)
         for column, first in zip(self.columns, np.cumsum(own) - own, strict=True):
             np.add.at(cells[first:], leaf_starts + bins[column], addends)
 

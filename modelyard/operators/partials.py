@@ -9,12 +9,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.runtime import arrow_schema
-
 FAN_IN = 16
 
 # Histograms are mostly zeros, so a vector travels as a bit mask and the values that it marks.
-_PARTIAL = "key int, part int, length long, mask binary, nonzero binary"
+PARTIAL = "key int, part int, length long, mask binary, nonzero binary"
 
 Summarize = Callable[[Iterator[pa.RecordBatch]], Mapping[int, np.ndarray]]
 
@@ -25,7 +23,19 @@ def _without_zeros(vector: np.ndarray) -> dict:
     return {"length": len(vector), "mask": np.packbits(mask).tobytes(), "nonzero": nonzero}
 
 
-def _add_up(partials: pa.Table, dtype: type) -> dict[int, np.ndarray]:
+def as_partials(vectors: Mapping[int, np.ndarray], part: int, dtype: type) -> pa.Table:
+    """One part's vectors as ``PARTIAL`` rows."""
+    rows = [
+        {"key": key, "part": part, **_without_zeros(np.asarray(vector, dtype).ravel())}
+        for key, vector in vectors.items()
+    ]
+    numbers = {"key": pa.int32(), "part": pa.int32(), "length": pa.int64()}
+    schema = pa.schema(numbers | {"mask": pa.binary(), "nonzero": pa.binary()})
+    return pa.Table.from_pylist(rows, schema)
+
+
+def add_up(partials: pa.Table, dtype: type) -> dict[int, np.ndarray]:
+    """The sum of each key's ``PARTIAL`` rows, taken in the order of their parts."""
     totals = {}
     for row in sorted(partials.to_pylist(), key=lambda row: row["part"]):
         if row["key"] not in totals:
@@ -35,6 +45,33 @@ def _add_up(partials: pa.Table, dtype: type) -> dict[int, np.ndarray]:
     return totals
 
 
+def merge_partials(partials: DataFrame, parts: int, at_most: int, dtype: type) -> DataFrame:
+    """Add up neighbouring parts, ``FAN_IN`` at a time, until ``at_most`` of them are left."""
+    fan_in = FAN_IN
+
+    def merge(siblings: pa.Table) -> pa.Table:
+        return as_partials(add_up(siblings, dtype), siblings["part"][0].as_py() // fan_in, dtype)
+
+    while parts > at_most:
+        parent = F.floor(F.col("part") / fan_in).alias("parent")
+        partials = partials.groupBy("key", parent).applyInArrow(merge, PARTIAL)
+        parts = math.ceil(parts / fan_in)
+    return partials
+
+
+def partial_sums(
+    stored: DataFrame, summarize: Summarize, dtype: type = np.float64, parts: int | None = None
+) -> DataFrame:
+    """At most ``FAN_IN`` rows per key that add up to :func:`sum_over_partitions`."""
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        yield from as_partials(summarize(batches), part, dtype).to_batches()
+
+    parts = parts or stored.rdd.getNumPartitions()
+    return merge_partials(stored.mapInArrow(start, PARTIAL), parts, FAN_IN, dtype)
+
+
 def sum_over_partitions(
     stored: DataFrame, summarize: Summarize, dtype: type = np.float64, parts: int | None = None
 ) -> dict[int, np.ndarray]:
@@ -44,25 +81,4 @@ def sum_over_partitions(
     more than ``FAN_IN`` vectors per key, whatever the number of partitions. If the caller knows
     that number as ``parts``, the frame need not be materialized.
     """
-    schema, fan_in = arrow_schema(_PARTIAL), FAN_IN
-
-    def as_table(vectors: Mapping[int, np.ndarray], part: int) -> pa.Table:
-        rows = [
-            {"key": key, "part": part, **_without_zeros(np.asarray(vector, dtype).ravel())}
-            for key, vector in vectors.items()
-        ]
-        return pa.Table.from_pylist(rows, schema)
-
-    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from as_table(summarize(batches), TaskContext.get().partitionId()).to_batches()
-
-    def merge(siblings: pa.Table) -> pa.Table:
-        return as_table(_add_up(siblings, dtype), siblings["part"][0].as_py() // fan_in)
-
-    partials = stored.mapInArrow(start, _PARTIAL)
-    parts = parts or stored.rdd.getNumPartitions()
-    while parts > fan_in:
-        parent = F.floor(F.col("part") / fan_in).alias("parent")
-        partials = partials.groupBy("key", parent).applyInArrow(merge, _PARTIAL)
-        parts = math.ceil(parts / fan_in)
-    return _add_up(partials.toArrow(), dtype)
+    return add_up(partial_sums(stored, summarize, dtype, parts).toArrow(), dtype)

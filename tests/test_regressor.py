@@ -1,6 +1,7 @@
 """Boosted trees learn, match a search over every split, and are tuned and saved exactly once."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,8 @@ from modelyard.models.trees import BoostSettings
 from modelyard.operators import splits
 from modelyard.plans import insurance_training as training
 from modelyard.plans import serving
+from modelyard.runtime import shared_folder
+from modelyard.schemas import TRIAL_SCORES
 from tests import odd_tables as odd
 from tests.support import added, data_folder, run, values
 
@@ -67,6 +70,51 @@ def test_boosting_stops_at_the_best_validation_error(spark):
     assert model.apply(features[:2])[0][:, 0] == pytest.approx([-6, 6], abs=0.01)
 
 
+def _noisy_rows(spark, n_rows):
+    return spark.range(n_rows).selectExpr(
+        "id",
+        "int(id % 2) AS fold",
+        "id % 7 AS x",
+        "if(id = 0, 'only here', string(id % 3)) AS region",
+        "id % 7 * (id % 3) + hash(id) / 1e9 AS y",
+    )
+
+
+def _fit_noisy(rows, fits):
+    return boosting.fit_boosted(rows, "id", ["x", "region"], ["region"], "y", fits)
+
+
+def test_a_long_fit_keeps_only_its_latest_residuals(spark, monkeypatch):
+    shared, sizes, advance = Path(shared_folder(spark)), [], boosting._Booster.advance
+    earlier = set(shared.rglob("part-*"))
+
+    def measuring(booster, outcome):
+        sizes.append(sum(path.stat().st_size for path in set(shared.rglob("part-*")) - earlier))
+        advance(booster, outcome)
+
+    monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 1)
+    monkeypatch.setattr(boosting._Booster, "advance", measuring)
+    _fit_noisy(_noisy_rows(spark, 2000), [Fit(1, BoostSettings(4, 1, 0.5))])
+    assert 0 < max(sizes) <= 1.05 * sizes[0]
+
+
+def test_pooling_rows_and_splitting_in_tasks_change_no_model_or_score(spark, monkeypatch):
+    rows = _noisy_rows(spark, 600)
+    trials = [BoostSettings(9, 3, 0.9, patience=1), BoostSettings(4, 2, 0.3, colsample=0.5)]
+    fits = [Fit(2 * n + fold, own, fold) for n, own in enumerate(trials) for fold in (0, 1)]
+    plain = _fit_noisy(rows, fits)
+    monkeypatch.setattr(boosting, "POOLED_FROM_ROWS", 0)
+    monkeypatch.setattr(boosting, "COLLECTED_BYTES", 0)
+    monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 2)
+    pooled = _fit_noisy(rows, fits)
+
+    scores = (values(own.models.table, "trial", *TRIAL_SCORES) for own in (pooled, plain))
+    np.testing.assert_allclose(*scores, rtol=1e-6)
+    inputs = np.indices((7, 3)).reshape(2, -1).T
+    for ours, theirs in zip(_models(pooled), _models(plain), strict=True):
+        np.testing.assert_allclose(ours.apply(inputs)[1], theirs.apply(inputs)[1], atol=1e-6)
+
+
 def _error_ratio(rows, mean):
     return (rows.prediction - rows.charges).abs().mean() / (rows.charges - mean).abs().mean()
 
