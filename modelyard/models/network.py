@@ -3,10 +3,12 @@
 The images are dealt into shards by a hash of their id. Every shard takes mini-batch Adam steps from
 the same starting point, and after a set number of images the shards' results are averaged (local
 SGD; McMahan et al., 2017). Both numbers are options, so a model does not depend on the cluster that
-trains it. All running trials share each pass over the data. The state after every epoch is
-checkpointed, so training resumes where it stopped.
+trains it. All running trials share each pass over the data. Within an epoch the shards hand their
+results to each other by a shuffle. Only the state after every epoch is collected and checkpointed,
+so training resumes where it stopped.
 """
 
+import contextlib
 import functools
 import itertools
 import logging
@@ -17,29 +19,41 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from modelyard.arrays import as_matrix
+from modelyard.arrays import as_matrix, pack_bytes, unpack_bytes
 from modelyard.functions.vectors import PIXEL_MAX, PIXEL_MEAN, PIXEL_STD
 from modelyard.models.format import Layer, Model
 from modelyard.models.tracking import rank_key
-from modelyard.operators.partials import sum_over_partitions
-from modelyard.runtime import local_frame, scratch_folder
+from modelyard.operators.partials import (
+    PARTIAL,
+    add_up,
+    as_partials,
+    merge_partials,
+    sum_over_partitions,
+)
+from modelyard.runtime import local_frame, releasing_shuffles, scratch_folder
 from modelyard.schemas import DIGIT_CLASSES, IMAGE_PIXELS
 from modelyard.sources import files
 from modelyard.sources.datasets import SPLITS
 from modelyard.sources.images import well_formed
+from modelyard.sources.scratch import PACKED_ROWS, WorkingTable
 from modelyard.sources.tables import AppendTable
 
 logger = logging.getLogger(__name__)
 
 LAST_HIDDEN_WIDTH = 64
+# After this many legs the states are stored, which ends the plan and frees its shuffle files.
+LEGS_PER_PLAN = 4
 
 _MOMENTUM, _VARIANCE_MEMORY, _EPSILON = 0.9, 0.999, 1e-8
 _CHECKPOINT = """trial int, epoch int, loss double, n_images array<bigint>,
     n_correct array<bigint>, state binary"""
+_PACKED_IMAGES = "line_id bigint, label int, shard int, leg int, pixels binary"
+# Up to this many shards send their states straight to each other. More are added up on the way.
+_DIRECT_SHARDS = 4
 
 
 class Averaging(NamedTuple):
@@ -124,9 +138,8 @@ def better_half(field: Sequence[Report]) -> Sequence[Report]:
     return field[: math.ceil(len(field) / 2)]
 
 
-def _examples(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    pixels = as_matrix(batch["pixels"]).astype(np.float32)
-    return (pixels / PIXEL_MAX - PIXEL_MEAN) / PIXEL_STD, np.asarray(batch["label"])
+def _normalized(pixels: np.ndarray) -> np.ndarray:
+    return (pixels.astype(np.float32) / PIXEL_MAX - PIXEL_MEAN) / PIXEL_STD
 
 
 def _activations(layers: Sequence[Layer], inputs: np.ndarray) -> list[np.ndarray]:
@@ -168,23 +181,38 @@ def _adam_step(
     parameters -= change
 
 
+def _averaged(sums: pa.Table) -> dict[int, np.ndarray]:
+    """Each trial's state as the mean of the shards' states, weighted by their images."""
+    return {trial: own[:-1] / own[-1] for trial, own in add_up(sums, np.float32).items()}
+
+
 def _train_shard(
     batches: Iterator[pa.RecordBatch],
     trials: Mapping[int, NetworkSettings],
-    shared: Broadcast,
+    initial: Broadcast | None,
     seed: Sequence[int],
-) -> dict[int, np.ndarray]:
-    """Each trial's state after a shard's steps, times its number of images, and that number."""
+) -> Iterator[pa.RecordBatch]:
+    """Each trial's state after a shard's steps, times its number of images, and that number.
+
+    Without ``initial`` states, those of the last leg's shards arrive among the images.
+    """
     batches = list(batches)
-    if not batches:
-        return {}
-    inputs, labels = _examples(pa.Table.from_batches(batches).sort_by("line_id"))
-    order = np.random.default_rng([*seed, TaskContext.get().partitionId()]).permutation(len(labels))
-    states = {trial: state.copy() for trial, state in shared.value.items()}
+    if all(batch["pixels"].null_count == len(batch) for batch in batches):
+        return
+    rows = pa.Table.from_batches(batches)
+    if initial is None:
+        states = _averaged(rows.filter(rows["pixels"].is_null()))
+    else:
+        states = {trial: state.copy() for trial, state in initial.value.items()}
+    shard = rows["shard"][0].as_py()
+    images = rows.filter(rows["pixels"].is_valid()).sort_by("line_id")
+    inputs, labels = _normalized(unpack_bytes(images["pixels"])), np.asarray(images["label"])
+    order = np.random.default_rng([*seed, shard]).permutation(len(labels))
     for trial, state in states.items():
-        for rows in np.array_split(order, math.ceil(len(order) / trials[trial].batch_size)):
-            _adam_step(trials[trial], state, inputs[rows], labels[rows])
-    return {trial: np.append(state, np.float32(1)) * len(labels) for trial, state in states.items()}
+        for step in np.array_split(order, math.ceil(len(order) / trials[trial].batch_size)):
+            _adam_step(trials[trial], state, inputs[step], labels[step])
+    sums = {trial: np.append(state, np.float32(1)) * len(labels) for trial, state in states.items()}
+    yield from as_partials(sums, shard, np.float32).to_batches()
 
 
 def _validate_shard(
@@ -193,7 +221,7 @@ def _validate_shard(
     """Per trial and true class: the summed loss, the images and the correct answers."""
     tallies = {trial: np.zeros(3 * DIGIT_CLASSES) for trial in shared.value}
     for batch in batches:
-        inputs, labels = _examples(batch)
+        inputs, labels = _normalized(as_matrix(batch["pixels"])), np.asarray(batch["label"])
         for trial, state in shared.value.items():
             log_probabilities = _activations(trials[trial].layers(state), inputs)[-1]
             losses = -log_probabilities[np.arange(len(labels)), labels]
@@ -206,7 +234,7 @@ class TrainingSet:
     """The parsed lines of a data version, stored once, by split and in the order of a random draw.
 
     A *leg* is the range of draws that the shards work through between two averages. The stored
-    ``band`` of a draw only lets a leg skip the files of the others.
+    ``band`` of a draw only keeps the images of a leg in few files.
     """
 
     def __init__(self, parsed: DataFrame, averaging: Averaging):
@@ -225,25 +253,38 @@ class TrainingSet:
         self.lines = spark.read.schema(drawn.schema).parquet(folder)
         self.images = well_formed(self.lines).select("line_id", "split", "label", "pixels")
         self.n_train, self.n_valid = sizes.get["train"], sizes.get["valid"]
+        self.n_legs = math.ceil(self.n_train / math.prod(averaging))
 
     def valid(self) -> DataFrame:
         """The labels and pixels of the valid images."""
         return self.images.where("split = 'valid'").select("label", "pixels")
 
-    def legs(self) -> Iterator[DataFrame]:
-        """The train images of each leg of an epoch, one shard to a partition."""
-        shards, images = self.averaging
-        n_legs = math.ceil(self.n_train / (shards * images))
-        shard = F.pmod(F.hash("line_id"), F.lit(shards))
-        for leg in range(n_legs):
-            low, high = leg / n_legs, (leg + 1) / n_legs
-            yield (
-                self.lines.where("split = 'train' AND error IS NULL")
-                .where(F.col("band").between(int(low * self._n_bands), int(high * self._n_bands)))
-                .where((F.col("draw") >= low) & (F.col("draw") < high))
-                .select("line_id", "label", "pixels")
-                .repartitionById(shards, shard)
-            )
+    @functools.cached_property
+    def _packed(self) -> tuple[DataFrame, list[int]]:
+        """The train images, stored by leg with a byte to a pixel, and the legs that have any."""
+
+        @F.arrow_udf("binary")
+        def packed(pixels: pa.Array) -> pa.Array:
+            return pack_bytes(as_matrix(pixels))
+
+        spark = self.lines.sparkSession
+        folder = scratch_folder(spark)
+        files.make_temporary_folder(spark, folder)
+        self.lines.where("split = 'train' AND error IS NULL").select(
+            F.col("line_id").cast("bigint"),
+            F.col("label").cast("int"),
+            F.pmod(F.hash("line_id"), F.lit(self.averaging.shards)).alias("shard"),
+            F.floor(F.col("draw") * self.n_legs).cast("int").alias("leg"),
+            packed("pixels").alias("pixels"),
+        ).write.parquet(folder, "append", ["leg"])
+        names = (name.partition("=") for name in files.list_names(spark, folder))
+        legs = sorted(int(leg) for column, _, leg in names if column == "leg")
+        return spark.read.schema(_PACKED_IMAGES).parquet(folder), legs
+
+    def legs(self) -> Iterator[tuple[int, DataFrame]]:
+        """The number and the train images, with their ``shard``, of each leg that has any."""
+        images, legs = self._packed
+        return ((leg, images.where(F.col("leg") == leg).drop("leg")) for leg in legs)
 
 
 class Training:
@@ -268,11 +309,8 @@ class Training:
                 survivors = better_half(standings(self.reports, self.epoch))
                 self._states = {report.trial: self._states[report.trial] for report in survivors}
             self.epoch += 1
-            for leg, images in enumerate(self._data.legs()):
-                train = functools.partial(_train_shard, seed=(self.epoch, leg))
-                shards = self._data.averaging.shards
-                totals = self._pass_over(images, self._states, train, np.float32, shards)
-                self._states |= {trial: own[:-1] / own[-1] for trial, own in totals.items()}
+            if self._data.n_train:
+                self._states = self._after_epoch()
             reports = self.validate()
             rows = [r._asdict() | {"state": self._states[r.trial].tobytes()} for r in reports]
             self._checkpoints.append(local_frame(self._spark, rows, _CHECKPOINT), str(self.epoch))
@@ -283,7 +321,9 @@ class Training:
         """Measure the running trials as they are now, or as an epoch's checkpoint has them."""
         states = self._restore(epoch) if epoch else self._states
         tallies = {trial: np.zeros(3 * DIGIT_CLASSES) for trial in states}
-        tallies |= self._pass_over(self._data.valid(), states, _validate_shard, np.float64)
+        with self._shared(states) as shared:
+            summarize = functools.partial(_validate_shard, trials=self._trials, shared=shared)
+            tallies |= sum_over_partitions(self._data.valid(), summarize)
         reports = []
         for trial, tally in sorted(tallies.items()):
             losses, n_images, n_correct = tally.reshape(3, DIGIT_CLASSES)
@@ -304,17 +344,30 @@ class Training:
         rows = self._checkpoints.read().where(F.col("epoch") == epoch).toArrow().to_pylist()
         return {row["trial"]: np.frombuffer(row["state"], np.float32) for row in rows}
 
-    def _pass_over(
-        self,
-        images: DataFrame,
-        states: Mapping[int, np.ndarray],
-        kernel: Callable,
-        dtype: type,
-        parts: int | None = None,
-    ) -> dict[int, np.ndarray]:
+    def _after_epoch(self) -> dict[int, np.ndarray]:
+        """Take the states through all legs. In between they stay with the executors."""
+        shards, sums = self._data.averaging.shards, None
+        to_every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+        with (
+            self._shared(self._states) as shared,
+            WorkingTable(self._spark, PACKED_ROWS) as stored,
+            releasing_shuffles(self._spark),
+        ):
+            for done, (leg, rows) in enumerate(self._data.legs()):
+                if done:
+                    sums = sums if done % LEGS_PER_PLAN else stored.replace(sums)
+                    copies = sums.withColumn("shard", to_every_shard)
+                    rows = rows.unionByName(copies, allowMissingColumns=True)
+                start = {"initial": None if done else shared, "seed": (self.epoch, leg)}
+                train = functools.partial(_train_shard, trials=self._trials, **start)
+                trained = rows.repartitionById(shards, "shard").mapInArrow(train, PARTIAL)
+                sums = merge_partials(trained, shards, _DIRECT_SHARDS, np.float32)
+            return _averaged(sums.toArrow())
+
+    @contextlib.contextmanager
+    def _shared(self, states: Mapping[int, np.ndarray]) -> Iterator[Broadcast]:
         shared = self._spark.sparkContext.broadcast(states)
         try:
-            summarize = functools.partial(kernel, trials=self._trials, shared=shared)
-            return sum_over_partitions(images, summarize, dtype, parts)
+            yield shared
         finally:
             shared.destroy()

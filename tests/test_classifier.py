@@ -7,7 +7,14 @@ import pytest
 from pyspark import SparkContext
 
 from modelyard.models.format import Model
-from modelyard.models.network import NetworkSettings, loss_gradient
+from modelyard.models.network import (
+    Averaging,
+    NetworkSettings,
+    Training,
+    TrainingSet,
+    _adam_step,
+    loss_gradient,
+)
 from modelyard.plans import digit_training as training
 from tests import odd_tables as odd
 from tests.support import added, data_folder, run, settings, values
@@ -66,6 +73,56 @@ def test_the_model_depends_on_its_options_and_not_on_the_cluster(spark, warehous
     assert loss((2, 100)) != pytest.approx(expected, rel=1e-4)
 
 
+@pytest.fixture
+def collected_states(spark, monkeypatch):
+    """How many shard states each collection brought in."""
+    frame, counts = type(spark.range(0)), []
+    to_arrow = frame.toArrow
+
+    def counting(df):
+        table = to_arrow(df)
+        if "nonzero" in table.column_names:
+            counts.append(sum(length > 784 for length in table["length"].to_pylist()))
+        return table
+
+    monkeypatch.setattr(frame, "toArrow", counting)
+    return counts
+
+
+def test_a_search_collects_states_only_after_whole_epochs(warehouse, collected_states):
+    tables = warehouse(**odd.striped_digits(previous_loss=0.0))
+    run(training.tune_classifier_halving, tables, trials=2, averaging=(2, 40))
+    assert sum(collected_states) == 2 * (2 + 7)
+
+
+@pytest.mark.parametrize("shards", [2, 5])
+def test_shards_that_exchange_states_equal_averaging_in_one_place(
+    spark, monkeypatch, tmp_path, shards
+):
+    monkeypatch.setattr("modelyard.models.network.LEGS_PER_PLAN", 2)
+    lines = spark.range(4 * shards).selectExpr(
+        "id AS line_id",
+        "'train' AS split",
+        "int(id % 10) AS label",
+        "transform(sequence(1, 784), n -> smallint(pmod(hash(id, n), 256))) AS pixels",
+        "string(NULL) AS error",
+    )
+    own = NetworkSettings(l1=8, lr=0.1, batch_size=64)
+    fitted = Training(TrainingSet(lines, Averaging(shards, 1)), {1: own}, str(tmp_path))
+    fitted.run(1)
+
+    places = ("shiftrightunsigned(xxhash64(line_id), 62) leg", f"pmod(hash(line_id), {shards}) at")
+    expected = own.initial_state()
+    for _, leg in lines.selectExpr("*", *places).toPandas().groupby("leg"):
+        states = {at: expected.copy() for at in sorted(set(leg["at"]))}
+        for at, rows in leg.groupby("at"):
+            inputs = (np.stack(rows.pixels).astype(np.float32) / 255 - 0.1307) / 0.3081
+            _adam_step(own, states[at], inputs, rows.label.to_numpy())
+        expected = np.float32(np.average(list(states.values()), 0, leg.groupby("at").size()))
+    for ours, theirs in zip(fitted.model(fitted.reports[0]).layers, own.layers(expected)):
+        np.testing.assert_allclose(ours.weights, theirs.weights, atol=1e-4)
+
+
 def test_only_the_better_half_trains_on(warehouse):
     tables = warehouse(data_folder("sf0.01"))
     standings = run(training.tune_classifier_halving, tables).toPandas()
