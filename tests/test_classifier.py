@@ -188,3 +188,9 @@ def test_csv_files_become_a_version_that_is_trained_on(warehouse, tmp_path, stop
     assert tables.read("experiment_runs").first().params["data_version"] == "4"
     (malformed,) = tables.read("quarantined_lines").collect()
     assert (malformed.file_path[-9:], malformed.reason) == ("train.csv", "bad_width")
+
+
+def test_the_job_collects_each_trial_once_per_shard_and_epoch(warehouse, collected_states):
+    tables = warehouse(**odd.striped_digits(previous_loss=0.0))
+    run(training.digit_training_job, tables, trials=2, averaging=(2, 12))
+    assert sum(collected_states) == 2 * 2
