@@ -16,6 +16,7 @@ from modelyard.models.network import (
     loss_gradient,
 )
 from modelyard.plans import digit_training as training
+from modelyard.plans import releases
 from tests import odd_tables as odd
 from tests.support import added, data_folder, run, settings, values
 
@@ -82,7 +83,7 @@ def collected_states(spark, monkeypatch):
     def counting(df):
         table = to_arrow(df)
         if "nonzero" in table.column_names:
-            counts.append(sum(length > 784 for length in table["length"].to_pylist()))
+            counts.append(sum(length > 100_000 for length in table["length"].to_pylist()))
         return table
 
     monkeypatch.setattr(frame, "toArrow", counting)
@@ -194,3 +195,10 @@ def test_the_job_collects_each_trial_once_per_shard_and_epoch(warehouse, collect
     tables = warehouse(**odd.striped_digits(previous_loss=0.0))
     run(training.digit_training_job, tables, trials=2, averaging=(2, 12))
     assert sum(collected_states) == 2 * 2
+
+
+def test_a_release_collects_states_once_per_epoch(warehouse, collected_states, monkeypatch):
+    monkeypatch.setattr(training, "Averaging", lambda *_: Averaging(2, 40))
+    tables = warehouse(**odd.striped_digits(previous_loss=0.0))
+    run(releases.digit_release_job, tables, trials=1, max_epochs=1)
+    assert sum(collected_states) == 2
