@@ -202,3 +202,13 @@ def test_a_release_collects_states_once_per_epoch(warehouse, collected_states, m
     tables = warehouse(**odd.striped_digits(previous_loss=0.0))
     run(releases.digit_release_job, tables, trials=1, max_epochs=1)
     assert sum(collected_states) == 2
+
+
+def test_training_from_csv_collects_states_once_per_epoch(warehouse, collected_states, tmp_path):
+    given, paths = odd.striped_digits(previous_loss=0.0), {}
+    for split in ("train", "valid"):
+        lines = [row["csv_line"] for row in given["digit_lines"] if row["file_path"] == split]
+        paths[split] = str(tmp_path / f"{split}.csv")
+        Path(paths[split]).write_text("\n".join(lines))
+    run(training.train_from_csv_job, warehouse(), **paths, epochs=1, averaging=(2, 40))
+    assert sum(collected_states) == 2
