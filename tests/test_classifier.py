@@ -212,3 +212,9 @@ def test_training_from_csv_collects_states_once_per_epoch(warehouse, collected_s
         Path(paths[split]).write_text("\n".join(lines))
     run(training.train_from_csv_job, warehouse(), **paths, epochs=1, averaging=(2, 40))
     assert sum(collected_states) == 2
+
+
+def test_a_single_fit_collects_states_once_per_epoch(warehouse, collected_states):
+    tables = warehouse(**odd.striped_digits(previous_loss=0.0))
+    run(training.fit_digit_classifier, tables, epochs=1, averaging=(2, 40))
+    assert sum(collected_states) == 2
