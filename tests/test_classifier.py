@@ -218,3 +218,9 @@ def test_a_single_fit_collects_states_once_per_epoch(warehouse, collected_states
     tables = warehouse(**odd.striped_digits(previous_loss=0.0))
     run(training.fit_digit_classifier, tables, epochs=1, averaging=(2, 40))
     assert sum(collected_states) == 2
+
+
+def test_resumed_training_collects_states_once_per_epoch(warehouse, collected_states):
+    tables = warehouse(**odd.striped_digits(previous_loss=0.0))
+    run(training.resume_digit_training, tables, stop_after=1, epochs=2, averaging=(2, 40))
+    assert sum(collected_states) == 2 * 2
