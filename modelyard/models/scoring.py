@@ -22,6 +22,8 @@ from modelyard.runtime import materialize, materialize_measured
 
 BROADCAST_BYTES = 128 << 20
 TILE_ROWS = 16_384
+# A model makes several copies of its inputs, so it gets about this many numbers at a time.
+SLICE_VALUES = 1 << 19
 
 Predict = Callable[[np.ndarray], np.ndarray]
 
@@ -49,13 +51,16 @@ def _apply(
     counts = np.bincount(encoded.indices.drop_null())
     outputs, traces, done = [], [], 0
     for run_id, count in zip(encoded.dictionary.to_pylist(), counts, strict=True):
-        model, rows = load(run_id), inputs.take(order[done : done + count])
-        if np.any(np.asarray(rows.value_lengths()) != len(model.input_mean)):
-            raise ValueError(f"model {run_id} takes exactly {len(model.input_mean)} inputs")
-        with np.errstate(all="ignore"):
-            output, inner = model.apply(as_matrix(rows))
-        outputs.append(as_lists(output))
-        traces.append(as_lists(inner) if trace else pa.nulls(count, _NUMBERS))
+        model, own = load(run_id), order[done : done + count]
+        step = math.ceil(SLICE_VALUES / max(1, len(model.input_mean)))
+        for first in range(0, count, step):
+            rows = inputs.take(own[first : first + step])
+            if np.any(np.asarray(rows.value_lengths()) != len(model.input_mean)):
+                raise ValueError(f"model {run_id} takes exactly {len(model.input_mean)} inputs")
+            with np.errstate(all="ignore"):
+                output, inner = model.apply(as_matrix(rows))
+            outputs.append(as_lists(output))
+            traces.append(as_lists(inner) if trace else pa.nulls(len(rows), _NUMBERS))
         done += count
     skipped, restore = pa.nulls(len(inputs) - done, _NUMBERS), pc.array_sort_indices(order)
     columns = [pa.concat_arrays([*parts, skipped]).take(restore) for parts in (outputs, traces)]

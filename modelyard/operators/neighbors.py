@@ -33,6 +33,7 @@ APPROXIMATE_REACH = 0.3
 
 _PIVOT_REFINEMENTS = 3
 _CHUNK_ROWS = 512
+_CHUNK_VALUES = 1 << 18
 _DIGEST = ("_high", "_low")
 _NEIGHBORS = "query_id bigint, neighbor_id bigint, distance double"
 
@@ -48,8 +49,10 @@ class CellIndex(NamedTuple):
     radii: np.ndarray
 
 
-def _chunks(n: int) -> Iterator[slice]:
-    return (slice(start, start + _CHUNK_ROWS) for start in range(0, n, _CHUNK_ROWS))
+def _chunks(n: int, width: int) -> Iterator[slice]:
+    """Slices of ``n`` rows, short enough that ``width`` numbers per row take little memory."""
+    step = min(_CHUNK_ROWS, math.ceil(_CHUNK_VALUES / max(1, width)))
+    return (slice(start, start + step) for start in range(0, n, step))
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -64,7 +67,7 @@ def _tolerance(*sides: np.ndarray) -> float:
 
 def _home_cells(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     cells = np.empty(len(vectors), np.int32)
-    for rows in _chunks(len(vectors)):
+    for rows in _chunks(len(vectors), len(pivots)):
         cells[rows] = _squared_distances(vectors[rows], pivots).argmin(axis=1)
     return cells
 
@@ -79,7 +82,7 @@ def _cells_within(
 ) -> list[np.ndarray]:
     """For each vector, the other cells whose ball is within its bound and border within reach."""
     cells = []
-    for rows in _chunks(len(vectors)):
+    for rows in _chunks(len(vectors), len(pivots)):
         own = (np.arange(len(homes[rows])), homes[rows])
         squared = _squared_distances(vectors[rows], pivots)
         margin = _tolerance(vectors[rows], pivots)
@@ -89,7 +92,7 @@ def _cells_within(
         near = squared - squared[own][:, None] <= 2 * apart * border
         near &= np.sqrt(squared) - radii <= bound + margin
         near[own] = False
-        cells.extend(map(np.flatnonzero, near))
+        cells.extend(np.flatnonzero(row).astype(np.int32) for row in near)
     return cells
 
 
@@ -99,11 +102,14 @@ def _search_tile(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
     query_ids, member_ids = np.asarray(queries["query_id"]), np.asarray(members["neighbor_id"])
     found = [(query_ids[:0], member_ids[:0], np.empty(0))]
     last = min(k, len(targets)) - 1
-    for rows in _chunks(len(vectors) if len(targets) else 0):
+    for rows in _chunks(len(vectors) if len(targets) else 0, len(targets)):
         rough = np.sqrt(_squared_distances(vectors[rows], targets))
         limit = np.partition(rough, last, axis=1)[:, [last]] + _tolerance(vectors[rows], targets)
         query, member = np.nonzero(rough <= limit)
-        distance = np.linalg.norm(vectors[rows][query] - targets[member], axis=1).round(DECIMALS)
+        distance = np.empty(len(query))
+        for pairs in _chunks(len(query), vectors.shape[1]):
+            apart = vectors[rows][query[pairs]] - targets[member[pairs]]
+            distance[pairs] = np.linalg.norm(apart, axis=1).round(DECIMALS)
         order = np.lexsort((member_ids[member], distance, query))
         kept = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
         found.append((query_ids[rows][query[kept]], member_ids[member[kept]], distance[kept]))

@@ -2,6 +2,7 @@
 
 import contextlib
 import os
+import tracemalloc
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 
@@ -118,6 +119,16 @@ def added(tables: Warehouse, name: str, *keys: str) -> DataFrame:
     return tables.read(name).join(tables.source(name), list(keys), "left_anti")
 
 
+def peak_bytes(action: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy hold at once for ``action``."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def plan_text(df: DataFrame) -> str:
     """The physical plan as ``explain`` would print it."""
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")

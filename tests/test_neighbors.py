@@ -1,13 +1,24 @@
 """The neighbour join against a comparison of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from modelyard.arrays import as_lists
 from modelyard.operators import neighbors
 from modelyard.plans import explanations, explanations_sql
 from modelyard.runtime import local_frame
 from tests import odd_tables as odd
-from tests.support import added, assert_same_table, data_folder, deliver, run, sql_over, values
+from tests.support import (
+    added,
+    assert_same_table,
+    data_folder,
+    deliver,
+    peak_bytes,
+    run,
+    sql_over,
+    values,
+)
 
 
 def _frame(spark, name, vectors):
@@ -48,6 +59,13 @@ def test_the_join_is_exact(spark, monkeypatch, make):
     assert listed == list(_brute_force(queries, index, 3))
 
 
+def test_a_tile_full_of_ties_is_searched_in_little_memory():
+    queries = pa.table({"query_id": range(100), "features": as_lists(np.zeros((100, 74)))})
+    members = pa.table({"neighbor_id": range(4000), "features": as_lists(np.ones((4000, 74)))})
+    assert neighbors._search_tile(queries, members, 3)["neighbor_id"].to_pylist() == [0, 1, 2] * 100
+    assert peak_bytes(lambda: neighbors._search_tile(queries, members, 3)) < 40 << 20
+
+
 def test_an_empty_index_gives_no_neighbours(spark):
     queries, index = _frame(spark, "query_id", [[1.0]]), _frame(spark, "neighbor_id", [])
     assert neighbors.nearest_neighbors(queries, index, k=3).isEmpty()

@@ -1,10 +1,12 @@
 """Applying, storing and promoting models."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from modelyard.arrays import as_lists, as_matrix
 from modelyard.models import registry, scoring
 from modelyard.models.format import (
     LEAF,
@@ -17,7 +19,7 @@ from modelyard.models.format import (
 )
 from modelyard.models.scoring import ModelSet
 from modelyard.plans import serving
-from tests.support import run, values
+from tests.support import peak_bytes, run, values
 
 STUMP = Tree(*map(np.array, ([1, LEAF, LEAF], [0.5, 0, 0], [1, 0, 0], [2, 0, 0], [0, -1.0, 1.0])))
 MODELS = {
@@ -67,6 +69,16 @@ def test_equal_inputs_get_equal_outputs_in_batches_of_any_size():
     assert len(np.unique(outputs, axis=0)) == 1
 
 
+def test_a_batch_of_wide_inputs_is_scored_without_copying_it_whole():
+    rng = np.random.default_rng(0)
+    layer = Layer(rng.normal(size=(784, 10)), np.zeros(10), relu=False)
+    model, inputs = Model(np.zeros(784), np.ones(784), [layer]), rng.normal(size=(5000, 784))
+    batch = (lambda _: model, pa.array(["run"] * len(inputs)), as_lists(inputs), False)
+    outputs = as_matrix(scoring._apply(*batch).field("output"))
+    np.testing.assert_array_equal(outputs, model.apply(inputs)[0])
+    assert peak_bytes(lambda: scoring._apply(*batch)) < inputs.nbytes
+
+
 def test_a_tree_with_a_cycle_is_refused():
     looping = Model(np.zeros(2), np.ones(2), trees=[STUMP._replace(below=np.zeros(3, int))])
     with pytest.raises(ValueError, match="cycle"):
