@@ -115,6 +115,18 @@ def test_pooling_rows_and_splitting_in_tasks_change_no_model_or_score(spark, mon
         np.testing.assert_allclose(ours.apply(inputs)[1], theirs.apply(inputs)[1], atol=1e-6)
 
 
+def test_the_passes_over_a_large_table_read_only_its_combinations_of_bins(spark, monkeypatch):
+    weights, outcomes = [], boosting._outcomes
+
+    def watching(blocks, work):
+        weights[:] = np.concatenate([np.frombuffer(row.weight) for row in blocks.collect()])
+        return outcomes(blocks, work)
+
+    monkeypatch.setattr(boosting, "_outcomes", watching)
+    _fit_noisy(_noisy_rows(spark, 140_000), [Fit(1, BoostSettings(1, 1, 0.5), fold=1)])
+    assert (len(weights), sum(weights)) == (2 * 7 * 3 + 1, 140_000)
+
+
 def _error_ratio(rows, mean):
     return (rows.prediction - rows.charges).abs().mean() / (rows.charges - mean).abs().mean()
 
