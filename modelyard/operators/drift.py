@@ -1,5 +1,6 @@
 """Histograms, and the distance between the distributions of a baseline and a batch."""
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,10 +37,13 @@ def condense(
 
     As a history for :func:`numeric_drift` it gives the same results as ``df``, but it stops growing
     once a sensor has shown all its values. It can be condensed again together with new rows.
+
+    Each measure's column is read and counted apart, so a task holds the values of only one.
     """
-    each_alone = [[*keys, measure] for measure in measures]
-    grouped = weighted(df).groupingSets(each_alone, *keys, *measures)
-    return grouped.agg(F.sum("weight").alias("weight"), *named(shared))
+    totals = (F.sum("weight").alias("weight"), *named(shared))
+    each_alone = (weighted(df).groupBy(*keys, measure).agg(*totals) for measure in measures)
+    stack = functools.partial(DataFrame.unionByName, allowMissingColumns=True)
+    return functools.reduce(stack, each_alone).select(*keys, *measures, "weight", *shared)
 
 
 def _buckets(measures: Sequence[str], buckets: int) -> Column:

@@ -1,6 +1,7 @@
 """Random splits, feature chains, sketches, expectations and search spaces."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -126,6 +127,16 @@ def test_policy_anomalies_match_a_loop(spark):
     assert {(name, kind): n for name, kind, n in found} == expected
 
 
+def test_condensing_counts_one_measure_at_a_time(spark):
+    rows = spark.createDataFrame(
+        [(1, 2.0, 5.0), (1, 2.0, None), (1, 3.0, 5.0)], "station int, a double, b double"
+    )
+    condensed = drift.condense(rows, ["station"], ["a", "b"])
+    assert set(re.findall(r"Keys \[(\d+)\]", plan_text(condensed))) == {"2"}
+    expected = [(1, 2.0, None, 2), (1, 3.0, None, 1), (1, None, 5.0, 2), (1, None, None, 1)]
+    assert Counter(map(tuple, condensed.collect())) == Counter(expected)
+
+
 def test_category_drift_covers_codes_on_either_side(spark):
     baseline = spark.createDataFrame(
         [("f", "a", 2), ("f", "b", 2)], "feature string, code string, n long"
