@@ -163,6 +163,8 @@ def intensity_skew(
     tables = Warehouse(spark, data_dir, output_dir)
     classifier = ModelSet(registry.production_model(tables, DIGITS))
     requests = classifier.each(valid_requests(tables.read("predict_requests"), DIGITS))
+    # Request pixels are whole bytes, and as such their batches take a quarter of the memory.
+    requests = requests.withColumn("input", F.col("input").cast("array<smallint>"))
     answered = classifier.score(requests).select(
         "request_id",
         F.to_date("received_at").alias("log_date"),

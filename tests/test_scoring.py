@@ -18,7 +18,7 @@ from modelyard.models.format import (
     to_model_file,
 )
 from modelyard.models.scoring import ModelSet
-from modelyard.plans import serving
+from modelyard.plans import quality, serving
 from tests.support import peak_bytes, run, values
 
 STUMP = Tree(*map(np.array, ([1, LEAF, LEAF], [0.5, 0, 0], [1, 0, 0], [2, 0, 0], [0, -1.0, 1.0])))
@@ -79,6 +79,20 @@ def test_a_batch_of_wide_inputs_is_scored_without_copying_it_whole():
     assert peak_bytes(lambda: scoring._apply(*batch)) < inputs.nbytes
 
 
+def test_served_images_are_scored_for_their_brightness_as_small_integers(
+    spark, odd_dir, monkeypatch
+):
+    types, score = [], ModelSet.score
+
+    def watching(models, rows):
+        types.append(dict(rows.dtypes)["input"])
+        return score(models, rows)
+
+    monkeypatch.setattr(ModelSet, "score", watching)
+    assert not quality.intensity_skew(spark, odd_dir).isEmpty()
+    assert types == ["array<smallint>"]
+
+
 def test_a_tree_with_a_cycle_is_refused():
     looping = Model(np.zeros(2), np.ones(2), trees=[STUMP._replace(below=np.zeros(3, int))])
     with pytest.raises(ValueError, match="cycle"):
