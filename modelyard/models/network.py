@@ -49,6 +49,9 @@ LAST_HIDDEN_WIDTH = 64
 LEGS_PER_PLAN = 4
 
 _MOMENTUM, _VARIANCE_MEMORY, _EPSILON = 0.9, 0.999, 1e-8
+# The moments of idle units decay into subnormal numbers and stay there, which slows every step.
+# Those that are far too small to move a weight are set to zero before that.
+_VANISHED, _STEPS_PER_SWEEP = 1e-33, 32
 _CHECKPOINT = """trial int, epoch int, loss double, n_images array<bigint>,
     n_correct array<bigint>, state binary"""
 _PACKED_IMAGES = "line_id bigint, label int, shard int, leg int, pixels binary"
@@ -179,6 +182,9 @@ def _adam_step(
     for weights, _, _ in settings.layers(change):
         weights *= LAST_HIDDEN_WIDTH / len(weights)
     parameters -= change
+    if not int(steps) % _STEPS_PER_SWEEP:
+        for moment in (momentum, variance):
+            moment[np.abs(moment) < _VANISHED] = 0
 
 
 def _averaged(sums: pa.Table) -> dict[int, np.ndarray]:
@@ -221,7 +227,7 @@ def _validate_shard(
     """Per trial and true class: the summed loss, the images and the correct answers."""
     tallies = {trial: np.zeros(3 * DIGIT_CLASSES) for trial in shared.value}
     for batch in batches:
-        inputs, labels = _normalized(as_matrix(batch["pixels"])), np.asarray(batch["label"])
+        inputs, labels = _normalized(unpack_bytes(batch["pixels"])), np.asarray(batch["label"])
         for trial, state in shared.value.items():
             log_probabilities = _activations(trials[trial].layers(state), inputs)[-1]
             losses = -log_probabilities[np.arange(len(labels)), labels]
@@ -230,6 +236,19 @@ def _validate_shard(
     return tallies
 
 
+def _store_packed(images: DataFrame, *partition_by: str) -> str:
+    """Store images with a byte to a pixel, which is cheap to read again, and return the folder."""
+
+    @F.arrow_udf("binary")
+    def packed(pixels: pa.Array) -> pa.Array:
+        return pack_bytes(as_matrix(pixels))
+
+    folder = scratch_folder(images.sparkSession)
+    files.make_temporary_folder(images.sparkSession, folder)
+    images.withColumn("pixels", packed("pixels")).write.parquet(folder, "append", partition_by)
+    return folder
+
+
 class TrainingSet:
     """The parsed lines of a data version, stored once, by split and in the order of a random draw.
 
@@ -259,24 +278,24 @@ class TrainingSet:
         """The labels and pixels of the valid images."""
         return self.images.where("split = 'valid'").select("label", "pixels")
 
+    @functools.cached_property
+    def packed_valid(self) -> DataFrame:
+        """The valid images, stored once for all epochs with a byte to a pixel."""
+        folder = _store_packed(self.valid().withColumn("label", F.col("label").cast("int")))
+        return self.lines.sparkSession.read.schema("label int, pixels binary").parquet(folder)
+
     @functools.cached_property
     def _packed(self) -> tuple[DataFrame, list[int]]:
         """The train images, stored by leg with a byte to a pixel, and the legs that have any."""
-
-        @F.arrow_udf("binary")
-        def packed(pixels: pa.Array) -> pa.Array:
-            return pack_bytes(as_matrix(pixels))
-
         spark = self.lines.sparkSession
-        folder = scratch_folder(spark)
-        files.make_temporary_folder(spark, folder)
-        self.lines.where("split = 'train' AND error IS NULL").select(
+        train = self.lines.where("split = 'train' AND error IS NULL").select(
             F.col("line_id").cast("bigint"),
             F.col("label").cast("int"),
             F.pmod(F.hash("line_id"), F.lit(self.averaging.shards)).alias("shard"),
             F.floor(F.col("draw") * self.n_legs).cast("int").alias("leg"),
-            packed("pixels").alias("pixels"),
-        ).write.parquet(folder, "append", ["leg"])
+            "pixels",
+        )
+        folder = _store_packed(train, "leg")
         names = (name.partition("=") for name in files.list_names(spark, folder))
         legs = sorted(int(leg) for column, _, leg in names if column == "leg")
         return spark.read.schema(_PACKED_IMAGES).parquet(folder), legs
@@ -323,7 +342,7 @@ class Training:
         tallies = {trial: np.zeros(3 * DIGIT_CLASSES) for trial in states}
         with self._shared(states) as shared:
             summarize = functools.partial(_validate_shard, trials=self._trials, shared=shared)
-            tallies |= sum_over_partitions(self._data.valid(), summarize)
+            tallies |= sum_over_partitions(self._data.packed_valid, summarize)
         reports = []
         for trial, tally in sorted(tallies.items()):
             losses, n_images, n_correct = tally.reshape(3, DIGIT_CLASSES)

@@ -36,6 +36,40 @@ def test_the_gradient_matches_finite_differences():
         assert gradient @ step == pytest.approx(change, rel=1e-4)
 
 
+def test_the_moments_of_idle_weights_reach_zero_and_change_no_weight(monkeypatch):
+    rng, own = np.random.default_rng(0), NetworkSettings(l1=8, lr=0.001, batch_size=4)
+    inputs, labels = rng.normal(size=(4, 784)).astype(np.float32), np.arange(4)
+
+    def trained():
+        state = own.initial_state()
+        for step in range(1024):
+            _adam_step(own, state, inputs * (step < 4), labels)
+        return state[:-1].reshape(3, -1)
+
+    parameters, momentum, _ = trained()
+    assert not own.layers(momentum)[0].weights.any()
+    monkeypatch.setattr("modelyard.models.network._VANISHED", 0)
+    np.testing.assert_array_equal(parameters, trained()[0])
+
+
+def test_later_epochs_do_not_read_the_parsed_lines_again(spark, tmp_path):
+    lines = spark.range(20).selectExpr(
+        "id AS line_id",
+        "if(id < 12, 'train', 'valid') AS split",
+        "int(id % 10) AS label",
+        "transform(sequence(1, 784), n -> smallint(pmod(hash(id, n), 256))) AS pixels",
+        "string(NULL) AS error",
+    )
+    data = TrainingSet(lines, Averaging())
+    fitted = Training(data, {1: NetworkSettings(l1=8, lr=0.1, batch_size=4)}, str(tmp_path))
+    fitted.run(1)
+    data.lines, data.images = data.lines.limit(0), data.images.limit(0)
+    fitted.run(2)
+    first, second = fitted.reports
+    assert sum(first.n_images) == sum(second.n_images) == 8
+    assert first.loss != second.loss
+
+
 def test_the_saved_classifier_recognises_held_out_digits(warehouse):
     tables = warehouse(data_folder("sf0.01"))
     rows = run(training.fit_digit_classifier, tables).toPandas()
