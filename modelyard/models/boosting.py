@@ -46,6 +46,7 @@ POOLED_FROM_ROWS = 1 << 17
 COLLECTED_BYTES = 1 << 19
 
 _POINTS = "coding int, train boolean, bins binary, key long, weight double, residual double"
+_POOLS = "coding int, train boolean, bins binary, weight double, total double"
 _BLOCKS = "coding int, n_train int, key binary, bins binary, weight binary, residuals binary"
 _NODE_FIELDS = ("feature", "last_bin", "below", "value")
 _OUTCOMES = "position int, errors array<double>, trees array<array<binary>>"
@@ -54,6 +55,8 @@ _GRID_BITS = 26
 # Count, absolute error and squared error, of the train and of the validation rows.
 _ERROR_SUMS = 6
 _GATHERED_ROWS = 1 << 18
+# Ranges are cut from a sample, so they get room to come out larger.
+_RANGE_ROWS = _GATHERED_ROWS * 4 // 5
 
 
 class Fit(NamedTuple):
@@ -244,13 +247,47 @@ def _points(rows: DataFrame, binnings: Mapping[int | None, Binning]) -> DataFram
     return rows.mapInArrow(code, _POINTS)
 
 
-def _pooled(points: DataFrame, binnings: Mapping[int | None, Binning]) -> DataFrame:
+def _in_ranges(rows: DataFrame, n_rows: int, features: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows divided by ranges of their features, and the number of these partitions.
+
+    A range fits into one gathered batch, whose rows then share few combinations of bins.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, math.ceil(n_rows / _RANGE_ROWS))
+    return rows.repartitionByRange(parts, *features, "key"), parts
+
+
+def _pools(rows: DataFrame, binnings: Mapping[int | None, Binning]) -> DataFrame:
+    """Per batch, coding, side and combination of bins: the rows and their summed residual."""
+    schema = arrow_schema(_POOLS)
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _gathered(batches):
+            for coding, (fold, binning) in enumerate(binnings.items()):
+                used, n_train, bins = _coded(batch, fold, binning)
+                centred = np.asarray(batch["label"])[used] - binning.mean_label
+                residuals = np.rint(centred / _grid(binning)) * _grid(binning)
+                for train, side in ((True, slice(n_train)), (False, slice(n_train, None))):
+                    alike = pack_bytes(bins[:, side].T).dictionary_encode()
+                    columns = {
+                        "coding": np.full(len(alike.dictionary), coding, np.int32),
+                        "train": np.full(len(alike.dictionary), train),
+                        "bins": alike.dictionary,
+                        "weight": np.bincount(alike.indices).astype(float),
+                        "total": np.bincount(alike.indices, residuals[side]),
+                    }
+                    yield pa.RecordBatch.from_pydict(columns, schema)
+
+    return rows.mapInArrow(pool, _POOLS)
+
+
+def _pooled(rows: DataFrame, binnings: Mapping[int | None, Binning]) -> DataFrame:
     """One point per coding, side and combination of bins."""
-    grid = F.get(F.lit([float(_grid(binning)) for binning in binnings.values()]), "coding")
-    return points.groupBy("coding", "train", "bins").agg(
+    alike = _pools(rows, binnings).groupBy("coding", "train", "bins")
+    return alike.agg(
         F.xxhash64("bins").alias("key"),
         F.sum("weight").alias("weight"),
-        (F.sum(F.rint(F.col("residual") / grid) * grid) / F.sum("weight")).alias("residual"),
+        (F.sum("total") / F.sum("weight")).alias("residual"),
     )
 
 
@@ -384,7 +421,7 @@ def _predictions(trees: Sequence[BinnedTree], bins: np.ndarray) -> np.ndarray:
 def _score_on_rows(
     boosters: Sequence[_Booster],
     rows: DataFrame,
-    n_rows: int,
+    parts: int,
     binnings: Mapping[int | None, Binning],
 ) -> None:
     """Measure the finished models on every row, since a pooled point hides its rows' errors."""
@@ -408,11 +445,7 @@ def _score_on_rows(
                     totals[position] = totals.get(position, 0) + errors
         return totals
 
-    # In the order of their features, the rows of a batch share few combinations of bins.
-    context, features = rows.sparkSession.sparkContext, boosters[0].binning.features
-    parts = max(context.defaultParallelism, math.ceil(n_rows / (4 * _GATHERED_ROWS)))
-    ordered = rows.repartitionByRange(parts, *features, "key").sortWithinPartitions(*features)
-    for position, errors in sum_over_partitions(ordered, measure, parts=parts).items():
+    for position, errors in sum_over_partitions(rows, measure, parts=parts).items():
         boosters[position].best_scores = _scores(errors)
 
 
@@ -451,11 +484,10 @@ def fit_boosted(
         ]
         # A subsample draws single rows, so these have to stay apart.
         pooling = n_rows >= POOLED_FROM_ROWS and all(fit.settings.subsample >= 1 for fit in fits)
-        points = _points(rows, binnings)
-        if pooling:
-            points = _pooled(points, binnings)
+        ranges, parts = _in_ranges(rows, n_rows, features)
+        points = _pooled(ranges, binnings) if pooling else _points(rows, binnings)
         _boost(boosters, _blocks(points, n_rows, [left_out.count(fold) for fold in folds]))
         if pooling:
-            _score_on_rows(boosters, rows, n_rows, binnings)
+            _score_on_rows(boosters, ranges, parts, binnings)
     results = (booster.result(str(position)) for position, booster in enumerate(boosters))
     return Boosted(ModelSet(local_frame(spark, results, _FITTED)), n_rows)

@@ -127,6 +127,24 @@ def test_the_passes_over_a_large_table_read_only_its_combinations_of_bins(spark,
     assert (len(weights), sum(weights)) == (2 * 7 * 3 + 1, 140_000)
 
 
+def test_tasks_pool_their_rows_before_they_hand_them_on(spark, monkeypatch):
+    frame, handed_on = type(spark.range(0)), []
+    map_in_arrow = frame.mapInArrow
+
+    def counting(df, function, schema):
+        mapped = map_in_arrow(df, function, schema)
+        if "train" in mapped.columns:
+            handed_on.append(mapped.agg(F.count("*"), F.sum("weight")).first())
+        return mapped
+
+    monkeypatch.setattr(frame, "mapInArrow", counting)
+    fits = [Fit(1, BoostSettings(1, 1, 0.5), fold) for fold in (0, 1, None)]
+    _fit_noisy(_noisy_rows(spark, 140_000), fits)
+    ((n_points, weight),) = handed_on
+    assert weight == 3 * 140_000 - 1
+    assert n_points < 200
+
+
 def _error_ratio(rows, mean):
     return (rows.prediction - rows.charges).abs().mean() / (rows.charges - mean).abs().mean()
 
