@@ -26,7 +26,7 @@ from modelyard.arrays import pack_bytes, unpack_bytes
 from modelyard.models.binning import Binning, learn_binnings
 from modelyard.models.format import MODEL_ROW
 from modelyard.models.scoring import ModelSet
-from modelyard.models.trees import BinnedTree, BoostSettings
+from modelyard.models.trees import BinnedTree, BoostSettings, tally_all
 from modelyard.operators.partials import add_up, partial_sums, sum_over_partitions
 from modelyard.runtime import arrow_schema, local_frame, releasing_shuffles
 from modelyard.schemas import TRIAL_SCORES
@@ -144,7 +144,7 @@ class _Block:
     def catch_up(self, work: _Work) -> np.ndarray:
         """Subtract the trees that were finished since the block was stored."""
         for tree in work.unapplied:
-            self.residuals[work.slot] -= tree.value.take(tree.route(self.bins))
+            self.residuals[work.slot] -= tree.at_leaves(tree.value, self.bins)
         return self.residuals[work.slot]
 
     def tally(self, totals: np.ndarray, work: _Work) -> None:
@@ -154,14 +154,15 @@ class _Block:
         errors += _error_sums(residuals, self.weights, self.n_train)
         bins, addends = self.bins[:, train].copy(), self.weights[train].astype(complex)
         addends.imag = np.rint(self.weights[train] * residuals[train] / work.grid) * work.grid
-        for tree, histogram in zip(work.growing, histograms, strict=True):
-            rows = (bins, addends)
-            if settings.subsample < 1:
+        tallies = list(zip(work.growing, histograms, strict=True))
+        if settings.subsample < 1:
+            for tree, histogram in tallies:
                 salt = np.random.default_rng([settings.seed, tree.number]).integers(2**63)
                 draws = self.keys[train] * np.uint64(2 * int(salt) + 1)
                 drawn = draws < settings.subsample * 2.0**64
-                rows = (bins.compress(drawn, axis=1), addends[drawn])
-            tree.tally(histogram, *rows, work.widths)
+                tree.tally(histogram, bins.compress(drawn, axis=1), addends[drawn], work.widths)
+        else:
+            tally_all(tallies, bins, addends, work.widths)
 
 
 class _Booster:
@@ -414,7 +415,7 @@ def _predictions(trees: Sequence[BinnedTree], bins: np.ndarray) -> np.ndarray:
     for first in range(0, len(bins), BLOCK_ROWS):
         own = bins[first : first + BLOCK_ROWS].T.copy()
         for tree in trees:
-            totals[first : first + BLOCK_ROWS] += tree.value.take(tree.route(own))
+            totals[first : first + BLOCK_ROWS] += tree.at_leaves(tree.value, own)
     return totals
 
 

@@ -23,6 +23,10 @@ LEAF = -1
 # of one height gives equal inputs equal outputs, however the rows were partitioned.
 _STACK_ROWS = 96
 _DESCENTS_AT_ONCE = 1 << 14
+# Four levels end in 16 nodes, one for each bit of a mask.
+_TABLE_LEVELS, _ALL_ENDS = 4, np.uint16(0xFFFF)
+# A table has an entry per tree and threshold, so it grows with the square of its trees.
+_TABLE_TREES = 128
 
 
 class Layer(NamedTuple):
@@ -64,8 +68,42 @@ class Tree(NamedTuple):
         ]
 
 
+class _Treetops:
+    """The top levels of some trees as one table per feature (QuickScorer; Lucchese et al., 2015).
+
+    Between two thresholds of a feature, the same tests send a row above. Each of them rules out the
+    *ends*, the nodes after these levels, on its other side. A row reaches the first end left.
+    """
+
+    def __init__(self, roots: np.ndarray, nodes: Tree, children: np.ndarray):
+        level, tests, sparing = roots[:, None], [], []
+        for depth in range(_TABLE_LEVELS):
+            half = 2 ** (_TABLE_LEVELS - depth - 1)
+            tests.append(level)
+            sparing += [_ALL_ENDS ^ ((2**half - 1) << 2 * half * at) for at in range(2**depth)]
+            level = children[2 * level[..., None] + [1, 0]].reshape(len(roots), -1)
+        self._ends, self._tables = level, {}
+        features, thresholds = nodes.feature[np.hstack(tests)], nodes.threshold[np.hstack(tests)]
+        # No value lies below either of these, but NaN would be sorted last.
+        thresholds = np.where(np.isnan(thresholds), -np.inf, thresholds)
+        for feature in np.unique(features[features != LEAF]):
+            tree, test = np.nonzero(features == feature)
+            cuts, cut = np.unique(thresholds[tree, test], return_inverse=True)
+            masks = np.full((len(cuts) + 1, len(roots)), _ALL_ENDS)
+            np.bitwise_and.at(masks, (cut + 1, tree), np.take(sparing, test))
+            self._tables[feature] = (cuts, np.bitwise_and.accumulate(masks))
+
+    def ends(self, values: np.ndarray) -> np.ndarray:
+        """For each row of ``values`` and tree, the node that it reaches in these levels."""
+        left = np.full((len(values), len(self._ends)), _ALL_ENDS)
+        for feature, (cuts, masks) in self._tables.items():
+            left &= masks.take(cuts.searchsorted(values[:, feature], "right"), axis=0)
+        tree_start = np.arange(0, self._ends.size, self._ends.shape[1])
+        return self._ends.ravel()[tree_start + np.bitwise_count(~left & (left - 1))]
+
+
 class _Forest:
-    """Trees in one node array, so that all rows descend all trees a level at a time."""
+    """Trees in one node array. Rows look the top levels up, and descend the others one by one."""
 
     def __init__(self, trees: Sequence[Tree]):
         sizes = [len(tree.feature) for tree in trees]
@@ -75,15 +113,21 @@ class _Forest:
         children = np.array([self._nodes.above, self._nodes.below]) + np.repeat(self._roots, sizes)
         self._children = np.where(self._is_leaf, np.arange(sum(sizes)), children).T.ravel()
         self._longest_path = max(sizes)
-
-    def leaves(self, values: np.ndarray) -> np.ndarray:
-        """For each row of ``values`` and tree, the value of the leaf that it reaches."""
-        pieces = math.ceil(len(values) * len(self._roots) / _DESCENTS_AT_ONCE)
-        return np.concatenate([self._descend(rows) for rows in np.array_split(values, pieces)])
+        groups = np.array_split(self._roots, math.ceil(len(trees) / _TABLE_TREES))
+        self._tops = [_Treetops(roots, self._nodes, self._children) for roots in groups]
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """For each row of ``values`` and tree, the sum of its leaves up to that tree."""
+        totals = np.empty((len(values), len(self._roots)), self._nodes.leaf.dtype)
+        step = math.ceil(_DESCENTS_AT_ONCE / len(self._roots))
+        for first in range(0, len(values), step):
+            rows = slice(first, first + step)
+            self._descend(values[rows]).cumsum(axis=1, out=totals[rows])
+        return totals
 
     def _descend(self, values: np.ndarray) -> np.ndarray:
         flat, row_start = values.ravel(), np.arange(0, values.size, values.shape[1])[:, None]
-        node = np.tile(self._roots, (len(values), 1))
+        node = np.hstack([tops.ends(values) for tops in self._tops])
         for _ in range(self._longest_path):
             if self._is_leaf[node].all():
                 return self._nodes.leaf[node]
@@ -116,7 +160,7 @@ class Model:
         values = (inputs - self.input_mean) / self.input_std
         if self.layers:
             return self._through_layers(values)
-        totals = self._forest.leaves(values).cumsum(axis=1)
+        totals = self._forest.totals(values)
         return totals[:, -1:], totals
 
     def _through_layers(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

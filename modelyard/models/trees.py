@@ -4,6 +4,7 @@ A tree knows no rows. A task uses it to route its own rows to the leaves and to
 feature bin; the tallies of all tasks are added up, and their total decides the next splits.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -17,6 +18,8 @@ _TINY = 1e-12
 _LAST_BIN = 255
 # Near the root, testing all rows against every node is cheaper than looking up each row's node.
 _SCANNED_LEVELS = 4
+# Young trees are tallied together for as long as their leaves form at most this many combinations.
+_JOINT_LEAVES = 64
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,14 @@ class BoostSettings:
     overlap: bool = True
 
 
+def _scatter(
+    cells: np.ndarray, starts: np.ndarray, bins: np.ndarray, addends: np.ndarray, widths: np.ndarray
+) -> None:
+    """Add each row to its bin of every feature, among the cells that follow the row's start."""
+    for own, first in zip(bins, np.cumsum(widths) - widths, strict=True):
+        np.add.at(cells[first:], starts + own, addends)
+
+
 class BinnedTree(NamedTuple):
     """A tree over feature bins. Rows above a node's ``last_bin`` go to the node after ``below``.
 
@@ -62,8 +73,12 @@ class BinnedTree(NamedTuple):
     def _is_leaf(self) -> np.ndarray:
         return self.below == np.arange(len(self.below))
 
-    def _route_top(self, bins: np.ndarray) -> np.ndarray:
-        """The node of each row after the scanned levels."""
+    def n_leaves(self) -> int:
+        """The number of leaves."""
+        return int(np.count_nonzero(self._is_leaf()))
+
+    def _route_top(self, by_node: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """The entry of each row's node after the scanned levels."""
         level, places = [0], np.zeros(bins.shape[1], np.uint8)
         for _ in range(min(self.depth, _SCANNED_LEVELS)):
             above, children = np.zeros(len(places), bool), []
@@ -72,11 +87,12 @@ class BinnedTree(NamedTuple):
                 below = int(self.below[node])
                 children += [below, below + (below != node)]
             level, places = children, places + places + above.view(np.uint8)
-        return np.take(level, places)
+        # Every place is in the level, and checking that would cost more than the lookup.
+        return by_node[level].take(places, mode="clip")
 
     def route(self, bins: np.ndarray) -> np.ndarray:
         """The leaf of each row, given a row of bins per feature."""
-        nodes, n_rows = self._route_top(bins), bins.shape[1]
+        nodes, n_rows = self._route_top(np.arange(len(self.below)), bins), bins.shape[1]
         if self.depth > _SCANNED_LEVELS:
             rows = np.arange(n_rows)
             start, below = self.feature.astype(np.intp) * n_rows, self.below.astype(np.intp)
@@ -85,9 +101,19 @@ class BinnedTree(NamedTuple):
                 nodes = below.take(nodes) + above
         return nodes
 
+    def at_leaves(self, by_node: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """The entry of each row's leaf. A shallow tree needs no node numbers in between."""
+        if self.depth > _SCANNED_LEVELS:
+            return by_node[self.route(bins)]
+        return self._route_top(by_node, bins)
+
     def histogram_size(self, widths: np.ndarray) -> int:
         """The length of a histogram: a count and a summed residual per leaf, column and bin."""
-        return 2 * np.count_nonzero(self._is_leaf()) * widths[self.columns].sum()
+        return 2 * self.n_leaves() * widths[self.columns].sum()
+
+    def leaf_starts(self, bins: np.ndarray, stride: int) -> np.ndarray:
+        """Where the cells of each row's leaf start, if the leaves lie ``stride`` cells apart."""
+        return self.at_leaves((np.cumsum(self._is_leaf()) - 1) * stride, bins)
 
     def tally(
         self, histogram: np.ndarray, bins: np.ndarray, addends: np.ndarray, widths: np.ndarray
@@ -98,10 +124,8 @@ class BinnedTree(NamedTuple):
         both take one scattered addition.
         """
         own = widths[self.columns]
-        leaf_starts = ((np.cumsum(self._is_leaf()) - 1) * own.sum()).take(self.route(bins))
-        cells = histogram.view(complex)
-        for column, first in zip(self.columns, np.cumsum(own) - own, strict=True):
-            np.add.at(cells[first:], leaf_starts + bins[column], addends)
+        starts = self.leaf_starts(bins, own.sum())
+        _scatter(histogram.view(complex), starts, bins[self.columns], addends, own)
 
     def deepened(self, histogram: np.ndarray, widths: np.ndarray, settings: BoostSettings) -> Self:
         """Split every leaf that gains by it, and set all leaf values, from the total histogram."""
@@ -141,3 +165,36 @@ class BinnedTree(NamedTuple):
         threshold[inner] = np.concatenate(cuts)[first_cut + self.last_bin[inner]]
         feature = np.where(inner, self.feature, LEAF)
         return Tree(feature, threshold, self.below, self.below + 1, self.value)
+
+
+def tally_all(
+    tallies: Sequence[tuple[BinnedTree, np.ndarray]],
+    bins: np.ndarray,
+    addends: np.ndarray,
+    widths: np.ndarray,
+) -> None:
+    """Add the same rows to several trees' histograms, as :meth:`BinnedTree.tally` does for one.
+
+    For the smallest trees the rows are added only once, by their combination of leaves. Each of
+    these trees then sums the combinations that its own leaves are part of.
+    """
+    joint = sorted(tallies, key=lambda tally: tally[0].n_leaves())
+    shape = [tree.n_leaves() for tree, _ in joint]
+    while len(joint) == 1 or math.prod(shape) > _JOINT_LEAVES:
+        shape.pop()
+        tree, histogram = joint.pop()
+        tree.tally(histogram, bins, addends, widths)
+    if not joint:
+        return
+    used = np.zeros((len(joint), len(widths)), bool)
+    for at, (tree, _) in enumerate(joint):
+        used[at, tree.columns] = True
+    columns = np.flatnonzero(used.any(axis=0))
+    cells = np.zeros((*shape, widths[columns].sum()), complex)
+    strides = np.array(cells.strides) // cells.itemsize
+    starts = sum(tree.leaf_starts(bins, strides[at]) for at, (tree, _) in enumerate(joint))
+    _scatter(cells.ravel(), starts, bins[columns], addends, widths[columns])
+    for (_, histogram), own in zip(joint, used[:, columns.repeat(widths[columns])], strict=True):
+        by_leaf = cells.reshape(len(cells), -1, len(own)).sum(axis=1)
+        histogram += by_leaf.compress(own, axis=1).ravel().view(float)
+        cells = cells.sum(axis=0)

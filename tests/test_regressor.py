@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from modelyard.arrays import as_records
 from modelyard.models import boosting, regressor
 from modelyard.models.boosting import Fit
 from modelyard.models.format import Model, from_model_file
-from modelyard.models.trees import BoostSettings
+from modelyard.models.trees import BinnedTree, BoostSettings
 from modelyard.operators import splits
 from modelyard.plans import insurance_training as training
 from modelyard.plans import serving
@@ -145,6 +146,34 @@ def test_tasks_pool_their_rows_before_they_hand_them_on(spark, monkeypatch):
     assert n_points < 200
 
 
+@pytest.mark.parametrize(("n_trees", "n_columns", "additions"), [(4, 4, 4), (6, 3, 4 + 2 * 3)])
+def test_young_trees_share_one_tally_of_the_points(n_trees, n_columns, additions):
+    rng, widths, n_points = np.random.default_rng(0), np.array([5, 2, 9, 7]), 500
+    bins = rng.integers(widths[:, None], size=(len(widths), n_points)).astype(np.uint8)
+    residuals, fit = rng.normal(0, 50, n_points).round(), Fit(1, BoostSettings(9, n_trees, 0.5))
+
+    def histogram(tree):
+        alone = np.zeros(tree.histogram_size(widths))
+        tree.tally(alone, bins, 1 + 1j * residuals, widths)
+        return alone
+
+    def grown(depth):
+        tree = BinnedTree.root(depth, np.sort((np.arange(n_columns) + depth) % len(widths)))
+        for _ in range(depth):
+            tree = tree.deepened(histogram(tree), widths, fit.settings)
+        return tree
+
+    work = boosting._Work(fit, 0, 0, widths, 1.0, [], [grown(n) for n in reversed(range(n_trees))])
+    points = {"key": np.arange(n_points), "bins": bins, "weight": np.ones(n_points)}
+    block = boosting._Block(points | {"coding": 0, "n_train": n_points, "residuals": residuals})
+    totals = np.zeros(work.ends()[-1])
+    with mock.patch.object(np, "add", wraps=np.add) as add:
+        block.tally(totals, work)
+    assert add.at.call_count == additions
+    expected = np.concatenate([histogram(tree) for tree in work.growing])
+    np.testing.assert_array_equal(totals[work.ends()[0] :], expected)
+
+
 def _error_ratio(rows, mean):
     return (rows.prediction - rows.charges).abs().mean() / (rows.charges - mean).abs().mean()
 

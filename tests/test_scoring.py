@@ -93,6 +93,32 @@ def test_served_images_are_scored_for_their_brightness_as_small_integers(
     assert types == ["array<smallint>"]
 
 
+def _random_tree(rng, depth, thresholds):
+    n_inner, nodes = 2**depth - 1, np.arange(2 ** (depth + 1) - 1)
+    splitting = (nodes < n_inner) & (rng.random(len(nodes)) < 0.85)
+    features = np.where(splitting, rng.integers(3, size=len(nodes)), LEAF)
+    children = (2 * nodes + 1, 2 * nodes + 2)
+    return Tree(features, rng.choice(thresholds, len(nodes)), *children, rng.random(len(nodes)))
+
+
+def _walked(tree, row):
+    node = 0
+    while tree.feature[node] != LEAF:
+        goes_below = row[tree.feature[node]] < tree.threshold[node]
+        node = tree.below[node] if goes_below else tree.above[node]
+    return tree.leaf[node]
+
+
+@pytest.mark.parametrize(("depth", "steps"), [(0, 1), (4, 1), (7, 4)])
+def test_rows_skip_the_top_levels_and_reach_the_leaves_of_a_plain_walk(depth, steps):
+    rng, numbers = np.random.default_rng(depth), [-np.inf, -1.5, -0.0, 0, 1, 2, np.inf, np.nan]
+    trees = [_random_tree(rng, depth, numbers) for _ in range(150)]
+    model, inputs = Model(np.zeros(3), np.ones(3), trees=trees), rng.choice(numbers, (200, 3))
+    model._forest._longest_path = steps
+    expected = np.cumsum([[_walked(tree, row) for tree in trees] for row in inputs], axis=1)
+    np.testing.assert_array_equal(model.apply(inputs)[1], expected)
+
+
 def test_a_tree_with_a_cycle_is_refused():
     looping = Model(np.zeros(2), np.ones(2), trees=[STUMP._replace(below=np.zeros(3, int))])
     with pytest.raises(ValueError, match="cycle"):
