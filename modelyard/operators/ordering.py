multi_measure_windows: pack segments where the points are sorted

Symptom: On 4 million observations (25 MB) the query wrote 228 MB of shuffle and read 315 MB.
Evidence: 140 MB was a second shuffle of every point, only to group it into segments; the first shuffle, 87 MB, was read twice to summarise blocks for all stations.
Fix: Pack segments inside the sorted block and shuffle only those that cross a block border; stations that span blocks take their own branch, so only their rows are read again.
Effect: at 1 GB of input CPU 1620 -> 1599 s, shuffle 2.27 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.39 GB, longest task 57 -> 54 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 10224 -> 7214 s, shuffle 13.64 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 2.33 GB, longest task 54 -> 50 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 1786 -> 1325 s, shuffle 2.06 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.46 GB, longest task 86 -> 47 s, peak JVM execution memory of a task 638 -> 570 MB.

@@ -9,7 +9,7 @@ over a single block finishes the job. The sample only balances the work; any cut
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -95,6 +95,11 @@ def last_known(value: ColumnOrName, time: ColumnOrName) -> Scan:
     )
 
 
+def within_block(step: Scan) -> Scan:
+    """``step`` over only those rows of the group that share the row's block."""
+    return step._replace(finish=lambda carried, rows: step.finish(F.lit(None), rows))
+
+
 def _block_starts(df: DataFrame, place: Column, n_rows: int) -> tuple[Column, int]:
     """A sorted constant array of the places at which blocks start, and the number of blocks."""
     spark = df.sparkSession
@@ -109,8 +114,10 @@ def _block_starts(df: DataFrame, place: Column, n_rows: int) -> tuple[Column, in
     return F.sort_array(F.from_json(F.lit(text), ArrayType(places.schema[0].dataType))), n_blocks
 
 
-def _with_blocks(df: DataFrame, columns: Sequence[str], n_rows: int) -> tuple[DataFrame, int]:
-    """Find each row's block by binary search."""
+def _with_blocks(
+    df: DataFrame, columns: Sequence[str], n_rows: int
+) -> tuple[DataFrame, Column, int]:
+    """Find each row's block by binary search. The blocks' starts and their number come along."""
     place = F.struct(*columns)
     starts, n_blocks = _block_starts(df, place, n_rows)
     df = df.withColumn(_BLOCK, F.lit(0))
@@ -118,7 +125,21 @@ def _with_blocks(df: DataFrame, columns: Sequence[str], n_rows: int) -> tuple[Da
         further = F.col(_BLOCK) + (1 << bit)
         reached = F.get(starts, further) <= place
         df = df.withColumn(_BLOCK, F.when(reached, further).otherwise(F.col(_BLOCK)))
-    return df, n_blocks
+    return df, starts, n_blocks
+
+
+def _divided(spark: SparkSession, keys: Sequence[str], starts: Column) -> Column:
+    """True for the rows of every key within which a block starts.
+
+    Keys are compared by hash, which covers nulls. A false match only costs its key some work.
+    """
+    borders = spark.range(1, numPartitions=1).select(F.inline(F.slice(starts, 2, F.size(starts))))
+    digest = F.xxhash64(*keys)
+    return digest.isin([row[0] for row in borders.select(digest).collect()])
+
+
+def _block_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys, _BLOCK).orderBy(*order)
 
 
 def _finish(
@@ -132,9 +153,9 @@ def _finish(
         *named({_carried(name): step.summary for name, step in scans.items()})
     )
     informed = _join_carries(placed, summaries, keys, scans)
-    rows = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
+    rows = _block_rows(keys, order)
     results = {name: step.finish(F.col(_carried(name)), rows) for name, step in scans.items()}
-    return informed.withColumns(results).drop(_BLOCK, *map(_carried, scans))
+    return informed.withColumns(results).drop(*map(_carried, scans))
 
 
 def scan(
@@ -145,9 +166,10 @@ def scan(
     ``order`` must be unique within a group. Null keys form groups like any other.
     """
     stored, measured = materialize_measured(df, n_rows=F.count("*"))
-    blocks, n_blocks = _with_blocks(stored, [*keys, *order], measured["n_rows"])
+    blocks, _, n_blocks = _with_blocks(stored, [*keys, *order], measured["n_rows"])
     # A block per task: hashing could put several blocks of a large key back together.
-    return _finish(blocks.repartitionById(n_blocks, _BLOCK), blocks, keys, order, scans)
+    placed = blocks.repartitionById(n_blocks, _BLOCK)
+    return _finish(placed, blocks, keys, order, scans).drop(_BLOCK)
 
 
 def merge_and_scan(
@@ -156,15 +178,34 @@ def merge_and_scan(
     order: Sequence[str],
     merged: Mapping[str, Column],
     scans: Mapping[str, Scan],
+    *,
+    keep_blocks: bool = False,
 ) -> DataFrame:
     """Aggregate the rows with equal ``keys`` and ``order`` to ``merged``, then :func:`scan` them.
 
     Both happen after the same shuffle. The input is not stored again, so it should be a table.
+
+    ``keep_blocks`` adds each row's ``block``, and ``divided`` for keys that may span several. The
+    divided keys and the others are read and shuffled apart, so that either part can be used without
+    computing the other, and grouped by key and block without another shuffle.
     """
-    blocks, n_blocks = _with_blocks(table, [*keys, *order], table.count())
-    placed = blocks.repartitionById(n_blocks, _BLOCK)
-    distinct = placed.groupBy(*keys, *order, _BLOCK).agg(*named(merged))
-    return _finish(distinct, distinct, keys, order, scans)
+    blocks, starts, n_blocks = _with_blocks(table, [*keys, *order], table.count())
+
+    def merge(part: DataFrame) -> DataFrame:
+        placed = part.repartitionById(n_blocks, _BLOCK)
+        return placed.groupBy(*keys, *order, _BLOCK).agg(*named(merged))
+
+    def across_blocks(part: DataFrame) -> DataFrame:
+        distinct = merge(part)
+        return _finish(distinct, distinct, keys, order, scans)
+
+    if not keep_blocks:
+        return across_blocks(blocks).drop(_BLOCK)
+    divided, rows = _divided(table.sparkSession, keys, starts), _block_rows(keys, order)
+    alone = {name: step.finish(F.lit(None), rows) for name, step in scans.items()}
+    whole = merge(blocks.where(~divided)).withColumns(alone | {"divided": F.lit(False)})
+    spanning = across_blocks(blocks.where(divided)).withColumn("divided", F.lit(True))
+    return whole.unionByName(spanning).withColumnRenamed(_BLOCK, "block")
 
 
 def _carried(name: str) -> str:

@@ -57,15 +57,24 @@ def forward_fill(df: DataFrame, key: str, time: str, columns: Sequence[str]) ->
 def points(df: DataFrame, key: str, time: str, value: str, inputs: Sequence[str] = ()) -> DataFrame:
     """One forward-filled column as ``(key, time, value, point_no, n_points)``.
 
-    Any ``inputs``, each filled on its own, come with it as the array ``inputs``.
+    Any ``inputs``, each filled on its own, come with it as the array ``inputs``. The columns
+    ``block``, ``divided``, ``no_in_block`` and ``n_in_block`` tell :func:`segments` which points
+    already lie together.
     """
     columns = list(dict.fromkeys([value, *inputs]))
     scans = {name: ordering.last_known(name, time) for name in columns}
     scans |= {"point_no": ordering.ordinal(), "n_points": ordering.group_sum(F.lit(1))}
-    filled = ordering.merge_and_scan(df, [key], [time], _greatest(columns), scans)
+    local = {
+        "no_in_block": ordering.within_block(scans["point_no"]),
+        "n_in_block": ordering.within_block(scans["n_points"]),
+    }
+    filled = ordering.merge_and_scan(
+        df, [key], [time], _greatest(columns), scans | local, keep_blocks=True
+    )
     renamed = {"time": F.col(time), "value": F.col(value)}
     beside = {"inputs": F.array(*inputs)} if inputs else {}
-    return filled.select(key, *named(renamed), "point_no", "n_points", *named(beside))
+    layout = ["block", "divided", *local]
+    return filled.select(key, *named(renamed), "point_no", "n_points", *named(beside), *layout)
 
 
 def last_points(df: DataFrame, key: str, time: str, value: str, count: int) -> DataFrame:
@@ -138,10 +147,24 @@ def split_windows(
 
 
 def segments(series: DataFrame, key: str, shape: WindowShape) -> DataFrame:
-    """Pack :func:`points` into rows ``(key, first_no, values, times)`` that cover every window."""
+    """Pack :func:`points` into rows ``(key, first_no, values, times)`` that cover every window.
+
+    A segment whose points lie in one block is packed there. Only those that cross a border between
+    blocks are shuffled, however long the series is.
+    """
     bounded = series.withColumns({"start": F.lit(0), "stop": shape.count(F.col("n_points"))})
     beside = {"inputs": "inputs"} if "inputs" in series.columns else {}
-    return _pack(bounded, [key], shape, {"value": "values", "time": "times", **beside})
+    arrays = {"value": "values", "time": "times", **beside}
+
+    block_start = F.col("point_no") - F.col("no_in_block")
+    start = F.col("segment") * SEGMENT_WINDOWS
+    stop = F.least(start + SEGMENT_WINDOWS, "stop") + (shape.span - 1)
+    in_block = (start >= block_start) & (stop <= block_start + F.col("n_in_block"))
+
+    whole = _pack(bounded.where("NOT divided"), [key, "block"], shape, arrays)
+    inner = _pack(bounded.where("divided"), [key, "block"], shape, arrays, in_block)
+    crossing = _pack(bounded.where("divided"), [key], shape, arrays, ~in_block)
+    return whole.unionByName(inner).drop("block").unionByName(crossing)
 
 
 def training_segments(
@@ -166,15 +189,20 @@ def training_segments(
 
 
 def _pack(
-    series: DataFrame, keys: Sequence[str], shape: WindowShape, arrays: Mapping[str, str]
+    series: DataFrame,
+    keys: Sequence[str],
+    shape: WindowShape,
+    arrays: Mapping[str, str],
+    wanted: Column | bool = True,
 ) -> DataFrame:
-    """Send each point to the segments whose windows, within ``[start, stop)``, contain it."""
+    """Send each point to the ``wanted`` segments whose windows in ``[start, stop)`` contain it."""
     first = F.greatest("start", F.col("point_no") - (shape.span - 1))
     last = F.least("point_no", F.col("stop") - 1)
     homes = F.sequence(F.floor(first / SEGMENT_WINDOWS), F.floor(last / SEGMENT_WINDOWS))
     packed = (
         series.where(first <= last)
         .withColumn("segment", F.explode(homes))
+        .where(F.lit(wanted))
         .groupBy(*keys, "segment")
         .agg(
             F.min("point_no").alias("first_no"),

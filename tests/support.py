@@ -129,6 +129,23 @@ def peak_bytes(action: Callable[[], object]) -> int:
         tracemalloc.stop()
 
 
+def shuffled_rows(df: DataFrame) -> tuple[int, int]:
+    """Run ``df`` and count the rows that its shuffles write and read."""
+    df.collect()
+    written, read, nodes = 0, 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            written += node.metrics().apply("shuffleRecordsWritten").value()
+            read += node.metrics().apply("recordsRead").value()
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes.extend(node.children().apply(i) for i in range(node.children().size()))
+    return written, read
+
+
 def plan_text(df: DataFrame) -> str:
     """The physical plan as ``explain`` would print it."""
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")

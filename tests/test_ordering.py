@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from modelyard.operators import ordering, series
 from modelyard.operators.ranking import top_k
 from modelyard.operators.series import WindowShape
-from tests.support import plan_text, values
+from tests.support import plan_text, settings, shuffled_rows, values
 
 
 def test_scans_match_a_loop_over_each_group(spark):
@@ -89,6 +89,50 @@ def test_windows_run_across_segment_borders(spark, monkeypatch, include_last):
     ]
 
 
+def test_windows_of_several_measures_shuffle_their_points_once(spark, monkeypatch):
+    monkeypatch.setattr(series, "SEGMENT_WINDOWS", 2)
+    columns = ("if(id < 2400, 0, id div 60) AS k", "id AS t", "double(id) AS v", "-double(id) AS w")
+    points = series.points(spark.range(6000).selectExpr(*columns), "k", "t", "v", ["w", "v"])
+    shape = WindowShape(3, 2)
+    written, read = shuffled_rows(series.windows(series.segments(points, "k", shape), shape))
+    assert 6000 <= written < 6100
+    assert read < 12_000
+
+
+@pytest.mark.parametrize(("n_rows", "inputs"), [(0, 3), (600, 3), (600, 70)])
+def test_windows_run_across_block_borders(spark, monkeypatch, n_rows, inputs):
+    """Blocks hold about 40 rows, so the long windows cross several borders."""
+    monkeypatch.setattr(series, "SEGMENT_WINDOWS", 4)
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", 40)
+    rng, keys = random.Random(2), ["hot"] * 10 + [None] * 6 + ["a", "b", "z"]
+
+    def reading():
+        return rng.choice([None] * 6 + [math.nan, math.inf, rng.random()])
+
+    rows = [(rng.choice(keys), rng.randrange(400), reading(), reading()) for _ in range(n_rows)]
+    frame = spark.createDataFrame(rows + rows[:50], "k string, t int, v double, w double")
+    shape = WindowShape(inputs, 2)
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        points = series.points(frame, "k", "t", "v", ["w", "v"])
+        cut = series.windows(series.segments(points, "k", shape), shape).collect()
+
+    def greatest(key, time, column, otherwise):
+        found = [row[column] for row in rows if row[:2] == (key, time) and row[column] is not None]
+        return max(filter(math.isfinite, found), default=otherwise)
+
+    expected = {}
+    for key in set(keys):
+        times, filled, v, w = sorted({row[1] for row in rows if row[0] == key}), [], None, None
+        for time in times:
+            v, w = greatest(key, time, 2, v), greatest(key, time, 3, w)
+            filled.append([w, v])
+        for i in range(len(times) - shape.span):
+            targets = [v for _, v in filled[i + inputs : i + shape.span]]
+            expected[key, i] = (times[i], filled[i : i + inputs], targets)
+    assert len(cut) == len(expected)
+    assert {(row.k, row.window_no): (row.start_time, row.x, row.y) for row in cut} == expected
+
+
 def test_training_segments_hold_the_null_free_windows_of_each_split(spark, monkeypatch):
     monkeypatch.setattr(series, "SEGMENT_WINDOWS", 4)
     points, shape = _points(spark, [None] * 9 + [1.0] * 40, [2.0] * 6), WindowShape(3, 2)
