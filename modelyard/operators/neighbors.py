@@ -4,21 +4,24 @@ The index is divided into Voronoi cells around pivots. A query first searches it
 bounds the distance of its k-th neighbour, and then only the cells whose border and whose outermost
 row lie within that bound (Lu et al., "Efficient Processing of k Nearest Neighbor Joins using
 MapReduce", 2012). Cells are searched in tiles of bounded size, and a tile returns at most k rows
-per query. An index is built once and can be stored and searched any number of times.
+per query and cell. Adjacent small cells share their tiles as one region, so that a query travels
+once to all of them. An index is built once and can be stored and searched any number of times.
 """
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.arrays import as_matrix
+from modelyard.functions.expressions import literal_array
 from modelyard.operators.joins import apply_to_tiles, lookup
 from modelyard.operators.partials import sum_over_partitions
 from modelyard.operators.ranking import first_per_key, top_k
@@ -26,6 +29,7 @@ from modelyard.runtime import local_frame, materialize, materialize_measured
 
 DECIMALS = 6
 TILE_ROWS = 8192
+BROADCAST_DIGESTS = 1 << 16
 
 # Borders are rarely crossed at right angles in many dimensions, so a cell whose border lies beyond
 # this share of the bound seldom holds a nearer neighbour.
@@ -96,8 +100,13 @@ def _cells_within(
     return cells
 
 
-def _search_tile(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """Shortlist by a matrix product, then measure the shortlist exactly and keep ``k`` of it."""
+def _search_tile(
+    queries: pa.Table, members: pa.Table, k: int, bounds: np.ndarray | None = None
+) -> pa.Table:
+    """Shortlist by a matrix product, then measure the shortlist exactly and keep ``k`` of it.
+
+    With ``bounds``, one for each query, rows farther away than that are left out.
+    """
     vectors, targets = as_matrix(queries["features"]), as_matrix(members["features"])
     query_ids, member_ids = np.asarray(queries["query_id"]), np.asarray(members["neighbor_id"])
     found = [(query_ids[:0], member_ids[:0], np.empty(0))]
@@ -112,11 +121,38 @@ def _search_tile(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
             distance[pairs] = np.linalg.norm(apart, axis=1).round(DECIMALS)
         order = np.lexsort((member_ids[member], distance, query))
         kept = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+        if bounds is not None:
+            kept = kept[~(distance[kept] > bounds[rows][query[kept]])]
         found.append((query_ids[rows][query[kept]], member_ids[member[kept]], distance[kept]))
     columns = [np.concatenate(column) for column in zip(*found, strict=True)]
     return pa.table(columns, ["query_id", "neighbor_id", "distance"])
 
 
+def _search_region(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
+    """Search the ``cells`` that each query lists, and keep what is within the query's ``bound``."""
+    visitors = np.asarray(pc.list_parent_indices(queries["cells"].combine_chunks()))
+    visited, homes = np.asarray(pc.list_flatten(queries["cells"])), np.asarray(members["cell"])
+    found = [_search_tile(queries[:0], members[:0], k)]
+    for cell in np.intersect1d(visited, homes):
+        own = queries.take(visitors[visited == cell])
+        found.append(_search_tile(own, members.filter(homes == cell), k, np.asarray(own["bound"])))
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _regions(pivots: np.ndarray) -> np.ndarray:
+    """Each cell's region: as many adjacent cells as fill half a tile on average.
+
+    The other half is room for uneven cells. An average cell has as many rows as there are cells.
+    """
+    size = TILE_ROWS // (2 * len(pivots))
+    regions, free = np.arange(len(pivots)), np.arange(len(pivots))
+    while size > 1 and len(free):
+        by_distance = free[np.argsort(np.linalg.norm(pivots[free] - pivots[free[-1]], axis=1))]
+        region, free = by_distance[:size], by_distance[size:]
+        regions[region] = region[0]
+    return regions
+
+
 def _refined(rows: DataFrame, pivots: np.ndarray) -> np.ndarray:
     """One step of k-means over all rows: each pivot moves to the mean of its cell, or goes."""
     shared = rows.sparkSession.sparkContext.broadcast(pivots)
@@ -170,7 +206,7 @@ def build_index(rows: DataFrame) -> CellIndex:
 def _further_visits(
     queries: DataFrame, at_home: DataFrame, cells: Broadcast, k: int, reach: float
 ) -> DataFrame:
-    """``(query_id, features, cell)`` for the cells that may beat what a query found at home."""
+    """``(query_id, features, bound, cells)``: the cells that may beat what was found at home."""
 
     @F.arrow_udf("array<int>")
     def within(features: pa.Array, homes: pa.Array, bounds: pa.Array) -> pa.Array:
@@ -180,26 +216,38 @@ def _further_visits(
     bounds = at_home.where(F.col("place") == k).select("query_id", "distance")
     bound = F.coalesce("distance", F.lit(math.inf))
     routed = queries.join(bounds, "query_id", "left").select(
-        "query_id", "features", within("features", "cell", bound).alias("cells")
+        "query_id",
+        "features",
+        bound.alias("bound"),
+        within("features", "cell", bound).alias("cells"),
     )
-    return materialize(routed).select("query_id", "features", F.explode("cells").alias("cell"))
+    return materialize(routed)
+
+
+def _by_region(visits: DataFrame, regions: Column) -> DataFrame:
+    """One row per query and ``region``, with only the ``cells`` of that region."""
+    reached = F.array_distinct(F.transform("cells", lambda cell: regions[cell]))
+    inside = F.filter("cells", lambda cell: regions[cell] == F.col("region"))
+    return visits.withColumn("region", F.explode(reached)).withColumn("cells", inside)
 
 
 def _search(
     queries: DataFrame, index: DataFrame, cells: Broadcast, k: int, reach: float
 ) -> DataFrame:
     """Search each query's own cell, and then the others within reach of what it found there."""
-    search_tile = functools.partial(_search_tile, k=k)
 
-    def visit(visits: DataFrame) -> DataFrame:
-        ids = ("query_id", "neighbor_id")
-        return apply_to_tiles(visits, index, "cell", ids, TILE_ROWS, search_tile, _NEIGHBORS)
+    def visit(visits: DataFrame, members: DataFrame, key: str, compare: Callable) -> DataFrame:
+        ids, search_tile = ("query_id", "neighbor_id"), functools.partial(compare, k=k)
+        return apply_to_tiles(visits, members, key, ids, TILE_ROWS, search_tile, _NEIGHBORS)
 
     def nearest(candidates: DataFrame) -> DataFrame:
         return top_k(candidates, ["query_id"], ["distance", "neighbor_id"], k)
 
-    at_home = materialize(nearest(visit(queries)))
-    further = visit(_further_visits(queries, at_home, cells, k, reach))
+    at_home = materialize(nearest(visit(queries, index, "cell", _search_tile)))
+    regions = literal_array(_regions(cells.value[0]).tolist(), "int")
+    visits = _by_region(_further_visits(queries, at_home, cells, k, reach), regions)
+    members = index.withColumn("region", regions[F.col("cell")])
+    further = visit(visits, members, "region", _search_region)
     return nearest(at_home.drop("place").unionByName(further))
 
 
@@ -209,24 +257,40 @@ def _with_digest(vectors: DataFrame, *columns: str) -> DataFrame:
     return vectors.select(*columns, "features", *halves)
 
 
+def _split_off_copies(vectors: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose vector is known to occur at most ``limit`` times, and all other rows.
+
+    Copies are counted by digest, so no vector is shuffled. The digests that occur more often are
+    broadcast only if they are few; otherwise all rows count as other rows.
+    """
+    counts = vectors.groupBy(*_DIGEST).count().where(F.col("count") > limit)
+    frequent, measured = materialize_measured(counts.select(*_DIGEST), size=F.count("*"))
+    if measured["size"] > BROADCAST_DIGESTS:
+        return vectors.limit(0), vectors
+    frequent, digest = F.broadcast(frequent), list(_DIGEST)
+    return vectors.join(frequent, digest, "anti"), vectors.join(frequent, digest, "semi")
+
+
 def search(queries: DataFrame, index: CellIndex, k: int, reach: float = 1.0) -> DataFrame:
     """``(query_id, neighbor_id, distance, place)`` for each query's ``k`` nearest index rows.
 
-    The queries are ``(query_id, features)`` and are read twice. Distances are Euclidean and rounded
-    to ``DECIMALS``; ties go to the lower id. The search is exact at the default ``reach``. A lower
-    one visits fewer cells and may miss some neighbours, but still returns ``k``.
+    The queries are ``(query_id, features)`` and are read several times. Distances are Euclidean and
+    rounded to ``DECIMALS``; ties go to the lower id. The search is exact at the default ``reach``.
+    A lower one visits fewer cells and may miss some neighbours, but still returns ``k``.
     """
     spark = queries.sparkSession
     if not len(index.pivots):
         return local_frame(spark, [], f"{_NEIGHBORS}, place int")
     cells = spark.sparkContext.broadcast((index.pivots, index.radii))
     # Of many identical index rows only the k lowest ids can be anyone's neighbours.
-    lowest = top_k(_with_digest(index.rows, "neighbor_id", "cell"), _DIGEST, ["neighbor_id"], k)
+    rare, copied = _split_off_copies(_with_digest(index.rows, "neighbor_id", "cell"), k)
+    lowest = rare.unionByName(top_k(copied, _DIGEST, ["neighbor_id"], k).drop("place"))
     members = materialize(lowest.select("neighbor_id", "features", "cell"))
 
     # Of many identical queries one searches for all.
     queries = _with_digest(queries, "query_id")
-    searching = _in_cells(first_per_key(queries, _DIGEST, ["query_id"]), cells)
+    single, repeated = _split_off_copies(queries, 1)
+    searching = _in_cells(single.unionByName(first_per_key(repeated, _DIGEST, ["query_id"])), cells)
     found = _search(searching.drop(*_DIGEST), members, cells, k, reach)
     answers = (
         found.groupBy("query_id")

@@ -59,6 +59,58 @@ def test_the_join_is_exact(spark, monkeypatch, make):
     assert listed == list(_brute_force(queries, index, 3))
 
 
+@pytest.mark.parametrize("broadcast_digests", [0, 1000])
+def test_the_join_is_exact_across_regions_and_for_repeated_ids(
+    spark, monkeypatch, broadcast_digests
+):
+    """A repeated index row is a neighbour each time; a repeated query is answered each time."""
+    monkeypatch.setattr(neighbors, "TILE_ROWS", 200)
+    monkeypatch.setattr(neighbors, "BROADCAST_DIGESTS", broadcast_digests)
+    rng = np.random.default_rng(4)
+    queries, index = rng.normal(size=(500, 6)), rng.normal(size=(400, 6))
+    queries[::7] = index[::5] = index[0]
+    found = neighbors.nearest_neighbors(
+        _frame(spark, "query_id", queries).union(_frame(spark, "query_id", queries[:40])),
+        _frame(spark, "neighbor_id", index).union(_frame(spark, "neighbor_id", index[:40])),
+        k=3,
+    )
+    ids = sorted([*range(400), *range(40)])
+    once = [(q, place, ids[row], d) for q, place, row, d in _brute_force(queries, index[ids], 3)]
+    listed = values(found, "query_id", "place", "neighbor_id", "distance")
+    assert listed == sorted(once + once[: 40 * 3])
+
+
+def test_vectors_travel_once_per_region_and_only_copies_are_ranked(spark, monkeypatch):
+    moved = {"apply_to_tiles": 0, "top_k": 0, "first_per_key": 0}
+
+    def counting(name, shuffle):
+        def counted(rows, *arguments):
+            moved[name] += rows.count() if "features" in rows.columns else 0
+            return shuffle(rows, *arguments)
+
+        return counted
+
+    for name in moved:
+        monkeypatch.setattr(neighbors, name, counting(name, getattr(neighbors, name)))
+    rng = np.random.default_rng(5)
+    queries, index = rng.normal(size=(50, 12)), rng.normal(size=(400, 12))
+    queries[:2], index[:10] = queries[0], index[0]
+    found = neighbors.nearest_neighbors(
+        _frame(spark, "query_id", queries), _frame(spark, "neighbor_id", index), k=3
+    )
+    assert found.count() == 150
+    assert moved == {"apply_to_tiles": 2 * 49, "top_k": 10, "first_per_key": 2}
+
+
+def test_a_region_returns_only_rows_of_the_listed_cells_within_the_bound():
+    queries = pa.table({"query_id": [7], "features": [[0.0]], "bound": [2.0], "cells": [[0, 2]]})
+    features = [[1.0], [0.5], [2.0], [3.0]]
+    members = pa.table({"neighbor_id": range(4), "features": features, "cell": [0, 1, 2, 2]})
+    assert neighbors._search_region(queries, members, 3)["neighbor_id"].to_pylist() == [0, 2]
+    assert len(neighbors._search_region(queries[:0], members, 3)) == 0
+    assert len(neighbors._search_region(queries, members[:0], 3)) == 0
+
+
 def test_a_tile_full_of_ties_is_searched_in_little_memory():
     queries = pa.table({"query_id": range(100), "features": as_lists(np.zeros((100, 74)))})
     members = pa.table({"neighbor_id": range(4000), "features": as_lists(np.ones((4000, 74)))})
