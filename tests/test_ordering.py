@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from modelyard.operators import ordering, series
 from modelyard.operators.ranking import top_k
 from modelyard.operators.series import WindowShape
+from modelyard.plans import forecasting
 from tests.support import plan_text, settings, shuffled_rows, values
 
 
@@ -99,6 +101,26 @@ def test_windows_of_several_measures_shuffle_their_points_once(spark, monkeypatc
     assert read < 12_000
 
 
+def test_the_temperatures_of_one_long_station_are_shuffled_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(series, "SEGMENT_WINDOWS", 2)
+    # Made-up readings: every third one is missing, and every row is delivered twice.
+    times = [datetime(2021, 6, 1) + timedelta(hours=hour) for hour in range(1500)]
+    rows = [
+        {"station_id": 1, "obs_time": time, "tmp": float(i) if i % 3 else None}
+        for i, time in enumerate(times)
+    ]
+    data_dir = warehouse(weather_obs=rows * 2).data_dir
+    cut = forecasting.multi_step_windows(spark, data_dir, inputs=3, targets=2)
+    written, _ = shuffled_rows(cut)
+    assert 3000 <= written < 3100
+
+    filled = [None] + [float(i if i % 3 else i - 1) for i in range(1, 1500)]
+    assert values(cut, "window_no", "start_time", "x", "y") == [
+        (i, times[i], filled[i : i + 3], filled[i + 3 : i + 5]) for i in range(1495)
+    ]
+    assert max(values(cut.groupBy(F.spark_partition_id()).count(), "count")) < 1000
+
+
 @pytest.mark.parametrize(("n_rows", "inputs"), [(0, 3), (600, 3), (600, 70)])
 def test_windows_run_across_block_borders(spark, monkeypatch, n_rows, inputs):
     """Blocks hold about 40 rows, so the long windows cross several borders."""
